@@ -1,0 +1,2 @@
+-- uses: clean_labels
+SELECT * FROM clean_labels
