@@ -30,9 +30,9 @@ def fits_integer(number: str, sql_type: str) -> str:
     return f"({number} >= {literal(lowest)} AND {number} < {literal(limit)})"
 
 
-def to_integer(number: str, sql_type: str, default: int | None = None) -> str:
-    """Cut a double toward zero; null, NaN and values beyond the type give `default`."""
-    return f"IF({fits_integer(number, sql_type)}, CAST({number} AS {sql_type}), {literal(default)})"
+def to_integer(number: str, sql_type: str) -> str:
+    """Cut a double toward zero; NaN and values beyond the type give null."""
+    return f"IF({fits_integer(number, sql_type)}, CAST({number} AS {sql_type}), NULL)"
 
 
 def is_decimal_text(text: str) -> str:

@@ -1,9 +1,12 @@
 """K-means clustering of rows by an array of numbers."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
+from landfall.concurrency import run_together
 from landfall.functions.sqltext import exprs
 from landfall.operators.snapshots import lookup_side, snapshot
 
@@ -19,10 +22,9 @@ def cluster_rows(rows: DataFrame, clusters: int, starts: int = 3, seed: int = 0)
     if not fixed.rows:
         return fixed.frame.selectExpr("*", "0 AS cluster", "0D AS distance")
     points = fixed.frame.withColumn("vector", array_to_vector("features"))
-    models = (
-        KMeans(k=clusters, seed=seed + start, featuresCol="vector", predictionCol="found").fit(points)
-        for start in range(starts)
-    )
+    k_means = KMeans(k=clusters, featuresCol="vector", predictionCol="found", solver="row")
+    fits = (partial(k_means.fit, points, {k_means.seed: seed + start}) for start in range(starts))
+    models = run_together(rows.sparkSession, fits)
     assigned = min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
     dimensions = range(fixed.measures["width"])

@@ -66,7 +66,7 @@ def dates_as_text(rows: DataFrame) -> DataFrame:
 
 def fill_nulls(rows: DataFrame, names: Sequence[str], value: float = 0) -> DataFrame:
     """Replace null and NaN in numeric columns."""
-    return require_columns(rows, names).na.fill(value, list(names))
+    return require_columns(rows, names).na.fill(value, list(map(quoted, names)))
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def has_value(rows: DataFrame, name: str) -> str:
 
 def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep the rows in which no key column is null or NaN."""
-    return require_columns(rows, keys).na.drop(subset=list(keys))
+    return require_columns(rows, keys).na.drop(subset=list(map(quoted, keys)))
 
 
 def drop_sparse_rows(rows: DataFrame, min_values: int) -> DataFrame:

@@ -47,7 +47,7 @@ def with_predecessor(
     slice_starts = sql(
         f"""
         SELECT {quoted(key)}, slice,
-               sum(slice_rows) OVER slices - slice_rows AS rows_before,
+               (sum(slice_rows) OVER slices) - slice_rows AS rows_before,
                lag(last_row) OVER slices AS row_before
         FROM (
             SELECT {quoted(key)}, slice, count(*) AS slice_rows,

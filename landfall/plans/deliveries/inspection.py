@@ -4,13 +4,22 @@ Lines are reduced to a few counts per file before they meet their headers, so a
 is shared among tasks like any other data.
 """
 
-from pyspark.sql import DataFrame
+import logging
+
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.numbers import is_bigint_text, is_decimal_text
 from landfall.functions.sqltext import literal, sql
 from landfall.functions.text import field_value
+from landfall.operators import profile
+from landfall.plans.cleaning.temperatures import clean_temperatures
+from landfall.sources.country_folders import read_country_folders
 from landfall.sources.deliveries import Delivery
 
+logger = logging.getLogger(__name__)
+
+PREVIEW_ORDER = ("date", "city", "latitude", "longitude", "avg", "avg_uncertainty")
+
 
 def check_files(delivery: Delivery) -> DataFrame:
     """Per file, whether it can be loaded and how many of its lines do not fit its header."""
@@ -80,3 +89,11 @@ def infer_types(delivery: Delivery) -> DataFrame:
         lines=delivery.lines,
         columns=delivery.columns(),
     )
+
+
+def inspect_country(spark: SparkSession, root: str, country: str) -> DataFrame:
+    """Log the filled counts of one country's cleaned temperatures, and return its first rows."""
+    rows = clean_temperatures(read_country_folders(spark, root, country), country)
+    for column, row_count, non_null in profile.non_null_counts(rows).take(len(rows.columns)):
+        logger.info("%s, %s: %d of %d rows are filled", country, column, non_null, row_count)
+    return profile.preview(rows, PREVIEW_ORDER)

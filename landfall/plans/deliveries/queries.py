@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.sqltext import exprs, literal, sql
 from landfall.operators.checks import require_rows
-from landfall.operators.columns import nan_as_null, rename_columns, union_all
+from landfall.operators.columns import dates_as_text, nan_as_null, rename_columns, union_all
 from landfall.plans.cleaning import demographics
 from landfall.plans.cleaning.labels import clean_labels
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY
@@ -103,6 +103,12 @@ def scan_partition(spark: SparkSession, data_dir: str) -> DataFrame:
     return country_folders.read_country_folders(spark, root, HOME_COUNTRY)
 
 
+def inspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split the temperatures by country, and show the home country's first five cleaned rows."""
+    root = _split(Dataset(spark, data_dir))
+    return dates_as_text(inspection.inspect_country(spark, root, HOME_COUNTRY))
+
+
 def append_temperature_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered temperatures to the country folders, and count each folder's rows."""
     data = Dataset(spark, data_dir)

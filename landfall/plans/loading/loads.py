@@ -20,7 +20,11 @@ from landfall.plans.cleaning.demographics import clean_demographics
 from landfall.plans.cleaning.immigration import clean_immigration
 from landfall.plans.cleaning.labels import SHEET_TABLES, read_labels
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
-from landfall.sources.country_folders import read_country_folders, split_by_country
+from landfall.sources.country_folders import (
+    read_country_folders,
+    read_delivered_folders,
+    split_by_country,
+)
 from landfall.sources.deliveries import read_delivery
 from landfall.sources.load_log import Load
 from landfall.sources.readers import Source, read_source
@@ -43,7 +47,7 @@ def load_immigration(
     """Load arrival records into the fact table."""
 
     def rows() -> DataFrame:
-        return clean_immigration(_read(warehouse, source, schemas.RAW_IMMIGRATION, mode, key))
+        return clean_immigration(read_raw(warehouse, source, schemas.RAW_IMMIGRATION, mode, key))
 
     return _store(warehouse, schemas.IMMIGRATION, rows, mode, key)
 
@@ -54,7 +58,7 @@ def load_demographics(
     """Load the city demographics."""
 
     def rows() -> DataFrame:
-        return clean_demographics(_read(warehouse, source, schemas.RAW_DEMOGRAPHIC, mode, key))
+        return clean_demographics(read_raw(warehouse, source, schemas.RAW_DEMOGRAPHIC, mode, key))
 
     return _store(warehouse, schemas.DEMOGRAPHIC, rows, mode, key)
 
@@ -69,7 +73,7 @@ def load_airports(
     """Load the airports whose raw columns equal all `filters`."""
 
     def rows() -> DataFrame:
-        return clean_airports(_read(warehouse, source, schemas.RAW_AIRPORT, mode, key), filters)
+        return clean_airports(read_raw(warehouse, source, schemas.RAW_AIRPORT, mode, key), filters)
 
     return _store(warehouse, schemas.AIRPORT_CODE, rows, mode, key)
 
@@ -93,8 +97,10 @@ def load_temperatures(
             split_by_country(warehouse.spark, source, split_into)
         if split_into or source.format == "folders":
             raw = read_country_folders(warehouse.spark, split_into or source.path, country)
+        elif source.format == "delivery":
+            raw = read_delivered_folders(warehouse.spark, source.path, country)
         else:
-            raw = _read(warehouse, source, schemas.RAW_TEMPERATURE, mode, key)
+            raw = read_source(warehouse.spark, source, schemas.RAW_TEMPERATURE)
         return clean_temperatures(raw, country)
 
     return _store(warehouse, schemas.GLOBAL_TEMPERATURE, rows, mode, key)
@@ -113,7 +119,7 @@ def load_labels(
     if all(earlier):
         return earlier[:-1]
 
-    sheets = read_labels(_read(warehouse, source, schemas.LABEL_SHEETS, mode, key), sheet_tables)
+    sheets = read_labels(read_raw(warehouse, source, schemas.LABEL_SHEETS, mode, key), sheet_tables)
     mapped = sheets.where("table_name IS NOT NULL")
     _require_sheets(mapped, sheet_tables)
 
@@ -155,9 +161,14 @@ def _require_sheets(mapped: DataFrame, sheet_tables: Mapping[str, str]) -> None:
             raise EmptySourceError(f"Sheet {sheet!r} has no usable row")
 
 
-def _read(
-    warehouse: Warehouse, source: Source, raw: schemas.RawTable, mode: str, key: str | None
+def read_raw(
+    warehouse: Warehouse,
+    source: Source,
+    raw: schemas.RawTable,
+    mode: str = "append",
+    key: str | None = None,
 ) -> DataFrame:
+    """Read a source for a load. What a delivery has to refuse is set aside in the warehouse."""
     if source.format != "delivery":
         return read_source(warehouse.spark, source, raw)
     delivery = read_delivery(warehouse.spark, source.path, raw)

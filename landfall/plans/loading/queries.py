@@ -1,30 +1,23 @@
 """Trial loads: each runs a load into a new scratch warehouse and returns what was stored."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import schemas
 from landfall.functions.sqltext import inline_table
-from landfall.operators import profile
 from landfall.operators.columns import dates_as_text
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.cleaning.immigration import clean_immigration
-from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
 from landfall.plans.dataset import Dataset
 from landfall.plans.loading import loads, run, star
 from landfall.plans.places.cities import with_city_temperature
-from landfall.sources import country_folders, database
+from landfall.sources import database
 from landfall.sources.line_archive import unpack_delivery
 from landfall.sources.readers import Source, read_source
 from landfall.sources.scratch import scratch_folder
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
 
-logger = logging.getLogger(__name__)
-
-PREVIEW_ORDER = ("date", "city", "latitude", "longitude", "avg", "avg_uncertainty")
-
 STATE_SUMMARY_SQL = (
     """
     CREATE TABLE state_summary USING parquet AS
@@ -195,22 +188,6 @@ def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     return _through_database(arrivals, schemas.IMMIGRATION)
 
 
-def inspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split the temperatures by country and show the home country's first five cleaned rows."""
-    root = f"{scratch_folder(spark)}/countries"
-    source = Dataset(spark, data_dir).source(schemas.RAW_TEMPERATURE)
-    country_folders.split_by_country(spark, source, root)
-    return dates_as_text(inspect_country(spark, root, HOME_COUNTRY))
-
-
-def inspect_country(spark: SparkSession, root: str, country: str) -> DataFrame:
-    """Log the filled counts of one country's cleaned temperatures, and return its first rows."""
-    rows = clean_temperatures(country_folders.read_country_folders(spark, root, country), country)
-    for column, row_count, non_null in profile.non_null_counts(rows).take(len(rows.columns)):
-        logger.info("%s, %s: %d of %d rows are filled", country, column, non_null, row_count)
-    return profile.preview(rows, PREVIEW_ORDER)
-
-
 def sources_in(data: Dataset) -> run.Sources:
     """The five sources of a folder of raw tables."""
     return run.Sources(
@@ -240,7 +217,7 @@ def _stored(warehouse: Warehouse, table: schemas.Table) -> DataFrame:
 
 
 def _through_database(rows: DataFrame, table: schemas.Table) -> DataFrame:
-    target = database.configured_database(rows.sparkSession)
+    target = database.configured_database(rows.sparkSession, or_trial=True)
     database.append_rows(rows, target, table.name)
     stored = database.read_rows(rows.sparkSession, target, table.name)
     return dates_as_text(stored.selectExpr(*table.columns))

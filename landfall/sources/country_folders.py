@@ -5,6 +5,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import MissingSourceError
+from landfall.functions.numbers import parse_number
+from landfall.functions.sqltext import literal
 from landfall.functions.text import decode_escapes, field_value, split_fields
 from landfall.operators.checks import require_columns
 from landfall.schemas import RAW_TEMPERATURE
@@ -43,17 +45,30 @@ def country_folder(spark: SparkSession, root: str, country: str) -> str:
 def read_country_folders(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
     """Read back what `write_country_folders` wrote. With `country`, no other folder is opened."""
     path = root if country is None else country_folder(spark, root, country)
-    columns = {**FILE_COLUMNS, FOLDER_COLUMN: "string"}
-    rows = read_written_csv(spark, path, columns, basePath=root)
-    return rows.selectExpr(*FILE_COLUMNS, f"{FOLDER_COLUMN} AS country")
+    as_text = dict.fromkeys([*FILE_COLUMNS, FOLDER_COLUMN], "string")
+    return read_written_csv(spark, path, as_text, basePath=root).selectExpr(
+        *(
+            name if kind == "string" else f"{_written_number(name)} AS {name}"
+            for name, kind in FILE_COLUMNS.items()
+        ),
+        f"{FOLDER_COLUMN} AS country",
+    )
+
+
+def _written_number(text: str) -> str:
+    return f"IF({text} IN ('Infinity', '-Infinity'), double({text}), {parse_number(text)})"
 
 
-def read_delivered_folders(spark: SparkSession, root: str) -> DataFrame:
+def read_delivered_folders(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
     """Read country folders that others wrote, line by line, so a stray quote costs no rows."""
+    if country is not None:
+        lines = read_lines(spark, country_folder(spark, root, country))
+        return parse_temperature_lines(lines, literal(country))
     in_path = f"substring_index(_metadata.file_path, '/{FOLDER_COLUMN}=', -1)"
     # The path is a URI, so a folder name's own escapes are escaped a second time.
     lines = (
-        read_lines(spark, f"{root.rstrip('/')}/{FOLDER_COLUMN}=*")
+        read_lines(spark, root)
+        .where(f"contains(_metadata.file_path, '/{FOLDER_COLUMN}=')")
         .selectExpr("value", f"substring_index({in_path}, '/', 1) AS name")
         .selectExpr("value", f"{decode_escapes('name')} AS name")
     )

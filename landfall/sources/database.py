@@ -29,10 +29,10 @@ class Database:
     connections: int = 8
 
 
-def configured_database(spark: SparkSession) -> Database:
+def configured_database(spark: SparkSession, or_trial: bool = False) -> Database:
     """The database named by `spark.landfall.jdbc.url`, `.user` and `.password`.
 
-    A local session may leave them out and try the job on a new in-memory Derby database. That
+    With `or_trial`, a local session that names none gets a new in-memory Derby database. That
     one is seen by a single process only, so it cannot serve a cluster.
     """
     settings = {
@@ -42,7 +42,7 @@ def configured_database(spark: SparkSession) -> Database:
     }
     if "url" in settings:
         return Database(settings.pop("url"), settings)
-    if not runs_in_one_process(spark):
+    if not (or_trial and runs_in_one_process(spark)):
         raise SettingError(f"Set {SETTING_PREFIX}.url to a database that all executors can reach")
     return Database(f"jdbc:derby:memory:landfall_{uuid.uuid4().hex};create=true")
 
@@ -50,27 +50,30 @@ def configured_database(spark: SparkSession) -> Database:
 def append_rows(
     rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE
 ) -> int:
-    """Append rows by column name with new ids, creating the table if absent; return their number.
+    """Append rows by column name, creating the table if it is absent, and return their number.
+
+    Rows without an `id` column get new ids, and NaN is stored as null.
 
     Each task commits on its own, so a failed job would leave part of the rows and a retried task
     could insert its rows twice. The tasks therefore fill a staging table, and its rows move to
-    the target in one statement once their number is right. NaN is stored as null.
+    the target in one statement once their number is right.
     """
     _check_name(table)
-    spark = rows.sparkSession
     expected = rows.count()
     rows = nan_as_null(rows).repartition(database.connections)
-    _insert(rows.limit(0).selectExpr("0L AS id", "*"), database, table, batch_size)
+    needs_ids = "id" not in rows.columns
+    _insert((_with_ids(rows, 1) if needs_ids else rows).limit(0), database, table, batch_size)
 
-    with _connect(spark, database) as connection:
+    with _connect(rows.sparkSession, database) as connection:
         target = connection.column_names(table)
-        (last_id,) = connection.numbers(f"SELECT MAX({target['id']}) FROM {table}")
-        numbered = rows.selectExpr(f"{last_id + 1} + monotonically_increasing_id() AS id", "*")
+        if needs_ids:
+            (last_id,) = connection.numbers(f"SELECT MAX({target['id']}) FROM {table}")
+            rows = _with_ids(rows, last_id + 1)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
-            _insert(numbered.limit(0), database, staging, batch_size)
+            _insert(rows.limit(0), database, staging, batch_size)
             try:
-                _insert(numbered, database, staging, batch_size)
+                _insert(rows, database, staging, batch_size)
                 if connection.numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
                     staged = connection.column_names(staging)
                     connection.execute(
@@ -101,6 +104,10 @@ def read_rows(spark: SparkSession, database: Database, table: str) -> DataFrame:
     )
 
 
+def _with_ids(rows: DataFrame, first_id: int) -> DataFrame:
+    return rows.selectExpr(f"{first_id} + monotonically_increasing_id() AS id", "*")
+
+
 def _check_name(table: str) -> None:
     if not re.fullmatch(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", table):
         raise ValueError(f"{table!r} is not a plain table name")

@@ -6,10 +6,10 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import SparkSession
 
 from landfall.errors import LoadError
-from landfall.sources import paths
+from landfall.sources.paths import Notes
 
 # The values of a table's own partition columns, followed by the id of the load that wrote them.
-Partition = tuple[int | str, ...]
+Partition = tuple[str, ...]
 
 
 @dataclass(frozen=True)
@@ -35,16 +35,21 @@ class LoadLog:
     """One small numbered file per completed load, kept in the table's folder."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._spark = spark
-        self._folder = folder
+        self._folder = Notes(spark, folder)
         self._by_key: dict[str, Load] = {}
         self.partitions: set[Partition] = set()
         self.latest: Load | None = None
-        while text := paths.read_note(spark, self._path(self.next_number)):
+        self.refresh()
+
+    def refresh(self) -> bool:
+        """Read the entries that have been added since the last look; False if there are none."""
+        seen = self.latest
+        while text := self._folder.read(_file_name(self.next_number)):
             entry = json.loads(text)
             for name in ("added", "replaced"):
                 entry[name] = tuple(map(tuple, entry[name]))
             self._apply(Load(**entry))
+        return self.latest is not seen
 
     @property
     def next_number(self) -> int:
@@ -60,13 +65,10 @@ class LoadLog:
 
     def record(self, load: Load) -> None:
         """Mark a load complete, unless another one has completed since it began."""
-        if not paths.write_note(self._spark, self._path(load.number), json.dumps(asdict(load))):
+        if not self._folder.create(_file_name(load.number), json.dumps(asdict(load))):
             raise LoadError(f"Table {load.table} was changed by another load; run this one again")
         self._apply(load)
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{number:010d}.json"
-
     def _apply(self, load: Load) -> None:
         self.latest = load
         self.partitions.difference_update(load.replaced)
@@ -75,3 +77,7 @@ class LoadLog:
             self._by_key.clear()
         if load.key is not None:
             self._by_key[load.key] = load
+
+
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"

@@ -2,16 +2,13 @@
 
 import re
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
 
-def _path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-
-
 def _locate(spark: SparkSession, path: str):
-    location = _path(spark, path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -34,32 +31,6 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def read_note(spark: SparkSession, path: str) -> str | None:
-    """The content of a small text file, or None if it is absent."""
-    file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return None
-    stream = file_system.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()
-
-
-def write_note(spark: SparkSession, path: str, text: str) -> bool:
-    """Create a small text file that appears whole or not at all; False if the name is taken."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        return False
-    draft = _path(spark, f"{path}.{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(text.encode())
-    finally:
-        stream.close()
-    return file_system.rename(draft, location)
-
-
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the Spark application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
@@ -67,3 +38,28 @@ def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
     return path
+
+
+class Notes:
+    """The small text files in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._file_system, self._folder = _locate(spark, folder)
+
+    def read(self, name: str) -> str | None:
+        """The content of a file, or None if it is absent."""
+        path = self._folder.suffix(f"/{name}")
+        if not self._file_system.exists(path):
+            return None
+        with closing(self._file_system.open(path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def create(self, name: str, text: str) -> bool:
+        """Create a file that appears whole or not at all; False if the name is taken."""
+        path = self._folder.suffix(f"/{name}")
+        if self._file_system.exists(path):
+            return False
+        draft = path.suffix(f".{uuid.uuid4().hex}.draft")
+        with closing(self._file_system.create(draft, False)) as stream:
+            stream.write(text.encode())
+        return self._file_system.rename(draft, path)

@@ -21,7 +21,8 @@ class Source:
     """Where a raw source lies, and in which format.
 
     `parquet` and `csv` are files with one set of columns. `delivery` is a folder of CSV files
-    whose headers differ, and `folders` is the root of the per-country temperature folders.
+    as suppliers send them: with headers that differ, or for temperatures headerless by country.
+    `folders` is the root of the country folders into which this library has split temperatures.
     """
 
     path: str

@@ -11,6 +11,7 @@ import hashlib
 import logging
 import uuid
 from collections.abc import Collection, Iterable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
@@ -47,24 +48,30 @@ class Warehouse:
         A folder that this catalog does not know, as after a restart without a metastore, is
         attached as an external table, whose files the catalog never removes.
         """
-        if table.name in self._logs:
+        if log := self._logs.get(table.name):
+            if log.refresh():
+                self._match_catalog(table, log)
             return
         folder = self.folder(table)
         log = LoadLog(self.spark, f"{folder}/_loads")
-        if not self.exists(table):
-            location = f"LOCATION {literal(folder)}" if paths.list_names(self.spark, folder) else ""
-            self.spark.sql(
-                f"""CREATE TABLE IF NOT EXISTS {self._sql_name(table)}
-                    ({ddl(table.stored_columns)}, load_id string) USING parquet
-                    PARTITIONED BY ({listed([*table.partitioned_by, "load_id"])}) {location}"""
-            )
-            self._alter_partitions(table, added=log.partitions)
-        elif log.latest:
-            # The last job may have stopped between its log entry and its change to the catalog.
-            self._alter_partitions(table, log.latest.added, log.latest.replaced)
+        location = f"LOCATION {literal(folder)}" if paths.list_names(self.spark, folder) else ""
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self._sql_name(table)}
+                ({ddl(table.stored_columns)}, load_id string) USING parquet
+                PARTITIONED BY ({listed([*table.partitioned_by, "load_id"])}) {location}"""
+        )
+        if log.latest:
+            self._match_catalog(table, log)
         self._tables[table.name] = table
         self._logs[table.name] = log
 
+    def attach(self, tables: Iterable[Table]) -> None:
+        """Make known to SQL those of the tables that have a folder here, creating no others."""
+        folders = paths.list_names(self.spark, self.root)
+        for table in tables:
+            if table.name in folders:
+                self.create(table)
+
     def drop(self, table: Table) -> None:
         """Drop a table with its rows. Dropping an absent table does nothing."""
         if not self.exists(table) and not paths.list_names(self.spark, self.folder(table)):
@@ -127,7 +134,7 @@ class Warehouse:
 
     def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> Load:
         """Replace the named partitions with `rows`. Rows that bring an `id` keep it."""
-        wanted = set(partitions)
+        wanted = {tuple(map(str, values)) for values in partitions}
         replaced = [stored for stored in self._log(table).partitions if stored[:-1] in wanted]
         return self.publish(self._write_files(table, rows, replaced, key=None))
 
@@ -191,12 +198,21 @@ class Warehouse:
             rows=written["row_count"],
             next_id=max(first_id, (written.get("last_id") or 0) + 1),
             key=key,
-            added=tuple((*folder, load_id) for folder in folders),
+            added=tuple((*map(str, folder), load_id) for folder in folders),
             replaced=tuple(replaced),
         )
 
+    def _match_catalog(self, table: Table, log: LoadLog) -> None:
+        """Catch up with loads by other applications, or one that stopped after its log entry."""
+        shown = self.spark.sql(f"SHOW PARTITIONS {self._sql_name(table)}").collect()
+        known = {
+            tuple(unquote(part.partition("=")[2]) for part in row.partition.split("/"))
+            for row in shown
+        }
+        self._alter_partitions(table, log.partitions - known, known - log.partitions)
+
     def _alter_partitions(
-        self, table: Table, added: Collection[Partition], replaced: Collection[Partition] = ()
+        self, table: Table, added: Collection[Partition], replaced: Collection[Partition]
     ) -> None:
         def spec(partition: Partition) -> str:
             values = zip([*table.partitioned_by, "load_id"], partition, strict=True)

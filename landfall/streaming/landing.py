@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from landfall.plans.cleaning.immigration import clean_immigration
 from landfall.schemas import RAW_IMMIGRATION, ddl
-from landfall.sources import paths
+from landfall.sources.paths import Notes
 from landfall.sources.warehouse import Warehouse
 
 
@@ -54,7 +54,7 @@ def start_batches(
     progress = f"{warehouse.root}/_streams/{name}"
 
     def store_batch(batch: DataFrame, number: int) -> None:
-        stream_id = json.loads(paths.read_note(warehouse.spark, f"{progress}/metadata"))["id"]
+        stream_id = json.loads(Notes(warehouse.spark, progress).read("metadata"))["id"]
         store(batch, f"{name}/{stream_id}/{number}")
 
     trigger = {"processingTime": landing.interval} if landing.interval else {"availableNow": True}

@@ -6,7 +6,7 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from landfall import schemas
+from landfall import duckdb_sql, schemas
 
 RAW_TABLES = (
     schemas.RAW_IMMIGRATION,
@@ -39,6 +39,11 @@ def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[
         return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
+def fetch(data_dir: str, uses: str, query: str) -> list[tuple]:
+    """The rows of a query over the raw tables and the library's statements named in `uses`."""
+    return run_sql(data_dir, duckdb_sql.self_contained(f"-- uses: {uses}\n{query}\n"))[1]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     columns, rows = run_sql(data_dir, statement)
     assert result.dtypes == columns
