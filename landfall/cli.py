@@ -99,7 +99,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     warehouse = _warehouse(spark, args)
     delivery = clean_immigration(loads.read_raw(warehouse, args.source, schemas.RAW_IMMIGRATION))
     changes = merge.merge_delivery(warehouse, delivery, _summaries(args))
-    _show(changes.selectExpr("count_if(old IS NULL) AS inserted", "count(old) AS updated"), args)
+    _show(changes.frame.groupBy("action").count(), args)
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -9,7 +9,7 @@ import math
 from landfall.functions.sqltext import literal
 
 _INTEGER_BITS = {"int": 32, "bigint": 64}
-_DECIMAL_TEXT = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+_DECIMAL_TEXT = r"^ *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 _BIGINT_TEXT = r"^ *[+-]?[0-9]{1,18} *\z"
 
 
@@ -47,6 +47,6 @@ def is_bigint_text(text: str) -> str:
 
 def parse_number(text: str, sql_type: str = "double") -> str:
     """Read decimal text as `double`, `int` or `bigint`; words and overflows give null."""
-    number = f"CAST({text} AS double)"
-    fits = is_finite(number) if sql_type == "double" else fits_integer(number, sql_type)
-    return f"IF({is_decimal_text(text)}, IF({fits}, CAST({number} AS {sql_type}), NULL), NULL)"
+    # The remainder keeps a finite number and turns infinity into NaN, with no second parse.
+    finite = f"nanvl(CAST({text} AS double) % double('Infinity'), NULL)"
+    return f"IF({is_decimal_text(text)}, try_cast({finite} AS {sql_type}), NULL)"

@@ -23,16 +23,12 @@ def decode_escapes(text: str) -> str:
 
 
 def split_fields(line: str, separator: str) -> str:
-    """Split a line at the separators outside double quotes. Fields keep their quotes."""
-    mark = re.escape(separator)
-    field = rf'{mark}("(?:[^"]++|"")*+"(?={mark}|\z)|[^{mark}]*)'
-    with_quotes = f"regexp_extract_all({literal(separator)} || {line}, {literal(field)}, 1)"
-    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, {literal(mark)}))"""
-
-
-def field_value(field: str) -> str:
-    """The text of one field from `split_fields`: unquoted, and null if it is empty."""
-    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return f"""CASE WHEN {field} IN ('', '""') THEN NULL
-                    WHEN {field} LIKE '"%"' THEN {inner}
-                    ELSE {field} END"""
+    """The fields of a line. In double quotes, a separator is text and a doubled quote is one."""
+    sep = re.escape(separator)
+    field = literal(rf'{sep}("(?:[^"]++|"")*+"(?={sep}|\z)|[^{sep}]*)')
+    return f"""IF(
+        contains({line}, '"'),
+        transform(
+            regexp_extract_all({literal(separator)} || {line}, {field}, 1),
+            raw -> IF(raw LIKE '"%"', replace(substr(raw, 2, length(raw) - 2), '""', '"'), raw)),
+        split({line}, {literal(sep)}))"""

@@ -66,7 +66,8 @@ def dates_as_text(rows: DataFrame) -> DataFrame:
 
 def fill_nulls(rows: DataFrame, names: Sequence[str], value: float = 0) -> DataFrame:
     """Replace null and NaN in numeric columns."""
-    return require_columns(rows, names).na.fill(value, list(map(quoted, names)))
+    filled = {name: f"IF({has_value(rows, name)}, {quoted(name)}, {literal(value)})" for name in names}
+    return replace_columns(rows, filled)
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def drop_null_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def drop_sparse_rows(rows: DataFrame, min_values: int) -> DataFrame:
     """Keep the rows in which at least `min_values` columns are neither null nor NaN."""
-    return rows.na.drop(thresh=min_values)
+    return rows.na.drop(thresh=min_values, subset=list(map(quoted, rows.columns)))
 
 
 def all_equal(filters: Mapping[str, object]) -> str:

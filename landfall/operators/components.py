@@ -14,17 +14,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs
+from landfall.operators.partitioning import spread
 from landfall.operators.snapshots import checkpoint, lookup_side, snapshot
 
+EDGES_IN_MEMORY = 2_000_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """For every `node` of the edges (src, dst), its component's `first_node` and `node_count`.
 
     Nodes may be numbers or text. Edges have no direction, and loops and null ends are ignored.
     """
     parent_tables = []
     for seed in count():
-        merged = snapshot(_contract(edges, seed), open_edges="count_if(root <> parent)")
+        contracted = _contract(edges, seed, edges_in_memory)
+        merged = snapshot(contracted, open_edges="count_if(root <> parent)")
         parent_tables.append(merged.frame.where("is_first").selectExpr("node", "parent"))
         if not merged.measures["open_edges"]:
             break
@@ -43,17 +47,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return roots.join(lookup_side(sizes), "parent").drop("parent")
 
 
-def _contract(edges: DataFrame, seed: int) -> DataFrame:
+def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """One row per node and task that saw it: its `root` there and the `parent` that it takes."""
     node_type = dict(edges.dtypes)["src"]
-    local_roots = (
+    ranked = (
         edges.where("src <> dst")
         .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
         .distinct()
-        # Rebalancing keeps a node's edges together, except that it splits those of a hub.
-        .hint("rebalance", "src")
         .selectExpr("*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-        .mapInArrow(_local_merger(), f"node {node_type}, root {node_type}, at_home boolean")
+    )
+    local_roots = (
+        spread(ranked, ["src_rank"])
+        .sortWithinPartitions("src_rank")
+        .mapInArrow(_merger(edges_in_memory), f"node {node_type}, root {node_type}, at_home boolean")
     )
     window = f"OVER (PARTITION BY node ORDER BY at_home DESC, xxhash64({seed}, root), root)"
     return local_roots.selectExpr(
@@ -61,14 +67,21 @@ def _contract(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _local_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A nested function is sent to executors by value, so they need not have this package."""
+def _merger(edges_in_memory: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Nested functions are sent to executors by value, so those need not have this package."""
+
+    def merge_in_portions(batches):
+        held = None
+        for batch in batches:
+            held = pa.Table.from_batches([*held.to_batches(), batch] if held else [batch])
+            while len(held) >= edges_in_memory:
+                yield merge(held.slice(0, edges_in_memory))
+                held = held.slice(edges_in_memory)
+        if held:
+            yield merge(held)
 
-    def merge(batches):
-        batches = list(batches)
-        if not batches:
-            return
-        edges = pa.Table.from_batches(batches)
+    def merge(edges):
+        """Give each node the lowest-ranked node that these edges connect it to."""
         ends = pa.concat_arrays(edges["src"].chunks + edges["dst"].chunks).dictionary_encode()
         codes = ends.indices.to_numpy()
         ranks = np.empty(len(ends.dictionary), dtype=np.int64)
@@ -86,6 +99,6 @@ def _local_merger() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBa
             while ((higher := roots[roots]) != roots).any():
                 roots = higher
             left, right = roots[left], roots[right]
-        yield pa.record_batch([nodes, nodes.take(roots), at_home], ["node", "root", "at_home"])
+        return pa.record_batch([nodes, nodes.take(roots), at_home], ["node", "root", "at_home"])
 
-    return merge
+    return merge_in_portions

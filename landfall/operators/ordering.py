@@ -5,20 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, listed, quoted, sql
+from landfall.operators.partitioning import range_slices
 from landfall.operators.snapshots import checkpoint, lookup_side, snapshot
 
 HOT_GROUP_ROWS = 50_000
 
 
-def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Cut rows into slices of similar size, with `slice` numbers that rise along `order`.
-
-    The cuts come from a sample, so the result is checkpointed: every reader sees the same ones.
-    """
-    sliced = rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS slice")
-    return checkpoint(sliced)
-
-
 def with_predecessor(
     rows: DataFrame, key: str, order: Sequence[str], hot_group_rows: int = HOT_GROUP_ROWS
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.sqltext import exprs, listed, quoted, sql
-from landfall.operators.ordering import range_slices
+from landfall.functions.sqltext import exprs, listed, literal, quoted, sql
+from landfall.operators.partitioning import range_slices
 from landfall.operators.snapshots import lookup_side
 
 
@@ -66,17 +66,17 @@ def interpolated_quantile(value: str, fraction: float) -> str:
     position = _position(fraction)
     below = f"double(min({value}) FILTER (WHERE upto > floor({position})))"
     above = f"double(min({value}) FILTER (WHERE upto > ceil({position})))"
-    return f"{below} + ({above} - {below}) * double(min({position} % 1))"
+    return f"{below} + ({above} - {below}) * min({position} - floor({position}))"
 
 
 def nearest_rank_quantile(value: str, fraction: float) -> str:
     """An aggregate for the smallest value that at least `fraction` of the rows do not exceed."""
+    # In floating point, the product could land just above a whole number and skip a row.
     return f"min({value}) FILTER (WHERE upto >= {fraction}BD * total)"
 
 
 def _position(fraction: float) -> str:
-    """Decimal arithmetic keeps a position such as 0.9 * 10 from landing just beside a row."""
-    return f"({fraction}BD * (total - 1))"
+    return f"({literal(float(fraction))} * (total - 1))"
 
 
 def _frequencies(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import listed, quoted, sql
-from landfall.operators.snapshots import lookup_side
+from landfall.operators.snapshots import checkpoint, lookup_side
 
 _TICKET_BITS = 52
 
@@ -24,9 +24,11 @@ def stratified_sample(
         raise ValueError(f"fraction must be above 0 and at most 1, not {fraction}")
     cut_off = int(fraction * 2**_TICKET_BITS)
     ticket = f"shiftrightunsigned(xxhash64({int(seed)}L, {quoted(key)}), {64 - _TICKET_BITS})"
-    banded = rows.selectExpr(
-        "*", f"struct({listed(strata)}) AS stratum", f"{ticket} - {cut_off} AS ticket"
-    ).selectExpr("*", "int(signum(ticket) * log2(abs(ticket) + 1)) AS band")
+    banded = (
+        checkpoint(rows)
+        .selectExpr("*", f"struct({listed(strata)}) AS stratum", f"{ticket} - {cut_off} AS ticket")
+        .selectExpr("*", "int(signum(ticket) * log2(abs(ticket) + 1)) AS band")
+    )
 
     winning_bands = sql(
         f"""

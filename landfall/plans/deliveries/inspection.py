@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.functions.numbers import is_bigint_text, is_decimal_text
 from landfall.functions.sqltext import literal, sql
-from landfall.functions.text import field_value
 from landfall.operators import profile
 from landfall.plans.cleaning.temperatures import clean_temperatures
 from landfall.sources.country_folders import read_country_folders
@@ -62,8 +61,9 @@ def infer_types(delivery: Delivery) -> DataFrame:
             SELECT file_path, size(fields) AS width, fields
             FROM (SELECT file_path, explode(array({delivery.fields})) AS fields FROM {{lines}})
         ), cells AS (
-            SELECT file_path, width, place, {field_value("field")} AS value
-            FROM split LATERAL VIEW posexplode(fields) AS place, field
+            SELECT file_path, width, place, value
+            FROM split LATERAL VIEW posexplode(fields) AS place, value
+            WHERE value <> ''
         ), kinds AS (
             SELECT file_path, width, place, count(value) AS value_count,
                    count_if(NOT {is_decimal_text("value")}) AS non_numeric,
@@ -72,7 +72,7 @@ def infer_types(delivery: Delivery) -> DataFrame:
         ), names AS (
             SELECT file_path, size(names) AS width, place, name
             FROM {{columns}} LATERAL VIEW posexplode(names) AS place, name
-            WHERE name IS NOT NULL
+            WHERE name <> ''
         )
         SELECT {literal(delivery.table.dataset)} AS dataset,
                name AS column_name,

@@ -31,11 +31,11 @@ def insert_new_records(warehouse: Warehouse, delivery: DataFrame) -> Load:
 
 def merge_delivery(
     warehouse: Warehouse, delivery: DataFrame, summaries: Sequence[Summary] = ()
-) -> DataFrame:
+) -> Snapshot:
     """Insert a delivery's new records, replace those it improves on, and ignore the rest.
 
-    A replaced record keeps its id. Returns the changes as cicid and the versions `old` and `new`,
-    with a null `old` for an inserted record.
+    A replaced record keeps its id. Returns the changes: each cicid with its versions `old` and
+    `new`, and `action`, which is inserted or updated.
     """
     for summary in summaries:
         store_summary(warehouse, summary)
@@ -44,7 +44,9 @@ def merge_delivery(
     offered = snapshot_by_id(winning_versions(delivery).selectExpr("cicid", "version AS new"))
     rivals = with_offered_ids(stored, offered).selectExpr("cicid", "id", f"{version()} AS old")
     changes = snapshot(
-        rivals.join(offered.frame, "cicid", "right").where("old IS NULL OR new > old"),
+        rivals.join(offered.frame, "cicid", "right")
+        .where("old IS NULL OR new > old")
+        .selectExpr("*", "IF(old IS NULL, 'inserted', 'updated') AS action"),
         months_left="collect_set(IF(old IS NULL, NULL, (old.arrival_year, old.arrival_month)))",
         months_joined="collect_set((new.arrival_year, new.arrival_month))",
     )
@@ -59,7 +61,7 @@ def merge_delivery(
         for summary in summaries:
             counts = summary.adjust(warehouse.read(summary.table), removed, added)
             warehouse.write(summary.table, counts, "overwrite", key=load.load_id)
-    return changes.frame.drop("id")
+    return changes
 
 
 def store_summary(warehouse: Warehouse, summary: Summary) -> None:

@@ -33,9 +33,7 @@ def upsert_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the next delivery into the stored records; each row says what happened to it."""
     data = Dataset(spark, data_dir)
     warehouse = _with_first_delivery(data)
-    actions = merge.merge_delivery(warehouse, data.updates()).selectExpr(
-        "cicid", "IF(old IS NULL, 'inserted', 'updated') AS action"
-    )
+    actions = merge.merge_delivery(warehouse, data.updates()).join_side("cicid", "action")
     merged = warehouse.read(CURRENT_RECORDS, with_id=False).join(actions, "cicid", "left")
     return dates_as_text(merged.na.fill("kept", ["action"]))
 

@@ -1,5 +1,6 @@
 """Temperatures as headerless CSV files in one `Country=NAME` folder per country."""
 
+import re
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.errors import MissingSourceError
 from landfall.functions.numbers import parse_number
 from landfall.functions.sqltext import literal
-from landfall.functions.text import decode_escapes, field_value, split_fields
+from landfall.functions.text import decode_escapes, split_fields
 from landfall.operators.checks import require_columns
 from landfall.schemas import RAW_TEMPERATURE
 from landfall.sources import paths
 from landfall.sources.csv_files import read_written_csv, require_apart, write_csv
-from landfall.sources.deliveries import read_lines
-from landfall.sources.readers import Source, as_declared, read_source
+from landfall.sources.deliveries import read_lines, typed_row
+from landfall.sources.readers import Source, read_source
 
 FOLDER_COLUMN = "Country"
 FILE_COLUMNS = {name: kind for name, kind in RAW_TEMPERATURE.columns.items() if name != "country"}
@@ -36,7 +37,8 @@ def write_country_folders(temperatures: DataFrame, root: str, mode: str) -> None
 
 def country_folder(spark: SparkSession, root: str, country: str) -> str:
     """The path by which Spark's readers find one country's folder, however its name is escaped."""
-    for name in paths.list_names(spark, root):
+    any_spelling = re.sub("[^A-Za-z0-9]+", "*", country)
+    for name in paths.list_names(spark, root, matching=f"{FOLDER_COLUMN}={any_spelling}"):
         if unquote(name) == f"{FOLDER_COLUMN}={country}":
             return f"{root.rstrip('/')}/{paths.without_wildcards(name)}"
     raise MissingSourceError(f"{root} has no folder for {country}")
@@ -78,12 +80,7 @@ def read_delivered_folders(spark: SparkSession, root: str, country: str | None =
 
 def parse_temperature_lines(lines: DataFrame, country: str) -> DataFrame:
     """Take the six fields of each non-empty `value` by position; `country` is an expression."""
-    # A generator keeps later filters from being rewritten to split the line over and over.
-    split = lines.where("value <> ''").selectExpr(
-        f"{country} AS country", f"explode(array({split_fields('value', ',')})) AS fields"
+    fields = split_fields("value", RAW_TEMPERATURE.separator)
+    return lines.where("value <> ''").selectExpr(
+        f"inline(transform(array({fields}), {typed_row(FILE_COLUMNS)}))", f"{country} AS country"
     )
-    texts = split.selectExpr(
-        *(f"{field_value(f'get(fields, {i})')} AS {name}" for i, name in enumerate(FILE_COLUMNS)),
-        "country",
-    )
-    return as_declared(texts, RAW_TEMPERATURE)

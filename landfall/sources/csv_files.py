@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from landfall.errors import UnsafeTargetError
 from landfall.operators.checks import require_columns
 from landfall.operators.columns import blanks_as_null
+from landfall.operators.partitioning import spread
 from landfall.schemas import Columns, ddl
 from landfall.sources import paths
 
 # Files whose values may hold line breaks cannot be split among tasks, so they are kept small.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -68,8 +69,7 @@ def write_csv(
     rows = blanks_as_null(rows)
     if split_by:
         require_columns(rows, [split_by], "the table to split")
-        # Rebalancing gives each folder few files, yet spreads a large one over many tasks.
-        writer = rows.hint("rebalance", split_by).write.partitionBy(split_by)
+        writer = spread(rows, [split_by]).write.partitionBy(split_by)
     else:
         writer = rows.write
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(

@@ -5,6 +5,7 @@ lines, which still splits large files among tasks, and every line is joined to t
 own file. No record may span lines.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,11 +13,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import MissingSourceError
+from landfall.functions.numbers import parse_number
 from landfall.functions.sqltext import literal, literals, quoted, sql
-from landfall.functions.text import field_value, split_fields
+from landfall.functions.text import split_fields
 from landfall.operators.snapshots import lookup_side, snapshot
-from landfall.schemas import RawTable
-from landfall.sources.readers import as_declared
+from landfall.schemas import Columns, RawTable
 
 
 @dataclass(frozen=True)
@@ -35,28 +36,15 @@ class Delivery:
     def columns(self) -> DataFrame:
         """Per file, its column `names` in order and the required ones that are `missing`."""
         fields = split_fields("coalesce(header, '')", self.table.separator)
-        named = self.headers.selectExpr(
-            "file_path", "header", f"transform({fields}, name -> {field_value('name')}) AS names"
-        )
+        named = self.headers.selectExpr("file_path", "header", f"{fields} AS names")
         required = f"array({literals(self.table.required_headers)})"
         return named.selectExpr("*", f"array_except({required}, names) AS missing")
 
     def rows(self) -> DataFrame:
         """The accepted lines, in the source's declared columns and types."""
-        # A generator keeps later filters from being rewritten to split the line over and over.
-        split = self._bound_lines.selectExpr(
-            "width", "places", f"explode(array({self.fields})) AS fields"
-        )
-        picked = split.where("size(fields) <= width").selectExpr(
-            *(
-                f"get(fields, places[{index}]) AS {quoted(name)}"
-                for index, name in enumerate(self.table.columns)
-            )
-        )
-        texts = picked.selectExpr(
-            *(f"{field_value(quoted(name))} AS {quoted(name)}" for name in self.table.columns)
-        )
-        return as_declared(texts, self.table)
+        row = typed_row(self.table.columns, "places[{}]".format)
+        fitting = f"filter(array({self.fields}), fields -> size(fields) <= width)"
+        return self._bound_lines.selectExpr(f"inline(transform({fitting}, {row}))")
 
     def rejects(self) -> DataFrame:
         """What `rows` leaves out: files that lack a required column and lines that are too long."""
@@ -89,6 +77,21 @@ class Delivery:
         return self.lines.where("line_text <> ''").join(lookup_side(bindings), "file_path")
 
 
+def typed_row(columns: Columns, place_of: Callable[[int], str] = str) -> str:
+    """A SQL lambda from a line's fields to a struct of columns, each found at `place_of` its index.
+
+    Use it as `inline(transform(array(fields), lambda))`. As a plain projection, a later filter
+    would be rewritten to split the line again and again, and the generated method would be too
+    long for the JVM to compile.
+    """
+    values = []
+    for index, (name, sql_type) in enumerate(columns.items()):
+        text = f"nullif(get(fields, {place_of(index)}), '')"
+        value = text if sql_type == "string" else parse_number(text, sql_type)
+        values.append(f"{value} AS {quoted(name)}")
+    return f"fields -> struct({', '.join(values)})"
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line under a folder as `value`, with Spark's `_metadata` of its file."""
     try:

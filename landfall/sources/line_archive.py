@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import literal, sql
 from landfall.functions.text import decode_escapes
+from landfall.operators.partitioning import spread
 from landfall.schemas import RAW_TEMPERATURE, RawTable
 from landfall.sources.country_folders import FOLDER_COLUMN
 from landfall.sources.deliveries import Delivery
 
-LINES_PER_FILE = 250_000
+LINES_PER_FILE = 100_000
 
 
 def archived_delivery(archive: DataFrame, table: RawTable) -> Delivery:
@@ -57,7 +58,7 @@ def unpack_temperatures(archive: DataFrame, root: str) -> None:
         .selectExpr(f"regexp_extract(file_path, {in_folder}, 1) AS name", "line_text")
         .selectExpr(f"{decode_escapes('name')} AS {FOLDER_COLUMN}", "line_text")
     )
-    lines.hint("rebalance", FOLDER_COLUMN).write.partitionBy(FOLDER_COLUMN).mode("append").text(root)
+    spread(lines, [FOLDER_COLUMN]).write.partitionBy(FOLDER_COLUMN).mode("append").text(root)
 
 
 def _lines_of(archive: DataFrame, table: RawTable) -> DataFrame:

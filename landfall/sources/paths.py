@@ -23,12 +23,13 @@ def without_wildcards(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly inside a folder, in order; none if the folder is absent."""
+def list_names(spark: SparkSession, folder: str, matching: str = "*") -> list[str]:
+    """The names directly inside a folder that match a pattern, in order; none if it is absent."""
     file_system, location = _locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    pattern = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(matching)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, pattern))
 
 
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:

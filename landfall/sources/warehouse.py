@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from landfall.errors import ColumnError
 from landfall.functions.sqltext import exprs, listed, literal, quoted
 from landfall.operators.columns import conform
+from landfall.operators.partitioning import spread
 from landfall.schemas import Table, ddl
 from landfall.sources import paths
 from landfall.sources.load_log import Load, LoadLog, Partition
@@ -172,8 +173,8 @@ class Warehouse:
         rows = conform(rows, table.stored_columns)
         measures = ["count(*) AS row_count"]
         if table.partitioned_by:
-            # Rebalancing gives each folder few files, yet spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *table.partitioned_by)
+            # Cutting a large folder by the key lets later lookups skip most of its files.
+            rows = spread(rows, [*table.partitioned_by, *filter(None, [table.key])])
             measures.append(f"collect_set(struct({listed(table.partitioned_by)})) AS folders")
         if table.generated_id:
             # Each task numbers its rows in a range of its own: unique, though not dense.

@@ -26,7 +26,9 @@ def stream_arrivals(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     def store(batch: DataFrame, key: str) -> None:
         offered = snapshot_by_id(batch.distinct())
         stored = with_offered_ids(warehouse.read(IMMIGRATION, with_id=False), offered)
-        warehouse.write(IMMIGRATION, offered.frame.subtract(stored), key=key)
+        whole = "struct(*) AS arrival"
+        unseen = offered.frame.selectExpr(whole).join(stored.selectExpr(whole), "arrival", "anti")
+        warehouse.write(IMMIGRATION, unseen.selectExpr("arrival.*"), key=key)
 
     return start_batches(landing.arrivals(warehouse.spark), warehouse, landing, "arrivals", store)
 

@@ -61,7 +61,7 @@ def test_merged_and_streamed_records_share_a_table(run, tmp_path):
     root = tmp_path / "warehouse"
     first = parquet_source(tmp_path / "first", RAW_IMMIGRATION, [record(1), record(2)])
     parquet_source(tmp_path / "landing" / "a.parquet", RAW_IMMIGRATION, [record(2), record(3)])
-    assert "|2|0|" in run("merge", root, first.path)
+    assert "|inserted|2|" in run("merge", root, first.path)
     run("stream", root, "current-records", tmp_path / "landing")
     assert "|2016-04|3|" in run("sql", root, "SELECT month, records FROM monthly_summary")
 

@@ -111,10 +111,10 @@ def test_country_folders_can_be_replaced_appended_to_and_read_one_by_one(spark,
         country_folders.read_country_folders(spark, root, "Atlantis")
 
 
-def test_a_large_country_is_written_by_several_tasks(spark, tmp_path, configure):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_large_country_is_written_by_several_tasks(spark, tmp_path):
     rows = [reading("Peru", n / 7) for n in range(20_000)] + [reading("Chile")]
-    table = frame(spark, RAW_TEMPERATURE.columns, rows).repartition(8).checkpoint()
+    table = frame(spark, RAW_TEMPERATURE.columns, rows)
     country_folders.write_country_folders(table, str(tmp_path), "append")
     folders = [name.split("/")[0] for name in data_files(tmp_path)]
     assert folders.count("Country=Peru") > 2

@@ -91,13 +91,12 @@ def test_decode_escapes(check):
 
 def test_fields_of_a_line(check):
     cases = {
-        'a;"b;c";"say ""hi""";;""': ["a", "b;c", 'say "hi"', None, None],
+        'a;"b;c";"say ""hi""";;""': ["a", "b;c", 'say "hi"', "", ""],
         'back\\;"slash\\"; x ': ["back\\", "slash\\", " x "],
-        ";": [None, None],
+        ";": ["", ""],
         '"' + "long;" * 20_000 + '"': ["long;" * 20_000],
     }
-    fields = text.split_fields("value", ";")
-    check(f"transform({fields}, field -> {text.field_value('field')})", "string", cases)
+    check(text.split_fields("value", ";"), "string", cases)
 
 
 def test_compass_positions(check):

@@ -14,7 +14,8 @@ from landfall.operators import profile, quantiles
 from landfall.operators.clustering import cluster_rows
 from landfall.operators.components import connected_components
 from landfall.operators.fuzzy import join_within_one_edit
-from landfall.operators.ordering import range_slices, with_predecessor
+from landfall.operators.ordering import with_predecessor
+from landfall.operators.partitioning import range_slices, spread
 from landfall.operators.sampling import stratified_sample
 from landfall.operators.snapshots import BROADCAST_LIMIT_SETTING, snapshot
 from tests.builders import components_of, edit_distance, frame, plan_of, rows_of
@@ -36,6 +37,15 @@ def test_a_snapshot_is_computed_once(spark):
     assert taken.measures == {"top": rows_of(taken.frame)[-1][0]}
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
+def test_spreading_splits_a_hot_key_and_keeps_others_together(spark, value):
+    rows = spark.range(0, 8000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id % 200) AS key", f"{value} AS v")
+    placed = rows_of(spread(rows, ["key"]), "key", "spark_partition_id()")
+    assert max(Counter(task for _, task in placed).values()) < 2000
+    assert len(set(placed)) < 101 + 8
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_range_slices_split_a_single_key(spark):
     sliced = range_slices(spark.range(4000).selectExpr("1 AS key", "id"), ["key", "id"])
@@ -139,11 +149,10 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, node_type, n
     assert rows_of(result, "node", "first_node", "node_count") == expected
 
 
-def test_components_when_a_hub_is_split_among_tasks(spark, configure):
-    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+def test_components_when_a_task_cannot_hold_all_its_edges(spark):
     edges = [(0, n) for n in range(1, 6000)] + [(n, -n) for n in range(1, 6000, 7)]
-    result = connected_components(frame(spark, {"src": "bigint", "dst": "bigint"}, edges))
+    graph = frame(spark, {"src": "bigint", "dst": "bigint"}, edges)
+    result = connected_components(graph, edges_in_memory=1000)
     assert set(rows_of(result, "first_node", "node_count")) == {(-5993, len(edges) + 1)}
 
 

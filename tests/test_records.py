@@ -64,19 +64,19 @@ def test_a_merge_keeps_ids_and_writes_only_the_months_it_changes(stocked, delive
     ids, untouched = dict(rows_of(stocked.read(CURRENT_RECORDS), "cicid", "id")), may_files(stocked)
     changes = merge.merge_delivery(stocked, delivery)
 
-    assert rows_of(changes, "cicid", "old IS NULL") == [(1, False), (3, True)]
+    assert rows_of(changes.frame, "cicid", "action") == [(1, "updated"), (3, "inserted")]
     stored = rows_of(stocked.read(CURRENT_RECORDS), "cicid", "arrival_month", "addr_code", "id")
     assert stored[:2] == [(1, 6, None, ids[1]), (2, 5, "NA", ids[2])]
     assert len(stored) == 3 and stored[2][3] not in ids.values()
     assert untouched and may_files(stocked) == untouched
 
     files = data_files(stocked.root)
-    assert merge.merge_delivery(stocked, delivery).count() == 0
+    assert merge.merge_delivery(stocked, delivery).rows == 0
     assert data_files(stocked.root) == files
 
 
 def test_an_empty_delivery_changes_nothing(spark, stocked):
-    assert merge.merge_delivery(stocked, arrivals(spark, record(None))).count() == 0
+    assert merge.merge_delivery(stocked, arrivals(spark, record(None))).rows == 0
     assert stocked.read(CURRENT_RECORDS).count() == 2
 
 
