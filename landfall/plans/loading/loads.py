@@ -27,7 +27,7 @@ from landfall.sources.country_folders import (
 )
 from landfall.sources.deliveries import read_delivery
 from landfall.sources.load_log import Load
-from landfall.sources.readers import Source, read_source
+from landfall.sources.readers import Source, read_source, with_enough_tasks
 from landfall.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -100,7 +100,7 @@ def load_temperatures(
         elif source.format == "delivery":
             raw = read_delivered_folders(warehouse.spark, source.path, country)
         else:
-            raw = read_source(warehouse.spark, source, schemas.RAW_TEMPERATURE)
+            raw = read_raw(warehouse, source, schemas.RAW_TEMPERATURE)
         return clean_temperatures(raw, country)
 
     return _store(warehouse, schemas.GLOBAL_TEMPERATURE, rows, mode, key)
@@ -170,7 +170,7 @@ def read_raw(
 ) -> DataFrame:
     """Read a source for a load. What a delivery has to refuse is set aside in the warehouse."""
     if source.format != "delivery":
-        return read_source(warehouse.spark, source, raw)
+        return with_enough_tasks(read_source(warehouse.spark, source, raw))
     delivery = read_delivery(warehouse.spark, source.path, raw)
     rejected = warehouse.write(rejected_lines(raw), delivery.rejects(), mode, key)
     if rejected.rows:

@@ -1,4 +1,3 @@
 -- uses: clean_immigration, clean_airports
-SELECT addr_code, * EXCLUDE (addr_code),
-       nullif((SELECT count(*) FROM clean_airports WHERE state = addr_code), 0) AS airport_count
+SELECT *, nullif((SELECT count(*) FROM clean_airports WHERE state = addr_code), 0) AS airport_count
 FROM clean_immigration

@@ -1,3 +1,3 @@
 -- uses: clean_immigration, state_demographics
-SELECT addr_code, clean_immigration.* EXCLUDE (addr_code), cities AS city_count, population
+SELECT clean_immigration.*, cities AS city_count, population
 FROM clean_immigration LEFT JOIN state_demographics ON state_code = addr_code

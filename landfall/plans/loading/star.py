@@ -3,13 +3,15 @@
 Every parent is first reduced to one row per key, so no join adds or loses a row.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from landfall.concurrency import run_together
 from landfall.errors import LoadError
-from landfall.functions.sqltext import exprs
+from landfall.functions.sqltext import exprs, listed, literal, sql
 from landfall.operators.snapshots import lookup_side
-from landfall.plans.cleaning.labels import codes_of, labels_in_force, with_state_code
+from landfall.plans.cleaning.labels import labels_in_force, with_state_code
 from landfall.plans.loading.loads import stored_labels
 from landfall.plans.places.cities import state_figures, with_city_temperature
 from landfall.schemas import (
@@ -20,6 +22,7 @@ from landfall.schemas import (
     IMMIGRATION,
     LABEL_KEYS,
     WAREHOUSE_TABLES,
+    ForeignKey,
     Table,
 )
 from landfall.sources.load_log import Load
@@ -42,35 +45,27 @@ def decode_labels(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
 
     An unlisted address takes the label for other states; other unlisted codes give null.
     """
-    in_force = lookup_side(labels_in_force(labels))
-    decoded = with_state_code(arrivals, in_force)
-    for key in LABEL_KEYS:
-        code = "state_code" if key.parent is ADDRESS_CODE else key.column
-        decoded = decoded.join(codes_of(in_force, key.parent, code, key.decoded_as), code, "left")
-    return decoded.selectExpr(*arrivals.columns, *LABEL_COLUMNS)
+    return _decoded(arrivals, lookup_side(labels_in_force(labels)))
 
 
 def with_state_cities(arrivals: DataFrame, demographics: DataFrame) -> DataFrame:
     """Add the destination state's `city_count` and the `population` of those cities."""
-    states = state_figures(demographics).selectExpr(
-        "state_code AS addr_code", "cities AS city_count", "population"
-    )
-    return arrivals.join(lookup_side(states), "addr_code", "left")
+    return _with_state(arrivals, lookup_side(_state_cities(demographics)))
 
 
 def with_state_airports(arrivals: DataFrame, airports: DataFrame) -> DataFrame:
     """Add the destination state's `airport_count`."""
-    states = airports.groupBy(*exprs("state AS addr_code")).agg(*exprs("count(*) AS airport_count"))
-    return arrivals.join(lookup_side(states), "addr_code", "left")
+    return _with_state(arrivals, lookup_side(_state_airports(airports)))
 
 
 def arrival_star(
     arrivals: DataFrame, labels: DataFrame, demographics: DataFrame, airports: DataFrame
 ) -> DataFrame:
     """The arrivals with their labels and their destination state's cities and airports."""
-    with_cities = with_state_cities(decode_labels(arrivals, labels), demographics)
-    with_airports = with_state_airports(with_cities, airports)
-    return with_airports.selectExpr(*arrivals.columns, *LABEL_COLUMNS, *STATE_COLUMNS)
+    states = _state_cities(demographics).join(_state_airports(airports), "addr_code", "full")
+    sides = [partial(lookup_side, rows) for rows in (labels_in_force(labels), states)]
+    in_force, states = run_together(arrivals.sparkSession, sides)
+    return _with_state(_decoded(arrivals, in_force), states)
 
 
 def build_star_model(warehouse: Warehouse, key: str | None = None) -> list[Load]:
@@ -100,3 +95,39 @@ def build_star_model(warehouse: Warehouse, key: str | None = None) -> list[Load]
         return warehouse.write(CITY_STAR, rows, "overwrite", key)
 
     return run_together(warehouse.spark, [arrivals, cities])
+
+
+def _decoded(arrivals: DataFrame, in_force: DataFrame) -> DataFrame:
+    def lookup(key: ForeignKey) -> str:
+        code = "state_code" if key.parent is ADDRESS_CODE else key.column
+        return f"""LEFT JOIN (
+            SELECT try_cast(code AS {key.parent.code_type}) AS code, label AS {key.decoded_as}
+            FROM {{labels}} WHERE table_name = {literal(key.parent.name)}
+        ) AS of_{code} ON of_{code}.code = {code}"""
+
+    return sql(
+        f"""SELECT {listed([*arrivals.columns, *LABEL_COLUMNS])}
+            FROM {{arrivals}} {" ".join(map(lookup, LABEL_KEYS))}""",
+        arrivals=with_state_code(arrivals, in_force),
+        labels=in_force,
+    )
+
+
+def _state_cities(demographics: DataFrame) -> DataFrame:
+    return state_figures(demographics).selectExpr(
+        "state_code AS addr_code", "cities AS city_count", "population"
+    )
+
+
+def _state_airports(airports: DataFrame) -> DataFrame:
+    return airports.groupBy(*exprs("state AS addr_code")).agg(*exprs("count(*) AS airport_count"))
+
+
+def _with_state(arrivals: DataFrame, states: DataFrame) -> DataFrame:
+    return sql(
+        """SELECT arrival.*, figures.* EXCEPT (addr_code)
+           FROM {arrivals} AS arrival
+           LEFT JOIN {states} AS figures ON figures.addr_code = arrival.addr_code""",
+        arrivals=arrivals,
+        states=states,
+    )

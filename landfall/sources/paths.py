@@ -32,6 +32,11 @@ def list_names(spark: SparkSession, folder: str, matching: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, pattern))
 
 
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the Spark application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -1,6 +1,7 @@
 """Read a raw source into its declared columns, whatever its file format."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,13 @@ from landfall.functions.sqltext import quoted
 from landfall.operators.checks import require_columns, require_rows
 from landfall.operators.columns import rename_columns
 from landfall.schemas import RawTable
+from landfall.sources import paths
 from landfall.sources.csv_files import read_csv
 
 FORMATS = ("parquet", "csv", "delivery", "folders")
 
+_MIN_BYTES_PER_TASK = 512 * 1024
+
 
 @dataclass(frozen=True)
 class Source:
@@ -39,10 +43,24 @@ def read_source(spark: SparkSession, source: Source, table: RawTable) -> DataFra
     rows = rename_columns(rows, {header: name for name, header in table.headers.items()})
     require_rows(rows, f"Source {source.path}")
     require_columns(rows, table.required, f"source {source.path}")
-    return as_declared(rows, table)
+    return _as_declared(rows, table)
+
+
+def with_enough_tasks(scan: DataFrame) -> DataFrame:
+    """Share out a scan whose files are too few, or cannot be split, to keep the cores busy.
+
+    Without this, one gzip file or one Parquet row group would be cleaned and stored by one task.
+    """
+    spark = scan.sparkSession
+    cores, splits = spark.sparkContext.defaultParallelism, scan.rdd.getNumPartitions()
+    if 2 * splits > cores:
+        return scan
+    size = sum(paths.size_in_bytes(spark, unquote(file)) for file in scan.inputFiles())
+    tasks = min(cores, size // _MIN_BYTES_PER_TASK)
+    return scan.repartition(tasks) if tasks >= 2 * max(splits, 1) else scan
 
 
-def as_declared(rows: DataFrame, table: RawTable) -> DataFrame:
+def _as_declared(rows: DataFrame, table: RawTable) -> DataFrame:
     """Give rows the declared columns and types; absent columns and unusable numbers are null."""
     found = dict(rows.dtypes)
     if list(found.items()) == list(table.columns.items()):
