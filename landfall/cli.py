@@ -6,6 +6,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +83,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load the five sources and build the star model."""
     report = run.load_warehouse(
         _warehouse(spark, args),
-        run.Sources(args.immigration, args.demographics, args.airports, args.temperatures, args.labels),
+        run.Sources(*(getattr(args, source.name) for source in fields(run.Sources))),
         args.mode,
         airport_filters=HOME_AIRPORTS if args.airports_with is None else dict(args.airports_with),
         country=args.country,
@@ -152,6 +153,11 @@ def _push(spark: SparkSession, args: argparse.Namespace) -> None:
     database.append_rows(rows, database.configured_database(spark), table.name, args.batch_size)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite a table that many small loads have filled as a single load."""
+    _warehouse(spark, args).compact(TABLES[args.table])
+
+
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the ten warehouse tables with their rows, and create them anew."""
     warehouse = _warehouse(spark, args)
@@ -191,7 +197,9 @@ def _show(result: DataFrame | None, args: argparse.Namespace) -> None:
 
 def _source(text: str) -> readers.Source:
     prefix, _, path = text.partition("=")
-    return readers.Source(path, prefix) if path and prefix in readers.FORMATS else readers.Source(text)
+    if path and prefix in readers.FORMATS:
+        return readers.Source(path, prefix)
+    return readers.Source(text)
 
 
 def _pair(text: str) -> tuple[str, str]:
@@ -244,8 +252,8 @@ def _parser() -> argparse.ArgumentParser:
     add("--output", help="write the result to this new Parquet folder")
 
     add = command(_load, stored, of_country)
-    for source in ("immigration", "demographics", "airports", "temperatures", "labels"):
-        add(f"--{source}", type=_source, required=True, metavar="SOURCE")
+    for source in fields(run.Sources):
+        add(f"--{source.name}", type=_source, required=True, metavar="SOURCE")
     add("--mode", choices=MODES, required=True)
     add("--airports-with", type=_pair, nargs="*", metavar="COLUMN=VALUE", help="none keeps all")
     add("--sql", action="append", default=[], help="a statement to run at the end")
@@ -274,6 +282,9 @@ def _parser() -> argparse.ArgumentParser:
     add("table", choices=list(TABLES), metavar="table")
     add("--batch-size", type=int, default=database.BATCH_SIZE)
 
+    add = command(_compact, stored)
+    add("table", choices=list(TABLES), metavar="table")
+
     command(_reset, stored)
 
     add = command(_check_files)

@@ -66,8 +66,10 @@ def dates_as_text(rows: DataFrame) -> DataFrame:
 
 def fill_nulls(rows: DataFrame, names: Sequence[str], value: float = 0) -> DataFrame:
     """Replace null and NaN in numeric columns."""
-    filled = {name: f"IF({has_value(rows, name)}, {quoted(name)}, {literal(value)})" for name in names}
-    return replace_columns(rows, filled)
+    return replace_columns(
+        rows,
+        {name: f"IF({has_value(rows, name)}, {quoted(name)}, {literal(value)})" for name in names},
+    )
 
 
 def nan_as_null(rows: DataFrame) -> DataFrame:

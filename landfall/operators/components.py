@@ -48,8 +48,12 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
 
 
 def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """One row per node and task that saw it: its `root` there and the `parent` that it takes."""
+    """One row per node and task that saw it: its `root` there and the `parent` that it takes.
+
+    The parent is its root in a task where it is `at_home`, that is, which holds its own edges.
+    """
     node_type = dict(edges.dtypes)["src"]
+    merged_columns = f"node {node_type}, root {node_type}, at_home boolean"
     ranked = (
         edges.where("src <> dst")
         .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
@@ -59,7 +63,7 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     local_roots = (
         spread(ranked, ["src_rank"])
         .sortWithinPartitions("src_rank")
-        .mapInArrow(_merger(edges_in_memory), f"node {node_type}, root {node_type}, at_home boolean")
+        .mapInArrow(_merger(edges_in_memory), merged_columns)
     )
     window = f"OVER (PARTITION BY node ORDER BY at_home DESC, xxhash64({seed}, root), root)"
     return local_roots.selectExpr(

@@ -15,7 +15,8 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     # The hash divides a key's different rows, and the source task divides copies of one row.
     salted = rows.selectExpr("*", "hash(*) AS _salt", "spark_partition_id() AS _source")
-    return salted.repartitionByRange(*map(quoted, keys), "_salt", "_source").drop("_salt", "_source")
+    ranges = salted.repartitionByRange(*map(quoted, keys), "_salt", "_source")
+    return ranges.drop("_salt", "_source")
 
 
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -30,7 +30,8 @@ def measure_columns(rows: DataFrame, measures: Mapping[str, Mapping[str, str]])
         + ")"
         for column, aggregates in measures.items()
     )
-    return rows.selectExpr(f"array({', '.join(structs)}) AS measured").selectExpr("inline(measured)")
+    measured = rows.selectExpr(f"array({', '.join(structs)}) AS columns")
+    return measured.selectExpr("inline(columns)")
 
 
 def non_null_counts(rows: DataFrame) -> DataFrame:
@@ -104,7 +105,8 @@ def approx_describe_numeric(rows: DataFrame, sketch_size: int = SKETCH_SIZE) ->
 
 def preview(rows: DataFrame, order: Sequence[str], limit: int = 5) -> DataFrame:
     """The first rows in ascending order, nulls last, with their `position` from 1."""
-    first = rows.orderBy(*(rows[name].asc_nulls_last() for name in order)).limit(limit)
+    first = rows.orderBy(*(rows[quoted(name)].asc_nulls_last() for name in order)).limit(limit)
+    # Each task keeps only its own first rows, so the window sees no more than `limit`.
     ascending = ", ".join(f"{quoted(name)} NULLS LAST" for name in order)
     return first.selectExpr(f"row_number() OVER (ORDER BY {ascending}) AS position", "*")
 

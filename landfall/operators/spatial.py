@@ -41,7 +41,7 @@ def nearest_target(
     reach = chord_of(radius_km)
     side = 2 * reach
 
-    position = _per_axis(lambda axis: f"round(point.{axis} / {literal(_SAME_POSITION_KM)})")
+    position = _per_axis(lambda axis: f"rint(point.{axis} / {literal(_SAME_POSITION_KM)})")
     distinct_targets = (
         targets.groupBy(*on, *exprs(f"{position} AS position"))
         .agg(*exprs(f"min(struct({listed(details)}, point)) AS target"))

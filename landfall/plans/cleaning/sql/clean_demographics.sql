@@ -1,7 +1,9 @@
 SELECT array_to_string(list_transform(string_split(nullif(city, ''), ' '),
-                                      lambda word: upper(word[1]) || lower(word[2:])), ' ') AS city,
+                                      lambda word: upper(word[1]) || lower(word[2:])), ' ')
+           AS city,
        array_to_string(list_transform(string_split(nullif(state, ''), ' '),
-                                      lambda word: upper(word[1]) || lower(word[2:])), ' ') AS state,
+                                      lambda word: upper(word[1]) || lower(word[2:])), ' ')
+           AS state,
        if(isnan(median_age), NULL, median_age) AS median_age,
        male_population,
        female_population,

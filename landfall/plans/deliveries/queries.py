@@ -41,7 +41,9 @@ def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the five sources as a load would, failing on a bad one, and count their rows."""
     data = Dataset(spark, data_dir)
     return union_all(
-        _checked(data, table).selectExpr(f"{literal(table.name)} AS source", "count(*) AS row_count")
+        _checked(data, table).selectExpr(
+            f"{literal(table.name)} AS source", "count(*) AS row_count"
+        )
         for table in (*SOURCES_WITH_HEADER, RAW_TEMPERATURE, LABEL_SHEETS)
     )
 

@@ -128,9 +128,8 @@ def run_star_sql(
     spark: SparkSession, data_dir: str, statements: Sequence[str] = STATE_SUMMARY_SQL
 ) -> DataFrame:
     """Run the whole load and end it with SQL, by default a summary of the star model by state."""
-    sources = sources_in(Dataset(spark, data_dir))
-    report = run.load_warehouse(scratch_warehouse(spark), sources, "overwrite", statements=statements)
-    return report.result
+    warehouse, sources = scratch_warehouse(spark), sources_in(Dataset(spark, data_dir))
+    return run.load_warehouse(warehouse, sources, "overwrite", statements=statements).result
 
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,7 @@ def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def create_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the ten tables where the arrivals are already loaded: those stay, the rest is empty."""
+    """Create the ten tables after the arrivals are loaded: those stay, the rest are empty."""
     loaded = scratch_warehouse(spark)
     loads.load_immigration(loaded, Dataset(spark, data_dir).source(schemas.RAW_IMMIGRATION))
     warehouse = Warehouse(spark, loaded.root)

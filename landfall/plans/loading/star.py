@@ -91,7 +91,8 @@ def build_star_model(warehouse: Warehouse, key: str | None = None) -> list[Load]
         return warehouse.write(ARRIVAL_STAR, rows, "overwrite", key)
 
     def cities() -> Load:
-        rows = with_city_temperature(warehouse.read(DEMOGRAPHIC), warehouse.read(GLOBAL_TEMPERATURE))
+        temperatures = warehouse.read(GLOBAL_TEMPERATURE)
+        rows = with_city_temperature(warehouse.read(DEMOGRAPHIC), temperatures)
         return warehouse.write(CITY_STAR, rows, "overwrite", key)
 
     return run_together(warehouse.spark, [arrivals, cities])

@@ -19,7 +19,8 @@ def allocate_incomplete_arrivals(arrivals: DataFrame, iterations: int = 20) -> D
         sql(
             """
             WITH counts AS (
-                SELECT citizenship_code, addr_code, count(*) AS observed FROM {arrivals} GROUP BY ALL
+                SELECT citizenship_code, addr_code, count(*) AS observed
+                FROM {arrivals} GROUP BY ALL
             ), margins AS (
                 SELECT *,
                        sum(IF(addr_code IS NULL, observed, 0)) OVER (PARTITION BY citizenship_code)

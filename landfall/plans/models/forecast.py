@@ -14,6 +14,10 @@ HISTORY_MONTHS = 24
 _GROWTH_PRIOR = 1000
 _SEASON_PRIOR = 50
 
+# The place of `month_no` in the yearly wave, and its length.
+_ANGLE = "2 * pi() * (month_no % 12) / 12"
+_DAYS = "day(last_day(make_date(month_no DIV 12, month_no % 12 + 1, 1)))"
+
 
 def forecast_port_arrivals(
     arrivals: DataFrame, first_month: datetime.date, horizon: int = 3
@@ -36,8 +40,8 @@ def forecast_port_arrivals(
         SELECT port_code, {month_text("month_no")} AS month,
                coalesce(arrivals, 0) AS actual,
                coalesce(year_before, 0) AS previous_year,
-               greatest(0, (level + cosine * cos({_angle()}) + sine * sin({_angle()}))
-                           * {_days()} * pow(growth, (month_no - {origin}) / 12)) AS forecast
+               greatest(0, (level + cosine * cos({_ANGLE}) + sine * sin({_ANGLE}))
+                           * {_DAYS} * pow(growth, (month_no - {origin}) / 12)) AS forecast
         FROM wanted
         LEFT JOIN {{fitted}} USING (port_code)
         LEFT JOIN {{months}} USING (port_code, month_no)
@@ -58,7 +62,8 @@ def _port_months(arrivals: DataFrame) -> DataFrame:
             WHERE port_code IS NOT NULL AND {is_known("arrival_date")}
             GROUP BY port_code, arrival_date
         ), compared AS (
-            SELECT *, (sum(n) OVER (PARTITION BY port_code, month_no) - n) / ({_days()} - 1) AS usual
+            SELECT *,
+                   (sum(n) OVER (PARTITION BY port_code, month_no) - n) / ({_DAYS} - 1) AS usual
             FROM days
         )
         SELECT port_code, month_no, sum(n) AS arrivals,
@@ -73,12 +78,14 @@ def _fit(months: DataFrame, origin: int) -> DataFrame:
     """Per port, its yearly `growth`, and the `level`, `cosine` and `sine` of its daily rate.
 
     Months with no more than stray rows lie outside the deliveries and are not taken for quiet
-    ones. Each calendar month weighs the same, and without all twelve no season is fitted.
+    ones. Each calendar month weighs the same, and without all twelve no season is fitted. The
+    windows without a partition see one row per month of history.
     """
     return sql(
         f"""
         WITH history AS (
-            SELECT * FROM {{months}} WHERE month_no BETWEEN {origin - HISTORY_MONTHS} AND {origin - 1}
+            SELECT * FROM {{months}}
+            WHERE month_no BETWEEN {origin - HISTORY_MONTHS} AND {origin - 1}
         ), totals AS (
             SELECT month_no, sum(regular) AS total FROM history GROUP BY month_no
         ), covered AS (
@@ -103,21 +110,13 @@ def _fit(months: DataFrame, origin: int) -> DataFrame:
             FROM history JOIN calendar USING (month_no)
             WINDOW port AS (PARTITION BY port_code)
         ), rates AS (
-            SELECT *, weight * regular / {_days()} * pow(growth, ({origin} - month_no) / 12) AS rate
+            SELECT *, weight * regular / {_DAYS} * pow(growth, ({origin} - month_no) / 12) AS rate
             FROM grown
         )
         SELECT port_code, max(growth) AS growth, sum(rate) AS level,
-               sum(2 * trust * rate * cos({_angle()})) AS cosine,
-               sum(2 * trust * rate * sin({_angle()})) AS sine
+               sum(2 * trust * rate * cos({_ANGLE})) AS cosine,
+               sum(2 * trust * rate * sin({_ANGLE})) AS sine
         FROM rates GROUP BY port_code
         """,
         months=months,
     )
-
-
-def _angle() -> str:
-    return "2 * pi() * (month_no % 12) / 12"
-
-
-def _days() -> str:
-    return "day(last_day(make_date(month_no DIV 12, month_no % 12 + 1, 1)))"

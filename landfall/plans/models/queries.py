@@ -1,4 +1,4 @@
-"""The models on a folder of raw tables. Predictions come with the actual values, to judge them."""
+"""The models on a folder of raw tables. Predictions come with the actual values beside them."""
 
 import datetime
 
@@ -13,7 +13,7 @@ FORECAST_FROM = datetime.date(2016, 10, 1)
 
 
 def allocate_incomplete_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Arrivals by citizenship and state, with those that lack one of the two spread over the rest."""
+    """Arrivals by citizenship and state, with those that lack either spread over the rest."""
     return allocation.allocate_incomplete_arrivals(Dataset(spark, data_dir).arrivals())
 
 

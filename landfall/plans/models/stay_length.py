@@ -56,7 +56,9 @@ def predict_stay_length(arrivals: DataFrame, from_date: datetime.date) -> DataFr
     if highest - lowest < 1e-9:
         scored = later.selectExpr("*", f"{literal(lowest)} AS prediction")
     else:
-        hasher = FeatureHasher(inputCols=list(TRAITS), outputCol="features", numFeatures=_HASH_BUCKETS)
+        hasher = FeatureHasher(
+            inputCols=list(TRAITS), outputCol="features", numFeatures=_HASH_BUCKETS
+        )
         regression = LinearRegression(
             weightCol="stays",
             regParam=_PRIOR_STAYS / training.measures["stays"],

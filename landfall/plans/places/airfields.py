@@ -46,7 +46,9 @@ def resolve_city_sites(
     return sql(
         """
         SELECT state_code, city, coalesce(count, 0) AS candidates, latitude, longitude, distance_km
-        FROM {cities} LEFT JOIN {namesakes} USING (city) LEFT JOIN {nearest} USING (state_code, city)
+        FROM {cities}
+        LEFT JOIN {namesakes} USING (city)
+        LEFT JOIN {nearest} USING (state_code, city)
         """,
         cities=city_figures(demographics),
         namesakes=sites.groupBy("city").count(),

@@ -57,7 +57,7 @@ def with_city_temperature(demographics: DataFrame, temperatures: DataFrame) -> D
 
 
 def city_race_mix(demographics: DataFrame) -> DataFrame:
-    """Per city, its largest group and its diversity: the chance that two residents' groups differ."""
+    """Per city, its largest group and its diversity: how often two people's groups differ."""
     return sql(
         """
         WITH groups AS (

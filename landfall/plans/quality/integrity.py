@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, inline_table, literal, sql
 from landfall.operators.columns import union_all
+from landfall.plans.cleaning.labels import labels_in_force
 from landfall.schemas import FOREIGN_KEYS, IMMIGRATION, LABEL_KEYS, WAREHOUSE_TABLES, LabelTable
 
 
@@ -89,9 +90,34 @@ def orphan_keys(tables: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame
                count(code) FILTER (WHERE has_parent IS NULL) AS orphan_values
         FROM {inline_table(declared, ["column_name", "parent_table"])}
         LEFT JOIN {{children}} USING (column_name)
-        LEFT JOIN (SELECT DISTINCT *, true AS has_parent FROM {{parents}}) USING (parent_table, code)
+        LEFT JOIN (SELECT DISTINCT *, true AS has_parent FROM {{parents}})
+            USING (parent_table, code)
         GROUP BY column_name, parent_table
         """,
         children=union_all(children),
         parents=union_all(parents),
     )
+
+
+def repairable_codes(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
+    """The unlisted codes that differ from exactly one listed code by case, padding or zeros.
+
+    Such orphans come from formatting and can be mapped back; the others need a new label.
+    """
+    plain = "trim(LEADING '0' FROM upper(trim(code)))"
+    return sql(
+        f"""
+        WITH listed AS (
+            SELECT table_name, {plain} AS plain, min(code) AS listed_code, min(label) AS label
+            FROM {{labels}} GROUP BY ALL HAVING count(*) = 1
+        ), orphans AS (
+            SELECT *, {plain} AS plain
+            FROM {{uses}} LEFT ANTI JOIN {{labels}} USING (table_name, code)
+            WHERE trim(code) <> ''
+        )
+        SELECT column_name, code, listed_code, label, uses AS row_count
+        FROM orphans JOIN listed USING (table_name, plain)
+        """,
+        labels=labels_in_force(labels),
+        uses=code_uses(arrivals),
+    )

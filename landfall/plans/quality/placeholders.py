@@ -48,7 +48,8 @@ def complete_label_tables(warehouse: Warehouse, arrivals: DataFrame) -> DataFram
         SELECT table_name, code, first.label, first.row_no = {PLACEHOLDER_ROW_NO} AS placeholder,
                coalesce(uses, 0) AS uses
         FROM (
-            SELECT table_name, code, min(struct(row_no, label)) AS first FROM {{labels}} GROUP BY ALL
+            SELECT table_name, code, min(struct(row_no, label)) AS first
+            FROM {{labels}} GROUP BY ALL
         )
         LEFT JOIN {{uses}} USING (table_name, code)
         """,

@@ -18,6 +18,7 @@ QUARANTINE = Table("immigration_quarantine", {**RAW_IMMIGRATION.columns, "reason
 _ARRIVAL = stored_value("arrival_date")
 _DEPARTURE = stored_value("departure_date")
 
+# The unknown date lies before every real departure, so it never counts as a later arrival.
 FAULTS = {
     "no_id": f"{stored_value('cicid')} IS NULL",
     "no_arrival_date": f"NOT {is_known(_ARRIVAL)}",
@@ -28,9 +29,10 @@ FAULTS = {
 
 def with_reasons(raw: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `reasons` to raw records: the names of all their faults, or empty text if sound."""
-    ports = label_lookup(labels, PORT_CODE, "i94port").selectExpr("i94port", "true AS port_is_listed")
+    ports = label_lookup(labels, PORT_CODE, "i94port")
+    listed = lookup_side(ports.selectExpr("i94port", "true AS port_is_listed"))
     names = ", ".join(f"IF({test}, {literal(name)}, NULL)" for name, test in FAULTS.items())
-    return raw.join(lookup_side(ports), "i94port", "left").selectExpr(
+    return raw.join(listed, "i94port", "left").selectExpr(
         *RAW_IMMIGRATION.columns, f"concat_ws(',', {names}) AS reasons"
     )
 
@@ -56,7 +58,7 @@ def load_with_quarantine(
         ],
     )
     if accepted.rows + refused.rows != input_rows:
-        raise LoadError(f"{accepted.rows} accepted and {refused.rows} refused, of {input_rows} rows")
+        raise LoadError(f"{accepted.rows} accepted and {refused.rows} refused are not {input_rows}")
     return [
         warehouse.completed(table, key) or warehouse.publish(load)
         for table, load in ((IMMIGRATION, accepted), (QUARANTINE, refused))

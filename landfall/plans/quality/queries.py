@@ -7,9 +7,17 @@ from landfall.functions.sqltext import literal
 from landfall.operators import checks, profile
 from landfall.operators.columns import dates_as_text, union_all
 from landfall.plans.cleaning.immigration import fact_columns
+from landfall.plans.climate.sites import site_months
 from landfall.plans.dataset import Dataset
 from landfall.plans.loading.loads import load_labels
-from landfall.plans.quality import audit, integrity, monitoring, placeholders, quarantine
+from landfall.plans.quality import (
+    audit,
+    contradictions,
+    integrity,
+    monitoring,
+    placeholders,
+    quarantine,
+)
 from landfall.sources.readers import read_source
 from landfall.sources.warehouse import scratch_warehouse
 
@@ -51,6 +59,12 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_keys(_cleaned_tables(data), data.labels())
 
 
+def repairable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unlisted codes that are a listed one in another case, padded, or short of zeros."""
+    data = Dataset(spark, data_dir)
+    return integrity.repairable_codes(data.arrivals(), data.labels())
+
+
 def complete_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the labels, add a placeholder for every used code they lack, and list all codes."""
     data = Dataset(spark, data_dir)
@@ -126,6 +140,22 @@ def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.filing_delays(Dataset(spark, data_dir).arrivals())
 
 
+def contradictory_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per port, the arrivals whose dates, age and flags contradict each other."""
+    return contradictions.contradictory_arrivals(Dataset(spark, data_dir).arrivals())
+
+
+def conflicting_city_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that differ between the rows of one city, with their range."""
+    return contradictions.conflicting_city_figures(Dataset(spark, data_dir).demographics())
+
+
+def temperature_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly temperatures that lie far from the same month of the site's other years."""
+    months = site_months(Dataset(spark, data_dir).temperatures(None))
+    return contradictions.temperature_outliers(months)
+
+
 def _cleaned_tables(data: Dataset) -> dict[str, DataFrame]:
     return {
         schemas.IMMIGRATION.name: data.arrivals(),

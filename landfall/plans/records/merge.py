@@ -1,7 +1,8 @@
 """Keep a stored table of current records up to date, one delivery at a time.
 
-The table has a folder per arrival month. Only months that a delivery changes are written, and
-offering a delivery again changes nothing, so a stopped job is simply run again.
+The table has a folder per arrival month. New records are appended to their month, and only months
+that hold a replaced record are rewritten. Offering a delivery again changes nothing, so a stopped
+job is simply run again.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,13 @@ from pyspark.sql import DataFrame
 
 from landfall.operators.snapshots import Snapshot, snapshot
 from landfall.plans.records.summaries import Summary
-from landfall.plans.records.versions import current_records, version, winning_versions
+from landfall.plans.records.versions import (
+    current_records,
+    snapshot_by_id,
+    version,
+    winning_versions,
+    with_offered_ids,
+)
 from landfall.schemas import IMMIGRATION
 from landfall.sources.load_log import Load
 from landfall.sources.warehouse import Warehouse
@@ -25,7 +32,9 @@ def insert_new_records(warehouse: Warehouse, delivery: DataFrame) -> Load:
     """Add the current version of each delivered record that no month holds yet."""
     records = current_records(delivery)
     if not warehouse.is_empty(CURRENT_RECORDS):
-        records = records.join(warehouse.read(CURRENT_RECORDS), "cicid", "left_anti")
+        offered = snapshot_by_id(records)
+        stored = with_offered_ids(warehouse.read(CURRENT_RECORDS), offered)
+        records = offered.frame.join(stored, "cicid", "left_anti")
     return warehouse.write(CURRENT_RECORDS, records)
 
 
@@ -47,11 +56,10 @@ def merge_delivery(
         rivals.join(offered.frame, "cicid", "right")
         .where("old IS NULL OR new > old")
         .selectExpr("*", "IF(old IS NULL, 'inserted', 'updated') AS action"),
-        months_left="collect_set(IF(old IS NULL, NULL, (old.arrival_year, old.arrival_month)))",
-        months_joined="collect_set((new.arrival_year, new.arrival_month))",
+        months="collect_set(IF(old IS NULL, NULL, (old.arrival_year, old.arrival_month)))",
     )
     if changes.rows:
-        months = {tuple(month) for found in changes.measures.values() for month in found}
+        months = {tuple(month) for month in changes.measures["months"]}
         untouched = stored.where(_in_months(months)).join(
             changes.join_side("cicid"), "cicid", "left_anti"
         )
@@ -77,22 +85,6 @@ def store_summary(warehouse: Warehouse, summary: Summary) -> None:
     warehouse.write(summary.table, summary.count(warehouse.read(CURRENT_RECORDS)), "overwrite", key)
 
 
-def snapshot_by_id(rows: DataFrame) -> Snapshot:
-    """Snapshot delivered rows together with the range of their record ids."""
-    return snapshot(rows, lowest="coalesce(min(cicid), 0)", highest="coalesce(max(cicid), -1)")
-
-
-def with_offered_ids(stored: DataFrame, offered: Snapshot) -> DataFrame:
-    """Narrow stored rows, without a shuffle, to a set that has all those with an offered cicid.
-
-    The id range lets the scan skip row groups. A small delivery also filters by its very ids.
-    """
-    in_range = stored.where("cicid BETWEEN {lowest}L AND {highest}L".format(**offered.measures))
-    if not offered.is_small("cicid"):
-        return in_range
-    return in_range.join(offered.join_side("cicid"), "cicid", "left_semi")
-
-
 def _in_months(months: set[tuple[int, int]]) -> str:
     pairs = ", ".join(f"({year}, {month})" for year, month in sorted(months))
-    return f"(arrival_year, arrival_month) IN ({pairs})"
+    return f"(arrival_year, arrival_month) IN ({pairs})" if months else "false"

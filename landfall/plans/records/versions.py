@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, listed, literal, sql
+from landfall.operators.snapshots import Snapshot, snapshot
 from landfall.schemas import IMMIGRATION
 
 VALUE_COLUMNS = tuple(name for name in IMMIGRATION.columns if name != "cicid")
@@ -36,8 +37,25 @@ def current_records(arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS)
     return winners.selectExpr("cicid", *(f"version.{name}" for name in columns))
 
 
+def snapshot_by_id(rows: DataFrame) -> Snapshot:
+    """Snapshot delivered rows together with the range of their record ids."""
+    return snapshot(rows, lowest="coalesce(min(cicid), 0)", highest="coalesce(max(cicid), -1)")
+
+
+def with_offered_ids(stored: DataFrame, offered: Snapshot) -> DataFrame:
+    """Narrow stored rows, without a shuffle, to a set that has all those with an offered cicid.
+
+    The id range lets the scan skip row groups. A small delivery also filters by its very ids.
+    """
+    in_range = stored.where("cicid BETWEEN {lowest}L AND {highest}L".format(**offered.measures))
+    if not offered.is_small("cicid"):
+        return in_range
+    return in_range.join(offered.join_side("cicid"), "cicid", "left_semi")
+
+
 def delivery_changes(arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered cicid, whether it is new, the same, newer or stale, and what differs."""
+    offered = snapshot_by_id(winning_versions(delivery))
     differing = ", ".join(
         f"IF(old.version.{name} <=> new.version.{name}, NULL, {literal(name)})"
         for name in VALUE_COLUMNS
@@ -52,8 +70,8 @@ def delivery_changes(arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
                IF(old.version IS NULL, NULL, concat_ws(',', {differing})) AS changed_columns
         FROM {{delivered}} AS new LEFT JOIN {{stored}} AS old USING (cicid)
         """,
-        delivered=winning_versions(delivery),
-        stored=winning_versions(arrivals),
+        delivered=offered.frame,
+        stored=winning_versions(with_offered_ids(arrivals, offered)),
     )
 
 
@@ -62,14 +80,14 @@ def record_history(arrivals: DataFrame, tracked: Sequence[str] = TRACKED_COLUMNS
 
     A filing day counts with its winning version. `valid_to` is exclusive and null for the last.
     """
+    values = ", ".join(f"winner.{name}" for name in tracked)
     return sql(
         f"""
         WITH daily AS (
             SELECT cicid, log_date, max({version(tracked)}) AS winner
             FROM {{arrivals}} GROUP BY cicid, log_date
         ), states AS (
-            SELECT cicid, log_date, struct({", ".join(f"winner.{name}" for name in tracked)}) AS state
-            FROM daily
+            SELECT cicid, log_date, struct({values}) AS state FROM daily
         ), compared AS (
             SELECT *, lag(state) OVER (PARTITION BY cicid ORDER BY log_date) AS earlier FROM states
         )

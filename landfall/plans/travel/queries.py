@@ -87,6 +87,12 @@ def link_traveller_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return travellers.link_traveller_records(Dataset(spark, data_dir).raw(RAW_IMMIGRATION))
 
 
+def traveller_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's first-time travellers come back, month by month."""
+    links = link_traveller_records(spark, data_dir)
+    return travellers.traveller_cohorts(Dataset(spark, data_dir).arrivals(), links)
+
+
 def approx_distinct_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct admissions per port and year, with totals, from stored sketches."""
     warehouse = scratch_warehouse(spark)

@@ -22,12 +22,11 @@ def sketch_admissions(arrivals: DataFrame) -> DataFrame:
 
     The sketches of further deliveries can simply be appended to that table.
     """
+    sketch = f"hll_sketch_agg(admision_num, {REGISTER_BITS})"
     return (
         arrivals.where("port_code IS NOT NULL AND admision_num > 0")
         .groupBy("port_code", "arrival_year")
-        .agg(
-            *exprs("count(*) AS arrivals", f"hll_sketch_agg(admision_num, {REGISTER_BITS}) AS sketch")
-        )
+        .agg(*exprs("count(*) AS arrivals", f"{sketch} AS sketch"))
     )
 
 

@@ -5,7 +5,8 @@ SELECT state_code,
        residence_code, label AS country, count(*) AS arrivals,
        count(*) / sum(count(*)) OVER (PARTITION BY state_code) AS share
 FROM arrivals_with_state
-LEFT JOIN labels_in_force ON table_name = 'country_residence_code' AND code = residence_code::VARCHAR
+LEFT JOIN labels_in_force
+    ON table_name = 'country_residence_code' AND code = residence_code::VARCHAR
 WHERE residence_code <> 0
 GROUP BY state_code, residence_code, label
 QUALIFY position <= 5

@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.sqltext import exprs
+from landfall.functions.dates import is_known, month_number, month_text
+from landfall.functions.sqltext import exprs, sql
 from landfall.operators.components import connected_components
 from landfall.operators.snapshots import lookup_side
 from landfall.plans.cleaning.immigration import HAS_USABLE_ID, fact_columns
+from landfall.plans.records.versions import current_records
 
 
 def link_traveller_records(raw: DataFrame) -> DataFrame:
@@ -39,3 +41,29 @@ def link_traveller_records(raw: DataFrame) -> DataFrame:
             "coalesce(node_count, 1) AS records",
         )
     )
+
+
+def traveller_cohorts(arrivals: DataFrame, links: DataFrame) -> DataFrame:
+    """Of the travellers who first came in a month, those who arrived again so many months later.
+
+    `links` is the result of `link_traveller_records`. Month 0 holds the whole cohort.
+    """
+    return sql(
+        f"""
+        WITH visits AS (
+            SELECT DISTINCT traveller_id, {month_number("arrival_date")} AS month_no
+            FROM {{records}} JOIN {{links}} USING (cicid)
+            WHERE {is_known("arrival_date")}
+        ), cohorts AS (
+            SELECT month_no, min(month_no) OVER (PARTITION BY traveller_id) AS first_month_no
+            FROM visits
+        )
+        SELECT {month_text("first_month_no")} AS first_month,
+               month_no - first_month_no AS months_later,
+               count(*) AS travellers,
+               count(*) / max(count(*)) OVER (PARTITION BY first_month_no) AS share
+        FROM cohorts GROUP BY first_month_no, month_no
+        """,
+        records=current_records(arrivals, ["arrival_date"]),
+        links=links,
+    )

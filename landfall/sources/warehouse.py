@@ -15,7 +15,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from landfall.errors import ColumnError
+from landfall.errors import ColumnError, UnsafeTargetError
 from landfall.functions.sqltext import exprs, listed, literal, quoted
 from landfall.operators.columns import conform
 from landfall.operators.partitioning import spread
@@ -42,6 +42,8 @@ class Warehouse:
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {literal(self.root)}"
         )
+        if database:
+            self._require_own_database()
 
     def create(self, table: Table) -> None:
         """Create a table if it is absent; one that exists keeps its rows.
@@ -139,6 +141,11 @@ class Warehouse:
         replaced = [stored for stored in self._log(table).partitions if stored[:-1] in wanted]
         return self.publish(self._write_files(table, rows, replaced, key=None))
 
+    def compact(self, table: Table) -> Load:
+        """Rewrite a table as one load with the same rows and ids, after many small appends."""
+        partitions = {stored[:-1] for stored in self._log(table).partitions}
+        return self.rewrite(table, self.read(table), partitions)
+
     def stage(
         self, table: Table, rows: DataFrame, mode: str = "append", key: str | None = None
     ) -> Load:
@@ -161,6 +168,13 @@ class Warehouse:
         logger.info("Stored %d rows in %s", load.rows, load.table)
         return load
 
+    def _require_own_database(self) -> None:
+        location = paths.qualified(
+            self.spark, self.spark.catalog.getDatabase(self.database).locationUri
+        )
+        if location != self.root:
+            raise UnsafeTargetError(f"Database {self.database} belongs to {location}")
+
     def _write_files(
         self, table: Table, rows: DataFrame, replaced: Iterable[Partition], key: str | None
     ) -> Load:

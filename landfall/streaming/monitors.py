@@ -64,7 +64,9 @@ def stream_daily_port_counts(
     return start_batches(counts, warehouse, landing, DAILY_PORT_COUNTS.name, store)
 
 
-def stream_orphan_codes(warehouse: Warehouse, landing: Landing, labels: DataFrame) -> StreamingQuery:
+def stream_orphan_codes(
+    warehouse: Warehouse, landing: Landing, labels: DataFrame
+) -> StreamingQuery:
     """Keep `orphan_codes`: the codes in use that `labels` lacks, and when they were filed."""
     filed = f"IF({is_known('log_date')}, log_date, NULL)"
     uses = code_uses(

@@ -131,6 +131,7 @@ def _airport(rng: random.Random) -> dict:
     lon, lat = rng.choice([(-100, 35), (-80.3, 45.2), (-97.27, 41.2), (179.99, 0), (-179.99, 0)])
     near = f"{lon + rng.uniform(-0.01, 0.01):.5f}, {lat + rng.uniform(-0.03, 0.03):.5f}"
     odd_places = [None, "", "1e1, 5", "181, 0", "-88,5; 41,2", " -33 , 89.9 ", "180,0", "-180,0"]
+    regions = [f"US-{state.lower()}" for state in STATES]
     names = ['"Old" Field, East', "back\\slash\\", "two\nlines", "cr\r\nlf\r", "  #pad ", "NA", '"']
     return {
         "ident": _pick(rng, [f"{rng.randrange(200):04d}"], [None, "", "1E5", "#1"]),
@@ -139,7 +140,7 @@ def _airport(rng: random.Random) -> dict:
         "elevation_ft": _pick(rng, [12.0, -3.25], [None, math.nan]),
         "continent": "NA",
         "iso_country": _pick(rng, ["US"], [None, "", "us", "US ", "NA"]),
-        "iso_region": _pick(rng, [f"US-{s.lower()}" for s in STATES], [None, "", "US-", "U-a-b", "x"]),
+        "iso_region": _pick(rng, regions, [None, "", "US-", "U-a-b", "x"]),
         "municipality": _pick(rng, CITIES, [None, ""]),
         "gps_code": _pick(rng, ["007"], [None, ""]),
         "coordinates": _pick(rng, [near], odd_places),
@@ -186,7 +187,7 @@ def _label_sheets() -> list[tuple]:
             ("1234567890", "Too long"),
             ("-5", "Negative"),
         ],
-        "I94ADDR": [("NA", "North"), ("BW ", ""), ("XF", "North"), ("99", "Other"), ("EE", "Empty")],
+        "I94ADDR": [("NA", "North"), ("BW ", ""), ("XF", "North"), ("99", "Other"), ("EE", "East")],
         "I94PORT": [
             ("AAA", "LAKE AS, NA  "),
             ("AAA", "Later caption"),
@@ -230,8 +231,9 @@ def _line_archive(rng: random.Random) -> list[tuple]:
             header = _line(table.separator, map(table.header, columns))
             body = [_ragged_line(rng, table, columns, make()) for _ in range(40)]
             files[f"{table.dataset}/{name}"] = [header, *body, "", "   ", header, header]
-        files[f"{table.dataset}/header-only.csv"] = [_line(table.separator, map(table.header, names))]
-        files[f"{table.dataset}/no-header.csv"] = [None, *files[f"{table.dataset}/plain.csv"][:3]]
+        plain = files[f"{table.dataset}/plain.csv"]
+        files[f"{table.dataset}/header-only.csv"] = plain[:1]
+        files[f"{table.dataset}/no-header.csv"] = [None, *plain[:3]]
 
     readings = _temperatures(rng)
     columns = list(schemas.RAW_TEMPERATURE.columns)[:6]
@@ -257,7 +259,8 @@ def _ragged_line(rng: random.Random, table: schemas.RawTable, columns: list[str]
         else rng.choice(odd_numbers)
         for name in columns
     ]
-    return _line(table.separator, _pick(rng, [fields], [fields[:-2], [*fields, ""], [*fields, "x"]]))
+    ragged = [fields[:-2], [*fields, ""], [*fields, "x"]]
+    return _line(table.separator, _pick(rng, [fields], ragged))
 
 
 def _line(separator: str, fields) -> str:

@@ -39,7 +39,7 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
         "labels": "label_sheets",
     }
     options = [f"--{name}={awkward_dir}/{table}.parquet" for name, table in sources.items()]
-    loaded = run("load", root, "--mode=overwrite", *options, "--sql", "SELECT mode FROM flight_mode")
+    loaded = run("load", root, "--mode=overwrite", *options, "--sql=SELECT mode FROM flight_mode")
     assert "flight_mode2\n" in loaded and "|Sea|" in loaded
     assert "|port_code|port_code|" in run("check-keys", root)
 

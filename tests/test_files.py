@@ -122,16 +122,18 @@ def test_a_large_country_is_written_by_several_tasks(spark, tmp_path):
 
 
 def test_a_stray_quote_in_a_delivered_temperature_file_costs_no_rows(spark, tmp_path):
-    text_file(tmp_path / "Country=C%C3%B4te" / "a.csv", '2014-01-01,1,2,"Open\r', "2014-02-01,x,3\r")
+    lines = ['2014-01-01,1,2,"Open\r', "2014-02-01,x,3\r"]
+    text_file(tmp_path / "Country=C%C3%B4te" / "a.csv", *lines)
     rows = country_folders.read_delivered_folders(spark, str(tmp_path))
-    assert rows_of(rows, "dt", "average_temperature", "average_temperature_uncertainty", "country") == [
+    assert rows_of(rows.drop("city", "latitude", "longitude")) == [
         ("2014-01-01", 1, 2, "Côte"),
         ("2014-02-01", None, 3, "Côte"),
     ]
 
 
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
-    text_file(tmp_path / "a.csv", "\ufeffCity;State;State Code;Count", "A;S;NA;1", "", "B", "C;;;;x")
+    with_byte_order_mark = "\ufeffCity;State;State Code;Count"
+    text_file(tmp_path / "a.csv", with_byte_order_mark, "A;S;NA;1", "", "B", "C;;;;x")
     text_file(tmp_path / "b.csv", ';"State Code";Count;City;State\r', "0;007;many;D;S\r")
     text_file(tmp_path / "c.csv", "City;Count", "E;5")
     text_file(tmp_path / "d.csv", "City;State;State Code")

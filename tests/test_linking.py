@@ -1,7 +1,7 @@
 """Queries that link rows, against brute force in Python."""
 
 import itertools
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from landfall.plans.places import queries as places
 from landfall.plans.travel import queries as travel
@@ -9,7 +9,7 @@ from tests.builders import components_of, edit_distance, haversine_km, rows_of
 from tests.comparison import assert_same_rows, fetch
 
 
-def test_travellers(spark, data_dir):
+def expected_travellers(data_dir):
     records = fetch(
         data_dir,
         "converted_records",
@@ -23,8 +23,30 @@ def test_travellers(spark, data_dir):
         if file_number.strip(" "):
             holders[file_number].add(cicid)
     links = [pair for ids in holders.values() for pair in itertools.combinations(ids, 2)]
-    expected = components_of({cicid for cicid, _, _ in records}, links)
-    assert rows_of(travel.link_traveller_records(spark, data_dir)) == expected
+    return components_of({cicid for cicid, _, _ in records}, links)
+
+
+def test_travellers(spark, data_dir):
+    assert rows_of(travel.link_traveller_records(spark, data_dir)) == expected_travellers(data_dir)
+
+
+def test_traveller_cohorts(spark, data_dir):
+    traveller_of = {cicid: first for cicid, first, _ in expected_travellers(data_dir)}
+    trips = fetch(
+        data_dir,
+        "current_immigration_records",
+        """SELECT cicid, arrival_date[1:4]::INTEGER, arrival_date[6:7]::INTEGER
+           FROM current_immigration_records WHERE arrival_date <> '1000-01-01'""",
+    )
+    months = defaultdict(set)
+    for cicid, year, month in trips:
+        months[traveller_of[cicid]].add((year, month))
+    counts = Counter()
+    for visited in months.values():
+        year, month = min(visited)
+        counts.update((f"{year}-{month:02d}", 12 * (y - year) + m - month) for y, m in visited)
+    expected = [(first, later, n, n / counts[first, 0]) for (first, later), n in counts.items()]
+    assert_same_rows(travel.traveller_cohorts(spark, data_dir).collect(), expected)
 
 
 def test_duplicate_airports(spark, data_dir):
@@ -45,7 +67,9 @@ def test_duplicate_airports(spark, data_dir):
 
 
 def test_ports_and_their_cities(spark, data_dir):
-    cities = fetch(data_dir, "city_figures", "SELECT state_code, city, total_population FROM city_figures")
+    cities = fetch(
+        data_dir, "city_figures", "SELECT state_code, city, total_population FROM city_figures"
+    )
     ports = fetch(
         data_dir,
         "labels_in_force, clean_immigration",

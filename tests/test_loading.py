@@ -52,7 +52,8 @@ def test_a_load_that_cleaning_empties_fails_and_replaces_nothing(warehouse, tmp_
 def test_refused_lines_of_a_delivery_are_set_aside(warehouse, tmp_path):
     text_file(tmp_path / "in" / "a.csv", "City;State;State Code", "oLD town;x;na", "a;b;c;d")
     loads.load_demographics(warehouse, Source(str(tmp_path / "in"), "delivery"))
-    assert rows_of(warehouse.read(schemas.DEMOGRAPHIC), "city", "state_code") == [("Old Town", "NA")]
+    stored = warehouse.read(schemas.DEMOGRAPHIC)
+    assert rows_of(stored, "city", "state_code") == [("Old Town", "NA")]
     refused = warehouse.sql("SELECT reason, line_text FROM rejected_demographic_lines")
     assert rows_of(refused) == [("too_many_fields", "a;b;c;d")]
 
@@ -131,7 +132,7 @@ def test_an_error_in_a_query_ends_the_statements(warehouse):
 
 
 def test_the_quarantine_keeps_raw_values_and_every_reason(spark, warehouse):
-    labels = frame(spark, LABEL_COLUMNS, [("port_code", 1, "AAA", "x"), ("port_code", 2, "AAA", "y")])
+    labels = frame(spark, LABEL_COLUMNS, [("port_code", row, "AAA", "Twice") for row in (1, 2)])
     raw = raw_records(
         spark,
         record(1),
@@ -155,7 +156,7 @@ def test_placeholders_are_added_once_and_yield_to_real_labels(spark, warehouse,
     assert rows_of(complete_label_tables(warehouse, used)) == first
     assert data_files(warehouse.root) == files
 
-    sheet = parquet_source(tmp_path / "sheet", schemas.LABEL_SHEETS, [("Ports", 9, "NEW", "Newport")])
-    loads.load_labels(warehouse, sheet, {"Ports": "port_code"})
+    text_file(tmp_path / "sheets" / "sheet=Ports" / "a.csv", "row_no,code,caption", "9,NEW,Newport")
+    loads.load_labels(warehouse, Source(str(tmp_path / "sheets"), "csv"), {"Ports": "port_code"})
     ports = label_lookup(loads.stored_labels(warehouse), schemas.PORT_CODE, "code")
     assert rows_of(ports) == [("NEW", "Newport")]

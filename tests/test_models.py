@@ -22,9 +22,8 @@ LATER = {"arrdate": sas_day("2016-08-01")}
 
 
 def expected_allocation(data_dir):
-    pairs = Counter(
-        fetch(data_dir, "clean_immigration", "SELECT citizenship_code, addr_code FROM clean_immigration")
-    )
+    query = "SELECT citizenship_code, addr_code FROM clean_immigration"
+    pairs = Counter(fetch(data_dir, "clean_immigration", query))
     observed = {(c, s): n for (c, s), n in pairs.items() if c != 0 and s is not None}
     estimates = observed
     for _ in range(20):
@@ -33,7 +32,7 @@ def expected_allocation(data_dir):
             by_country[country] += estimate
             by_state[state] += estimate
         estimates = {
-            (c, s): observed[c, s] + e * (pairs[c, None] / by_country[c] + pairs[0, s] / by_state[s])
+            (c, s): pairs[c, s] + e * (pairs[c, None] / by_country[c] + pairs[0, s] / by_state[s])
             for (c, s), e in estimates.items()
         }
     return [(*cell, observed[cell], estimate) for cell, estimate in estimates.items()]
@@ -112,7 +111,9 @@ def test_a_state_comes_from_the_closest_evidence(spark):
     labels = frame(spark, LABEL_COLUMNS, [("address_code", n, s, s) for n, s in enumerate("ABC")])
     trips = [("P", 1, "A")] * 40 + [("P", 2, "B")] * 20 + [("P", 3, "B")] + [("Q", 1, "C")] * 50
     asked = [("P", 2), ("P", 3), ("P", 4), ("new", 1), (None, 1)]
-    later = [record(-n, i94port=p, i94res=r, i94addr="A", **LATER) for n, (p, r) in enumerate(asked, 1)]
+    later = [
+        record(-n, i94port=p, i94res=r, i94addr="A", **LATER) for n, (p, r) in enumerate(asked, 1)
+    ]
     earlier = [record(n, i94port=p, i94res=r, i94addr=s) for n, (p, r, s) in enumerate(trips)]
 
     result = predict_destination_state(arrivals(spark, *earlier, *later), labels, JULY)
@@ -154,7 +155,8 @@ def test_the_forecast_follows_season_and_growth_but_not_surges_or_the_future(spa
     long_ago = spark.range(1).selectExpr("'OLD'", "DATE'1960-01-01'", "int(id)")
     rows, october = steady.union(surge).union(long_ago), datetime.date(2016, 10, 1)
 
-    result = rows_of(forecast_port_arrivals(rows, october), "port_code", "month", "forecast", "actual")
+    informed = forecast_port_arrivals(rows, october)
+    result = rows_of(informed, "port_code", "month", "forecast", "actual")
     assert [row[2] for row in result] == pytest.approx([row[3] for row in result], rel=0.05)
     blind = forecast_port_arrivals(rows.where("arrival_date < DATE'2016-10-01'"), october)
     assert_same_rows(rows_of(blind, "port_code", "month", "forecast"), [row[:3] for row in result])
@@ -194,7 +196,8 @@ def test_climate_zones(spark, sample_dir):
            FROM climate_normals GROUP BY ALL HAVING count(*) = 12""",
     )
     features = {row[:4]: row[4] for row in sites}
-    assert_tight_clusters(rows_of(models.cluster_site_climates(spark, sample_dir)), features, 4, 0.4)
+    zones = rows_of(models.cluster_site_climates(spark, sample_dir))
+    assert_tight_clusters(zones, features, 4, 0.4)
 
 
 @pytest.mark.parametrize(

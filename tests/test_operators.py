@@ -31,8 +31,20 @@ def test_only_a_side_measured_to_be_small_is_broadcast(spark, configure):
     assert "Broadcast" not in plan_of(spark.range(9).join(side.join_side(), "id"))
 
 
+def test_a_hot_key_is_split_when_the_side_is_too_large_to_broadcast(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure(BROADCAST_LIMIT_SETTING, "0")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    rows = spark.range(0, 50_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id % 999) AS key", "id")
+    joined = rows.join(snapshot(rows.groupBy("key").count()).join_side(), "key", "left")
+    assert len(joined.collect()) == 50_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_a_snapshot_is_computed_once(spark):
-    taken = snapshot(spark.range(5).selectExpr("reflect('java.lang.Math', 'random') AS r"), top="max(r)")
+    unrepeatable = spark.range(5).selectExpr("reflect('java.lang.Math', 'random') AS r")
+    taken = snapshot(unrepeatable, top="max(r)")
     assert rows_of(taken.frame) == rows_of(taken.frame)
     assert taken.measures == {"top": rows_of(taken.frame)[-1][0]}
 
@@ -40,7 +52,8 @@ def test_a_snapshot_is_computed_once(spark):
 @pytest.mark.usefixtures("like_a_cluster")
 @pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
 def test_spreading_splits_a_hot_key_and_keeps_others_together(spark, value):
-    rows = spark.range(0, 8000, 1, 16).selectExpr("IF(id % 2 = 0, 0, id % 200) AS key", f"{value} AS v")
+    half_hot = "IF(id % 2 = 0, 0, id % 200) AS key"
+    rows = spark.range(0, 8000, 1, 16).selectExpr(half_hot, f"{value} AS v")
     placed = rows_of(spread(rows, ["key"]), "key", "spark_partition_id()")
     assert max(Counter(task for _, task in placed).values()) < 2000
     assert len(set(placed)) < 101 + 8
@@ -74,7 +87,8 @@ def test_quantiles_of_a_limited_range(spark):
     rows = [(size, value) for size, values in groups.items() for value in values]
     counts = quantiles.cumulative_counts(frame(spark, {"g": "int", "v": "int"}, rows), ["g"], "v")
     result = counts.groupBy("g").agg(
-        *exprs(quantiles.interpolated_quantile("v", 0.9), quantiles.nearest_rank_quantile("v", 0.95))
+        *exprs(quantiles.interpolated_quantile("v", 0.9)),
+        *exprs(quantiles.nearest_rank_quantile("v", 0.95)),
     )
     expected = [
         (size, float(np.quantile(values, 0.9)), sorted(values)[-(-95 * size // 100) - 1])
@@ -90,8 +104,9 @@ def test_exact_quartiles_across_slices(spark, size):
     values = [rng.choice([5.0, rng.gauss(0, 1e6), rng.random()]) for _ in range(size)]
     rows = [(value, None) for value in [*values, math.nan, math.inf, None]]
     result = profile.describe_numeric(frame(spark, {"v": "double", "blank": "int"}, rows))
-    spread = [np.mean(values), np.std(values, ddof=1), *np.quantile(values, np.linspace(0, 1, 5))]
-    assert_same_rows(result.collect(), [("v", size, *map(float, spread)), ("blank", 0, *[None] * 7)])
+    figures = [np.mean(values), np.std(values, ddof=1), *np.quantile(values, np.linspace(0, 1, 5))]
+    expected = [("v", size, *map(float, figures)), ("blank", 0, *[None] * 7)]
+    assert_same_rows(result.collect(), expected)
 
 
 def test_sketched_quartiles_are_within_a_thousandth_of_the_rows(spark):
@@ -123,7 +138,7 @@ def test_a_sample_takes_the_lowest_tickets_of_every_stratum(spark, percent):
 
 def test_another_seed_draws_another_sample(spark):
     table = spark.range(1000).selectExpr("id", "0 AS kind")
-    first, second = (rows_of(stratified_sample(table, ["kind"], "id", 0.1, seed)) for seed in (1, 2))
+    first, second = (rows_of(stratified_sample(table, ["kind"], "id", 0.1, n)) for n in (1, 2))
     assert len(set(first) & set(second)) < 30
 
 
@@ -131,7 +146,7 @@ def test_one_edit_join_finds_exactly_the_close_pairs(spark):
     words = ["".join(word) for size in range(5) for word in itertools.product("aÅ😀", repeat=size)]
     left = frame(spark, {"a": "string"}, [(word,) for word in [*words, None]])
     pairs = join_within_one_edit(left, left.selectExpr("a AS b"), "a", "b")
-    expected = [(a, b, edit_distance(a, b)) for a in words for b in words if edit_distance(a, b) <= 1]
+    expected = [(a, b, edits) for a in words for b in words if (edits := edit_distance(a, b)) <= 1]
     assert rows_of(pairs, "a", "b", "edits") == sorted(expected)
 
 
@@ -144,7 +159,8 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, node_type, n
     scattered = [tuple(rng.sample(range(2000, 2900), 2)) for _ in range(450)]
     edges = [(name(a), name(b)) for a, b in chain + hub + hub + scattered]
     ignored = [(name(1), None), (name(9999), name(9999))]
-    result = connected_components(frame(spark, {"src": node_type, "dst": node_type}, edges + ignored))
+    graph = frame(spark, {"src": node_type, "dst": node_type}, edges + ignored)
+    result = connected_components(graph)
     expected = components_of(set(itertools.chain(*edges)), edges)
     assert rows_of(result, "node", "first_node", "node_count") == expected
 

@@ -15,18 +15,19 @@ JUNE = {"i94mon": 6, "arrdate": sas_day("2016-06-02")}
 
 @pytest.fixture
 def stocked(spark, warehouse):
-    merge.insert_new_records(warehouse, arrivals(spark, record(1), record(2, **MAY), record(2, **MAY)))
+    first = arrivals(spark, record(1), record(2, **MAY), record(2, **MAY))
+    merge.insert_new_records(warehouse, first)
     return warehouse
 
 
 @pytest.fixture
 def delivery(spark):
-    """Moves record 1 to June and reopens it, offers a stale record 2, and adds record 3."""
+    """Moves record 1 to June and reopens it, offers a stale record 2, and adds 3 to May."""
     return arrivals(
         spark,
         record(1, dtadfile="20160701", depdate=None, i94addr=None, **JUNE),
         record(2, dtadfile="20160101", **JUNE),
-        record(3, **JUNE),
+        record(3, **MAY),
     )
 
 
@@ -53,14 +54,15 @@ def test_which_version_wins(spark, winner, loser):
 def test_a_return_to_earlier_values_is_a_new_version(spark):
     filings = [("20160411", "NA"), ("20160412", "NA"), ("20160413", None), ("20160414", "NA")]
     rows = arrivals(spark, *(record(1, dtadfile=day, i94addr=state) for day, state in filings))
-    assert rows_of(record_history(rows), "version", "addr_code", "day(valid_from)", "day(valid_to)") == [
+    history = record_history(rows)
+    assert rows_of(history, "version", "addr_code", "day(valid_from)", "day(valid_to)") == [
         (1, "NA", 11, 13),
         (2, None, 13, 14),
         (3, "NA", 14, None),
     ]
 
 
-def test_a_merge_keeps_ids_and_writes_only_the_months_it_changes(stocked, delivery):
+def test_a_merge_keeps_ids_and_rewrites_only_months_with_a_replaced_record(stocked, delivery):
     ids, untouched = dict(rows_of(stocked.read(CURRENT_RECORDS), "cicid", "id")), may_files(stocked)
     changes = merge.merge_delivery(stocked, delivery)
 
@@ -68,7 +70,7 @@ def test_a_merge_keeps_ids_and_writes_only_the_months_it_changes(stocked, delive
     stored = rows_of(stocked.read(CURRENT_RECORDS), "cicid", "arrival_month", "addr_code", "id")
     assert stored[:2] == [(1, 6, None, ids[1]), (2, 5, "NA", ids[2])]
     assert len(stored) == 3 and stored[2][3] not in ids.values()
-    assert untouched and may_files(stocked) == untouched
+    assert untouched and untouched.items() < may_files(stocked).items()
 
     files = data_files(stocked.root)
     assert merge.merge_delivery(stocked, delivery).rows == 0
@@ -92,9 +94,8 @@ def test_a_stopped_merge_can_be_run_again(stocked, delivery, table):
         merge.merge_delivery(restarted, delivery, [MONTHLY_SUMMARY])
         assert rows_of(restarted.read(CURRENT_RECORDS), "cicid") == [(1,), (2,), (3,)]
         assert rows_of(restarted.read(MONTHLY_SUMMARY.table)) == [
-            ("2016-05", "NA", 1, 1),
+            ("2016-05", "NA", 2, 2),
             ("2016-06", None, 1, 0),
-            ("2016-06", "NA", 1, 1),
         ]
 
 
@@ -103,6 +104,6 @@ def test_inserting_adds_only_records_that_no_month_holds(stocked, delivery):
     assert merge.insert_new_records(stocked, delivery).rows == 1
     assert merge.insert_new_records(stocked, delivery).rows == 0
     stored = rows_of(stocked.read(CURRENT_RECORDS), "cicid", "arrival_month")
-    assert stored == [(1, 4), (2, 5), (3, 6)]
+    assert stored == [(1, 4), (2, 5), (3, 5)]
     new_files = data_files(stocked.root).items() - untouched.items()
-    assert ["arrival_month=6" in name for name, _ in new_files] == [True]
+    assert ["arrival_month=5" in name for name, _ in new_files] == [True]

@@ -35,8 +35,9 @@ def land(tmp_path):
     """Land one file of raw records; a lower number makes an older file."""
 
     def write(number, *records):
-        source = parquet_source(tmp_path / "landing" / f"{number}.parquet", RAW_IMMIGRATION, records)
-        os.utime(source.path, (number * 10**7, number * 10**7))
+        path = tmp_path / "landing" / f"{number}.parquet"
+        parquet_source(path, RAW_IMMIGRATION, records)
+        os.utime(path, (number * 10**7, number * 10**7))
 
     return write
 
@@ -69,9 +70,10 @@ def test_resent_arrivals_are_stored_once_however_late_they_land(warehouse, landi
 
 
 def test_corrections_open_close_and_move_stays(warehouse, landing, land):
+    correction = partial(record, dtadfile="20160501")
     land(1, record(1, depdate=None), record(2, depdate=None), record(3))
-    land(2, record(1, dtadfile="20160501"), record(2, dtadfile="20160501", depdate=None, i94addr=None))
-    land(3, record(1, depdate=None), record(3, dtadfile="20160501", depdate=None, dtaddto="D/S"))
+    land(2, correction(1), correction(2, depdate=None, i94addr=None))
+    land(3, record(1, depdate=None), correction(3, depdate=None, dtaddto="D/S"))
     summary = open_stays(datetime.date(2017, 6, 30))
     job = partial(loads.stream_current_records, summaries=[summary])
     restarted = run_with_a_crash(job, warehouse, landing, CURRENT_RECORDS)

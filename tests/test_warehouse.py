@@ -2,7 +2,7 @@ from pathlib import Path
 
 import pytest
 
-from landfall.errors import ColumnError, LoadError
+from landfall.errors import ColumnError, LoadError, UnsafeTargetError
 from landfall.schemas import Table
 from landfall.sources.load_log import LoadLog
 from landfall.sources.warehouse import Warehouse
@@ -103,6 +103,23 @@ def test_a_rewrite_keeps_ids_and_other_partitions(warehouse, numbers):
     assert data_files(f"{warehouse.folder(BY_YEAR)}/year=3") == untouched
 
 
+def test_compaction_keeps_rows_ids_and_completed_keys(warehouse, numbers):
+    for value in range(3):
+        warehouse.write(THINGS, numbers(value), key=f"batch {value}")
+    before = rows_of(warehouse.read(THINGS))
+    warehouse.compact(THINGS)
+    warehouse.write(THINGS, numbers(2), key="batch 2")
+    assert rows_of(warehouse.read(THINGS)) == before
+    assert warehouse.sql("SHOW PARTITIONS things").count() == 1
+
+
+def test_a_database_of_another_folder_is_refused(spark, tmp_path, numbers):
+    Warehouse(spark, str(tmp_path / "first one"), "shared").write(THINGS, numbers(1))
+    assert Warehouse(spark, str(tmp_path / "first one"), "shared").read(THINGS).count() == 1
+    with pytest.raises(UnsafeTargetError, match="first one"):
+        Warehouse(spark, str(tmp_path / "second"), "shared")
+
+
 def test_dropping_takes_the_data_and_spares_other_tables(warehouse, numbers):
     warehouse.write(THINGS, numbers(1))
     warehouse.write(BY_YEAR, numbers(1).selectExpr("n AS year"))
