@@ -169,10 +169,8 @@ class Warehouse:
         return load
 
     def _require_own_database(self) -> None:
-        location = paths.qualified(
-            self.spark, self.spark.catalog.getDatabase(self.database).locationUri
-        )
-        if location != self.root:
+        location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
+        if paths.qualified(self.spark, location) != self.root:
             raise UnsafeTargetError(f"Database {self.database} belongs to {location}")
 
     def _write_files(

@@ -1,22 +1,44 @@
 """Every query that has a plain SQL statement returns exactly what DuckDB makes of it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from landfall import catalog, duckdb_sql
 from tests.comparison import assert_matches_sql
 
 QUERIES = catalog.all_queries()
-STATED = [name for name in QUERIES if name in duckdb_sql.statement_files()]
+CASES = [
+    (name, data)
+    for data in ("sample", "awkward")
+    for name in QUERIES
+    if name in duckdb_sql.statement_files() and (name, data) != ("append_to_database", "awkward")
+]
+
+
+def compare(spark, name, data_dir):
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, duckdb_sql.statement(name))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_query_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, duckdb_sql.statement(name))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample_dir, awkward_dir):
+    """Start all selected cases, a few at a time, since each one alone leaves most cores idle."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
+    selected = [
+        (item.callspec.params["name"], item.callspec.params["data"])
+        for item in request.session.items
+        if "comparisons" in item.fixturenames
+    ]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (name, data): pool.submit(compare, spark, name, folders[data]) for name, data in selected
+    }
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if name != "append_to_database"])
-def test_query_on_awkward_rows(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, duckdb_sql.statement(name))
+@pytest.mark.parametrize(("name", "data"), CASES)
+def test_query_matches_its_sql(comparisons, name, data):
+    comparisons[name, data].result()
 
 
 def test_infinite_counts_fail_the_append_to_a_database_that_cannot_hold_them(spark, awkward_dir):
@@ -36,4 +58,4 @@ def test_infinite_counts_fail_the_append_to_a_database_that_cannot_hold_them(spa
     ],
 )
 def test_result_is_the_same_with_many_tasks_and_no_broadcast(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, duckdb_sql.statement(name))
+    compare(spark, name, awkward_dir)
