@@ -158,6 +158,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     _warehouse(spark, args).compact(TABLES[args.table])
 
 
+def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a table's folders that no completed load uses any more, for a retention job."""
+    for folder in _warehouse(spark, args).unused_folders(TABLES[args.table]):
+        print(folder)
+
+
 def _reset(spark: SparkSession, args: argparse.Namespace) -> None:
     """Drop the ten warehouse tables with their rows, and create them anew."""
     warehouse = _warehouse(spark, args)
@@ -223,6 +229,8 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("warehouse", help="the warehouse's root folder")
     stored.add_argument("--database", help="its name in the Spark catalog")
+    of_table = argparse.ArgumentParser(add_help=False)
+    of_table.add_argument("table", choices=list(TABLES), metavar="table")
     of_country = argparse.ArgumentParser(add_help=False)
     of_country.add_argument("--country", default=HOME_COUNTRY, help="whose temperatures to take")
     saved = argparse.ArgumentParser(add_help=False)
@@ -273,18 +281,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_check_keys, stored)
 
-    add = command(_export, stored, saved)
-    add("table", choices=list(TABLES), metavar="table")
+    add = command(_export, stored, of_table, saved)
     add("target")
     add("--separator", default=",")
 
-    add = command(_push, stored)
-    add("table", choices=list(TABLES), metavar="table")
+    add = command(_push, stored, of_table)
     add("--batch-size", type=int, default=database.BATCH_SIZE)
 
-    add = command(_compact, stored)
-    add("table", choices=list(TABLES), metavar="table")
-
+    command(_compact, stored, of_table)
+    command(_unused, stored, of_table)
     command(_reset, stored)
 
     add = command(_check_files)

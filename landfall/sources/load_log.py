@@ -38,19 +38,21 @@ class LoadLog:
         self._folder = Notes(spark, folder)
         self._by_key: dict[str, Load] = {}
         self.partitions: set[Partition] = set()
+        self.replaced: set[Partition] = set()
         self.latest: Load | None = None
         self.refresh()
 
     def refresh(self) -> bool:
         """Read the entries that have been added since the last look; False if there are none."""
         seen = self.latest
-        while text := self._folder.read(_file_name(self.next_number)):
-            entry = json.loads(text)
-            for name in ("added", "replaced"):
-                entry[name] = tuple(map(tuple, entry[name]))
-            self._apply(Load(**entry))
+        while load := self._read(self.next_number):
+            self._apply(load)
         return self.latest is not seen
 
+    def is_intact(self) -> bool:
+        """Whether the entries read so far still stand; not so if the table's folder was removed."""
+        return self.latest is None or self._read(self.latest.number) == self.latest
+
     @property
     def next_number(self) -> int:
         return self.latest.number + 1 if self.latest else 1
@@ -69,10 +71,20 @@ class LoadLog:
             raise LoadError(f"Table {load.table} was changed by another load; run this one again")
         self._apply(load)
 
+    def _read(self, number: int) -> Load | None:
+        text = self._folder.read(_file_name(number))
+        if text is None:
+            return None
+        entry = json.loads(text)
+        for name in ("added", "replaced"):
+            entry[name] = tuple(map(tuple, entry[name]))
+        return Load(**entry)
+
     def _apply(self, load: Load) -> None:
         self.latest = load
         self.partitions.difference_update(load.replaced)
         self.partitions.update(load.added)
+        self.replaced.update(load.replaced)
         if load.drops_table:
             self._by_key.clear()
         if load.key is not None:

@@ -32,6 +32,12 @@ def list_names(spark: SparkSession, folder: str, matching: str = "*") -> list[st
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location, pattern))
 
 
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The full paths under a folder that match a pattern of one or more levels, in order."""
+    file_system, location = _locate(spark, f"{without_wildcards(folder)}/{pattern}")
+    return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getLen()

@@ -4,11 +4,13 @@ Every table is partitioned by `load_id`. A load writes partitions of its own, re
 the table's load log and only then adds them to the catalog. So readers never see an unfinished
 load, an append rewrites nothing, and a failed overwrite leaves the old rows in place.
 
-A table has one writer at a time.
+Tables are external, so replacing or dropping rows removes no file and breaks no running query.
+`unused_folders` names what a retention job may remove. A table has one writer at a time.
 """
 
 import hashlib
 import logging
+import re
 import uuid
 from collections.abc import Collection, Iterable
 from urllib.parse import unquote
@@ -28,10 +30,14 @@ logger = logging.getLogger(__name__)
 
 MODES = ("append", "overwrite")
 
+_LOAD_ID = re.compile(r"(?P<number>[0-9]{6,})-[0-9a-f]{12}")
+
 
 class Warehouse:
     """The tables under `root`, known to SQL as `database`."""
 
+    _external = True
+
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = paths.qualified(spark, root)
@@ -46,18 +52,14 @@ class Warehouse:
             self._require_own_database()
 
     def create(self, table: Table) -> None:
-        """Create a table if it is absent; one that exists keeps its rows.
-
-        A folder that this catalog does not know, as after a restart without a metastore, is
-        attached as an external table, whose files the catalog never removes.
-        """
-        if log := self._logs.get(table.name):
+        """Create a table if absent. One that exists, or whose folder does, keeps its rows."""
+        log = self._logs.get(table.name)
+        if log and log.is_intact():
             if log.refresh():
                 self._match_catalog(table, log)
             return
-        folder = self.folder(table)
-        log = LoadLog(self.spark, f"{folder}/_loads")
-        location = f"LOCATION {literal(folder)}" if paths.list_names(self.spark, folder) else ""
+        log = LoadLog(self.spark, f"{self.folder(table)}/_loads")
+        location = f"LOCATION {literal(self.folder(table))}" if self._external else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self._sql_name(table)}
                 ({ddl(table.stored_columns)}, load_id string) USING parquet
@@ -80,7 +82,7 @@ class Warehouse:
         if not self.exists(table) and not paths.list_names(self.spark, self.folder(table)):
             return
         log = self._log(table)
-        if log.partitions:
+        if self.latest_load(table):
             log.record(
                 Load(
                     table.name,
@@ -168,6 +170,19 @@ class Warehouse:
         logger.info("Stored %d rows in %s", load.rows, load.table)
         return load
 
+    def unused_folders(self, table: Table) -> list[str]:
+        """The folders of replaced, dropped and failed loads. One in progress is not among them."""
+        log = self._log(table)
+        levels = [*table.partitioned_by, "load_id"]
+        pattern = "/".join(f"{name}=*" for name in levels)
+        unused = []
+        for folder in paths.find(self.spark, self.folder(table), pattern):
+            partition = _partition_of(folder.split("/")[-len(levels) :])
+            own = _LOAD_ID.fullmatch(partition[-1])
+            if own and int(own["number"]) < log.next_number and partition not in log.partitions:
+                unused.append(folder)
+        return unused
+
     def _require_own_database(self) -> None:
         location = unquote(self.spark.catalog.getDatabase(self.database).locationUri)
         if paths.qualified(self.spark, location) != self.root:
@@ -218,11 +233,8 @@ class Warehouse:
     def _match_catalog(self, table: Table, log: LoadLog) -> None:
         """Catch up with loads by other applications, or one that stopped after its log entry."""
         shown = self.spark.sql(f"SHOW PARTITIONS {self._sql_name(table)}").collect()
-        known = {
-            tuple(unquote(part.partition("=")[2]) for part in row.partition.split("/"))
-            for row in shown
-        }
-        self._alter_partitions(table, log.partitions - known, known - log.partitions)
+        known = {_partition_of(row.partition.split("/")) for row in shown}
+        self._alter_partitions(table, log.partitions - known, known & log.replaced)
 
     def _alter_partitions(
         self, table: Table, added: Collection[Partition], replaced: Collection[Partition]
@@ -245,11 +257,21 @@ class Warehouse:
         return f"{quoted(self.database)}.{quoted(table.name)}"
 
 
+def _partition_of(folder_names: Iterable[str]) -> Partition:
+    return tuple(unquote(name.partition("=")[2]) for name in folder_names)
+
+
 def _new_load_id(log: LoadLog) -> str:
     """Every attempt gets its own id, so the files of a failed one can never join a later one."""
     return f"{log.next_number:06d}-{uuid.uuid4().hex[:12]}"
 
 
+class _ScratchWarehouse(Warehouse):
+    """Its folder is made for this run alone, so the catalog may manage and remove the files."""
+
+    _external = False
+
+
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse for a trial run, which lasts as long as the application."""
-    return Warehouse(spark, scratch_folder(spark))
+    return _ScratchWarehouse(spark, scratch_folder(spark))

@@ -53,6 +53,9 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
     run("push", root, "flight_mode")
     assert spark.read.jdbc(url, "flight_mode").count() == 2
 
+    run("compact", root, "flight_mode")
+    assert "flight_mode/load_id=000001-" in run("unused", root, "flight_mode")
+
     run("reset", root)
     assert "|0|" in run("sql", root, "--database=cli", "SELECT count(*) FROM immigration")
 

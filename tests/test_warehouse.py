@@ -5,7 +5,7 @@ import pytest
 from landfall.errors import ColumnError, LoadError, UnsafeTargetError
 from landfall.schemas import Table
 from landfall.sources.load_log import LoadLog
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.warehouse import Warehouse, scratch_warehouse
 from tests.builders import after_restart, data_files, rows_of
 
 THINGS = Table("things", {"n": "int", "note": "string"}, generated_id=True)
@@ -120,7 +120,8 @@ def test_a_database_of_another_folder_is_refused(spark, tmp_path, numbers):
         Warehouse(spark, str(tmp_path / "second"), "shared")
 
 
-def test_dropping_takes_the_data_and_spares_other_tables(warehouse, numbers):
+def test_dropping_a_scratch_table_takes_its_files_and_spares_other_tables(spark, numbers):
+    warehouse = scratch_warehouse(spark)
     warehouse.write(THINGS, numbers(1))
     warehouse.write(BY_YEAR, numbers(1).selectExpr("n AS year"))
     warehouse.drop(THINGS)
@@ -130,14 +131,44 @@ def test_dropping_takes_the_data_and_spares_other_tables(warehouse, numbers):
     assert (warehouse.read(THINGS).count(), warehouse.read(BY_YEAR).count()) == (0, 1)
 
 
-def test_rows_of_an_attached_table_do_not_return_after_a_drop(warehouse, numbers):
+def test_a_writer_notices_that_its_table_was_made_anew(spark, numbers):
+    warehouse = scratch_warehouse(spark)
+    warehouse.write(THINGS, numbers(1))
+    Warehouse(spark, warehouse.root).drop(THINGS)
+    warehouse.write(THINGS, numbers(2))
+    assert rows_of(after_restart(warehouse).read(THINGS), "n") == [(2,)]
+
+
+def test_dropped_rows_do_not_return(warehouse, numbers):
     warehouse.write(THINGS, numbers(1), key="monday")
-    after_restart(warehouse).drop(THINGS)
+    for _ in range(2):
+        warehouse.drop(THINGS)
+    assert not warehouse.exists(THINGS)
     restarted = after_restart(warehouse)
     assert restarted.read(THINGS).count() == 0
     assert restarted.completed(THINGS, "monday") is None
 
 
+def test_files_that_are_no_longer_used_stay_and_are_listed(warehouse, numbers):
+    rows = numbers(1).selectExpr("n AS year")
+    failed = warehouse.stage(BY_YEAR, rows)
+    replaced = warehouse.write(BY_YEAR, rows)
+    warehouse.write(BY_YEAR, rows, "overwrite")
+    warehouse.stage(BY_YEAR, rows)
+    assert len(data_files(warehouse.root)) == 4
+    assert set(warehouse.unused_folders(BY_YEAR)) == {
+        f"{warehouse.folder(BY_YEAR)}/year=1/load_id={load.load_id}" for load in (failed, replaced)
+    }
+
+
+def test_partitions_that_a_user_added_are_left_alone(spark, warehouse, numbers):
+    warehouse.write(THINGS, numbers(1))
+    warehouse.sql("INSERT INTO things PARTITION (load_id = 'by hand') VALUES (0, 2, NULL)")
+    reopened = Warehouse(spark, warehouse.root)
+    assert rows_of(reopened.read(THINGS), "n") == [(1,), (2,)]
+    assert reopened.unused_folders(THINGS) == []
+
+
 def test_sql_finds_tables_by_name_and_leaves_the_session_as_it_was(spark, warehouse, numbers):
     warehouse.write(THINGS, numbers(4, 5))
     restarted = after_restart(warehouse)
