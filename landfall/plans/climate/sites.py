@@ -42,7 +42,8 @@ def located_sites(temperatures: DataFrame) -> DataFrame:
         _usable(temperatures)
         .selectExpr(*SITE)
         .distinct()
-        .selectExpr("*", *_DEGREES)
+        # Behind a generator, positions are read once per site and not once per reading.
+        .selectExpr("*", f"inline(array(struct({', '.join(_DEGREES)})))")
         .where("lat_deg IS NOT NULL AND lon_deg IS NOT NULL")
         .selectExpr(*SITE, f"{point('lat_deg', 'lon_deg')} AS point")
     )

@@ -60,15 +60,14 @@ def infer_types(delivery: Delivery) -> DataFrame:
         WITH split AS (
             SELECT file_path, size(fields) AS width, fields
             FROM (SELECT file_path, explode(array({delivery.fields})) AS fields FROM {{lines}})
-        ), cells AS (
-            SELECT file_path, width, place, value
+        ), kinds AS (
+            SELECT file_path, width, place, count(*) AS n,
+                   CASE WHEN NOT {is_decimal_text("value")} THEN 'string'
+                        WHEN contains(value, '.') OR NOT {is_bigint_text("value")} THEN 'double'
+                        ELSE 'bigint' END AS kind
             FROM split LATERAL VIEW posexplode(fields) AS place, value
             WHERE value <> ''
-        ), kinds AS (
-            SELECT file_path, width, place, count(value) AS value_count,
-                   count_if(NOT {is_decimal_text("value")}) AS non_numeric,
-                   count_if(NOT {is_bigint_text("value")}) AS non_integer
-            FROM cells GROUP BY ALL
+            GROUP BY ALL
         ), names AS (
             SELECT file_path, size(names) AS width, place, name
             FROM {{columns}} LATERAL VIEW posexplode(names) AS place, name
@@ -76,11 +75,11 @@ def infer_types(delivery: Delivery) -> DataFrame:
         )
         SELECT {literal(delivery.table.dataset)} AS dataset,
                name AS column_name,
-               CASE WHEN coalesce(sum(value_count), 0) = 0 OR sum(non_numeric) > 0 THEN 'string'
-                    WHEN sum(non_integer) = 0 THEN 'bigint'
-                    ELSE 'double' END AS inferred_type,
-               coalesce(sum(value_count), 0) AS value_count,
-               coalesce(sum(non_numeric), 0) AS non_numeric
+               CASE WHEN every(kind = 'bigint') THEN 'bigint'
+                    WHEN every(kind <> 'string') THEN 'double'
+                    ELSE 'string' END AS inferred_type,
+               coalesce(sum(n), 0) AS value_count,
+               sum(IF(kind = 'string', n, 0)) AS non_numeric
         FROM names LEFT JOIN kinds
             ON kinds.file_path = names.file_path AND kinds.place = names.place
            AND kinds.width <= names.width

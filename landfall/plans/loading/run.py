@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from landfall.concurrency import run_together
-from landfall.functions.sqltext import inline_table, literal, sql
+from landfall.functions.sqltext import exprs, inline_table, literal, literals
 from landfall.operators.columns import union_all
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.cleaning.airports import HOME_AIRPORTS
@@ -105,22 +105,20 @@ def run_statements(warehouse: Warehouse, statements: Sequence[str]) -> DataFrame
 
 def table_counts(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES) -> DataFrame:
     """Per table, its rows and its distinct generated ids; null where it generates none."""
-    ids = union_all(
+    stored = (
         warehouse.read(table).selectExpr(
-            f"{literal(table.name)} AS table_name", "id" if table.generated_id else "NULL AS id"
+            f"{literal(table.name)} AS table_name",
+            "id" if table.generated_id else "NULL AS id",
+            "1 AS n",
         )
         for table in tables
     )
-    kinds = [(table.name, table.generated_id) for table in tables]
-    return sql(
-        f"""
-        SELECT table_name, coalesce(row_count, 0) AS row_count,
-               IF(generated_id, coalesce(id_count, 0), NULL) AS id_count
-        FROM {inline_table(kinds, ["table_name", "generated_id"])}
-        LEFT JOIN (
-            SELECT table_name, count(*) AS row_count, count(DISTINCT id) AS id_count
-            FROM {{ids}} GROUP BY table_name
-        ) USING (table_name)
-        """,
-        ids=ids,
+    # One weightless row per table gives an empty table its line too.
+    markers = inline_table([(table.name, None, 0) for table in tables], ["table_name", "id", "n"])
+    with_ids = f"array({literals(table.name for table in tables if table.generated_id)})"
+    id_count = f"IF(array_contains({with_ids}, table_name), count(DISTINCT id), NULL)"
+    return (
+        union_all([*stored, warehouse.spark.sql(markers)])
+        .groupBy("table_name")
+        .agg(*exprs("sum(n) AS row_count", f"{id_count} AS id_count"))
     )

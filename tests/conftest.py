@@ -11,8 +11,9 @@ from tests.awkward_data import write_awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    # A task may fail once, so that tests can show what a retry does.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

@@ -1,4 +1,7 @@
-"""Stop a job at its worst moments, as a lost application would."""
+"""Stop a job at its worst moments, as a lost executor or application would."""
+
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from landfall.schemas import Table
 from landfall.sources.warehouse import Warehouse
@@ -8,6 +11,17 @@ class Stopped(Exception):
     pass
 
 
+def with_lost_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task fails once after it has passed all of them on."""
+
+    def fail_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("lost on purpose")
+
+    return rows.mapInArrow(fail_first_attempt, rows.schema)
+
+
 def stop_before_publishing(warehouse: Warehouse, table: Table) -> None:
     """The table's files get written, but its load never completes."""
     publish = warehouse.publish

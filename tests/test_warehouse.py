@@ -7,6 +7,7 @@ from landfall.schemas import Table
 from landfall.sources.load_log import LoadLog
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
 from tests.builders import after_restart, data_files, rows_of
+from tests.faults import with_lost_tasks
 
 THINGS = Table("things", {"n": "int", "note": "string"}, generated_id=True)
 BY_YEAR = Table("by_year", {"year": "int", "n": "int"}, generated_id=True, partitioned_by=("year",))
@@ -57,6 +58,13 @@ def test_an_unfinished_load_never_becomes_visible(warehouse, numbers):
     assert rows_of(restarted.read(THINGS), "n") == [(2,)]
 
 
+def test_retried_tasks_double_neither_rows_nor_counts(spark, warehouse):
+    load = warehouse.write(THINGS, with_lost_tasks(spark.range(0, 60_000, 1, 2).toDF("n")))
+    stored = warehouse.read(THINGS)
+    assert rows_of(stored, "count(*)", "count(DISTINCT id)") == [(60_000, 60_000)]
+    assert load.rows == 60_000
+
+
 def test_a_failed_overwrite_leaves_the_old_rows(spark, warehouse, numbers):
     warehouse.write(THINGS, numbers(1))
     failing = spark.range(0, 8, 1, 4).selectExpr("IF(id = 7, raise_error('lost task'), id) AS n")
