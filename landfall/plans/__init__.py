@@ -2,5 +2,5 @@
 
 In each subject, the named modules work on DataFrames or on a `Warehouse`. Its `queries` module
 runs them on a folder of raw tables, as functions of `(spark, data_dir)`, and its `sql` folder
-states their results in plain SQL for the tests.
+states their results in plain SQL, where SQL can, for the tests.
 """

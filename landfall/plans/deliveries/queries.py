@@ -6,7 +6,6 @@ from landfall.functions.sqltext import exprs, literal, sql
 from landfall.operators.checks import require_rows
 from landfall.operators.columns import dates_as_text, nan_as_null, rename_columns, union_all
 from landfall.plans.cleaning import demographics
-from landfall.plans.cleaning.labels import clean_labels
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY
 from landfall.plans.dataset import Dataset
 from landfall.plans.deliveries import inspection
@@ -32,11 +31,6 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return _checked(Dataset(spark, data_dir), RAW_IMMIGRATION)
 
 
-def scan_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workbook's sheets as the rows of the six label tables, without loading them."""
-    return clean_labels(_checked(Dataset(spark, data_dir), LABEL_SHEETS))
-
-
 def read_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open the five sources as a load would, failing on a bad one, and count their rows."""
     data = Dataset(spark, data_dir)

@@ -7,6 +7,7 @@ from landfall.functions.sqltext import literal
 from landfall.operators import checks, profile
 from landfall.operators.columns import dates_as_text, union_all
 from landfall.plans.cleaning.immigration import fact_columns
+from landfall.plans.cleaning.labels import clean_labels
 from landfall.plans.climate.sites import site_months
 from landfall.plans.dataset import Dataset
 from landfall.plans.loading.loads import load_labels
@@ -59,6 +60,13 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.orphan_keys(_cleaned_tables(data), data.labels())
 
 
+def scan_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The workbook read as the six label tables, with how often each row decodes an arrival."""
+    data = Dataset(spark, data_dir)
+    sheets = read_source(spark, data.source(schemas.LABEL_SHEETS), schemas.LABEL_SHEETS)
+    return integrity.label_coverage(data.arrivals(), clean_labels(sheets))
+
+
 def repairable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unlisted codes that are a listed one in another case, padded, or short of zeros."""
     data = Dataset(spark, data_dir)

@@ -1,6 +1,7 @@
 """Temperatures as headerless CSV files in one `Country=NAME` folder per country."""
 
 import re
+from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,9 @@ def split_by_country(
 ) -> None:
     """Split the worldwide temperature source into country folders, changing no value."""
     require_apart(spark, source.path, root)
-    write_country_folders(read_source(spark, source, RAW_TEMPERATURE), root, mode)
+    as_text = replace(RAW_TEMPERATURE, columns=dict.fromkeys(RAW_TEMPERATURE.columns, "string"))
+    rows = read_source(spark, source, as_text if source.format == "csv" else RAW_TEMPERATURE)
+    write_country_folders(rows, root, mode)
 
 
 def write_country_folders(temperatures: DataFrame, root: str, mode: str) -> None:

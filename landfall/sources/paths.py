@@ -43,6 +43,11 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the Spark application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -58,8 +58,10 @@ class Warehouse:
             if log.refresh():
                 self._match_catalog(table, log)
             return
-        log = LoadLog(self.spark, f"{self.folder(table)}/_loads")
-        location = f"LOCATION {literal(self.folder(table))}" if self._external else ""
+        folder = self.folder(table)
+        paths.make_folder(self.spark, folder)
+        log = LoadLog(self.spark, f"{folder}/_loads")
+        location = f"LOCATION {literal(folder)}" if self._external else ""
         self.spark.sql(
             f"""CREATE TABLE IF NOT EXISTS {self._sql_name(table)}
                 ({ddl(table.stored_columns)}, load_id string) USING parquet

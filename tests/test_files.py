@@ -91,6 +91,15 @@ def test_splitting_needs_the_country_column(spark, tmp_path):
         country_folders.split_by_country(spark, source, str(tmp_path / "out"))
 
 
+def test_splitting_a_csv_source_copies_its_text(spark, tmp_path):
+    lines = ["Country,City,dt,AverageTemperature", "Peru, oLD ,1743-13,06.500", "Peru,b,,n/a"]
+    source = Source(text_file(tmp_path / "a.csv", *lines), "csv")
+    country_folders.split_by_country(spark, source, str(tmp_path / "out"))
+    parts = (tmp_path / "out" / "Country=Peru").glob("part-*")
+    written = sorted(line for part in parts for line in part.read_text().splitlines())
+    assert written == [",n/a,,b,,", "1743-13,06.500,, oLD ,,"]
+
+
 def test_country_folders_can_be_replaced_appended_to_and_read_one_by_one(spark, tmp_path):
     countries = ["Peru", "peru", "007", "A/B, {C} [D] 5%"]
     rows = [reading(country, -math.inf) for country in [*countries, None]]
