@@ -80,9 +80,10 @@ def store_summary(warehouse: Warehouse, summary: Summary) -> None:
     """
     records = warehouse.latest_load(CURRENT_RECORDS)
     key = records.load_id if records else None
-    if warehouse.completed(summary.table, key) if key else warehouse.is_empty(summary.table):
-        return
-    warehouse.write(summary.table, summary.count(warehouse.read(CURRENT_RECORDS)), "overwrite", key)
+    in_step = warehouse.completed(summary.table, key) if key else warehouse.is_empty(summary.table)
+    if not in_step:
+        counts = summary.count(warehouse.read(CURRENT_RECORDS))
+        warehouse.write(summary.table, counts, "overwrite", key)
 
 
 def _in_months(months: set[tuple[int, int]]) -> str:

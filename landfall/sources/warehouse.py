@@ -228,7 +228,7 @@ class Warehouse:
             rows=written["row_count"],
             next_id=max(first_id, (written.get("last_id") or 0) + 1),
             key=key,
-            added=tuple((*map(str, folder), load_id) for folder in folders),
+            added=tuple(sorted({(*map(str, folder), load_id) for folder in folders})),
             replaced=tuple(replaced),
         )
 
