@@ -147,10 +147,11 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _push(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Append a table to the SQL database named by spark.landfall.jdbc.url."""
-    table = TABLES[args.table]
-    rows = _warehouse(spark, args).read(table, with_id=False)
-    database.append_rows(rows, database.configured_database(spark), table.name, args.batch_size)
+    """Append tables to the SQL database named by spark.landfall.jdbc.url."""
+    warehouse, target = _warehouse(spark, args), database.configured_database(spark)
+    for table in [TABLES[name] for name in args.table] or schemas.WAREHOUSE_TABLES:
+        rows = warehouse.read(table, with_id=False)
+        database.append_rows(rows, target, table.name, args.batch_size)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -285,7 +286,8 @@ def _parser() -> argparse.ArgumentParser:
     add("target")
     add("--separator", default=",")
 
-    add = command(_push, stored, of_table)
+    add = command(_push, stored)
+    add("--table", choices=list(TABLES), action="append", default=[], help="by default all ten")
     add("--batch-size", type=int, default=database.BATCH_SIZE)
 
     command(_compact, stored, of_table)

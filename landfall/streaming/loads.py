@@ -8,8 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from landfall.functions.sqltext import literal
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
-from landfall.plans.records.merge import merge_delivery, snapshot_by_id, with_offered_ids
+from landfall.plans.records.merge import (
+    CURRENT_RECORDS,
+    insert_new_records,
+    merge_delivery,
+    store_summary,
+)
 from landfall.plans.records.summaries import Summary
+from landfall.plans.records.versions import snapshot_by_id, with_offered_ids
 from landfall.schemas import GLOBAL_TEMPERATURE, IMMIGRATION
 from landfall.sources.country_folders import country_folder, parse_temperature_lines
 from landfall.sources.warehouse import Warehouse
@@ -24,22 +30,36 @@ def stream_arrivals(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """
 
     def store(batch: DataFrame, key: str) -> None:
-        offered = snapshot_by_id(batch.distinct())
-        stored = with_offered_ids(warehouse.read(IMMIGRATION, with_id=False), offered)
-        whole = "struct(*) AS arrival"
-        unseen = offered.frame.selectExpr(whole).join(stored.selectExpr(whole), "arrival", "anti")
-        warehouse.write(IMMIGRATION, unseen.selectExpr("arrival.*"), key=key)
+        if not warehouse.completed(IMMIGRATION, key):
+            warehouse.write(IMMIGRATION, _unseen(warehouse, batch.distinct()), key=key)
 
     return start_batches(landing.arrivals(warehouse.spark), warehouse, landing, "arrivals", store)
 
 
+def _unseen(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
+    """Rows are compared as structs, in which null equals null and NaN equals NaN."""
+    if warehouse.is_empty(IMMIGRATION):
+        return arrivals
+    offered = snapshot_by_id(arrivals)
+    stored = with_offered_ids(warehouse.read(IMMIGRATION, with_id=False), offered)
+    whole = "struct(*) AS arrival"
+    unseen = offered.frame.selectExpr(whole).join(stored.selectExpr(whole), "arrival", "left_anti")
+    return unseen.selectExpr("arrival.*")
+
+
 def stream_current_records(
     warehouse: Warehouse, landing: Landing, summaries: Sequence[Summary] = ()
 ) -> StreamingQuery:
     """Merge landing arrivals into the current records, and keep the given summaries in step."""
 
     def store(batch: DataFrame, _key: str) -> None:
-        merge_delivery(warehouse, batch, summaries)
+        if not warehouse.is_empty(CURRENT_RECORDS):
+            merge_delivery(warehouse, batch, summaries)
+            return
+        # The first batch is often the whole backlog, and there is nothing to compare it with.
+        insert_new_records(warehouse, batch)
+        for summary in summaries:
+            store_summary(warehouse, summary)
 
     arrivals = landing.arrivals(warehouse.spark)
     return start_batches(arrivals, warehouse, landing, "current_records", store)

@@ -50,8 +50,9 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
 
     url = "jdbc:derby:memory:pushed;create=true"
     configure("spark.landfall.jdbc.url", url)
-    run("push", root, "flight_mode")
+    run("push", root, "--table=flight_mode", "--table=port_code")
     assert spark.read.jdbc(url, "flight_mode").count() == 2
+    assert spark.read.jdbc(url, "port_code").columns == ["id", "code_id", "port", "row_no"]
 
     run("compact", root, "flight_mode")
     assert "flight_mode/load_id=000001-" in run("unused", root, "flight_mode")
