@@ -30,6 +30,7 @@ def cluster_rows(rows: DataFrame, clusters: int, starts: int = 3, seed: int = 0)
     dimensions = range(fixed.measures["width"])
     mean = f"array({', '.join(f'avg(features[{i}])' for i in dimensions)})"
     level = " + ".join(f"centre[{i}]" for i in dimensions)
+    # The window sees one row per cluster.
     centres = (
         assigned.groupBy("found")
         .agg(*exprs(f"{mean} AS centre"))

@@ -62,6 +62,7 @@ def frequent_routes(
             SELECT count(*) AS total, approx_top_k_accumulate(route, {tracked}) AS sketch
             FROM {{routes}} GROUP BY part
         ), merged AS (
+            -- A single group that, unlike a global aggregate, is absent when there are no routes.
             SELECT sum(total) AS total, approx_top_k_combine(sketch, {tracked}) AS sketch
             FROM parts GROUP BY total > 0
         )

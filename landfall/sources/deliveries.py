@@ -42,7 +42,7 @@ class Delivery:
 
     def rows(self) -> DataFrame:
         """The accepted lines, in the source's declared columns and types."""
-        row = typed_row(self.table.columns, "places[{}]".format)
+        row = typed_row(self.table.columns, lambda index: f"places[{index}]")
         fitting = f"filter(array({self.fields}), fields -> size(fields) <= width)"
         return self._bound_lines.selectExpr(f"inline(transform({fitting}, {row}))")
 
