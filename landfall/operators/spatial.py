@@ -41,7 +41,7 @@ def nearest_target(
     reach = chord_of(radius_km)
     side = 2 * reach
 
-    position = _per_axis(lambda axis: f"rint(point.{axis} / {literal(_SAME_POSITION_KM)})")
+    position = _per_axis(lambda axis: f"floor(point.{axis} / {literal(_SAME_POSITION_KM)} + 0.5)")
     distinct_targets = (
         targets.groupBy(*on, *exprs(f"{position} AS position"))
         .agg(*exprs(f"min(struct({listed(details)}, point)) AS target"))
@@ -92,7 +92,8 @@ def _descend(
         .agg(*exprs(f"{_box('target.point')} AS box"))
         .selectExpr(*on, "cell AS part", f"{_parent('cell')} AS cell", "box")
     )
-    nearest_seen = f"min({chord('point', 'box.sample')}) OVER (PARTITION BY {listed(keys)}, point)"
+    probe = f"{listed(keys)}, point.x, point.y, point.z"
+    nearest_seen = f"min({chord('point', 'box.sample')}) OVER (PARTITION BY {probe})"
     gap = _gap("point", "point", "box.low", "box.high")
     return (
         probes.join(lookup_side(parts), [*on, "cell"])

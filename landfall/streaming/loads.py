@@ -37,14 +37,12 @@ def stream_arrivals(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
 
 
 def _unseen(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
-    """Rows are compared as structs, in which null equals null and NaN equals NaN."""
+    """The arrivals that the fact table lacks, where null equals null and NaN equals NaN."""
     if warehouse.is_empty(IMMIGRATION):
         return arrivals
     offered = snapshot_by_id(arrivals)
     stored = with_offered_ids(warehouse.read(IMMIGRATION, with_id=False), offered)
-    whole = "struct(*) AS arrival"
-    unseen = offered.frame.selectExpr(whole).join(stored.selectExpr(whole), "arrival", "left_anti")
-    return unseen.selectExpr("arrival.*")
+    return offered.frame.subtract(stored)
 
 
 def stream_current_records(
