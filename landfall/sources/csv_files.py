@@ -17,6 +17,8 @@ ROWS_PER_FILE = 500_000
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    # Left unset, this is the NUL character, which the reader would then swallow beside a quote.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

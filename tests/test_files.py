@@ -44,7 +44,7 @@ def test_a_source_must_have_its_required_columns(spark, tmp_path):
 
 @pytest.mark.parametrize("separator", [",", ";"])
 def test_any_text_survives_an_export_for_spark_and_for_other_tools(spark, tmp_path, separator):
-    pieces = ['"', "\\", ",", ";", "\n", "\r", " ", "\t", "#", "NA", "空"]
+    pieces = ['"', "\\", ",", ";", "\n", "\r", " ", "\t", "\0", "#", "NA", "空"]
     texts = ["".join(text) for size in (1, 2, 3) for text in itertools.product(pieces, repeat=size)]
     rows = sorted((text, text) for text in texts)
     columns, target = {"a": "string", "b": "string"}, tmp_path / "export"
