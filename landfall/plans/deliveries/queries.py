@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.concurrency import run_together
 from landfall.functions.sqltext import exprs, literal, sql
 from landfall.operators.checks import require_rows
 from landfall.operators.columns import dates_as_text, nan_as_null, rename_columns, union_all
@@ -108,8 +109,9 @@ def inspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_temperature_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the delivered temperatures to the country folders, and count each folder's rows."""
     data = Dataset(spark, data_dir)
-    root = _split(data)
-    delivered = read_temperature_folders(spark, data_dir)
+    root, delivered = run_together(
+        spark, [lambda: _split(data), lambda: read_temperature_folders(spark, data_dir)]
+    )
     country_folders.write_country_folders(delivered, root, mode="append")
     return sql(
         """
