@@ -29,13 +29,16 @@ STATISTICS = (
     "exclamation_share",
     "line_break_share",
     "short_word_share",
-    "distinct_word_share",
+    "repeated_word_share",
     "top_word_share",
     "stutter_share",
 )
 THRESHOLD = 0.5
 
 _SHORT_WORD = 3
+# Every text is measured as if these ordinary words followed it, so that the shares of a very short
+# one are not extreme by chance: their number, their length, and how many of them are short.
+_ADDED_WORDS, _ADDED_WORD_LENGTH, _ADDED_SHORT_WORDS = 20, 5, 6
 _PORTION_BYTES = 2**20
 _KINDS = _SYMBOL, _LETTER, _CAPITAL, _DIGIT, _SPACE, _LINE_BREAK, _STOP, _EXCLAMATION = range(8)
 
@@ -68,16 +71,18 @@ class TextMeter:
         top_word = np.zeros(count, dtype=np.int64)
         np.maximum.at(top_word, uses >> 32, times - 1)
 
-        word_count = words.per_text.clip(min=1)
-        sizes = [words.per_text, (lengths - kinds[_SPACE] - kinds[_LINE_BREAK]) / word_count]
+        word_count = words.per_text + _ADDED_WORDS
+        length = lengths + _ADDED_WORDS * (_ADDED_WORD_LENGTH + 1)
+        blanks = kinds[_SPACE] + kinds[_LINE_BREAK] + _ADDED_WORDS
+        sizes = [word_count, (length - blanks) / word_count]
         of_characters = kinds[[_CAPITAL, _DIGIT, _SYMBOL, _STOP, _EXCLAMATION, _LINE_BREAK]]
         of_words = [
-            np.bincount(rows[is_short], minlength=count),
-            np.bincount(uses >> 32, minlength=count),
+            np.bincount(rows[is_short], minlength=count) + _ADDED_SHORT_WORDS,
+            words.per_text - np.bincount(uses >> 32, minlength=count),
             top_word,
             np.bincount(rows[is_stutter], minlength=count),
         ]
-        shares = np.vstack([of_characters / lengths.clip(min=1), of_words / word_count])
+        shares = np.vstack([of_characters / length, of_words / word_count])
         return np.vstack([np.log1p(sizes), np.arcsin(np.sqrt(shares))]).T
 
 
@@ -117,7 +122,7 @@ class QualityModel:
 def measure_documents(
     documents: DataFrame, *, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """For every row its `doc_id` and `statistics`, which are all 0 for a null or empty text.
+    """For every row its `doc_id` and `statistics`. A null text counts as empty.
 
     Ids are passed on as they are, other columns are ignored, and nothing is shuffled.
     """
@@ -139,7 +144,7 @@ def fit_quality_model(
     labels: DataFrame,
     *,
     label_column: str = "quality",
-    pooling: float = 0.1,
+    pooling: float = 0.25,
     shrinkage: float = 0.1,
 ) -> QualityModel:
     """Fit both classes to all measured documents that `labels` marks 1 (good) or 0 (bad).
