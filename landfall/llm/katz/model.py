@@ -2,7 +2,8 @@
 
 The table of order n lies in `order=n/shard=s/`. A row holds the ids `previous_1`, `previous_2`, ...
 and `word`, the `count` and `log_prob`. The first row of each context in a shard also holds the
-context's `log_backoff`. Logarithms are to base 10.
+context's `log_backoff`. Logarithms are to base 10. The ids are stored byte plane by byte plane,
+which Spark SQL reads only with `spark.sql.parquet.enableVectorizedReader` off.
 """
 
 import json

@@ -88,7 +88,8 @@ def test_scores_match_the_textbook_definition(spark, model):
     assert_same_rows(rows_of(scores, "doc_id", "n_tokens", "n_known", "score"), expected)
 
 
-def test_the_stored_tables_are_normalised_for_every_context(spark, model):
+def test_the_stored_tables_are_normalised_for_every_context(spark, model, configure):
+    configure("spark.sql.parquet.enableVectorizedReader", "false")
     seen, backoffs, shards = defaultdict(dict), {}, defaultdict(set)
     for order in (1, 2, 3):
         for row in spark.read.parquet(f"{model.folder}/order={order}").collect():
