@@ -73,11 +73,7 @@ def find_benchmark_items(
     items = snapshot(_item_windows(benchmark, evidence), widths="collect_set(size(item_form))")
     widths = sorted(items.measures["widths"]) or [evidence.window]
     texts = _templates(id_and_text(documents, id_column, text_column))
-    hits = (
-        _document_windows(texts, widths)
-        .join(items.join_side(), "window_hash")
-        .where("item_form IN (template, words)")
-    )
+    hits = _document_windows(texts, widths).join(items.join_side(), "window_hash")
     alignments = _alignments(hits).where(f"consistency >= {evidence.min_consistency}")
     return (
         alignments.selectExpr("*", "explode(covered) AS item_token")
@@ -178,10 +174,8 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 
     def window_hash(tokens: str) -> str:
         # Hashing the elements in place equals hashing their slice, without building one.
-        cases = (
-            f"WHEN {width} THEN xxhash64({', '.join(f'{tokens}[start + {n}]' for n in range(width))})"
-            for width in widths
-        )
+        elements = [f"{tokens}[start + {n}]" for n in range(max(widths))]
+        cases = (f"WHEN {width} THEN xxhash64({', '.join(elements[:width])})" for width in widths)
         return f"CASE width {' '.join(cases)} END"
 
     starts = "IF(size(words) >= width, sequence(0, size(words) - width), NULL)"
@@ -189,7 +183,9 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
         texts.selectExpr("*", f"explode(array({literals(widths)})) AS width")
         .selectExpr("*", f"explode({starts}) AS start")
         .selectExpr(
-            "*", f"{window_hash('template')} AS template_hash", f"{window_hash('words')} AS word_hash"
+            "*",
+            f"{window_hash('template')} AS template_hash",
+            f"{window_hash('words')} AS word_hash",
         )
         .selectExpr(
             "*", "explode(array(template_hash, nullif(word_hash, template_hash))) AS window_hash"
@@ -213,7 +209,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
     bindings = """
         filter(arrays_zip(item_template, item_words, words),
                token -> startswith(token.item_template, '<'))"""
-    values = "least(size(array_distinct(bindings.item_words)), size(array_distinct(bindings.words)))"
+    values = """
+        least(size(array_distinct(bindings.item_words)), size(array_distinct(bindings.words)))"""
+    # Hashes are confirmed only here: as a join condition, that would slice every window of a text.
+    confirmed = "array_distinct(flatten(collect_set({0}) FILTER (WHERE is_equal))) AS {0}".format
     return (
         hits.selectExpr(
             "doc_id",
@@ -222,14 +221,10 @@ def _alignments(hits: DataFrame) -> DataFrame:
             "start - item_start AS shift",
             "sequence(item_start, item_start + size(words) - 1) AS covered",
             f"{bindings} AS bindings",
+            "item_form IN (template, words) AS is_equal",
         )
         .groupBy("doc_id", "item_id", "item_tokens", "shift")
-        .agg(
-            *exprs(
-                "array_distinct(flatten(collect_set(covered))) AS covered",
-                "array_distinct(flatten(collect_set(bindings))) AS bindings",
-            )
-        )
+        .agg(*exprs(confirmed("covered"), confirmed("bindings")))
         .selectExpr(
             "* EXCEPT (bindings)",
             f"coalesce(try_divide({values}, size(bindings)), 1) AS consistency",
