@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import sql
-from landfall.operators.snapshots import checkpoint, snapshot
+from landfall.operators.snapshots import checkpoint
 
-_ITERATIONS_PER_CHECKPOINT = 10
+_ITERATIONS_PER_CHECKPOINT = 5
 
 
 def allocate_incomplete_arrivals(arrivals: DataFrame, iterations: int = 20) -> DataFrame:
@@ -15,33 +15,26 @@ def allocate_incomplete_arrivals(arrivals: DataFrame, iterations: int = 20) -> D
     citizenship's cells in proportion to the estimates so far, and likewise those that lack a
     citizenship. The arrivals are read once; the iterations only touch the cells.
     """
-    cells = snapshot(
-        sql(
-            """
-            WITH counts AS (
-                SELECT citizenship_code, addr_code, count(*) AS observed
-                FROM {arrivals} GROUP BY ALL
-            ), margins AS (
-                SELECT *,
-                       sum(IF(addr_code IS NULL, observed, 0)) OVER (PARTITION BY citizenship_code)
-                           AS lacking_state,
-                       sum(IF(citizenship_code = 0, observed, 0)) OVER (PARTITION BY addr_code)
-                           AS lacking_citizenship
-                FROM counts
-            )
-            SELECT *, double(observed) AS estimate
-            FROM margins WHERE citizenship_code <> 0 AND addr_code IS NOT NULL
-            """,
-            arrivals=arrivals,
+    estimates = sql(
+        """
+        WITH counts AS (
+            SELECT citizenship_code, addr_code, count(*) AS observed FROM {arrivals} GROUP BY ALL
+        ), margins AS (
+            SELECT *,
+                   sum(IF(addr_code IS NULL, observed, 0)) OVER (PARTITION BY citizenship_code)
+                       AS lacking_state,
+                   sum(IF(citizenship_code = 0, observed, 0)) OVER (PARTITION BY addr_code)
+                       AS lacking_citizenship
+            FROM counts
         )
+        SELECT *, double(observed) AS estimate
+        FROM margins WHERE citizenship_code <> 0 AND addr_code IS NOT NULL
+        """,
+        arrivals=arrivals,
     )
-    # Cells that are measured to be few stay in one partition, which saves two shuffles each time.
-    is_small = cells.is_small()
-    estimates = cells.frame
     for done in range(iterations):
         if done % _ITERATIONS_PER_CHECKPOINT == 0:
-            estimates = checkpoint(estimates) if done else estimates
-            estimates = estimates.coalesce(1) if is_small else estimates
+            estimates = checkpoint(estimates)
         estimates = estimates.selectExpr(
             "* EXCEPT (estimate)",
             """observed

@@ -1,6 +1,7 @@
 """Forecast each port's monthly arrivals from its level, growth and season."""
 
 import datetime
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +9,6 @@ from landfall.functions.dates import is_known, month_number, month_text
 from landfall.functions.sqltext import sql
 from landfall.operators.snapshots import checkpoint
 
-HISTORY_MONTHS = 24
-
 # The arrivals at which a port's own growth, or its own season, is half believed.
 _GROWTH_PRIOR = 1000
 _SEASON_PRIOR = 50
@@ -19,8 +18,27 @@ _ANGLE = "2 * pi() * (month_no % 12) / 12"
 _DAYS = "day(last_day(make_date(month_no DIV 12, month_no % 12 + 1, 1)))"
 
 
+@dataclass(frozen=True)
+class Weighting:
+    """How much each part of the history counts. Every month counts for something.
+
+    A month's weight halves every `half_life_years`. It also falls, with the square of the
+    shortfall, if all ports together have less than `full_share` of a usual month: such a month
+    holds stray rows and was not a quiet one. A day counts up to `surge_factor` times the mean of
+    its month's other days plus `surge_deviations` of chance, because surges do not recur.
+    """
+
+    half_life_years: float = 3.0
+    full_share: float = 0.1
+    surge_factor: float = 1.5
+    surge_deviations: float = 4.0
+
+
 def forecast_port_arrivals(
-    arrivals: DataFrame, first_month: datetime.date, horizon: int = 3
+    arrivals: DataFrame,
+    first_month: datetime.date,
+    horizon: int = 3,
+    weighting: Weighting = Weighting(),
 ) -> DataFrame:
     """Per port seen before `first_month`, a forecast for that month and those that follow.
 
@@ -28,7 +46,7 @@ def forecast_port_arrivals(
     modelled as steady growth times one yearly wave. Small ports lean on the growth of all ports.
     """
     origin = first_month.year * 12 + first_month.month - 1
-    months = checkpoint(_port_months(arrivals))
+    months = checkpoint(_port_months(arrivals, weighting))
     return sql(
         f"""
         WITH wanted AS (
@@ -48,12 +66,13 @@ def forecast_port_arrivals(
         LEFT JOIN year_later USING (port_code, month_no)
         """,
         months=months,
-        fitted=_fit(months, origin),
+        fitted=_fit(months.where(f"month_no < {origin}"), origin, weighting),
     )
 
 
-def _port_months(arrivals: DataFrame) -> DataFrame:
-    """Monthly `arrivals`, and as `regular` the same without one-day surges, which do not recur."""
+def _port_months(arrivals: DataFrame, weighting: Weighting) -> DataFrame:
+    """Monthly `arrivals`, and as `regular` the same without one-day surges."""
+    limit = f"{weighting.surge_factor} * usual + {weighting.surge_deviations} * (sqrt(usual) + 0.5)"
     return sql(
         f"""
         WITH days AS (
@@ -67,56 +86,74 @@ def _port_months(arrivals: DataFrame) -> DataFrame:
             FROM days
         )
         SELECT port_code, month_no, sum(n) AS arrivals,
-               sum(least(n, 1.5 * usual + 4 * sqrt(usual) + 2)) AS regular
+               sum(least(n, {limit})) AS regular
         FROM compared GROUP BY port_code, month_no
         """,
         arrivals=arrivals,
     )
 
 
-def _fit(months: DataFrame, origin: int) -> DataFrame:
-    """Per port, its yearly `growth`, and the `level`, `cosine` and `sine` of its daily rate.
+def _calendar(history: DataFrame, origin: int, weighting: Weighting) -> DataFrame:
+    """Per month, its `weight` in the level and season, and its weights in the growth.
 
-    Months with no more than stray rows lie outside the deliveries and are not taken for quiet
-    ones. Each calendar month weighs the same, and without all twelve no season is fitted. The
-    windows without a partition see one row per month of history.
+    Growth compares every month with the one a year earlier, so a month counts `as_later` and
+    `as_earlier`. Each calendar month weighs the same, and `season_coverage` says how well the
+    worst of the twelve is known. `years_grown` brings a month up to date, but not stray rows,
+    which centuries of growth would blow up. The windows without a partition see a row per month.
     """
     return sql(
         f"""
-        WITH history AS (
-            SELECT * FROM {{months}}
-            WHERE month_no BETWEEN {origin - HISTORY_MONTHS} AND {origin - 1}
-        ), totals AS (
-            SELECT month_no, sum(regular) AS total FROM history GROUP BY month_no
+        WITH totals AS (
+            SELECT month_no, sum(regular) AS total,
+                   pow(0.5, ({origin} - month_no) / {12 * weighting.half_life_years}D) AS recency
+            FROM {{history}} GROUP BY month_no
+        ), compared AS (
+            SELECT *, sum(recency * total * total) OVER () / sum(recency * total) OVER () AS usual
+            FROM totals WHERE recency > 0
         ), covered AS (
-            SELECT month_no, total, month_no >= {origin - 12} AS is_recent,
-                   count(*) OVER (PARTITION BY month_no % 12) AS years
-            FROM totals WHERE total >= (SELECT avg(total) FROM totals) / 10
-        ), calendar AS (
-            SELECT month_no, is_recent, years = 2 AS is_paired,
-                   1 / years / sum(1 / years) OVER () AS weight,
-                   sum(1 / years) OVER () = 12 AS has_full_year,
-                   coalesce(sum(IF(years = 2 AND is_recent, total, NULL)) OVER ()
-                            / sum(IF(years = 2 AND NOT is_recent, total, NULL)) OVER (), 1)
-                       AS common_growth
+            SELECT *, pow(least(1, total / ({weighting.full_share} * usual)), 2) AS coverage
+            FROM compared
+        ), weighed AS (
+            SELECT month_no, total, max(coverage) OVER season AS best_coverage,
+                   coverage * ({origin} - month_no) / 12 AS years_grown,
+                   try_divide(recency * coverage, sum(recency * coverage) OVER season) AS share,
+                   recency * coverage * coalesce(sum(coverage) OVER year_before, 0) AS as_later,
+                   coverage * coalesce(sum(recency * coverage) OVER year_after, 0) AS as_earlier
             FROM covered
-        ), grown AS (
+            WINDOW season AS (PARTITION BY month_no % 12),
+                   year_before AS (ORDER BY month_no RANGE BETWEEN 12 PRECEDING AND 12 PRECEDING),
+                   year_after AS (ORDER BY month_no RANGE BETWEEN 12 FOLLOWING AND 12 FOLLOWING)
+        )
+        SELECT month_no, years_grown, as_later, as_earlier,
+               best_coverage * share / sum(best_coverage * share) OVER () AS weight,
+               IF(round(sum(share) OVER ()) = 12, min(best_coverage) OVER (), 0) AS season_coverage,
+               coalesce(try_divide(sum(as_later * total) OVER (),
+                                   sum(as_earlier * total) OVER ()), 1) AS common_growth
+        FROM weighed
+        """,
+        history=history,
+    )
+
+
+def _fit(history: DataFrame, origin: int, weighting: Weighting) -> DataFrame:
+    """Per port, its yearly `growth`, and the `level`, `cosine` and `sine` of its daily rate."""
+    return sql(
+        f"""
+        WITH grown AS (
             SELECT *,
-                   (sum(IF(is_paired AND is_recent, regular, 0)) OVER port
-                        + {_GROWTH_PRIOR} * common_growth)
-                   / (sum(IF(is_paired AND NOT is_recent, regular, 0)) OVER port + {_GROWTH_PRIOR})
-                       AS growth,
-                   IF(has_full_year, 1 / (1 + {_SEASON_PRIOR} / sum(regular) OVER port), 0) AS trust
-            FROM history JOIN calendar USING (month_no)
+                   (sum(as_later * regular) OVER port + {_GROWTH_PRIOR} * common_growth)
+                       / (sum(as_earlier * regular) OVER port + {_GROWTH_PRIOR}) AS growth,
+                   season_coverage / (1 + {_SEASON_PRIOR} / sum(regular) OVER port) AS trust
+            FROM {{history}} JOIN {{calendar}} USING (month_no)
             WINDOW port AS (PARTITION BY port_code)
         ), rates AS (
-            SELECT *, weight * regular / {_DAYS} * pow(growth, ({origin} - month_no) / 12) AS rate
-            FROM grown
+            SELECT *, weight * regular / {_DAYS} * pow(growth, years_grown) AS rate FROM grown
         )
         SELECT port_code, max(growth) AS growth, sum(rate) AS level,
                sum(2 * trust * rate * cos({_ANGLE})) AS cosine,
                sum(2 * trust * rate * sin({_ANGLE})) AS sine
         FROM rates GROUP BY port_code
         """,
-        months=months,
+        history=history,
+        calendar=_calendar(history, origin, weighting),
     )

@@ -157,11 +157,28 @@ def test_the_forecast_follows_season_and_growth_but_not_surges_or_the_future(spa
 
     informed = forecast_port_arrivals(rows, october)
     result = rows_of(informed, "port_code", "month", "forecast", "actual")
-    assert [row[2] for row in result] == pytest.approx([row[3] for row in result], rel=0.05)
+    forecasts, actual = ([row[column] for row in result] for column in (2, 3))
+    assert forecasts[:3] == pytest.approx(actual[:3], rel=0.05)
+    assert all(0 < forecast < 0.01 for forecast in forecasts[3:])
     blind = forecast_port_arrivals(rows.where("arrival_date < DATE'2016-10-01'"), october)
     assert_same_rows(rows_of(blind, "port_code", "month", "forecast"), [row[:3] for row in result])
 
 
+def test_the_forecast_learns_from_all_of_a_long_history(spark):
+    def forecasts(early_autumn):
+        days = spark.range(1735).selectExpr("date_add(DATE'2012-01-01', int(id)) AS arrival_date")
+        daily = f"IF(year(arrival_date) < 2014 AND month(arrival_date) > 9, {early_autumn}, 10)"
+        ports = f"array_repeat('AAA', {daily}) || IF(year(arrival_date) = 2012, array('OLD'), array())"
+        rows = days.selectExpr("arrival_date", f"explode({ports}) AS port_code")
+        result = forecast_port_arrivals(rows, datetime.date(2016, 10, 1), horizon=1)
+        return dict(rows_of(result, "port_code", "forecast"))
+
+    steady = forecasts(early_autumn=10)
+    assert steady["AAA"] == pytest.approx(310, rel=0.02)
+    assert 0 < steady["OLD"] < 31
+    assert forecasts(early_autumn=40)["AAA"] != pytest.approx(steady["AAA"], rel=0.05)
+
+
 def assert_tight_clusters(result, features, clusters, share):
     """`result` holds a key, a cluster and a distance, and `features` the points by key."""
     assert sorted(row[:-2] for row in result) == sorted(features)
