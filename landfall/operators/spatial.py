@@ -132,18 +132,19 @@ def proximity_edges(points: DataFrame, radius_km: float) -> DataFrame:
 
     while True:
         close = f"{chord('a.sample', 'b.sample')} <= {literal(reach)}"
-        judged = snapshot(
-            pairs.where(f"{_gap('a.low', 'a.high', 'b.low', 'b.high')} <= {literal(reach)}")
-            .selectExpr("*", f"any({close}) OVER (PARTITION BY src, dst) AS linked")
-            .selectExpr("src", "dst", "cell_a", "cell_b", "linked"),
-            undecided="count_if(NOT linked)",
+        judged = checkpoint(
+            pairs.where(
+                f"{_gap('a.low', 'a.high', 'b.low', 'b.high')} <= {literal(reach)}"
+            ).selectExpr("src", "dst", "cell_a", "cell_b", f"{close} AS is_close")
         )
-        edges.append(judged.frame.where("linked").selectExpr("src", "dst"))
-        if not judged.measures["undecided"] or side < _SAME_POSITION_KM:
+        linked = snapshot(judged.where("is_close").selectExpr("src", "dst").distinct())
+        edges.append(linked.frame)
+        unlinked = snapshot(judged.join(linked.join_side(), ["src", "dst"], "left_anti"))
+        if not unlinked.rows or side < _SAME_POSITION_KM:
             return union_all(edges)
 
         side /= _CUTS_PER_AXIS
-        undecided = judged.frame.where("NOT linked")
+        undecided = unlinked.frame
         open_cells = undecided.selectExpr("explode(array(cell_a, cell_b)) AS cell").distinct()
         points = checkpoint(
             points.join(lookup_side(open_cells), "cell", "left_semi").selectExpr(

@@ -8,6 +8,7 @@ from types import MappingProxyType
 
 from pyspark.sql import DataFrame
 
+from landfall.errors import EmptySourceError, MissingSourceError
 from landfall.functions.sqltext import exprs, literal, literals
 from landfall.operators.checks import require_columns
 from landfall.schemas import ADDRESS_CODE, LABEL_SHEETS, LABEL_TABLES, LabelTable
@@ -48,6 +49,18 @@ def read_labels(sheets: DataFrame, sheet_tables: Mapping[str, str] = SHEET_TABLE
     )
 
 
+def require_sheets(sheets: DataFrame, sheet_tables: Mapping[str, str] = SHEET_TABLES) -> DataFrame:
+    """Fail, naming the sheet, unless each mapped one has a row with a usable code."""
+    mapped = read_labels(sheets, sheet_tables).where("table_name IS NOT NULL")
+    codes = dict(mapped.groupBy("sheet").agg(*exprs("count(clean_code)")).take(len(sheet_tables)))
+    for sheet in sheet_tables:
+        if sheet not in codes:
+            raise MissingSourceError(f"The workbook has no sheet {sheet!r}")
+        if not codes[sheet]:
+            raise EmptySourceError(f"Sheet {sheet!r} has no usable row")
+    return sheets
+
+
 def clean_labels(sheets: DataFrame, sheet_tables: Mapping[str, str] = SHEET_TABLES) -> DataFrame:
     """The rows of mapped sheets that have a usable code, trimmed. Repeated codes stay."""
     return (

@@ -16,6 +16,7 @@ from landfall.schemas import (
 )
 
 MIN_VALUES_PER_RECORD = 5
+NUMBERED_CODES = dict.fromkeys(["i94cit", "i94res", "i94mode", "i94visa"], "int")
 
 
 def clean_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,10 +52,10 @@ def rename_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nine code columns of every raw arrival as text; a missing code stays null."""
-    codes = _raw_arrival_columns("string")
-    raw = Dataset(spark, data_dir).raw(RAW_IMMIGRATION)
-    return columns.cast_strings(raw.selectExpr(*codes), codes)
+    """Every code of the raw arrivals as text, numbered ones too; a missing code stays null."""
+    codes = [*NUMBERED_CODES, *_raw_arrival_columns("string")]
+    raw = Dataset(spark, data_dir).raw(RAW_IMMIGRATION).selectExpr(*codes)
+    return columns.cast_strings(columns.cast_integers(raw, NUMBERED_CODES), codes)
 
 
 def cast_integers(spark: SparkSession, data_dir: str) -> DataFrame:

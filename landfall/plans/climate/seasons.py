@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame
 from landfall.functions.dates import is_known
 from landfall.functions.sqltext import sql
 
+# Means of equal readings differ in their last digits; a range below this share is no real one.
+_ROUNDING = 1e-9
+
 
 def arrivals_and_climate(
     arrivals: DataFrame, demographics: DataFrame, temperatures: DataFrame
@@ -38,7 +41,8 @@ def arrivals_and_climate(
             LEFT JOIN state_months USING (state_code, month)
         )
         SELECT state_code, month, arrivals, mean_temperature,
-               IF(count(y) OVER state >= 3,
+               IF(count(y) OVER state >= 3 AND (max(y) OVER state) - (min(y) OVER state)
+                                               > {_ROUNDING} * greatest(max(abs(y)) OVER state, 1),
                   try_divide(covar_pop(x, y) OVER state,
                              stddev_pop(x) OVER state * stddev_pop(y) OVER state),
                   NULL) AS correlation

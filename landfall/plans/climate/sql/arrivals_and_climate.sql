@@ -23,5 +23,6 @@ LEFT JOIN (
     FROM series
     WHERE mean_temperature IS NOT NULL
     GROUP BY state_code
-    HAVING count(*) >= 3 AND count(DISTINCT arrivals) > 1 AND count(DISTINCT mean_temperature) > 1
+    HAVING count(*) >= 3 AND count(DISTINCT arrivals) > 1
+       AND count(DISTINCT round(mean_temperature, 9)) > 1
 ) USING (state_code)

@@ -2,40 +2,42 @@
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.dates import is_known, month_text
+from landfall.functions.dates import month_text
 from landfall.functions.sqltext import exprs, listed, literal, sql
+from landfall.plans.cleaning.immigration import HAS_USABLE_ID, usable_value
 from landfall.plans.climate.sites import SITE
 from landfall.plans.places.cities import CITY_FIGURES
+from landfall.schemas import IMMIGRATION
 
-# Per rule: the records that it can be tested on, and those of them that break it.
+# Per rule, whether a record breaks it; null if the record lacks a value that the rule needs.
 ARRIVAL_RULES = {
     "month_contradicts_date": (
-        "arrival_year <> 0 AND arrival_month <> 0",
-        "arrival_year <> year(arrival_date) OR arrival_month <> month(arrival_date)",
+        "arrival_year <> year(arrival_date) OR arrival_month <> month(arrival_date)"
     ),
-    "age_contradicts_birth_year": (
-        "age <> 0 AND birth_year <> 0",
-        "bigint(year(arrival_date)) - birth_year - age NOT IN (0, 1)",
-    ),
-    "left_before_arrival": (is_known("departure_date"), "departure_date < arrival_date"),
-    "filed_before_arrival": (is_known("log_date"), "log_date < arrival_date"),
-    "expired_before_arrival": (is_known("date_allowed_stay"), "date_allowed_stay < arrival_date"),
-    "matched_without_departure": ("match_flag <> ''", f"NOT {is_known('departure_date')}"),
+    "age_contradicts_birth_year": "bigint(year(arrival_date)) - birth_year - age NOT IN (0, 1)",
+    "left_before_arrival": "departure_date < arrival_date",
+    "filed_before_arrival": "log_date < arrival_date",
+    "expired_before_arrival": "date_allowed_stay < arrival_date",
+    "matched_without_departure": "IF(match_flag <> '', departure_date IS NULL, NULL)",
 }
 
 # In degrees. Years that agree more closely than this do not make every small change an outlier.
 _FINEST_SPREAD = 0.1
 
 
-def contradictory_arrivals(arrivals: DataFrame) -> DataFrame:
-    """Per port and rule that it breaks, how many of its dated arrivals were tested and failed."""
+def contradictory_arrivals(raw: DataFrame) -> DataFrame:
+    """Per port and rule that it breaks, how many of its arrivals were tested and failed.
+
+    Each arrival is tested by every rule whose values it has. That takes raw records, because in
+    cleaned ones a missing age looks like that of an infant.
+    """
     counts = ", ".join(
-        f"""struct({literal(rule)} AS rule, count_if({testable}) AS tested,
-                   count_if(({testable}) AND ({broken})) AS failed)"""
-        for rule, (testable, broken) in ARRIVAL_RULES.items()
+        f"struct({literal(rule)} AS rule, count({broken}) AS tested, count_if({broken}) AS failed)"
+        for rule, broken in ARRIVAL_RULES.items()
     )
     return (
-        arrivals.where(is_known("arrival_date"))
+        raw.where(HAS_USABLE_ID)
+        .selectExpr(*(f"{usable_value(name)} AS {name}" for name in IMMIGRATION.columns))
         .groupBy("port_code")
         .agg(*exprs(f"array({counts}) AS rules"))
         .selectExpr("port_code", "inline(rules)")
@@ -66,26 +68,45 @@ def temperature_outliers(
     """The site months that lie far from the same calendar month of the site's other years.
 
     The month itself is left out of its yardstick, because a wild value would widen the spread
-    enough to hide in it. `score` is its distance in the other years' standard deviations.
+    enough to hide in it. `score` is its distance in the other years' standard deviations. Where
+    there are fewer than `min_years` of those, the site's other calendar months make up the rest
+    of the spread. `status` is `outlier`, or `untestable` for a month that has no other year or
+    whose site gives no spread at all; such a month is listed without a score.
     """
     return sql(
         f"""
         WITH compared AS (
-            SELECT *, count(*) OVER years AS n, var_pop(temperature) OVER years AS variance,
+            SELECT *, (count(*) OVER years) - 1 AS others,
                    temperature - avg(temperature) OVER years AS anomaly
             FROM {{months}}
             WINDOW years AS (PARTITION BY {listed(SITE)}, month_no % 12)
         ), left_out AS (
-            SELECT *, try_divide(n * anomaly, n - 1) AS distance,
-                   sqrt(greatest(0, try_divide(n * ((n - 1) * variance - pow(anomaly, 2)),
-                                               (n - 1) * (n - 2)))) AS spread
-            FROM compared WHERE n > {min_years}
+            SELECT *, try_divide((others + 1) * anomaly, others) AS distance,
+                   sum(anomaly * anomaly) OVER years AS squares,
+                   try_divide(
+                       (sum(anomaly * anomaly) OVER site) - (sum(anomaly * anomaly) OVER years),
+                       round(sum(others / (others + 1)) OVER site) - others
+                   ) AS pooled_variance
+            FROM compared
+            WINDOW site AS (PARTITION BY {listed(SITE)}),
+                   years AS (PARTITION BY {listed(SITE)}, month_no % 12)
+        ), spreads AS (
+            SELECT *, IF(pooled_variance IS NULL, 0, greatest(0, {min_years} - others)) AS borrowed,
+                   try_divide(
+                       greatest(0, squares - anomaly * distance
+                                   + borrowed * coalesce(pooled_variance, 0)),
+                       others - 1 + borrowed
+                   ) AS variance
+            FROM left_out
+        ), scored AS (
+            SELECT {listed(SITE)}, {month_text("month_no")} AS month, temperature,
+                   temperature - distance AS expected,
+                   IF(variance IS NULL, NULL,
+                      distance / greatest(sqrt(variance), {literal(_FINEST_SPREAD)})) AS score
+            FROM spreads
         )
-        SELECT {listed(SITE)}, {month_text("month_no")} AS month, temperature,
-               temperature - distance AS expected,
-               distance / greatest(spread, {literal(_FINEST_SPREAD)}) AS score
-        FROM left_out
-        WHERE abs(distance) > {deviations} * greatest(spread, {literal(_FINEST_SPREAD)})
+        SELECT *, IF(score IS NULL, 'untestable', 'outlier') AS status
+        FROM scored WHERE score IS NULL OR abs(score) > {deviations}
         """,
-        months=months,
+        months=months.repartition(*SITE),
     )

@@ -99,25 +99,6 @@ def orphan_keys(tables: Mapping[str, DataFrame], labels: DataFrame) -> DataFrame
     )
 
 
-def label_coverage(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every label row with `uses`, the arrival values that it decodes.
-
-    A code that nobody uses has none, and neither has a later row of a repeated code.
-    """
-    return sql(
-        """
-        SELECT table_name, row_no, code, label,
-               IF(row_no = min(row_no) OVER (PARTITION BY table_name, code), coalesce(uses, 0), 0)
-                   AS uses
-        FROM {labels}
-        LEFT JOIN (SELECT table_name, code, sum(uses) AS uses FROM {by_column} GROUP BY ALL)
-            USING (table_name, code)
-        """,
-        labels=labels,
-        by_column=code_uses(arrivals),
-    )
-
-
 def repairable_codes(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """The unlisted codes that differ from exactly one listed code by case, padding or zeros.
 

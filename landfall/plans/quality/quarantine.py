@@ -1,16 +1,17 @@
 """A stricter load of arrivals, which sets doubtful records aside instead of repairing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from landfall.concurrency import run_together
 from landfall.errors import LoadError
 from landfall.functions.dates import is_known
-from landfall.functions.sqltext import literal
+from landfall.functions.sqltext import exprs, literal
 from landfall.operators.snapshots import lookup_side
 from landfall.plans.cleaning.immigration import clean_immigration, stored_value
 from landfall.plans.cleaning.labels import label_lookup
 from landfall.schemas import IMMIGRATION, PORT_CODE, RAW_IMMIGRATION, Table
 from landfall.sources.load_log import Load
+from landfall.sources.scratch import scratch_folder
 from landfall.sources.warehouse import Warehouse
 
 QUARANTINE = Table("immigration_quarantine", {**RAW_IMMIGRATION.columns, "reasons": "string"})
@@ -42,19 +43,24 @@ def load_with_quarantine(
 ) -> list[Load]:
     """Append sound records to the fact table, and the others as delivered to the quarantine.
 
-    Neither part is published unless the two add up to the input.
+    The source is read and judged once, into a scratch folder for each part. Neither part is
+    published unless the two add up to the input.
     """
-    judged = with_reasons(raw, labels)
+    folder, seen = f"{scratch_folder(warehouse.spark)}/judged", Observation()
+    marked = with_reasons(raw.observe(seen, *exprs("count(*) AS row_count")), labels)
+    marked = marked.selectExpr("*", "reasons = '' AS is_sound")
+    marked.write.partitionBy("is_sound").parquet(folder)
+    judged = warehouse.spark.read.schema(marked.schema).parquet(folder)
+    input_rows = seen.get["row_count"]
 
     def staged(table: Table, rows: DataFrame) -> Load:
         return warehouse.completed(table, key) or warehouse.stage(table, rows, key=key)
 
-    accepted, refused, input_rows = run_together(
+    accepted, refused = run_together(
         warehouse.spark,
         [
-            lambda: staged(IMMIGRATION, clean_immigration(judged.where("reasons = ''"))),
-            lambda: staged(QUARANTINE, judged.where("reasons <> ''")),
-            raw.count,
+            lambda: staged(IMMIGRATION, clean_immigration(judged.where("is_sound"))),
+            lambda: staged(QUARANTINE, judged.where("NOT is_sound").drop("is_sound")),
         ],
     )
     if accepted.rows + refused.rows != input_rows:

@@ -7,7 +7,7 @@ from landfall.functions.sqltext import literal
 from landfall.operators import checks, profile
 from landfall.operators.columns import dates_as_text, union_all
 from landfall.plans.cleaning.immigration import fact_columns
-from landfall.plans.cleaning.labels import clean_labels
+from landfall.plans.cleaning.labels import clean_labels, require_sheets
 from landfall.plans.climate.sites import site_months
 from landfall.plans.dataset import Dataset
 from landfall.plans.loading.loads import load_labels
@@ -61,10 +61,9 @@ def orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_label_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The workbook read as the six label tables, with how often each row decodes an arrival."""
-    data = Dataset(spark, data_dir)
-    sheets = read_source(spark, data.source(schemas.LABEL_SHEETS), schemas.LABEL_SHEETS)
-    return integrity.label_coverage(data.arrivals(), clean_labels(sheets))
+    """The workbook read as the six label tables; a missing or empty sheet is an error."""
+    source = Dataset(spark, data_dir).source(schemas.LABEL_SHEETS)
+    return clean_labels(require_sheets(read_source(spark, source, schemas.LABEL_SHEETS)))
 
 
 def repairable_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,7 +149,8 @@ def filing_delays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contradictory_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per port, the arrivals whose dates, age and flags contradict each other."""
-    return contradictions.contradictory_arrivals(Dataset(spark, data_dir).arrivals())
+    raw = Dataset(spark, data_dir).raw(schemas.RAW_IMMIGRATION)
+    return contradictions.contradictory_arrivals(raw)
 
 
 def conflicting_city_figures(spark: SparkSession, data_dir: str) -> DataFrame:

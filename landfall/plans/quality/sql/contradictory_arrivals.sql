@@ -1,20 +1,19 @@
--- uses: clean_immigration
+-- uses: converted_records
 SELECT port_code, rule, count(broken) AS tested, count(*) FILTER (broken) AS failed,
        failed / tested AS failure_rate
 FROM (
-    SELECT port_code,
-           CASE WHEN 0 NOT IN (arrival_year, arrival_month)
-                THEN printf('%04d-%02d', arrival_year, arrival_month) <> arrival_date[1:7]
-           END AS month_contradicts_date,
-           year(arrival_date::DATE) - nullif(birth_year, 0) - nullif(age, 0) NOT BETWEEN 0 AND 1
+    SELECT i94port AS port_code,
+           NOT (usable_arrival_year = year(usable_arrival_date)
+                AND usable_arrival_month = month(usable_arrival_date)) AS month_contradicts_date,
+           year(usable_arrival_date) - usable_birth_year - usable_age NOT BETWEEN 0 AND 1
                AS age_contradicts_birth_year,
-           nullif(departure_date, '1000-01-01') < arrival_date AS left_before_arrival,
-           nullif(log_date, '1000-01-01') < arrival_date AS filed_before_arrival,
-           nullif(date_allowed_stay, '1000-01-01') < arrival_date AS expired_before_arrival,
-           CASE WHEN match_flag <> '' THEN departure_date = '1000-01-01' END
+           usable_departure_date < usable_arrival_date AS left_before_arrival,
+           usable_log_date < usable_arrival_date AS filed_before_arrival,
+           usable_date_allowed_stay < usable_arrival_date AS expired_before_arrival,
+           CASE WHEN matflag <> '' THEN usable_departure_date IS NULL END
                AS matched_without_departure
-    FROM clean_immigration
-    WHERE arrival_date <> '1000-01-01'
+    FROM converted_records
+    WHERE usable_cicid IS NOT NULL
 ) UNPIVOT (broken FOR rule IN (* EXCLUDE (port_code)))
 GROUP BY port_code, rule
 HAVING failed > 0

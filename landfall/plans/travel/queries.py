@@ -12,7 +12,7 @@ from landfall.plans.travel import sketches, stays, traffic, travellers
 from landfall.schemas import RAW_IMMIGRATION
 from landfall.sources.warehouse import scratch_warehouse
 
-OVERSTAY_REPORT_DATE = datetime.date(2017, 3, 31)
+REPORT_DATE = datetime.date(2017, 3, 31)
 SAMPLE_STRATA = ("arrival_year", "arrival_month", "visa_type")
 
 
@@ -64,8 +64,15 @@ def stay_length_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return stays.stay_length_percentiles(Dataset(spark, data_dir).arrivals())
 
 
+def departure_curves(
+    spark: SparkSession, data_dir: str, report_date: datetime.date = REPORT_DATE
+) -> DataFrame:
+    """Per admission class, the share of visitors who have not left after each number of days."""
+    return stays.departure_curves(Dataset(spark, data_dir).arrivals(), report_date)
+
+
 def overstay_rates(
-    spark: SparkSession, data_dir: str, report_date: datetime.date = OVERSTAY_REPORT_DATE
+    spark: SparkSession, data_dir: str, report_date: datetime.date = REPORT_DATE
 ) -> DataFrame:
     """Per citizenship and visa category, the due departures that came late or never."""
     data = Dataset(spark, data_dir)

@@ -42,6 +42,34 @@ def stay_length_percentiles(arrivals: DataFrame) -> DataFrame:
     )
 
 
+def departure_curves(arrivals: DataFrame, report_date: datetime.date) -> DataFrame:
+    """Per admission class and length of an ended stay, the share of visitors still `remaining`.
+
+    This is the Kaplan-Meier estimate. A stay that is open on the report date is `at_risk` for as
+    long as it has lasted, so the long stays are not left out as they are from finished ones.
+    """
+    today = literal(report_date)
+    return sql(
+        f"""
+        WITH stays AS (
+            SELECT visatype, {is_known("departure_date")} AND departure_date <= {today} AS ended,
+                   datediff(IF(ended, departure_date, {today}), arrival_date) AS days
+            FROM {{records}} WHERE {is_known("arrival_date")} AND arrival_date <= {today}
+        ), lengths AS (
+            SELECT visatype, days, sum(count(*)) OVER longest_first AS at_risk,
+                   count_if(ended) AS departed
+            FROM stays WHERE days >= 0 GROUP BY visatype, days
+            WINDOW longest_first AS (PARTITION BY visatype ORDER BY days DESC)
+        )
+        SELECT *, IF(departed = at_risk, 0, exp(sum(log1p(-departed / at_risk)) OVER so_far))
+                      AS remaining
+        FROM lengths WHERE departed > 0
+        WINDOW so_far AS (PARTITION BY visatype ORDER BY days)
+        """,
+        records=current_records(arrivals, ["visatype", "arrival_date", "departure_date"]),
+    )
+
+
 def overstay_rates(arrivals: DataFrame, labels: DataFrame, report_date: datetime.date) -> DataFrame:
     """Per citizenship and visa category, the departures due by a date that were late or absent."""
     today = literal(report_date)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from landfall.functions.dates import is_known, month_number, month_text
 from landfall.functions.sqltext import exprs, sql
 from landfall.operators.components import connected_components
-from landfall.operators.snapshots import lookup_side
+from landfall.operators.snapshots import checkpoint, lookup_side
 from landfall.plans.cleaning.immigration import HAS_USABLE_ID, fact_columns
 from landfall.plans.records.versions import current_records
 
@@ -16,7 +16,9 @@ def link_traveller_records(raw: DataFrame) -> DataFrame:
     A traveller goes by their smallest record id. Takes raw records, because the warehouse does
     not keep the file number.
     """
-    records = raw.where(HAS_USABLE_ID).selectExpr(*fact_columns("cicid", "admision_num"), "insnum")
+    records = checkpoint(
+        raw.where(HAS_USABLE_ID).selectExpr(*fact_columns("cicid", "admision_num"), "insnum")
+    )
     numbers = records.selectExpr(
         "cicid",
         """explode(array(IF(admision_num > 0, 'A' || admision_num, NULL),
