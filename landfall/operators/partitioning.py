@@ -11,7 +11,7 @@ from landfall.operators.snapshots import checkpoint
 def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Bring each key's rows into one task, but split a hot key over as many tasks as it fills.
 
-    Before a partitioned write, this gives small folders a single file and large ones many.
+    The cuts come from a sample, for which the rows are computed a second time.
     """
     # The hash divides a key's different rows, and the source task divides copies of one row.
     salted = rows.selectExpr("*", "hash(*) AS _salt", "spark_partition_id() AS _source")
@@ -19,6 +19,14 @@ def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ranges.drop("_salt", "_source")
 
 
+def rebalanced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Arrange rows for a write into one folder per key, computing them only once.
+
+    Small folders get a single file, and adaptive execution shares a large one among tasks.
+    """
+    return rows.hint("rebalance", *map(quoted, keys))
+
+
 def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Cut rows into slices of similar size, with `slice` numbers that rise along `order`.
 

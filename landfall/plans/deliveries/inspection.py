@@ -12,8 +12,9 @@ from landfall.functions.numbers import is_bigint_text, is_decimal_text
 from landfall.functions.sqltext import literal, sql
 from landfall.operators import profile
 from landfall.plans.cleaning.temperatures import clean_temperatures
-from landfall.sources.country_folders import read_country_folders
+from landfall.sources.country_folders import read_country
 from landfall.sources.deliveries import Delivery
+from landfall.sources.readers import Source
 
 logger = logging.getLogger(__name__)
 
@@ -23,7 +24,7 @@ PREVIEW_ORDER = ("date", "city", "latitude", "longitude", "avg", "avg_uncertaint
 def check_files(delivery: Delivery) -> DataFrame:
     """Per file, whether it can be loaded and how many of its lines do not fit its header."""
     required = literal(",".join(delivery.table.required_headers))
-    return sql(
+    checked = sql(
         f"""
         WITH widths AS (
             SELECT file_path, size({delivery.fields}) AS width,
@@ -48,6 +49,9 @@ def check_files(delivery: Delivery) -> DataFrame:
         lines=delivery.lines,
         columns=delivery.columns(),
     )
+    if delivery.unread is None:
+        return checked
+    return checked.union(delivery.unread.selectExpr("file_path", "reason", "''", "0", "0", "0"))
 
 
 def infer_types(delivery: Delivery) -> DataFrame:
@@ -90,9 +94,9 @@ def infer_types(delivery: Delivery) -> DataFrame:
     )
 
 
-def inspect_country(spark: SparkSession, root: str, country: str) -> DataFrame:
+def inspect_country(spark: SparkSession, folders: Source, country: str) -> DataFrame:
     """Log the filled counts of one country's cleaned temperatures, and return its first rows."""
-    rows = clean_temperatures(read_country_folders(spark, root, country), country)
+    rows = clean_temperatures(read_country(spark, folders, country), country)
     for column, row_count, non_null in profile.non_null_counts(rows).take(len(rows.columns)):
         logger.info("%s, %s: %d of %d rows are filled", country, column, non_null, row_count)
     return profile.preview(rows, PREVIEW_ORDER)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from landfall.concurrency import run_together
 from landfall.functions.sqltext import exprs, literal, sql
 from landfall.operators.checks import require_rows
-from landfall.operators.columns import dates_as_text, nan_as_null, rename_columns, union_all
+from landfall.operators.columns import dates_as_text, rename_columns, union_all
 from landfall.plans.cleaning import demographics
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY
 from landfall.plans.dataset import Dataset
@@ -80,7 +80,7 @@ def read_temperature_folders(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The home country's delivered temperature files as a load reads them, by their schema."""
     root = _unpacked(Dataset(spark, data_dir))
-    return nan_as_null(country_folders.read_country_folders(spark, root, HOME_COUNTRY))
+    return country_folders.read_delivered_folders(spark, root, HOME_COUNTRY)
 
 
 def partition_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,8 +102,8 @@ def scan_partition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the temperatures by country, and show the home country's first five cleaned rows."""
-    root = _split(Dataset(spark, data_dir))
-    return dates_as_text(inspection.inspect_country(spark, root, HOME_COUNTRY))
+    folders = readers.Source(_split(Dataset(spark, data_dir)), "folders")
+    return dates_as_text(inspection.inspect_country(spark, folders, HOME_COUNTRY))
 
 
 def append_temperature_folders(spark: SparkSession, data_dir: str) -> DataFrame:

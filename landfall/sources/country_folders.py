@@ -47,6 +47,12 @@ def country_folder(spark: SparkSession, root: str, country: str) -> str:
     raise MissingSourceError(f"{root} has no folder for {country}")
 
 
+def read_country(spark: SparkSession, folders: Source, country: str) -> DataFrame:
+    """One country's rows from the `folders` of a split, or else from folders that others wrote."""
+    read = read_country_folders if folders.format == "folders" else read_delivered_folders
+    return read(spark, folders.path, country)
+
+
 def read_country_folders(spark: SparkSession, root: str, country: str | None = None) -> DataFrame:
     """Read back what `write_country_folders` wrote. With `country`, no other folder is opened."""
     path = root if country is None else country_folder(spark, root, country)

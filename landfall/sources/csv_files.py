@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from landfall.errors import UnsafeTargetError
 from landfall.operators.checks import require_columns
 from landfall.operators.columns import blanks_as_null
-from landfall.operators.partitioning import spread
+from landfall.operators.partitioning import rebalanced
 from landfall.schemas import Columns, ddl
 from landfall.sources import paths
 
@@ -71,7 +71,7 @@ def write_csv(
     rows = blanks_as_null(rows)
     if split_by:
         require_columns(rows, [split_by], "the table to split")
-        writer = spread(rows, [split_by]).write.partitionBy(split_by)
+        writer = rebalanced(rows, [split_by]).write.partitionBy(split_by)
     else:
         writer = rows.write
     writer.options(maxRecordsPerFile=ROWS_PER_FILE, **_DIALECT).csv(

@@ -5,28 +5,38 @@ lines, which still splits large files among tasks, and every line is joined to t
 own file. No record may span lines.
 """
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from landfall.errors import MissingSourceError
 from landfall.functions.numbers import parse_number
-from landfall.functions.sqltext import literal, literals, quoted, sql
+from landfall.functions.sqltext import inline_table, literal, literals, quoted, sql
 from landfall.functions.text import split_fields
-from landfall.operators.snapshots import lookup_side, snapshot
+from landfall.operators.snapshots import Snapshot, lookup_side, snapshot
 from landfall.schemas import Columns, RawTable
+from landfall.sources import paths
+
+# Markers and checksums that writers leave beside their data, and the `_name=value` that Spark reads.
+_NO_LOSS = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc|_[^/]*=[^/]*)")
 
 
 @dataclass(frozen=True)
 class Delivery:
-    """The files of one source: `headers` (file_path, header) and `lines` (file_path, line_text)."""
+    """The files of one source: `headers` (file_path, header) and `lines` (file_path, line_text).
+
+    `unread` (file_path, reason) names the files that gave no line at all.
+    """
 
     table: RawTable
     headers: DataFrame
     lines: DataFrame
+    unread: DataFrame | None = None
 
     @property
     def fields(self) -> str:
@@ -47,7 +57,7 @@ class Delivery:
         return self._bound_lines.selectExpr(f"inline(transform({fitting}, {row}))")
 
     def rejects(self) -> DataFrame:
-        """What `rows` leaves out: files that lack a required column and lines that are too long."""
+        """What `rows` leaves out: unread files, those that lack a column, and overlong lines."""
         files = (
             self.columns()
             .where("size(missing) > 0")
@@ -57,10 +67,14 @@ class Delivery:
                 "header AS line_text",
             )
         )
-        lines = self._bound_lines.where(f"size({self.fields}) > width").selectExpr(
-            "file_path", "'too_many_fields' AS reason", "line_text"
-        )
-        return files.unionByName(lines)
+        # Counting separators rules out nearly all lines, which then need not be split again.
+        without_separators = f"replace(line_text, {literal(self.table.separator)}, '')"
+        may_be_long = f"octet_length(line_text) - octet_length({without_separators}) >= width"
+        lines = self._bound_lines.where(f"{may_be_long} AND size({self.fields}) > width")
+        refused = files.union(lines.selectExpr("file_path", "'too_many_fields'", "line_text"))
+        if self.unread is None:
+            return refused
+        return refused.unionByName(self.unread, allowMissingColumns=True)
 
     @cached_property
     def _bound_lines(self) -> DataFrame:
@@ -92,10 +106,21 @@ def typed_row(columns: Columns, place_of: Callable[[int], str] = str) -> str:
     return f"fields -> struct({', '.join(values)})"
 
 
+def lines_from(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
+    """Every line under a folder as `value`, with Spark's `_metadata` of its file.
+
+    A line ends at a line feed, with or without a carriage return. Any other one is text.
+    """
+    lines = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines.selectExpr(
+        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS value", "_metadata"
+    )
+
+
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line under a folder as `value`, with Spark's `_metadata` of its file."""
+    """The lines that are under a folder now; see `lines_from`."""
     try:
-        return spark.read.text(folder, recursiveFileLookup=True)
+        return lines_from(spark.read, folder)
     except AnalysisException as error:
         if error.getCondition() == "PATH_NOT_FOUND":
             raise MissingSourceError(f"Folder {folder} does not exist") from error
@@ -140,4 +165,23 @@ def read_delivery(spark: SparkSession, folder: str, table: RawTable) -> Delivery
     repeats = headers.frame.where("copies > 1").selectExpr(
         "file_path", "header AS line_text", "explode(sequence(2, copies)) AS copy"
     )
-    return Delivery(table, headers.frame.drop("copies"), others.union(repeats.drop("copy")))
+    return Delivery(
+        table,
+        headers.frame.drop("copies"),
+        others.union(repeats.drop("copy")),
+        _unread_files(folder, lines.inputFiles(), headers),
+    )
+
+
+def _unread_files(folder: str, listed: list[str], headers: Snapshot) -> DataFrame | None:
+    """The files that Spark passes over for their name, or lists but finds no byte in."""
+    spark = headers.frame.sparkSession
+    hidden = (uri for uri in paths.hidden_under(spark, folder) if not _NO_LOSS.fullmatch(uri))
+    suspects = [(uri, "hidden_name") for uri in hidden]
+    if len(listed) > headers.rows:
+        suspects += [(uri, "empty_file") for uri in listed]
+    if not suspects:
+        return None
+    spelt = [(uri.replace(":///", ":/", 1), reason) for uri, reason in suspects]
+    files = spark.sql(inline_table(spelt, ["file_path", "reason"]))
+    return files.join(headers.frame, "file_path", "left_anti")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import literal, sql
 from landfall.functions.text import decode_escapes
-from landfall.operators.partitioning import spread
+from landfall.operators.partitioning import rebalanced
 from landfall.schemas import RAW_TEMPERATURE, RawTable
 from landfall.sources.country_folders import FOLDER_COLUMN
 from landfall.sources.deliveries import Delivery
@@ -36,9 +36,9 @@ def unpack_delivery(
             SELECT file_path AS file, line_no DIV {lines_per_file} AS piece, line_no, line_text
             FROM {{lines}}
         ), headers AS (
-            SELECT file, piece, 1 AS line_no, coalesce(line_text, '') AS line_text
-            FROM (SELECT DISTINCT file, piece FROM lines)
-            LEFT JOIN (SELECT file, line_text FROM lines WHERE line_no = 1) USING (file)
+            SELECT file, explode(collect_set(piece)) AS piece, 1 AS line_no,
+                   coalesce(max(IF(line_no = 1, line_text, NULL)), '') AS line_text
+            FROM lines GROUP BY file
         )
         SELECT * FROM headers UNION ALL SELECT * FROM lines WHERE line_no > 1
         """,
@@ -58,7 +58,7 @@ def unpack_temperatures(archive: DataFrame, root: str) -> None:
         .selectExpr(f"regexp_extract(file_path, {in_folder}, 1) AS name", "line_text")
         .selectExpr(f"{decode_escapes('name')} AS {FOLDER_COLUMN}", "line_text")
     )
-    spread(lines, [FOLDER_COLUMN]).write.partitionBy(FOLDER_COLUMN).mode("append").text(root)
+    rebalanced(lines, [FOLDER_COLUMN]).write.partitionBy(FOLDER_COLUMN).mode("append").text(root)
 
 
 def _lines_of(archive: DataFrame, table: RawTable) -> DataFrame:

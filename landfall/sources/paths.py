@@ -38,6 +38,18 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(entry.getPath().toString() for entry in file_system.globStatus(location) or [])
 
 
+def hidden_under(spark: SparkSession, folder: str) -> list[str]:
+    """The URIs, at any depth, that Spark's readers pass over because of a leading `_` or `.`."""
+    hidden, parents = [], without_wildcards(folder)
+    while True:
+        file_system, anything = _locate(spark, f"{parents}/*")
+        if not file_system.globStatus(anything):
+            return hidden
+        entries = file_system.globStatus(_locate(spark, f"{parents}/[_.]*")[1])
+        hidden += (entry.getPath().toUri().toString() for entry in entries)
+        parents += "/[^_.]*"
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).getLen()
@@ -48,6 +60,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has itself made in this run."""
+    file_system, location = _locate(spark, path)
+    file_system.delete(location, True)
+
+
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a new, uniquely named folder that goes away when the Spark application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

@@ -7,6 +7,7 @@ import math
 import pytest
 
 from landfall.errors import ColumnError, EmptySourceError, MissingSourceError, UnsafeTargetError
+from landfall.plans.deliveries import queries
 from landfall.plans.deliveries.inspection import check_files
 from landfall.schemas import LINE_ARCHIVE, RAW_AIRPORT, RAW_DEMOGRAPHIC, RAW_TEMPERATURE
 from landfall.sources import country_folders, csv_files, line_archive
@@ -121,9 +122,10 @@ def test_country_folders_can_be_replaced_appended_to_and_read_one_by_one(spark,
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-def test_a_large_country_is_written_by_several_tasks(spark, tmp_path):
+def test_a_large_country_is_written_by_several_tasks(spark, tmp_path, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     rows = [reading("Peru", n / 7) for n in range(20_000)] + [reading("Chile")]
-    table = frame(spark, RAW_TEMPERATURE.columns, rows)
+    table = frame(spark, RAW_TEMPERATURE.columns, rows).repartition(8)
     country_folders.write_country_folders(table, str(tmp_path), "append")
     folders = [name.split("/")[0] for name in data_files(tmp_path)]
     assert folders.count("Country=Peru") > 2
@@ -140,6 +142,37 @@ def test_a_stray_quote_in_a_delivered_temperature_file_costs_no_rows(spark, tmp_
     ]
 
 
+def test_a_hundred_lines_with_one_stray_quote_are_a_hundred_rows(spark, tmp_path):
+    lines = [f"2014-01-01,{n},0.1,Town,1N,2E" for n in range(100)]
+    lines[52] = '2014-01-01,52,0.1,"Town,1N,2E'
+    archived = [("temperature/Country=United States/a.csv", *line) for line in enumerate(lines, 1)]
+    parquet_source(tmp_path / "csv_lines.parquet", LINE_ARCHIVE, archived)
+    rows = queries.scan_csv_schema(spark, str(tmp_path))
+    assert rows_of(rows, "average_temperature") == [(n,) for n in range(100)]
+
+
+def test_a_quoted_carriage_return_stays_in_its_field(spark, tmp_path):
+    text_file(tmp_path / "cities" / "a.csv", "City;State;State Code\r", '"x\ry";S;NA\r')
+    cities = read_delivery(spark, str(tmp_path / "cities"), RAW_DEMOGRAPHIC).rows()
+    assert rows_of(cities, "city", "state_code") == [("x\ry", "NA")]
+    text_file(tmp_path / "sites" / "Country=Peru" / "a.csv", '2014-01-01,1,2,"x\ry",1S,2W\r')
+    sites = country_folders.read_delivered_folders(spark, str(tmp_path / "sites"))
+    assert rows_of(sites, "city", "longitude") == [("x\ry", "2W")]
+
+
+def test_hidden_and_empty_files_are_reported(spark, tmp_path):
+    for name in ("a b.csv", "_b.csv", "deep/.c.csv"):
+        text_file(tmp_path / name, "City;State;State Code", "A;S;NA")
+    for name in ("d d.csv", "_SUCCESS"):
+        text_file(tmp_path / name)
+    delivery = read_delivery(spark, str(tmp_path), RAW_DEMOGRAPHIC)
+
+    name = "url_decode(substring_index(file_path, '/', -1))"
+    unread = [(".c.csv", "hidden_name"), ("_b.csv", "hidden_name"), ("d d.csv", "empty_file")]
+    assert rows_of(delivery.rejects(), name, "reason") == unread
+    assert rows_of(check_files(delivery), name, "status") == sorted([*unread, ("a b.csv", "ok")])
+
+
 def test_each_delivered_file_is_read_by_its_own_header(spark, tmp_path):
     with_byte_order_mark = "\ufeffCity;State;State Code;Count"
     text_file(tmp_path / "a.csv", with_byte_order_mark, "A;S;NA;1", "", "B", "C;;;;x")
