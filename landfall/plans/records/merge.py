@@ -1,11 +1,11 @@
 """Keep a stored table of current records up to date, one delivery at a time.
 
-The table has a folder per arrival month. New records are appended to their month, and only months
-that hold a replaced record are rewritten. Offering a delivery again changes nothing, so a stopped
-job is simply run again.
+The table has a folder per arrival month, and in it one per bucket of record ids. A delivery opens
+only the buckets of its own ids. New records are appended, and only the folders that hold a replaced
+record are rewritten. Offering a delivery again changes nothing, so a stopped job is simply run again.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -15,13 +15,14 @@ from landfall.plans.records.summaries import Summary
 from landfall.plans.records.versions import (
     current_records,
     snapshot_by_id,
+    stored_with_offered_ids,
     version,
     winning_versions,
-    with_offered_ids,
 )
-from landfall.schemas import IMMIGRATION
+from landfall.schemas import IMMIGRATION, key_bucket
+from landfall.sources.catalog_table import in_folders
 from landfall.sources.load_log import Load
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.warehouse import Warehouse, by_folder
 
 CURRENT_RECORDS = replace(
     IMMIGRATION, name="current_immigration", partitioned_by=("arrival_year", "arrival_month")
@@ -30,10 +31,11 @@ CURRENT_RECORDS = replace(
 
 def insert_new_records(warehouse: Warehouse, delivery: DataFrame) -> Load:
     """Add the current version of each delivered record that no month holds yet."""
+    follow_fact_table(warehouse)
     records = current_records(delivery)
     if not warehouse.is_empty(CURRENT_RECORDS):
         offered = snapshot_by_id(records)
-        stored = with_offered_ids(warehouse.read(CURRENT_RECORDS), offered)
+        stored = stored_with_offered_ids(warehouse, CURRENT_RECORDS, offered)
         records = offered.frame.join(stored, "cicid", "left_anti")
     return warehouse.write(CURRENT_RECORDS, records)
 
@@ -46,30 +48,25 @@ def merge_delivery(
     A replaced record keeps its id. Returns the changes: each cicid with its versions `old` and
     `new`, and `action`, which is inserted or updated.
     """
+    follow_fact_table(warehouse, summaries)
+    return _merge(warehouse, delivery, summaries, built_from={})
+
+
+def follow_fact_table(warehouse: Warehouse, summaries: Sequence[Summary] = ()) -> None:
+    """Take in the arrivals that were loaded since the last time, and bring the summaries in step."""
+    loaded = warehouse.version(IMMIGRATION) if warehouse.has_folder(IMMIGRATION) else 0
+    taken = warehouse.built_from(CURRENT_RECORDS).get(IMMIGRATION.name, 0)
+    built_from = {IMMIGRATION.name: loaded}
+    if loaded != taken and warehouse.is_empty(CURRENT_RECORDS):
+        first = warehouse.stage(CURRENT_RECORDS, current_records(warehouse.read(IMMIGRATION)))
+        warehouse.publish(replace(first, built_from=built_from))
+        taken = loaded
     for summary in summaries:
         store_summary(warehouse, summary)
-
-    stored = warehouse.read(CURRENT_RECORDS)
-    offered = snapshot_by_id(winning_versions(delivery).selectExpr("cicid", "version AS new"))
-    rivals = with_offered_ids(stored, offered).selectExpr("cicid", "id", f"{version()} AS old")
-    changes = snapshot(
-        rivals.join(offered.frame, "cicid", "right")
-        .where("old IS NULL OR new > old")
-        .selectExpr("*", "IF(old IS NULL, 'inserted', 'updated') AS action"),
-        months="collect_set(IF(old IS NULL, NULL, (old.arrival_year, old.arrival_month)))",
-    )
-    if changes.rows:
-        months = {tuple(month) for month in changes.measures["months"]}
-        untouched = stored.where(_in_months(months)).join(
-            changes.join_side("cicid"), "cicid", "left_anti"
-        )
-        added = changes.frame.selectExpr("id", "cicid", "new.*")
-        removed = changes.frame.where("old IS NOT NULL").selectExpr("id", "cicid", "old.*")
-        load = warehouse.rewrite(CURRENT_RECORDS, untouched.unionByName(added), months)
-        for summary in summaries:
-            counts = summary.adjust(warehouse.read(summary.table), removed, added)
-            warehouse.write(summary.table, counts, "overwrite", key=load.load_id)
-    return changes
+    if loaded != taken:
+        appended = warehouse.appended_since(IMMIGRATION, taken)
+        arrivals = warehouse.read(IMMIGRATION) if appended is None else appended
+        _merge(warehouse, arrivals, summaries, built_from)
 
 
 def store_summary(warehouse: Warehouse, summary: Summary) -> None:
@@ -86,6 +83,37 @@ def store_summary(warehouse: Warehouse, summary: Summary) -> None:
         warehouse.write(summary.table, counts, "overwrite", key)
 
 
-def _in_months(months: set[tuple[int, int]]) -> str:
-    pairs = ", ".join(f"({year}, {month})" for year, month in sorted(months))
-    return f"(arrival_year, arrival_month) IN ({pairs})" if months else "false"
+def _merge(
+    warehouse: Warehouse,
+    delivery: DataFrame,
+    summaries: Sequence[Summary],
+    built_from: Mapping[str, int],
+) -> Snapshot:
+    offered = snapshot_by_id(winning_versions(delivery).selectExpr("cicid", "version AS new"))
+    rivals = stored_with_offered_ids(warehouse, CURRENT_RECORDS, offered)
+    old_folder = f"(old.arrival_year, old.arrival_month, {key_bucket('cicid')})"
+    changes = snapshot(
+        rivals.selectExpr("cicid", "id", f"{version()} AS old")
+        .join(offered.frame, "cicid", "right")
+        .where("old IS NULL OR new > old")
+        .selectExpr("*", "IF(old IS NULL, 'inserted', 'updated') AS action"),
+        folders=f"collect_set(IF(old IS NULL, NULL, {old_folder}))",
+    )
+    if not changes.rows and not built_from:
+        return changes
+
+    folders = changes.measures["folders"]
+    rewritten = in_folders(CURRENT_RECORDS.folder_columns, folders)
+    untouched = warehouse.read(CURRENT_RECORDS, where=rewritten).join(
+        changes.join_side("cicid"), "cicid", "left_anti"
+    )
+    added = changes.frame.selectExpr("id", "cicid", "new.*")
+    removed = changes.frame.where("old IS NOT NULL").selectExpr("id", "cicid", "old.*")
+    # Untouched rows are read folder by folder, so only the added ones need a shuffle.
+    rows = untouched.unionByName(by_folder(CURRENT_RECORDS, added))
+    staged = warehouse.stage_rewrite(CURRENT_RECORDS, rows, folders)
+    load = warehouse.publish(replace(staged, built_from=built_from))
+    for summary in summaries:
+        counts = summary.adjust(warehouse.read(summary.table), removed, added)
+        warehouse.write(summary.table, counts, "overwrite", key=load.load_id)
+    return changes

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from landfall.functions.sqltext import exprs, listed, literal, sql
+from landfall.functions.sqltext import exprs, listed, literal, literals, sql
 from landfall.operators.snapshots import Snapshot, snapshot
-from landfall.schemas import IMMIGRATION
+from landfall.schemas import IMMIGRATION, KEY_BUCKET, Table, key_bucket
+from landfall.sources.warehouse import Warehouse
 
 VALUE_COLUMNS = tuple(name for name in IMMIGRATION.columns if name != "cicid")
 PRECEDENCE = tuple(dict.fromkeys(["log_date", "departure_date", *VALUE_COLUMNS]))
@@ -38,21 +39,27 @@ def current_records(arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS)
 
 
 def snapshot_by_id(rows: DataFrame) -> Snapshot:
-    """Snapshot delivered rows together with the range of their record ids."""
-    return snapshot(rows, lowest="coalesce(min(cicid), 0)", highest="coalesce(max(cicid), -1)")
-
+    """Snapshot delivered rows together with the range and the buckets of their record ids."""
+    return snapshot(
+        rows,
+        lowest="coalesce(min(cicid), 0)",
+        highest="coalesce(max(cicid), -1)",
+        buckets=f"collect_set({key_bucket('cicid')})",
+    )
 
-def with_offered_ids(stored: DataFrame, offered: Snapshot) -> DataFrame:
-    """Narrow stored rows, without a shuffle, to a set that has all those with an offered cicid.
 
-    The id range lets the scan skip row groups. A small delivery also filters by its very ids.
-    """
-    in_range = stored.where("cicid BETWEEN {lowest}L AND {highest}L".format(**offered.measures))
-    if not offered.is_small("cicid"):
-        return in_range
+def with_offered_ids(rows: DataFrame, offered: Snapshot) -> DataFrame:
+    """The rows that have an offered cicid. The range of those lets the scan skip row groups."""
+    in_range = rows.where("cicid BETWEEN {lowest}L AND {highest}L".format(**offered.measures))
     return in_range.join(offered.join_side("cicid"), "cicid", "left_semi")
 
 
+def stored_with_offered_ids(warehouse: Warehouse, table: Table, offered: Snapshot) -> DataFrame:
+    """Like `with_offered_ids` for a bucketed table, of which only the offered buckets are opened."""
+    buckets = literals(offered.measures["buckets"] or [None])
+    return with_offered_ids(warehouse.read(table, where=f"{KEY_BUCKET} IN ({buckets})"), offered)
+
+
 def delivery_changes(arrivals: DataFrame, delivery: DataFrame) -> DataFrame:
     """Per delivered cicid, whether it is new, the same, newer or stale, and what differs."""
     offered = snapshot_by_id(winning_versions(delivery))

@@ -5,6 +5,15 @@ from dataclasses import dataclass, field, replace
 
 Columns = Mapping[str, str]
 
+KEY_BUCKET = "key_bucket"
+KEY_BUCKET_BITS = 22
+KEY_BUCKETS = 2**14
+
+
+def key_bucket(key: str) -> str:
+    """SQL for the bucket of a key: runs of four million neighbours, dealt round a fixed number."""
+    return f"int(pmod(shiftright({key}, {KEY_BUCKET_BITS}), {KEY_BUCKETS}))"
+
 
 def ddl(columns: Columns) -> str:
     """Spell a mapping of column names to SQL types as a schema string."""
@@ -41,13 +50,22 @@ class RawTable:
 
 @dataclass(frozen=True)
 class Table:
-    """A warehouse table. With `generated_id`, every stored row also gets a unique `id`."""
+    """A warehouse table. With `generated_id`, every stored row also gets a unique `id`.
+
+    A `bucketed` table has a folder per `key_bucket` below its partitions, so that a search for
+    some keys opens only theirs.
+    """
 
     name: str
     columns: Columns
     generated_id: bool = False
     key: str | None = None
     partitioned_by: tuple[str, ...] = ()
+    bucketed: bool = False
+
+    @property
+    def folder_columns(self) -> tuple[str, ...]:
+        return (*self.partitioned_by, KEY_BUCKET) if self.bucketed else self.partitioned_by
 
     @property
     def stored_columns(self) -> Columns:
@@ -232,6 +250,7 @@ IMMIGRATION = Table(
     },
     generated_id=True,
     key="cicid",
+    bucketed=True,
 )
 
 DEMOGRAPHIC = Table(

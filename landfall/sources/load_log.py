@@ -1,14 +1,15 @@
 """The durable record of the loads that a warehouse table has completed."""
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Mapping
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
 
 from landfall.errors import LoadError
 from landfall.sources.paths import Notes
 
-# The values of a table's own partition columns, followed by the id of the load that wrote them.
+# The values of a table's own folder columns, followed by the id of the load that wrote them.
 Partition = tuple[str, ...]
 
 
@@ -17,7 +18,8 @@ class Load:
     """One write to one table: the partitions that it adds and those that it replaces.
 
     `key` is the caller's name for the piece of work, such as a run or a stream batch. A restarted
-    job looks for it to tell whether that work is done.
+    job looks for it to tell whether that work is done. `built_from` gives the versions of the
+    tables that a derived table reflects from this load on.
     """
 
     table: str
@@ -29,6 +31,7 @@ class Load:
     added: tuple[Partition, ...] = ()
     replaced: tuple[Partition, ...] = ()
     drops_table: bool = False
+    built_from: Mapping[str, int] = field(default_factory=dict)
 
 
 class LoadLog:
@@ -40,6 +43,8 @@ class LoadLog:
         self.partitions: set[Partition] = set()
         self.replaced: set[Partition] = set()
         self.latest: Load | None = None
+        self.last_replacing = 0
+        self.built_from: Mapping[str, int] = {}
         self.refresh()
 
     def refresh(self) -> bool:
@@ -85,6 +90,10 @@ class LoadLog:
         self.partitions.difference_update(load.replaced)
         self.partitions.update(load.added)
         self.replaced.update(load.replaced)
+        if load.replaced:
+            self.last_replacing = load.number
+        if load.built_from or load.drops_table:
+            self.built_from = load.built_from
         if load.drops_table:
             self._by_key.clear()
         if load.key is not None:

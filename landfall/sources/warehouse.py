@@ -1,28 +1,31 @@
 """The warehouse: Parquet tables in one database of the Spark catalog.
 
 Every table is partitioned by `load_id`. A load writes partitions of its own, records itself in
-the table's load log and only then adds them to the catalog. So readers never see an unfinished
-load, an append rewrites nothing, and a failed overwrite leaves the old rows in place.
+the table's load log and only then shows them in the catalog, in one step. So readers never see an
+unfinished load, an append rewrites nothing, and a failed overwrite leaves the old rows in place.
 
-Tables are external, so replacing or dropping rows removes no file and breaks no running query.
-`unused_folders` names what a retention job may remove. A table has one writer at a time.
+Replacing rows removes no file, so it breaks no running query. A `Warehouse` only ever removes
+folders that it wrote itself; `unused_folders` names the others for a retention job. A table has
+one writer at a time.
 """
 
 import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Collection, Iterable
+from collections import defaultdict
+from collections.abc import Collection, Iterable, Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from landfall.errors import ColumnError, UnsafeTargetError
-from landfall.functions.sqltext import exprs, listed, literal, quoted
+from landfall.functions.sqltext import exprs, listed, literal, literals, quoted
 from landfall.operators.columns import conform
-from landfall.operators.partitioning import spread
-from landfall.schemas import Table, ddl
+from landfall.operators.partitioning import rebalanced
+from landfall.schemas import KEY_BUCKET, Table, key_bucket
 from landfall.sources import paths
+from landfall.sources.catalog_table import CatalogTable, partition_of
 from landfall.sources.load_log import Load, LoadLog, Partition
 from landfall.sources.scratch import scratch_folder
 
@@ -36,8 +39,6 @@ _LOAD_ID = re.compile(r"(?P<number>[0-9]{6,})-[0-9a-f]{12}")
 class Warehouse:
     """The tables under `root`, known to SQL as `database`."""
 
-    _external = True
-
     def __init__(self, spark: SparkSession, root: str, database: str | None = None):
         self.spark = spark
         self.root = paths.qualified(spark, root)
@@ -45,6 +46,7 @@ class Warehouse:
         self.database = database or f"landfall_{digest[:16]}"
         self._tables: dict[str, Table] = {}
         self._logs: dict[str, LoadLog] = {}
+        self._written_here: dict[str, set[Partition]] = defaultdict(set)
         spark.sql(
             f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {literal(self.root)}"
         )
@@ -55,18 +57,12 @@ class Warehouse:
         """Create a table if absent. One that exists, or whose folder does, keeps its rows."""
         log = self._logs.get(table.name)
         if log and log.is_intact():
-            if log.refresh():
-                self._match_catalog(table, log)
-            return
-        folder = self.folder(table)
-        paths.make_folder(self.spark, folder)
-        log = LoadLog(self.spark, f"{folder}/_loads")
-        location = f"LOCATION {literal(folder)}" if self._external else ""
-        self.spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {self._sql_name(table)}
-                ({ddl(table.stored_columns)}, load_id string) USING parquet
-                PARTITIONED BY ({listed([*table.partitioned_by, "load_id"])}) {location}"""
-        )
+            if not log.refresh():
+                return
+        else:
+            paths.make_folder(self.spark, self.folder(table))
+            log = LoadLog(self.spark, f"{self.folder(table)}/_loads")
+        self._entry(table).create(self.folder(table))
         if log.latest:
             self._match_catalog(table, log)
         self._tables[table.name] = table
@@ -74,14 +70,13 @@ class Warehouse:
 
     def attach(self, tables: Iterable[Table]) -> None:
         """Make known to SQL those of the tables that have a folder here, creating no others."""
-        folders = paths.list_names(self.spark, self.root)
         for table in tables:
-            if table.name in folders:
+            if self.has_folder(table):
                 self.create(table)
 
     def drop(self, table: Table) -> None:
-        """Drop a table with its rows. Dropping an absent table does nothing."""
-        if not self.exists(table) and not paths.list_names(self.spark, self.folder(table)):
+        """Drop a table with its rows, and `remove_unused`. Dropping an absent table does nothing."""
+        if not self.exists(table) and not self.has_folder(table):
             return
         log = self._log(table)
         if self.latest_load(table):
@@ -96,16 +91,20 @@ class Warehouse:
                     drops_table=True,
                 )
             )
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._sql_name(table)}")
+        self._entry(table).drop()
+        self.remove_unused(table)
         del self._logs[table.name]
 
     def exists(self, table: Table) -> bool:
         """Whether the catalog holds the table."""
-        return self.spark.catalog.tableExists(self._sql_name(table))
+        return self._entry(table).exists()
 
     def folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def has_folder(self, table: Table) -> bool:
+        return bool(paths.list_names(self.spark, self.root, matching=table.name))
+
     def is_empty(self, table: Table) -> bool:
         return not self._log(table).partitions
 
@@ -118,11 +117,33 @@ class Warehouse:
         """The completed load that was given this key, if there is one."""
         return self._log(table).find(key)
 
-    def read(self, table: Table, with_id: bool = True) -> DataFrame:
-        """The rows of the table's completed loads, in its declared column order."""
+    def version(self, table: Table) -> int:
+        """A number that rises with every change to the table, from 0."""
+        return self._log(table).next_number - 1
+
+    def built_from(self, table: Table) -> Mapping[str, int]:
+        """The versions of other tables that this one reflects, as its loads last stated them."""
+        return self._log(table).built_from
+
+    def read(self, table: Table, with_id: bool = True, where: str = "true") -> DataFrame:
+        """The rows of the table's completed loads. `where` may use its folder columns."""
         self.create(table)
         columns = table.stored_columns if with_id else table.columns
-        return self.spark.sql(f"SELECT {listed(columns)} FROM {self._sql_name(table)}")
+        return self._entry(table).select(listed(columns), where)
+
+    def appended_since(self, table: Table, version: int) -> DataFrame | None:
+        """The rows added after a version; None if any were also replaced or dropped since."""
+        log = self._log(table)
+        if not log.last_replacing <= version < log.next_number:
+            return None
+        later = {stored[-1] for stored in log.partitions if _load_number(stored) > version}
+        return self.read(table, where=f"load_id IN ({literals(sorted(later) or [None])})")
+
+    def files(self, table: Table) -> DataFrame:
+        """The folder columns, `file_path` and `file_size` of each file that holds rows."""
+        self.create(table)
+        columns = [*map(quoted, table.folder_columns), "_metadata.file_path", "_metadata.file_size"]
+        return self._entry(table).select(", ".join(columns)).distinct()
 
     def sql(self, statement: str) -> DataFrame:
         """Run a statement in which the warehouse's tables go by their bare names."""
@@ -139,49 +160,58 @@ class Warehouse:
         """Store rows by column name, unless a load with the same `key` is already complete."""
         return self.completed(table, key) or self.publish(self.stage(table, rows, mode, key))
 
-    def rewrite(self, table: Table, rows: DataFrame, partitions: Collection[tuple]) -> Load:
-        """Replace the named partitions with `rows`. Rows that bring an `id` keep it."""
-        wanted = {tuple(map(str, values)) for values in partitions}
-        replaced = [stored for stored in self._log(table).partitions if stored[:-1] in wanted]
-        return self.publish(self._write_files(table, rows, replaced, key=None))
-
-    def compact(self, table: Table) -> Load:
-        """Rewrite a table as one load with the same rows and ids, after many small appends."""
-        partitions = {stored[:-1] for stored in self._log(table).partitions}
-        return self.rewrite(table, self.read(table), partitions)
-
     def stage(
         self, table: Table, rows: DataFrame, mode: str = "append", key: str | None = None
     ) -> Load:
         """Write a load's files without showing them, so that it can be checked before `publish`.
 
-        Columns that are not supplied are null; a column that the table lacks is an error.
+        Columns that are not supplied are null; a column that the table lacks is an error. Rows
+        are shuffled only for a partitioned table: keys mostly come in order, bucket by bucket.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
         if table.generated_id and "id" in rows.columns:
             raise ColumnError(f"Table {table.name} generates its own id")
         replaced = self._log(table).partitions if mode == "overwrite" else ()
+        rows = by_folder(table, rows) if table.partitioned_by else rows
         return self._write_files(table, rows, tuple(replaced), key)
 
+    def stage_rewrite(self, table: Table, rows: DataFrame, folders: Collection[tuple]) -> Load:
+        """Stage rows, as they are partitioned, in place of some folders. Rows keep their `id`."""
+        wanted = {tuple(map(str, values)) for values in folders}
+        replaced = [stored for stored in self._log(table).partitions if stored[:-1] in wanted]
+        return self._write_files(table, rows, replaced, key=None)
+
     def publish(self, load: Load) -> Load:
         """Complete a staged load and show it to readers."""
         table = self._tables[load.table]
-        self._log(table).record(load)
-        self._alter_partitions(table, load.added, load.replaced)
+        log = self._log(table)
+        log.record(load)
+        # Should the switch fail, the next use of the table starts afresh and finishes it.
+        del self._logs[table.name]
+        self._entry(table).switch(load.added, load.replaced)
+        self._logs[table.name] = log
         logger.info("Stored %d rows in %s", load.rows, load.table)
         return load
 
+    def remove_unused(self, table: Table) -> None:
+        """Remove the replaced or dropped folders that this very object wrote, and no others."""
+        written = self._written_here[table.name]
+        for partition in written & self._log(table).replaced:
+            levels = map("{}={}".format, [*table.folder_columns, "load_id"], partition)
+            paths.remove_folder(self.spark, "/".join([self.folder(table), *levels]))
+            written.remove(partition)
+
     def unused_folders(self, table: Table) -> list[str]:
         """The folders of replaced, dropped and failed loads. One in progress is not among them."""
         log = self._log(table)
-        levels = [*table.partitioned_by, "load_id"]
+        levels = [*table.folder_columns, "load_id"]
         pattern = "/".join(f"{name}=*" for name in levels)
         unused = []
         for folder in paths.find(self.spark, self.folder(table), pattern):
-            partition = _partition_of(folder.split("/")[-len(levels) :])
-            own = _LOAD_ID.fullmatch(partition[-1])
-            if own and int(own["number"]) < log.next_number and partition not in log.partitions:
+            partition = partition_of(folder.split("/")[-len(levels) :])
+            number = _load_number(partition)
+            if number and number < log.next_number and partition not in log.partitions:
                 unused.append(folder)
         return unused
 
@@ -193,18 +223,13 @@ class Warehouse:
     def _write_files(
         self, table: Table, rows: DataFrame, replaced: Iterable[Partition], key: str | None
     ) -> Load:
-        unknown = [name for name in rows.columns if name not in table.stored_columns]
-        if unknown:
-            raise ColumnError(f"Table {table.name} has no column {', '.join(unknown)}")
+        rows = _as_stored(table, rows)
         log = self._log(table)
         number, load_id, first_id = log.next_number, _new_load_id(log), log.next_id
 
-        rows = conform(rows, table.stored_columns)
         measures = ["count(*) AS row_count"]
-        if table.partitioned_by:
-            # Cutting a large folder by the key lets later lookups skip most of its files.
-            rows = spread(rows, [*table.partitioned_by, *filter(None, [table.key])])
-            measures.append(f"collect_set(struct({listed(table.partitioned_by)})) AS folders")
+        if table.folder_columns:
+            measures.append(f"collect_set(struct({listed(table.folder_columns)})) AS folders")
         if table.generated_id:
             # Each task numbers its rows in a range of its own: unique, though not dense.
             (new_id,) = exprs(f"coalesce(id, {first_id} + monotonically_increasing_id())")
@@ -213,14 +238,16 @@ class Warehouse:
         observation = Observation()
         rows = rows.observe(observation, *exprs(*measures))
 
-        if table.partitioned_by:
+        if table.folder_columns:
             writer = rows.selectExpr("*", f"{literal(load_id)} AS load_id").write.mode("append")
-            writer.partitionBy(*table.partitioned_by, "load_id").parquet(self.folder(table))
+            writer.partitionBy(*table.folder_columns, "load_id").parquet(self.folder(table))
         else:
             rows.write.parquet(f"{self.folder(table)}/load_id={load_id}")
 
         written = observation.get
         folders = written.get("folders", [()]) if written["row_count"] else []
+        added = {(*map(str, folder), load_id) for folder in folders}
+        self._written_here[table.name] |= added
         return Load(
             table.name,
             number,
@@ -228,52 +255,50 @@ class Warehouse:
             rows=written["row_count"],
             next_id=max(first_id, (written.get("last_id") or 0) + 1),
             key=key,
-            added=tuple(sorted({(*map(str, folder), load_id) for folder in folders})),
+            added=tuple(sorted(added)),
             replaced=tuple(replaced),
         )
 
     def _match_catalog(self, table: Table, log: LoadLog) -> None:
         """Catch up with loads by other applications, or one that stopped after its log entry."""
-        shown = self.spark.sql(f"SHOW PARTITIONS {self._sql_name(table)}").collect()
-        known = {_partition_of(row.partition.split("/")) for row in shown}
-        self._alter_partitions(table, log.partitions - known, known & log.replaced)
-
-    def _alter_partitions(
-        self, table: Table, added: Collection[Partition], replaced: Collection[Partition]
-    ) -> None:
-        def spec(partition: Partition) -> str:
-            values = zip([*table.partitioned_by, "load_id"], partition, strict=True)
-            return f"PARTITION ({', '.join(f'{name} = {literal(v)}' for name, v in values)})"
-
-        alter = f"ALTER TABLE {self._sql_name(table)}"
-        if added:
-            self.spark.sql(f"{alter} ADD IF NOT EXISTS {' '.join(map(spec, added))}")
-        if replaced:
-            self.spark.sql(f"{alter} DROP IF EXISTS {', '.join(map(spec, replaced))}")
+        known = self._entry(table).partitions()
+        stale = known & log.replaced
+        half_shown = log.latest.added if stale else ()
+        self._entry(table).switch((log.partitions - known).union(half_shown), stale)
 
     def _log(self, table: Table) -> LoadLog:
         self.create(table)
         return self._logs[table.name]
 
-    def _sql_name(self, table: Table) -> str:
-        return f"{quoted(self.database)}.{quoted(table.name)}"
+    def _entry(self, table: Table) -> CatalogTable:
+        return CatalogTable(self.spark, self.database, table)
 
 
-def _partition_of(folder_names: Iterable[str]) -> Partition:
-    return tuple(unquote(name.partition("=")[2]) for name in folder_names)
+def by_folder(table: Table, rows: DataFrame) -> DataFrame:
+    """Shuffle rows so that each of the table's folders gets few files from them."""
+    return rebalanced(_as_stored(table, rows), table.folder_columns).select(*rows.columns)
 
 
-def _new_load_id(log: LoadLog) -> str:
-    """Every attempt gets its own id, so the files of a failed one can never join a later one."""
-    return f"{log.next_number:06d}-{uuid.uuid4().hex[:12]}"
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse for a trial run, which lasts as long as the application."""
+    return Warehouse(spark, scratch_folder(spark))
 
 
-class _ScratchWarehouse(Warehouse):
-    """Its folder is made for this run alone, so the catalog may manage and remove the files."""
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
+    unknown = [name for name in rows.columns if name not in table.stored_columns]
+    if unknown:
+        raise ColumnError(f"Table {table.name} has no column {', '.join(unknown)}")
+    rows = conform(rows, table.stored_columns)
+    if table.bucketed:
+        return rows.selectExpr("*", f"{key_bucket(table.key)} AS {KEY_BUCKET}")
+    return rows
 
-    _external = False
 
+def _new_load_id(log: LoadLog) -> str:
+    """Every attempt gets its own id, so the files of a failed one can never join a later one."""
+    return f"{log.next_number:06d}-{uuid.uuid4().hex[:12]}"
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """An empty warehouse for a trial run, which lasts as long as the application."""
-    return _ScratchWarehouse(spark, scratch_folder(spark))
+
+def _load_number(partition: Partition) -> int | None:
+    own = _LOAD_ID.fullmatch(partition[-1])
+    return int(own["number"]) if own else None

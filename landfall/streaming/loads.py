@@ -6,19 +6,21 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from landfall.functions.sqltext import literal
+from landfall.functions.sqltext import exprs, listed, literal
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
 from landfall.plans.records.merge import (
     CURRENT_RECORDS,
+    follow_fact_table,
     insert_new_records,
     merge_delivery,
     store_summary,
 )
 from landfall.plans.records.summaries import Summary
-from landfall.plans.records.versions import snapshot_by_id, with_offered_ids
+from landfall.plans.records.versions import snapshot_by_id, stored_with_offered_ids
 from landfall.schemas import GLOBAL_TEMPERATURE, IMMIGRATION
 from landfall.sources.country_folders import country_folder, parse_temperature_lines
-from landfall.sources.warehouse import Warehouse
+from landfall.sources.deliveries import lines_from
+from landfall.sources.warehouse import Warehouse, by_folder
 from landfall.streaming.landing import Landing, start_batches
 
 
@@ -26,12 +28,14 @@ def stream_arrivals(warehouse: Warehouse, landing: Landing) -> StreamingQuery:
     """Append landing arrivals to the fact table, leaving out rows that it already holds.
 
     The table itself is the memory of what was seen. A state store would have to hold a second
-    copy of every row for ever, since a row can be resent at any time.
+    copy of every row for ever, since a row can be resent at any time. A batch opens only the
+    buckets of its own record ids, and compares only the stored rows that have one of them.
     """
 
     def store(batch: DataFrame, key: str) -> None:
         if not warehouse.completed(IMMIGRATION, key):
-            warehouse.write(IMMIGRATION, _unseen(warehouse, batch.distinct()), key=key)
+            unseen = _unseen(warehouse, batch.distinct())
+            warehouse.write(IMMIGRATION, by_folder(IMMIGRATION, unseen), key=key)
 
     return start_batches(landing.arrivals(warehouse.spark), warehouse, landing, "arrivals", store)
 
@@ -41,14 +45,17 @@ def _unseen(warehouse: Warehouse, arrivals: DataFrame) -> DataFrame:
     if warehouse.is_empty(IMMIGRATION):
         return arrivals
     offered = snapshot_by_id(arrivals)
-    stored = with_offered_ids(warehouse.read(IMMIGRATION, with_id=False), offered)
-    return offered.frame.subtract(stored)
+    stored = stored_with_offered_ids(warehouse, IMMIGRATION, offered)
+    row = f"struct({listed(IMMIGRATION.columns)})"
+    resent = stored.selectExpr("cicid AS stored_id", f"{row} AS stored_row")
+    return offered.frame.join(resent, *exprs(f"cicid = stored_id AND {row} = stored_row"), "anti")
 
 
 def stream_current_records(
     warehouse: Warehouse, landing: Landing, summaries: Sequence[Summary] = ()
 ) -> StreamingQuery:
     """Merge landing arrivals into the current records, and keep the given summaries in step."""
+    follow_fact_table(warehouse, summaries)
 
     def store(batch: DataFrame, _key: str) -> None:
         if not warehouse.is_empty(CURRENT_RECORDS):
@@ -68,7 +75,8 @@ def stream_temperatures(
 ) -> StreamingQuery:
     """Append the files that land in one country's folder under the landing folder, each once."""
     folder = country_folder(warehouse.spark, landing.folder, country)
-    raw = parse_temperature_lines(landing.reader(warehouse.spark).text(folder), literal(country))
+    lines = lines_from(landing.reader(warehouse.spark), folder)
+    raw = parse_temperature_lines(lines, literal(country))
 
     def store(batch: DataFrame, key: str) -> None:
         warehouse.write(GLOBAL_TEMPERATURE, batch, key=key)

@@ -20,6 +20,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.maxMetadataStringLength": "1000",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

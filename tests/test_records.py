@@ -6,6 +6,7 @@ from landfall.plans.records import merge
 from landfall.plans.records.merge import CURRENT_RECORDS
 from landfall.plans.records.summaries import MONTHLY_SUMMARY
 from landfall.plans.records.versions import current_records, record_history
+from landfall.schemas import IMMIGRATION
 from tests.builders import after_restart, arrivals, data_files, record, rows_of, sas_day
 from tests.faults import Stopped, stop_before_publishing
 
@@ -107,3 +108,16 @@ def test_inserting_adds_only_records_that_no_month_holds(stocked, delivery):
     assert stored == [(1, 4), (2, 5), (3, 5)]
     new_files = data_files(stocked.root).items() - untouched.items()
     assert ["arrival_month=5" in name for name, _ in new_files] == [True]
+
+
+def test_a_merge_first_takes_in_whatever_was_loaded(spark, warehouse, delivery):
+    warehouse.write(IMMIGRATION, arrivals(spark, record(1), record(2, **MAY), record(4)))
+    changes = merge.merge_delivery(warehouse, delivery, [MONTHLY_SUMMARY])
+    assert rows_of(changes.frame, "cicid", "action") == [(1, "updated"), (3, "inserted")]
+
+    for loaded in ([record(4, dtadfile="20160801", **JUNE), record(5)], [record(5)]):
+        warehouse.write(IMMIGRATION, arrivals(spark, *loaded))
+        assert merge.merge_delivery(after_restart(warehouse), delivery, [MONTHLY_SUMMARY]).rows == 0
+    stored = rows_of(warehouse.read(CURRENT_RECORDS), "cicid", "arrival_month")
+    assert stored == [(1, 6), (2, 5), (3, 5), (4, 6), (5, 4)]
+    assert rows_of(warehouse.read(MONTHLY_SUMMARY.table), "sum(records)") == [(5,)]

@@ -119,3 +119,9 @@ def test_each_temperature_file_of_the_country_is_loaded_once(warehouse, landing,
 
     stored = restarted.read(GLOBAL_TEMPERATURE)
     assert rows_of(stored, "avg", "city", "country") == [(1.5, "Old Town", "Cap D'Or")] * 3
+
+
+def test_a_quoted_carriage_return_does_not_end_a_streamed_line(warehouse, landing, tmp_path):
+    text_file(tmp_path / "landing" / "Country=Peru" / "a.csv", '2014-01-01,1,2,"X\ry",1S,2W\r')
+    loads.stream_temperatures(warehouse, landing, "Peru").awaitTermination()
+    assert rows_of(warehouse.read(GLOBAL_TEMPERATURE), "city", "longitude") == [("X\ry", "2W")]

@@ -1,13 +1,12 @@
-from pathlib import Path
-
 import pytest
 
 from landfall.errors import ColumnError, LoadError, UnsafeTargetError
 from landfall.schemas import Table
+from landfall.sources.compaction import compact
 from landfall.sources.load_log import LoadLog
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
 from tests.builders import after_restart, data_files, rows_of
-from tests.faults import with_lost_tasks
+from tests.faults import Stopped, stop_before_publishing, with_lost_tasks
 
 THINGS = Table("things", {"n": "int", "note": "string"}, generated_id=True)
 BY_YEAR = Table("by_year", {"year": "int", "n": "int"}, generated_id=True, partitioned_by=("year",))
@@ -82,6 +81,28 @@ def test_a_stop_between_log_and_catalog_is_finished_by_the_next_job(spark, wareh
     assert rows_of(Warehouse(spark, warehouse.root).read(THINGS), "n") == [(2,)]
 
 
+@pytest.mark.parametrize(("steps_done", "seen"), [(0, 1), (1, 1), (2, 1), (3, 2)])
+def test_plain_sql_sees_old_or_new_rows_wherever_publishing_stops(
+    spark, warehouse, numbers, monkeypatch, steps_done, seen
+):
+    warehouse.write(THINGS, numbers(1))
+    run_sql, steps = spark.sql, []
+
+    def stopping(statement):
+        if statement.startswith("ALTER"):
+            if len(steps) == steps_done:
+                raise Stopped
+            steps.append(statement)
+        return run_sql(statement)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(spark, "sql", stopping)
+        warehouse.write(THINGS, numbers(2), "overwrite")
+    assert rows_of(warehouse.sql("SELECT n FROM things")) == [(seen,)]
+    assert rows_of(warehouse.read(THINGS), "n") == [(2,)]
+    assert rows_of(warehouse.sql("SELECT n FROM things")) == [(2,)]
+
+
 def test_the_slower_of_two_writers_is_refused(warehouse, numbers):
     staged = warehouse.stage(THINGS, numbers(1))
     after_restart(warehouse).write(THINGS, numbers(2))
@@ -104,7 +125,7 @@ def test_a_rewrite_keeps_ids_and_other_partitions(warehouse, numbers):
     ids = dict(rows_of(warehouse.read(BY_YEAR), "n", "id"))
     untouched = data_files(f"{warehouse.folder(BY_YEAR)}/year=3")
     moved = warehouse.read(BY_YEAR).where("year < 3").selectExpr("id", "n", "2 AS year")
-    warehouse.rewrite(BY_YEAR, moved, [(-1,), (2,)])
+    warehouse.publish(warehouse.stage_rewrite(BY_YEAR, moved, [(-1,), (2,)]))
     expected = sorted([(ids[-1], 2, -1), (ids[2], 2, 2), (ids[3], 3, 3)])
     assert rows_of(warehouse.read(BY_YEAR)) == expected
     assert rows_of(after_restart(warehouse).read(BY_YEAR)) == expected
@@ -115,10 +136,28 @@ def test_compaction_keeps_rows_ids_and_completed_keys(warehouse, numbers):
     for value in range(3):
         warehouse.write(THINGS, numbers(value), key=f"batch {value}")
     before = rows_of(warehouse.read(THINGS))
-    warehouse.compact(THINGS)
+    compact(warehouse, THINGS)
     warehouse.write(THINGS, numbers(2), key="batch 2")
     assert rows_of(warehouse.read(THINGS)) == before
-    assert warehouse.sql("SHOW PARTITIONS things").count() == 1
+    assert len(data_files(warehouse.root)) == 1
+
+
+def test_compaction_aims_at_a_size_spares_tidy_folders_and_survives_a_stop(spark, warehouse):
+    for years in ("1 + id % 2", *["1"] * 7):
+        rows = spark.range(5000).selectExpr(f"int({years}) AS year", "hash(id, rand()) AS n")
+        warehouse.write(BY_YEAR, rows)
+    before, tidy = rows_of(warehouse.read(BY_YEAR)), data_files(f"{warehouse.root}/by_year/year=2")
+    ((size,),) = rows_of(warehouse.files(BY_YEAR).where("year = 1"), "sum(file_size)")
+
+    stopping = after_restart(warehouse)
+    stop_before_publishing(stopping, BY_YEAR)
+    with pytest.raises(Stopped):
+        compact(stopping, BY_YEAR, size // 2 + 1)
+    assert compact(warehouse, BY_YEAR, size // 2 + 1).rows == 37_500
+    assert rows_of(warehouse.read(BY_YEAR)) == before
+    assert rows_of(warehouse.files(BY_YEAR), "year") == [(1,), (1,), (2,)]
+    assert data_files(f"{warehouse.root}/by_year/year=2") == tidy
+    assert compact(warehouse, BY_YEAR, size // 2 + 1) is None
 
 
 def test_a_database_of_another_folder_is_refused(spark, tmp_path, numbers):
@@ -128,17 +167,25 @@ def test_a_database_of_another_folder_is_refused(spark, tmp_path, numbers):
         Warehouse(spark, str(tmp_path / "second"), "shared")
 
 
-def test_dropping_a_scratch_table_takes_its_files_and_spares_other_tables(spark, numbers):
-    warehouse = scratch_warehouse(spark)
+def test_dropping_a_table_takes_its_files_and_spares_other_tables(warehouse, numbers):
     warehouse.write(THINGS, numbers(1))
     warehouse.write(BY_YEAR, numbers(1).selectExpr("n AS year"))
     warehouse.drop(THINGS)
     warehouse.drop(THINGS)
     assert not warehouse.exists(THINGS)
-    assert not Path(warehouse.folder(THINGS).removeprefix("file:")).exists()
+    assert not data_files(warehouse.folder(THINGS))
     assert (warehouse.read(THINGS).count(), warehouse.read(BY_YEAR).count()) == (0, 1)
 
 
+def test_a_drop_leaves_and_lists_the_files_of_earlier_runs(warehouse, numbers):
+    earlier = warehouse.write(THINGS, numbers(1))
+    restarted = after_restart(warehouse)
+    restarted.write(THINGS, numbers(2))
+    restarted.drop(THINGS)
+    left = f"{warehouse.folder(THINGS)}/load_id={earlier.load_id}"
+    assert restarted.unused_folders(THINGS) == [left]
+
+
 def test_a_writer_notices_that_its_table_was_made_anew(spark, numbers):
     warehouse = scratch_warehouse(spark)
     warehouse.write(THINGS, numbers(1))
@@ -171,7 +218,7 @@ def test_files_that_are_no_longer_used_stay_and_are_listed(warehouse, numbers):
 
 def test_partitions_that_a_user_added_are_left_alone(spark, warehouse, numbers):
     warehouse.write(THINGS, numbers(1))
-    warehouse.sql("INSERT INTO things PARTITION (load_id = 'by hand') VALUES (0, 2, NULL)")
+    warehouse.sql("INSERT INTO things_partitions VALUES (0, 2, NULL, 'by hand')")
     reopened = Warehouse(spark, warehouse.root)
     assert rows_of(reopened.read(THINGS), "n") == [(1,), (2,)]
     assert reopened.unused_folders(THINGS) == []
