@@ -14,14 +14,15 @@ from landfall import catalog, schemas
 from landfall.errors import LandfallError
 from landfall.plans.cleaning.airports import HOME_AIRPORTS
 from landfall.plans.cleaning.immigration import clean_immigration
+from landfall.plans.cleaning.labels import SHEET_TABLES
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY
 from landfall.plans.deliveries import inspection
 from landfall.plans.deliveries.queries import SOURCES_WITH_HEADER
-from landfall.plans.loading import loads, run, star
+from landfall.plans.loading import external, loads, run, star
 from landfall.plans.quality import integrity
 from landfall.plans.records import merge, summaries
 from landfall.session import build_session
-from landfall.sources import country_folders, csv_files, database, readers
+from landfall.sources import compaction, country_folders, csv_files, database, readers
 from landfall.sources.deliveries import read_delivery
 from landfall.sources.warehouse import MODES, Warehouse
 from landfall.streaming import loads as streaming_loads
@@ -80,13 +81,18 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Load the five sources and build the star model."""
+    """Load any of the five sources, and bring the star model up to date."""
+    choices = run.Choices(
+        airport_filters=HOME_AIRPORTS if args.airports_with is None else dict(args.airports_with),
+        country=args.country,
+        split_into=args.split_into,
+        sheet_tables=dict(args.sheet) or SHEET_TABLES,
+    )
     report = run.load_warehouse(
         _warehouse(spark, args),
         run.Sources(*(getattr(args, source.name) for source in fields(run.Sources))),
         args.mode,
-        airport_filters=HOME_AIRPORTS if args.airports_with is None else dict(args.airports_with),
-        country=args.country,
+        choices,
         statements=args.sql,
         run_id=args.run_id,
     )
@@ -149,14 +155,15 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> None:
 def _push(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append tables to the SQL database named by spark.landfall.jdbc.url."""
     warehouse, target = _warehouse(spark, args), database.configured_database(spark)
-    for table in [TABLES[name] for name in args.table] or schemas.WAREHOUSE_TABLES:
-        rows = warehouse.read(table, with_id=False)
-        database.append_rows(rows, target, table.name, args.batch_size)
+    tables = [TABLES[name] for name in args.table] or schemas.WAREHOUSE_TABLES
+    external.push_tables(
+        warehouse, target, tables, with_ids=not args.without_ids, batch_size=args.batch_size
+    )
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Rewrite a table that many small loads have filled as a single load."""
-    _warehouse(spark, args).compact(TABLES[args.table])
+    """Merge the small files that many loads have left in a table."""
+    compaction.compact(_warehouse(spark, args), TABLES[args.table], args.file_bytes)
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -262,9 +269,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add = command(_load, stored, of_country)
     for source in fields(run.Sources):
-        add(f"--{source.name}", type=_source, required=True, metavar="SOURCE")
+        add(f"--{source.name}", type=_source, metavar="SOURCE")
     add("--mode", choices=MODES, required=True)
     add("--airports-with", type=_pair, nargs="*", metavar="COLUMN=VALUE", help="none keeps all")
+    add("--split-into", metavar="FOLDER", help="first split the temperatures by country, to here")
+    add("--sheet", type=_pair, action="append", default=[], help="SHEET=TABLE; by default all six")
     add("--sql", action="append", default=[], help="a statement to run at the end")
     add("--run-id", help="repeat the id of a stopped run to resume it")
 
@@ -289,8 +298,11 @@ def _parser() -> argparse.ArgumentParser:
     add = command(_push, stored)
     add("--table", choices=list(TABLES), action="append", default=[], help="by default all ten")
     add("--batch-size", type=int, default=database.BATCH_SIZE)
+    add("--without-ids", action="store_true", help="for tables that number their own rows")
+
+    add = command(_compact, stored, of_table)
+    add("--file-bytes", type=int, default=compaction.TARGET_FILE_BYTES, help="the size to aim at")
 
-    command(_compact, stored, of_table)
     command(_unused, stored, of_table)
     command(_reset, stored)
 
@@ -303,5 +315,5 @@ def _parser() -> argparse.ArgumentParser:
     add("root")
 
     add = command(_inspect_temperatures, of_country)
-    add("root")
+    add("root", type=_source, help="delivered country folders, or folders=PATH for those of a split")
     return parser

@@ -12,19 +12,15 @@ from pyspark.sql import DataFrame
 
 from landfall import schemas
 from landfall.concurrency import run_together
-from landfall.errors import EmptySourceError, MissingSourceError
-from landfall.functions.sqltext import exprs, literal
+from landfall.errors import EmptySourceError
+from landfall.functions.sqltext import literal
 from landfall.operators.columns import union_all
 from landfall.plans.cleaning.airports import HOME_AIRPORTS, clean_airports
 from landfall.plans.cleaning.demographics import clean_demographics
 from landfall.plans.cleaning.immigration import clean_immigration
-from landfall.plans.cleaning.labels import SHEET_TABLES, read_labels
+from landfall.plans.cleaning.labels import SHEET_TABLES, read_labels, require_sheets
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
-from landfall.sources.country_folders import (
-    read_country_folders,
-    read_delivered_folders,
-    split_by_country,
-)
+from landfall.sources.country_folders import read_country, split_by_country
 from landfall.sources.deliveries import read_delivery
 from landfall.sources.load_log import Load
 from landfall.sources.readers import Source, read_source, with_enough_tasks
@@ -88,17 +84,17 @@ def load_temperatures(
 ) -> Load:
     """Load one country's temperatures.
 
-    With `split_into`, the source is first split into country folders under that new path, for
-    the sake of later loads. Of such folders only the country's own is read.
+    With `split_into`, the source is first split into country folders under that path, for the
+    sake of later loads. That replaces an earlier or stopped split there, and nothing else. Of such
+    folders only the country's own is read.
     """
 
     def rows() -> DataFrame:
         if split_into:
-            split_by_country(warehouse.spark, source, split_into)
-        if split_into or source.format == "folders":
-            raw = read_country_folders(warehouse.spark, split_into or source.path, country)
-        elif source.format == "delivery":
-            raw = read_delivered_folders(warehouse.spark, source.path, country)
+            split_by_country(warehouse.spark, source, split_into, "overwrite")
+            raw = read_country(warehouse.spark, Source(split_into, "folders"), country)
+        elif source.format in ("folders", "delivery"):
+            raw = read_country(warehouse.spark, source, country)
         else:
             raw = read_raw(warehouse, source, schemas.RAW_TEMPERATURE)
         return clean_temperatures(raw, country)
@@ -119,9 +115,9 @@ def load_labels(
     if all(earlier):
         return earlier[:-1]
 
-    sheets = read_labels(read_raw(warehouse, source, schemas.LABEL_SHEETS, mode, key), sheet_tables)
-    mapped = sheets.where("table_name IS NOT NULL")
-    _require_sheets(mapped, sheet_tables)
+    sheets = read_raw(warehouse, source, schemas.LABEL_SHEETS, mode, key)
+    require_sheets(sheets, sheet_tables)
+    mapped = read_labels(sheets, sheet_tables).where("table_name IS NOT NULL")
 
     def store(table: schemas.LabelTable) -> Load:
         rows = mapped.where(f"table_name = {literal(table.name)} AND clean_code IS NOT NULL")
@@ -152,15 +148,6 @@ def stored_labels(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _require_sheets(mapped: DataFrame, sheet_tables: Mapping[str, str]) -> None:
-    codes = dict(mapped.groupBy("sheet").agg(*exprs("count(clean_code)")).take(len(sheet_tables)))
-    for sheet in sheet_tables:
-        if sheet not in codes:
-            raise MissingSourceError(f"The workbook has no sheet {sheet!r}")
-        if not codes[sheet]:
-            raise EmptySourceError(f"Sheet {sheet!r} has no usable row")
-
-
 def read_raw(
     warehouse: Warehouse,
     source: Source,

@@ -1,23 +1,32 @@
 """Trial loads: each runs a load into a new scratch warehouse and returns what was stored."""
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import schemas
-from landfall.functions.sqltext import inline_table
+from landfall.functions.sqltext import exprs, inline_table, listed, sql
 from landfall.operators.columns import dates_as_text
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.cleaning.immigration import clean_immigration
+from landfall.plans.cleaning.labels import SHEET_TABLES
 from landfall.plans.dataset import Dataset
-from landfall.plans.loading import loads, run, star
+from landfall.plans.loading import external, loads, run, star
 from landfall.plans.places.cities import with_city_temperature
 from landfall.sources import database
-from landfall.sources.line_archive import unpack_delivery
+from landfall.sources.compaction import TARGET_FILE_BYTES, compact
+from landfall.sources.country_folders import read_country_folders
+from landfall.sources.line_archive import unpack_delivery, unpack_temperatures
 from landfall.sources.readers import Source, read_source
 from landfall.sources.scratch import scratch_folder
 from landfall.sources.warehouse import Warehouse, scratch_warehouse
 
+ARRIVALS_BY_MONTH = replace(
+    schemas.IMMIGRATION, partitioned_by=("arrival_year", "arrival_month"), bucketed=False
+)
+
 STATE_SUMMARY_SQL = (
     """
     CREATE TABLE state_summary USING parquet AS
@@ -44,11 +53,8 @@ def load_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_immigration_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the fact table from delivered CSV files, binding each file by its own header."""
-    folder = f"{scratch_folder(spark)}/files"
-    archive = Dataset(spark, data_dir).raw(schemas.LINE_ARCHIVE)
-    unpack_delivery(archive, schemas.RAW_IMMIGRATION, folder)
     warehouse = scratch_warehouse(spark)
-    loads.load_immigration(warehouse, Source(folder, "delivery"))
+    loads.load_immigration(warehouse, _delivered(Dataset(spark, data_dir), schemas.RAW_IMMIGRATION))
     return _stored(warehouse, schemas.IMMIGRATION)
 
 
@@ -88,9 +94,77 @@ def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole load, and return each arrival with its labels and its state's figures."""
-    stored = _loaded_warehouse(spark, data_dir).read(star.ARRIVAL_STAR)
-    shown = ["cicid", "arrival_date", "addr_code", *star.LABEL_COLUMNS, *star.STATE_COLUMNS]
-    return dates_as_text(stored.selectExpr(*shown))
+    return _decoded_arrivals(_loaded_warehouse(spark, data_dir))
+
+
+def load_single_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append delivered airports, then more arrivals, to a loaded warehouse; return its star model."""
+    data, warehouse = Dataset(spark, data_dir), _loaded_warehouse(spark, data_dir)
+    for sources in (
+        run.Sources(airports=_delivered(data, schemas.RAW_AIRPORT)),
+        run.Sources(immigration=data.source(schemas.RAW_IMMIGRATION_UPDATES)),
+    ):
+        run.load_warehouse(warehouse, sources, "append")
+    return _decoded_arrivals(warehouse)
+
+
+def run_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw tables with a split but no flag labels, then the delivered files with those."""
+    data, warehouse = Dataset(spark, data_dir), scratch_warehouse(spark)
+    flags = {s: table for s, table in SHEET_TABLES.items() if table == schemas.FLAG_MEANING.name}
+    first = run.Choices(
+        split_into=f"{scratch_folder(spark)}/countries",
+        sheet_tables=dict(SHEET_TABLES.items() - flags.items()),
+    )
+    delivered = run.Sources(
+        immigration=_delivered(data, schemas.RAW_IMMIGRATION),
+        demographics=_delivered(data, schemas.RAW_DEMOGRAPHIC),
+        airports=_delivered(data, schemas.RAW_AIRPORT),
+        temperatures=_delivered(data, schemas.RAW_TEMPERATURE),
+        labels=data.source(schemas.LABEL_SHEETS),
+    )
+    return _run_and_count(1, warehouse, sources_in(data), first).union(
+        _run_and_count(2, warehouse, delivered, run.Choices(sheet_tables=flags))
+    )
+
+
+def compact_fact_table(
+    spark: SparkSession, data_dir: str, target_bytes: int = TARGET_FILE_BYTES
+) -> DataFrame:
+    """Compact a fact table of two loads, and compare each month's rows and files with before."""
+    data, warehouse, table = Dataset(spark, data_dir), scratch_warehouse(spark), ARRIVALS_BY_MONTH
+    warehouse.write(table, data.arrivals())
+    warehouse.write(table, data.updates())
+    month = listed(table.partitioned_by)
+    digest = f"unhex(md5(to_json(struct({listed(table.columns)})))) AS digest"
+
+    def digests() -> DataFrame:
+        return warehouse.read(table).selectExpr(*table.partitioned_by, "id", digest)
+
+    old_rows, old_files = checkpoint(digests()), checkpoint(warehouse.files(table))
+    compact(warehouse, table, target_bytes)
+    return sql(
+        f"""
+        SELECT {month}, rows_before, rows_after, changed_rows, files_before, files_after,
+               bytes_before
+        FROM (
+            SELECT {month}, count(old.digest) AS rows_before, count(new.digest) AS rows_after,
+                   count_if(old.digest IS DISTINCT FROM new.digest) AS changed_rows
+            FROM {{old_rows}} AS old FULL JOIN {{new_rows}} AS new USING ({month}, id) GROUP BY ALL
+        )
+        LEFT JOIN (
+            SELECT {month}, count(*) AS files_before, sum(file_size) AS bytes_before
+            FROM {{old_files}} GROUP BY ALL
+        ) USING ({month})
+        LEFT JOIN (
+            SELECT {month}, count(*) AS files_after FROM {{new_files}} GROUP BY ALL
+        ) USING ({month})
+        """,
+        old_rows=old_rows,
+        new_rows=digests(),
+        old_files=old_files,
+        new_files=warehouse.files(table),
+    )
 
 
 def star_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,9 +208,8 @@ def run_star_sql(
 
 def reset_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the warehouse, drop its ten tables and create them anew, looking at each step."""
-    root = _loaded_warehouse(spark, data_dir).root
-    warehouse = Warehouse(spark, root)
-    run.create_tables(warehouse)
+    warehouse = _loaded_warehouse(spark, data_dir)
+    run.create_tables(Warehouse(spark, warehouse.root))
     before = checkpoint(
         run.table_counts(warehouse).selectExpr("table_name", "row_count AS rows_before")
     )
@@ -175,16 +248,27 @@ def surrogate_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.table_counts(_with_both_deliveries(spark, data_dir), [schemas.IMMIGRATION])
 
 
-def append_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the cleaned airports to the configured SQL database, and read its table back."""
-    return _through_database(Dataset(spark, data_dir).airports(), schemas.AIRPORT_CODE)
+def append_jdbc(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the cleaned airports to a database table, by default a new one, and read it back."""
+    return _through_database(Dataset(spark, data_dir).airports(), schemas.AIRPORT_CODE, table)
 
 
-def append_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the cleaned arrivals to the configured SQL database, and read its table back."""
+def append_to_database(spark: SparkSession, data_dir: str, table: str | None = None) -> DataFrame:
+    """Append the cleaned arrivals to a database table, by default a new one, and read it back."""
     source = Dataset(spark, data_dir).source(schemas.RAW_IMMIGRATION)
     arrivals = clean_immigration(read_source(spark, source, schemas.RAW_IMMIGRATION))
-    return _through_database(arrivals, schemas.IMMIGRATION)
+    return _through_database(arrivals, schemas.IMMIGRATION, table)
+
+
+def load_database_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all sources and the next delivery into ten new database tables that make their ids."""
+    data, target = Dataset(spark, data_dir), database.configured_database(spark, or_trial=True)
+    names = {table.name: _trial_name(table) for table in schemas.WAREHOUSE_TABLES}
+    external.create_tables(spark, target, names)
+    updates = run.Sources(immigration=data.source(schemas.RAW_IMMIGRATION_UPDATES))
+    for sources in (sources_in(data), updates):
+        external.load_database(spark, sources, target, names)
+    return external.table_figures(spark, target, names)
 
 
 def sources_in(data: Dataset) -> run.Sources:
@@ -215,8 +299,49 @@ def _stored(warehouse: Warehouse, table: schemas.Table) -> DataFrame:
     return dates_as_text(warehouse.read(table, with_id=False))
 
 
-def _through_database(rows: DataFrame, table: schemas.Table) -> DataFrame:
+def _decoded_arrivals(warehouse: Warehouse) -> DataFrame:
+    shown = ["cicid", "arrival_date", "addr_code", *star.LABEL_COLUMNS, *star.STATE_COLUMNS]
+    return dates_as_text(warehouse.read(star.ARRIVAL_STAR).selectExpr(*shown))
+
+
+def _delivered(data: Dataset, table: schemas.RawTable) -> Source:
+    """A source's archived lines, laid out as the files that were delivered."""
+    archive, folder = data.raw(schemas.LINE_ARCHIVE), f"{scratch_folder(data.spark)}/files"
+    if table is schemas.RAW_TEMPERATURE:
+        unpack_temperatures(archive, folder)
+    else:
+        unpack_delivery(archive, table, folder)
+    return Source(folder, "delivery")
+
+
+def _run_and_count(
+    number: int, warehouse: Warehouse, sources: run.Sources, choices: run.Choices
+) -> DataFrame:
+    before = checkpoint(run.table_counts(warehouse))
+    run.load_warehouse(warehouse, sources, "append", choices)
+    split = choices.split_into and read_country_folders(warehouse.spark, choices.split_into).count()
+    decoded = warehouse.read(star.ARRIVAL_STAR).where("arrival_flag_meaning IS NOT NULL").count()
+    figures = sql(
+        f"""
+        SELECT {number} AS run, table_name, now.row_count - earlier.row_count AS rows_added,
+               now.row_count,
+               IF(table_name = 'global_temperature', {split or 0}L, NULL) AS split_rows,
+               IF(table_name = 'immigration', {decoded}L, NULL) AS flags_decoded
+        FROM {{after}} AS now JOIN {{before}} AS earlier USING (table_name)
+        """,
+        before=before,
+        after=run.table_counts(warehouse),
+    )
+    return checkpoint(figures)
+
+
+def _trial_name(table: schemas.Table) -> str:
+    return f"trial_{uuid.uuid4().hex[:12]}_{table.name}"
+
+
+def _through_database(rows: DataFrame, table: schemas.Table, name: str | None) -> DataFrame:
     target = database.configured_database(rows.sparkSession, or_trial=True)
-    database.append_rows(rows, target, table.name)
-    stored = database.read_rows(rows.sparkSession, target, table.name)
+    name = name or _trial_name(table)
+    database.append_rows(rows, target, name)
+    stored = database.read_rows(rows.sparkSession, target, name)
     return dates_as_text(stored.selectExpr(*table.columns))

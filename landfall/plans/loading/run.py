@@ -3,18 +3,21 @@
 import logging
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from landfall.concurrency import run_together
+from landfall.errors import MissingSourceError
 from landfall.functions.sqltext import exprs, inline_table, literal, literals
 from landfall.operators.columns import union_all
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.cleaning.airports import HOME_AIRPORTS
+from landfall.plans.cleaning.labels import SHEET_TABLES
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY
 from landfall.plans.loading import loads
-from landfall.plans.loading.star import STAR_TABLES, build_star_model
+from landfall.plans.loading.star import STAR_TABLES, build_star_model, unloaded_tables
 from landfall.schemas import WAREHOUSE_TABLES, Table
 from landfall.sources.readers import Source
 from landfall.sources.warehouse import Warehouse
@@ -24,18 +27,28 @@ logger = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Sources:
-    """The five sources of a run."""
+    """The sources of a run. The tables of one that is left out stay as they are."""
 
-    immigration: Source
-    demographics: Source
-    airports: Source
-    temperatures: Source
-    labels: Source
+    immigration: Source | None = None
+    demographics: Source | None = None
+    airports: Source | None = None
+    temperatures: Source | None = None
+    labels: Source | None = None
+
+
+@dataclass(frozen=True)
+class Choices:
+    """What a run takes from its sources; the functions in `loads` describe each choice."""
+
+    airport_filters: Mapping[str, object] = field(default_factory=HOME_AIRPORTS.copy)
+    country: str = HOME_COUNTRY
+    split_into: str | None = None
+    sheet_tables: Mapping[str, str] = field(default_factory=SHEET_TABLES.copy)
 
 
 @dataclass(frozen=True)
 class RunReport:
-    """The rows that a run stored per table, and the result of its last SQL statement."""
+    """The rows that a run stored in each table it wrote, and the result of its last SQL statement."""
 
     run_id: str
     rows_stored: dict[str, int]
@@ -54,38 +67,51 @@ def drop_tables(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_TABLES
         warehouse.drop(table)
 
 
+def load_sources(
+    warehouse: Warehouse, sources: Sources, mode: str, choices: Choices, key: str | None = None
+) -> None:
+    """Load the given sources side by side. If one fails, the others still finish."""
+    jobs = [
+        partial(load, warehouse, source, *options, mode=mode, key=key)
+        for source, load, *options in (
+            (sources.immigration, loads.load_immigration),
+            (sources.demographics, loads.load_demographics),
+            (sources.airports, loads.load_airports, choices.airport_filters),
+            (sources.temperatures, loads.load_temperatures, choices.country, choices.split_into),
+            (sources.labels, loads.load_labels, choices.sheet_tables),
+        )
+        if source
+    ]
+    if not jobs:
+        raise MissingSourceError("A run needs at least one source")
+    run_together(warehouse.spark, jobs)
+
+
 def load_warehouse(
     warehouse: Warehouse,
     sources: Sources,
     mode: str,
-    airport_filters: Mapping[str, object] = HOME_AIRPORTS,
-    country: str = HOME_COUNTRY,
+    choices: Choices = Choices(),
     statements: Sequence[str] = (),
     run_id: str | None = None,
 ) -> RunReport:
-    """Create the tables, load the five sources side by side, build the star model, then run SQL.
+    """Create the tables, load one or more sources, bring the star model up to date, then run SQL.
 
-    If a load fails, the others still finish and the run ends there. Calling again with the same
-    `run_id` does only what is missing.
+    If a load fails, the run ends before the star model. Calling again with the same `run_id` does
+    only what is missing.
     """
     run_id = run_id or uuid.uuid4().hex
     logger.info("Run %s started; pass this id to resume it", run_id)
     create_tables(warehouse)
-    run = {"mode": mode, "key": run_id}
-    run_together(
-        warehouse.spark,
-        [
-            lambda: loads.load_immigration(warehouse, sources.immigration, **run),
-            lambda: loads.load_demographics(warehouse, sources.demographics, **run),
-            lambda: loads.load_airports(warehouse, sources.airports, airport_filters, **run),
-            lambda: loads.load_temperatures(warehouse, sources.temperatures, country, **run),
-            lambda: loads.load_labels(warehouse, sources.labels, **run),
-        ],
-    )
-    build_star_model(warehouse, run_id)
+    load_sources(warehouse, sources, mode, choices, run_id)
+    if waiting := unloaded_tables(warehouse):
+        logger.warning("The star model waits for a first load of %s", ", ".join(waiting))
+    else:
+        build_star_model(warehouse, run_id)
     rows_stored = {
-        table.name: warehouse.completed(table, run_id).rows
-        for table in (*WAREHOUSE_TABLES, *STAR_TABLES)
+        table.name: load.rows
+        for table in (*WAREHOUSE_TABLES, *filter(warehouse.has_folder, STAR_TABLES))
+        if (load := warehouse.completed(table, run_id))
     }
     return RunReport(run_id, rows_stored, run_statements(warehouse, statements))
 

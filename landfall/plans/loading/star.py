@@ -3,6 +3,8 @@
 Every parent is first reduced to one row per key, so no join adds or loses a row.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -21,11 +23,10 @@ from landfall.schemas import (
     GLOBAL_TEMPERATURE,
     IMMIGRATION,
     LABEL_KEYS,
-    WAREHOUSE_TABLES,
+    LABEL_TABLES,
     ForeignKey,
     Table,
 )
-from landfall.sources.load_log import Load
 from landfall.sources.warehouse import Warehouse
 
 LABEL_COLUMNS = {key.decoded_as: "string" for key in LABEL_KEYS}
@@ -68,34 +69,54 @@ def arrival_star(
     return _with_state(_decoded(arrivals, in_force), states)
 
 
-def build_star_model(warehouse: Warehouse, key: str | None = None) -> list[Load]:
-    """Rebuild `arrival_star` and `city_star` from the warehouse's ten tables.
+def unloaded_tables(warehouse: Warehouse) -> list[str]:
+    """The tables that the star model still waits for. A label table may stay empty."""
+    needed = (IMMIGRATION, DEMOGRAPHIC, AIRPORT_CODE, GLOBAL_TEMPERATURE)
+    return [table.name for table in needed if not warehouse.latest_load(table)]
 
-    All ten must have a completed load; with `key`, one of that same run.
+
+def build_star_model(warehouse: Warehouse, key: str | None = None) -> None:
+    """Bring `arrival_star` and `city_star` up to date with the warehouse's ten tables.
+
+    A star table is left alone if nothing that it is made of has changed. If arrivals were only
+    appended, just those are decoded and appended. Anything else rebuilds it.
     """
-    waiting = [
-        table.name
-        for table in WAREHOUSE_TABLES
-        if not (warehouse.completed(table, key) if key else warehouse.latest_load(table))
-    ]
-    if waiting:
+    if waiting := unloaded_tables(warehouse):
         raise LoadError(f"The star model needs a completed load of {', '.join(waiting)}")
+    refreshes = (_refresh_arrivals, _refresh_cities)
+    run_together(warehouse.spark, [partial(refresh, warehouse, key) for refresh in refreshes])
+
+
+def _versions(warehouse: Warehouse, tables: Sequence[Table]) -> dict[str, int]:
+    return {table.name: warehouse.version(table) for table in tables}
+
+
+def _refresh_arrivals(warehouse: Warehouse, key: str | None) -> None:
+    dimensions = _versions(warehouse, [DEMOGRAPHIC, AIRPORT_CODE, *LABEL_TABLES])
+    versions = dimensions | _versions(warehouse, [IMMIGRATION])
+    reflected = warehouse.built_from(ARRIVAL_STAR)
+    if reflected == versions:
+        return
+    appended = None
+    if dimensions.items() <= reflected.items():
+        appended = warehouse.appended_since(IMMIGRATION, reflected[IMMIGRATION.name])
+    rows = arrival_star(
+        warehouse.read(IMMIGRATION) if appended is None else appended,
+        stored_labels(warehouse),
+        warehouse.read(DEMOGRAPHIC),
+        warehouse.read(AIRPORT_CODE),
+    )
+    staged = warehouse.stage(ARRIVAL_STAR, rows, "overwrite" if appended is None else "append", key)
+    warehouse.publish(replace(staged, built_from=versions))
+
 
-    def arrivals() -> Load:
-        rows = arrival_star(
-            warehouse.read(IMMIGRATION),
-            stored_labels(warehouse),
-            warehouse.read(DEMOGRAPHIC),
-            warehouse.read(AIRPORT_CODE),
-        )
-        return warehouse.write(ARRIVAL_STAR, rows, "overwrite", key)
-
-    def cities() -> Load:
-        temperatures = warehouse.read(GLOBAL_TEMPERATURE)
-        rows = with_city_temperature(warehouse.read(DEMOGRAPHIC), temperatures)
-        return warehouse.write(CITY_STAR, rows, "overwrite", key)
-
-    return run_together(warehouse.spark, [arrivals, cities])
+def _refresh_cities(warehouse: Warehouse, key: str | None) -> None:
+    versions = _versions(warehouse, [DEMOGRAPHIC, GLOBAL_TEMPERATURE])
+    if warehouse.built_from(CITY_STAR) == versions:
+        return
+    rows = with_city_temperature(warehouse.read(DEMOGRAPHIC), warehouse.read(GLOBAL_TEMPERATURE))
+    staged = warehouse.stage(CITY_STAR, rows, "overwrite", key)
+    warehouse.publish(replace(staged, built_from=versions))
 
 
 def _decoded(arrivals: DataFrame, in_force: DataFrame) -> DataFrame:

@@ -3,14 +3,16 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.errors import LoadError, SettingError
+from landfall.errors import ColumnError, LoadError, SettingError
 from landfall.operators.columns import nan_as_null
+from landfall.schemas import Columns
 from landfall.sources.scratch import runs_in_one_process
 
 logger = logging.getLogger(__name__)
@@ -19,6 +21,15 @@ BATCH_SIZE = 400
 STAGING_ATTEMPTS = 3
 SETTING_PREFIX = "spark.landfall.jdbc"
 
+# The SQL standard's names for the warehouse's types, with a text length that databases allow.
+_STANDARD_TYPES = {
+    "string": "VARCHAR(32000)",
+    "int": "INTEGER",
+    "bigint": "BIGINT",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -47,12 +58,30 @@ def configured_database(spark: SparkSession, or_trial: bool = False) -> Database
     return Database(f"jdbc:derby:memory:landfall_{uuid.uuid4().hex};create=true")
 
 
+def create_table(
+    spark: SparkSession, database: Database, table: str, columns: Columns, generated_id: bool
+) -> None:
+    """Create a table in standard SQL; with `generated_id`, one that numbers its own rows."""
+    _check_name(table)
+    with _connect(spark, database) as connection:
+        declared = [f"{connection.quoted(name)} {_STANDARD_TYPES[columns[name]]}" for name in columns]
+        if generated_id:
+            declared.insert(0, f"{connection.quoted('id')} INTEGER GENERATED ALWAYS AS IDENTITY")
+        connection.execute(f"CREATE TABLE {table} ({', '.join(declared)})")
+
+
 def append_rows(
-    rows: DataFrame, database: Database, table: str, batch_size: int = BATCH_SIZE
+    rows: DataFrame,
+    database: Database,
+    table: str,
+    batch_size: int = BATCH_SIZE,
+    optional: Collection[str] = (),
 ) -> int:
-    """Append rows by column name, creating the table if it is absent, and return their number.
+    """Append rows by column name, and return their number. NaN is stored as null.
 
-    Rows without an `id` column get new ids, and NaN is stored as null.
+    An absent table is created, with an `id`. One that exists keeps its definition and may lack the
+    `optional` columns. Rows that bring no `id` are numbered only if the table has such a column
+    and does not fill it itself.
 
     Each task commits on its own, so a failed job would leave part of the rows and a retried task
     could insert its rows twice. The tasks therefore fill a staging table, and its rows move to
@@ -60,25 +89,32 @@ def append_rows(
     """
     _check_name(table)
     expected = rows.count()
-    rows = nan_as_null(rows).repartition(database.connections)
-    needs_ids = "id" not in rows.columns
-    _insert((_with_ids(rows, 1) if needs_ids else rows).limit(0), database, table, batch_size)
+    tasks = max(1, min(database.connections, expected // batch_size))
+    rows = nan_as_null(rows).repartition(tasks)
+    has_ids = "id" in rows.columns
+    model = (rows if has_ids else _with_ids(rows, 1, tasks)).limit(0)
+    model.write.jdbc(database.url, table, mode="ignore", properties=dict(database.properties))
 
     with _connect(rows.sparkSession, database) as connection:
-        target = connection.column_names(table)
-        if needs_ids:
-            (last_id,) = connection.numbers(f"SELECT MAX({target['id']}) FROM {table}")
-            rows = _with_ids(rows, last_id + 1)
+        target = connection.columns(table)
+        absent = [name for name in rows.columns if name.lower() not in target]
+        if unknown := [name for name in absent if name not in optional]:
+            raise ColumnError(f"Database table {table} has no column {', '.join(unknown)}")
+        rows = rows.drop(*absent)
+        if not has_ids and "id" in target and not target["id"].is_generated:
+            (last_id,) = connection.numbers(f"SELECT MAX({target['id'].name}) FROM {table}")
+            rows = _with_ids(rows, last_id + 1, tasks)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{table}_{uuid.uuid4().hex[:12]}"
             _insert(rows.limit(0), database, staging, batch_size)
             try:
                 _insert(rows, database, staging, batch_size)
                 if connection.numbers(f"SELECT COUNT(*) FROM {staging}") == [expected]:
-                    staged = connection.column_names(staging)
+                    staged = connection.columns(staging)
+                    values = (column.value_for(target[name]) for name, column in staged.items())
                     connection.execute(
-                        f"INSERT INTO {table} ({', '.join(target[name] for name in staged)}) "
-                        f"SELECT {', '.join(staged.values())} FROM {staging}"
+                        f"INSERT INTO {table} ({', '.join(target[name].name for name in staged)}) "
+                        f"SELECT {', '.join(values)} FROM {staging}"
                     )
                     logger.info("Appended %d rows to database table %s", expected, table)
                     return expected
@@ -91,7 +127,7 @@ def read_rows(spark: SparkSession, database: Database, table: str) -> DataFrame:
     """Read a table that `append_rows` filled, with one connection per range of ids."""
     _check_name(table)
     with _connect(spark, database) as connection:
-        id_column = connection.column_names(table)["id"]
+        id_column = connection.columns(table)["id"].name
         first, last = connection.numbers(f"SELECT MIN({id_column}), MAX({id_column}) FROM {table}")
     return spark.read.jdbc(
         database.url,
@@ -104,8 +140,24 @@ def read_rows(spark: SparkSession, database: Database, table: str) -> DataFrame:
     )
 
 
-def _with_ids(rows: DataFrame, first_id: int) -> DataFrame:
-    return rows.selectExpr(f"{first_id} + monotonically_increasing_id() AS id", "*")
+def count_values(
+    spark: SparkSession, database: Database, table: str, columns: Iterable[str]
+) -> tuple[int, int, int]:
+    """Let the database count a table's rows, its distinct ids and the values in some columns."""
+    _check_name(table)
+    with _connect(spark, database) as connection:
+        found = connection.columns(table)
+        counts = ", ".join(f"COUNT({found[name].name})" for name in columns)
+        rows, ids, *filled = connection.numbers(
+            f"SELECT COUNT(*), COUNT(DISTINCT {found['id'].name}), {counts} FROM {table}"
+        )
+    return rows, ids, sum(filled)
+
+
+def _with_ids(rows: DataFrame, first_id: int, tasks: int) -> DataFrame:
+    """The tasks, which have equal shares, take numbers in turn, so that 32-bit ids go a long way."""
+    row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
+    return rows.selectExpr(f"{first_id} + ({row_in_task}) * {tasks} + spark_partition_id() AS id", "*")
 
 
 def _check_name(table: str) -> None:
@@ -118,6 +170,18 @@ def _insert(rows: DataFrame, database: Database, table: str, batch_size: int) ->
     rows.write.jdbc(database.url, table, mode="append", properties=properties)
 
 
+class _Column(NamedTuple):
+    name: str
+    type_name: str
+    is_generated: bool
+
+    def value_for(self, target: "_Column") -> str:
+        """Spark stages text as a large object in some databases, which need a cast to store it."""
+        if self.type_name == "CLOB" and target.type_name != "CLOB":
+            return f"CAST({self.name} AS {_STANDARD_TYPES['string']})"
+        return self.name
+
+
 class _Connection:
     """Runs the few control statements that Spark's JDBC source has no method for."""
 
@@ -134,11 +198,19 @@ class _Connection:
         result.next()
         return [result.getLong(i + 1) for i in range(result.getMetaData().getColumnCount())]
 
-    def column_names(self, table: str) -> dict[str, str]:
-        """The table's quoted column names by their lower-case form."""
-        columns = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
-        names = [columns.getColumnName(i + 1) for i in range(columns.getColumnCount())]
-        return {name.lower(): f"{self._quote}{name}{self._quote}" for name in names}
+    def quoted(self, name: str) -> str:
+        return f"{self._quote}{name}{self._quote}"
+
+    def columns(self, table: str) -> dict[str, _Column]:
+        """The table's columns, with their quoted names, by their names in lower case."""
+        found = self._statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+        names = {n: found.getColumnName(n) for n in range(1, found.getColumnCount() + 1)}
+        return {
+            name.lower(): _Column(
+                self.quoted(name), found.getColumnTypeName(n).upper(), found.isAutoIncrement(n)
+            )
+            for n, name in names.items()
+        }
 
 
 @contextmanager

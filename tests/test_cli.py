@@ -4,8 +4,21 @@ import pytest
 
 from landfall import catalog
 from landfall.cli import main
-from landfall.schemas import RAW_IMMIGRATION
-from tests.builders import parquet_source, record, text_file
+from landfall.plans.records.merge import CURRENT_RECORDS
+from landfall.schemas import DEMOGRAPHIC, RAW_IMMIGRATION
+from landfall.sources.warehouse import Warehouse
+from tests.builders import parquet_source, record, rows_of, text_file
+
+
+def source_options(data_dir):
+    sources = {
+        "immigration": "raw_immigration",
+        "demographics": "raw_demographic",
+        "airports": "raw_airport",
+        "temperatures": "raw_temperature",
+        "labels": "label_sheets",
+    }
+    return [f"--{name}={data_dir}/{table}.parquet" for name, table in sources.items()]
 
 
 @pytest.fixture
@@ -30,15 +43,7 @@ def test_a_query_result_can_be_saved(spark, run, sample_dir, tmp_path):
 
 
 def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_path):
-    root = tmp_path / "warehouse"
-    sources = {
-        "immigration": "raw_immigration",
-        "demographics": "raw_demographic",
-        "airports": "raw_airport",
-        "temperatures": "raw_temperature",
-        "labels": "label_sheets",
-    }
-    options = [f"--{name}={awkward_dir}/{table}.parquet" for name, table in sources.items()]
+    root, options = tmp_path / "warehouse", source_options(awkward_dir)
     loaded = run("load", root, "--mode=overwrite", *options, "--sql=SELECT mode FROM flight_mode")
     assert "flight_mode2\n" in loaded and "|Sea|" in loaded
     assert "|port_code|port_code|" in run("check-keys", root)
@@ -50,10 +55,14 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
 
     url = "jdbc:derby:memory:pushed;create=true"
     configure("spark.landfall.jdbc.url", url)
-    run("push", root, "--table=flight_mode", "--table=port_code")
+    run("push", root, "--table=flight_mode", "--table=port_code", "--table=demographic")
     assert spark.read.jdbc(url, "flight_mode").count() == 2
     assert spark.read.jdbc(url, "port_code").columns == ["id", "code_id", "port", "row_no"]
+    stored = Warehouse(spark, str(root)).read(DEMOGRAPHIC)
+    assert rows_of(spark.read.jdbc(url, "demographic"), "id", "city") == rows_of(stored, "id", "city")
 
+    one_sheet = run("load", root, "--mode=append", options[-1], "--sheet=I94MODE=flight_mode")
+    assert one_sheet.startswith("flight_mode2\narrival_star")
     run("compact", root, "flight_mode")
     assert "flight_mode/load_id=000001-" in run("unused", root, "flight_mode")
 
@@ -61,6 +70,26 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
     assert "|0|" in run("sql", root, "--database=cli", "SELECT count(*) FROM immigration")
 
 
+def test_a_merge_or_a_stream_after_a_load_starts_from_the_loaded_records(
+    spark, run, sample_dir, tmp_path
+):
+    merged, streamed = tmp_path / "merged", tmp_path / "streamed"
+    updates = f"{sample_dir}/raw_immigration_updates.parquet"
+    for root in (merged, streamed):
+        run("load", root, "--mode=overwrite", source_options(sample_dir)[0])
+    actions = run("merge", merged, updates)
+    assert "|inserted|597|" in actions and "|updated|614|" in actions
+    spark.read.parquet(updates).repartition(2).write.parquet(str(tmp_path / "landing"))
+    run("stream", streamed, "current-records", tmp_path / "landing", "--files-per-batch=1")
+
+    first, second = (
+        Warehouse(spark, str(root)).read(CURRENT_RECORDS, with_id=False)
+        for root in (merged, streamed)
+    )
+    assert first.count() == second.count() == 19_899
+    assert first.exceptAll(second).isEmpty()
+
+
 def test_merged_and_streamed_records_share_a_table(run, tmp_path):
     root = tmp_path / "warehouse"
     first = parquet_source(tmp_path / "first", RAW_IMMIGRATION, [record(1), record(2)])

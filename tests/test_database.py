@@ -5,7 +5,8 @@ import math
 
 import pytest
 
-from landfall.errors import SettingError
+from landfall.errors import ColumnError, SettingError
+from landfall.plans.loading import queries
 from landfall.sources import database
 from tests.builders import frame, rows_of
 
@@ -35,6 +36,31 @@ def test_values_survive_and_ids_stay_unique_over_appends(spark, target):
     assert user_tables(spark, target) == ["THINGS"]
 
 
+@pytest.mark.parametrize("id_column", ["id INT GENERATED ALWAYS AS IDENTITY,", "id INT,", ""])
+def test_an_existing_table_keeps_its_definition_and_its_way_of_numbering(spark, target, id_column):
+    with database._connect(spark, target) as connection:
+        connection.execute(f"CREATE TABLE things ({id_column} note VARCHAR(4), spare INT)")
+    rows = spark.range(40).selectExpr("nullif(string(id), '0') AS note", "id AS row_no")
+    for _ in range(2):
+        database.append_rows(rows, target, "things", batch_size=10, optional=["row_no"])
+    with pytest.raises(ColumnError, match="row_no"):
+        database.append_rows(rows, target, "things")
+    with pytest.raises(Exception, match="truncation"):
+        database.append_rows(spark.sql("SELECT 'too long' AS note"), target, "things")
+
+    stored = spark.read.jdbc(target.url, "things")
+    assert rows_of(stored, "count(*)", "count(note)", "count(spare)") == [(80, 78, 0)]
+    if id_column:
+        assert rows_of(stored, "count(DISTINCT id)", "max(id) < 160") == [(80, True)]
+
+
+def test_trial_queries_write_to_tables_of_their_own(spark, target, configure, awkward_dir):
+    configure("spark.landfall.jdbc.url", target.url)
+    first, second = (queries.append_jdbc(spark, awkward_dir).count() for _ in range(2))
+    assert first == second
+    assert [name[:6] for name in user_tables(spark, target)] == ["TRIAL_"] * 2
+
+
 def test_a_failed_insert_leaves_the_table_as_it_was(spark, target):
     database.append_rows(frame(spark, {"v": "double"}, [(1.0,)]), target, "things")
     unstorable = frame(spark, {"v": "double"}, [(float(n),) for n in range(99)] + [(math.inf,)])

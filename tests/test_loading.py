@@ -24,6 +24,7 @@ from tests.builders import (
     sas_day,
     text_file,
 )
+from tests.faults import Stopped, stop_before_publishing
 
 
 @pytest.fixture
@@ -124,6 +125,31 @@ def test_a_stopped_run_resumes_without_touching_finished_tables(warehouse, sourc
     assert all(0 < rows == report.rows_stored[name] for name, rows, _ in counts)
 
 
+def test_appending_only_arrivals_extends_the_star_and_equals_a_rebuild(warehouse, sources, tmp_path):
+    run.load_warehouse(warehouse, sources, "overwrite")
+    earlier = data_files(warehouse.root)
+    more = parquet_source(tmp_path / "more", schemas.RAW_IMMIGRATION, [record(1), record(2)])
+    report = run.load_warehouse(after_restart(warehouse), run.Sources(immigration=more), "append")
+
+    assert report.rows_stored == {"immigration": 2, "arrival_star": 2}
+    assert earlier.items() < data_files(warehouse.root).items()
+    assert warehouse.unused_folders(star.ARRIVAL_STAR) == []
+    extended = rows_of(warehouse.read(star.ARRIVAL_STAR), "to_json(struct(*))")
+    warehouse.drop(star.ARRIVAL_STAR)
+    star.build_star_model(warehouse)
+    assert rows_of(warehouse.read(star.ARRIVAL_STAR), "to_json(struct(*))") == extended
+
+
+def test_a_stopped_load_with_a_split_can_be_run_again(warehouse, tmp_path):
+    reading = ("2001-01-01", 1.5, 0.1, "Town", "1N", "2E", "Peru")
+    source = parquet_source(tmp_path / "raw", schemas.RAW_TEMPERATURE, [reading])
+    stop_before_publishing(warehouse, schemas.GLOBAL_TEMPERATURE)
+    with pytest.raises(Stopped):
+        loads.load_temperatures(warehouse, source, "Peru", str(tmp_path / "split"))
+    restarted = after_restart(warehouse)
+    assert loads.load_temperatures(restarted, source, "Peru", str(tmp_path / "split")).rows == 1
+
+
 def test_an_error_in_a_query_ends_the_statements(warehouse):
     statements = [" ", "SELECT 1 / id FROM range(2)", "CREATE TABLE later (n int) USING parquet"]
     with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):

@@ -5,14 +5,16 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from landfall import catalog, duckdb_sql
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_same_rows, fetch
 
 QUERIES = catalog.all_queries()
+# The awkward arrivals hold an infinite count, which the trial database refuses.
+REFUSED = [("append_to_database", "awkward"), ("load_database_warehouse", "awkward")]
 CASES = [
     (name, data)
     for data in ("sample", "awkward")
     for name in QUERIES
-    if name in duckdb_sql.statement_files() and (name, data) != ("append_to_database", "awkward")
+    if name in duckdb_sql.statement_files() and (name, data) not in REFUSED
 ]
 
 
@@ -41,6 +43,14 @@ def test_query_matches_its_sql(comparisons, name, data):
     comparisons[name, data].result()
 
 
+def test_compaction_leaves_one_file_a_month_and_changes_no_row(spark, sample_dir):
+    monthly = "SELECT arrival_year, arrival_month, count(*), count(*), 0, 1 FROM delivered_arrivals"
+    report = QUERIES["compact_fact_table"](spark, sample_dir)
+    expected = fetch(sample_dir, "delivered_arrivals", f"{monthly} GROUP BY 1, 2")
+    assert_same_rows(report.drop("files_before", "bytes_before").collect(), expected)
+    assert not report.where("files_before > 1").isEmpty()
+
+
 def test_infinite_counts_fail_the_append_to_a_database_that_cannot_hold_them(spark, awkward_dir):
     with pytest.raises(Exception, match="outside the range for the data type DOUBLE"):
         QUERIES["append_to_database"](spark, awkward_dir)
