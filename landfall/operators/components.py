@@ -12,41 +12,57 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from landfall.functions.sqltext import exprs
-from landfall.operators.partitioning import spread
-from landfall.operators.snapshots import checkpoint, lookup_side, snapshot
+from landfall.operators.snapshots import lookup_side, snapshot
 
 EDGES_IN_MEMORY = 2_000_000
 
+_LEAST_HUB_EDGES = 256
+
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """For every `node` of the edges (src, dst), its component's `first_node` and `node_count`.
 
     Nodes may be numbers or text. Edges have no direction, and loops and null ends are ignored.
     """
-    parent_tables = []
+    given = snapshot(edges.where("src <> dst").selectExpr("src", "dst"))
+    edges, edge_count, parent_tables = given.frame, given.rows, []
     for seed in count():
-        contracted = _contract(edges, seed, edges_in_memory)
+        contracted = _contract(_by_node(edges, edge_count), seed, edges_in_memory)
         merged = snapshot(contracted, open_edges="count_if(root <> parent)")
         parent_tables.append(merged.frame.where("is_first").selectExpr("node", "parent"))
-        if not merged.measures["open_edges"]:
+        if not (edge_count := merged.measures["open_edges"]):
             break
-        edges = merged.frame.selectExpr("parent AS src", "root AS dst")
+        edges = merged.frame.where("root <> parent").selectExpr("parent AS src", "root AS dst")
 
     roots = parent_tables.pop()
     for parents in reversed(parent_tables):
         above = lookup_side(roots.selectExpr("node AS parent", "parent AS top"))
-        roots = checkpoint(
-            parents.join(above, "parent", "left").selectExpr(
-                "node", "coalesce(top, parent) AS parent"
-            )
+        roots = parents.join(above, "parent", "left").selectExpr(
+            "node", "coalesce(top, parent) AS parent"
         )
 
     sizes = roots.groupBy("parent").agg(*exprs("min(node) AS first_node", "count(*) AS node_count"))
     return roots.join(lookup_side(sizes), "parent").drop("parent")
 
 
+def _by_node(edges: DataFrame, edge_count: int) -> DataFrame:
+    """Each edge in both directions, in the task of its `src`. A hub's are dealt to all tasks.
+
+    A hub has more edges than one task's share, so there are fewer hubs than tasks.
+    """
+    directed = edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
+    tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share, hubs = max(2 * edge_count // tasks, _LEAST_HUB_EDGES), []
+    if edge_count > share:
+        hubs = [hub for hub, _ in directed.groupBy("src").count().where(f"count > {share}").collect()]
+    # The source task divides copies of one edge between two hubs.
+    salt = F.when(F.col("src").isin(hubs), F.expr("hash(dst, spark_partition_id())"))
+    return directed.withColumn("salt", salt).repartition("src", "salt").drop("salt")
+
+
 def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """One row per node and task that saw it: its `root` there and the `parent` that it takes.
 
@@ -54,17 +70,10 @@ def _contract(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """
     node_type = dict(edges.dtypes)["src"]
     merged_columns = f"node {node_type}, root {node_type}, at_home boolean"
-    ranked = (
-        edges.where("src <> dst")
-        .selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-        .distinct()
-        .selectExpr("*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank")
-    )
-    local_roots = (
-        spread(ranked, ["src_rank"])
-        .sortWithinPartitions("src_rank")
-        .mapInArrow(_merger(edges_in_memory), merged_columns)
-    )
+    ranked = edges.selectExpr(
+        "*", f"xxhash64({seed}, src) AS src_rank", f"xxhash64({seed}, dst) AS dst_rank"
+    ).sortWithinPartitions("src_rank")
+    local_roots = ranked.mapInArrow(_merger(edges_in_memory), merged_columns)
     window = f"OVER (PARTITION BY node ORDER BY at_home DESC, xxhash64({seed}, root), root)"
     return local_roots.selectExpr(
         "node", "root", f"first(root) {window} AS parent", f"row_number() {window} = 1 AS is_first"

@@ -18,6 +18,7 @@ BROADCAST_LIMIT_SETTING = "spark.landfall.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 _SLOT_BYTES = 8
+_BYTES_PER_TASK = 16 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def snapshot(rows: DataFrame, **measures: str) -> Snapshot:
-    """Checkpoint the rows and, in the same pass, work out their size and the given aggregates."""
+    """Checkpoint the rows and, in the same pass, work out their size and the given aggregates.
+
+    Many nearly empty partitions are read back by fewer tasks, though by one per core at least.
+    """
     fields = rows.schema.fields
     sizes = ", ".join(f"sum({_bytes(quoted(field.name), field.dataType)})" for field in fields)
     observation = Observation()
@@ -64,10 +68,12 @@ def snapshot(rows: DataFrame, **measures: str) -> Snapshot:
     )
     frame = checkpoint(observed)
     found = observation.get
+    column_bytes = [size or 0 for size in found["column_bytes"]]
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     return Snapshot(
-        frame,
+        frame.coalesce(max(cores, sum(column_bytes) // _BYTES_PER_TASK)),
         found["row_count"],
-        {field.name: size or 0 for field, size in zip(fields, found["column_bytes"], strict=True)},
+        {field.name: size for field, size in zip(fields, column_bytes, strict=True)},
         {name: found[name] for name in measures},
     )
 
