@@ -74,7 +74,7 @@ def find_exact_copies(
 
 
 def _with_company(outlines: DataFrame, *keys: str) -> DataFrame:
-    return with_group_totals(outlines, keys, min_size=2).drop("group_size")
+    return with_group_totals(outlines, keys, having="group_size > 1").drop("group_size")
 
 
 def _elect(hashed: DataFrame) -> DataFrame:

@@ -15,10 +15,10 @@ def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
     *aggregates: str,
-    min_size: int = 1,
+    having: str = "true",
     spread_by: str = "doc_id",
 ) -> DataFrame:
-    """Add `group_size` and the aggregates to the rows of all groups with `min_size` rows or more.
+    """Add `group_size` and the aggregates to the rows of all groups whose totals meet `having`.
 
     Unlike a window, this never brings a group into one task. The rows are salted by `spread_by`
     and pre-aggregated, and a group's totals are sent to just those salts that occur in it. The
@@ -29,7 +29,7 @@ def with_group_totals(
     totals = (
         salted.groupBy(*keys)
         .agg(*exprs("count(*) AS group_size", *aggregates, "collect_set(salt) AS salts"))
-        .where(f"group_size >= {min_size}")
+        .where(having)
         .selectExpr("* EXCEPT (salts)", "explode(salts) AS salt")
     )
     return salted.join(totals, [*keys, "salt"]).drop("salt")

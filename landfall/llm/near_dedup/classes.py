@@ -21,15 +21,14 @@ from landfall.llm.corpus import id_and_text
 from landfall.llm.groups import with_group_totals
 from landfall.llm.near_dedup.sketches import Likeness, band_keys, shingle_sets, sketch
 from landfall.llm.near_dedup.verification import verify_tiles
-from landfall.llm.storage import releasing_shuffles
 from landfall.llm.texts import portions
 from landfall.operators.components import connected_components
-from landfall.operators.snapshots import checkpoint, lookup_side, snapshot
+from landfall.operators.snapshots import Snapshot, checkpoint, lookup_side, snapshot
 
 BLOCK_DOCUMENTS = 256
 
-# A block of long texts has fewer of them: one counts for every so many shingles.
-_SHINGLES_PER_SEAT = 4096
+# A long text takes several seats, so that a block of them still fits a task.
+_SEATS = "int(ceil(n_shingles / 4096))"
 _PORTION_BYTES = 2**19
 
 
@@ -54,23 +53,18 @@ def find_near_duplicates(
     texts = id_and_text(documents, id_column, text_column)
     sketched = checkpoint(_sketched(texts, likeness))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    equal = with_group_totals(linkable.drop("bands"), ["set_id"], "min(doc_id) AS src", min_size=2)
-
-    blocks = _in_blocks(_neighbourhoods(linkable), block_documents)
-    with releasing_shuffles(blocks):
-        members = checkpoint(blocks)
-    candidates = _one_text_per_set(texts, linkable, members)
-    links = equal.selectExpr("src", "doc_id AS dst").unionByName(
-        verify_tiles(_seats_with_anchor(members), candidates, likeness)
+    equal = with_group_totals(
+        linkable.select("doc_id", "set_id"), ["set_id"], "min(doc_id) AS src", having="group_size > 1"
     )
-    components = _components(links)
+    candidates = _candidates(texts, linkable, _neighbourhoods(linkable, block_documents))
+    similar = verify_tiles(candidates.frame.withColumnRenamed("doc_id", "node"), likeness)
+    components = _components(similar.union(equal.select("src", "doc_id")))
 
-    crowded = members.where("blocks > 1").select("anchor", "set_id", "n_shingles")
-    if not crowded.isEmpty():
-        open_members = _open_members(crowded, candidates, components, likeness)
-        seats = snapshot(_seats_between_blocks(open_members, block_documents))
-        if seats.rows:
-            components = _joined(components, verify_tiles(seats.frame, candidates, likeness))
+    if candidates.measures["crowded"]:
+        crowded = candidates.frame.where("size(crowds) > 0").drop("tiles")
+        undecided = _with_component(_without_loners(crowded, likeness), components)
+        seated = _seated_between_blocks(snapshot(undecided).frame, block_documents)
+        components = _merged(components, snapshot(verify_tiles(seated, likeness)))
 
     return _with_component(sketched, components).selectExpr(
         "doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept"
@@ -100,56 +94,50 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
     )
 
 
-def _neighbourhoods(sketched: DataFrame) -> DataFrame:
-    """Each set once for every `anchor`, the least set of a bucket that it shares with another."""
-    keyed = sketched.selectExpr("xxhash64(set_id) AS member", "explode(bands) AS bucket")
-    # Most buckets have one member. Finding the others first keeps the salted join small.
-    shared = (
-        keyed.groupBy("bucket")
-        .agg(*exprs("min(member) < max(member) AS is_shared"))
-        .where("is_shared")
-        .select("bucket")
+def _neighbourhoods(sketched: DataFrame, block_documents: int) -> DataFrame:
+    """Each set, as `member`, once per `anchor` of its buckets, with the anchor's number of `blocks`."""
+    keyed = sketched.selectExpr(
+        "xxhash64(set_id) AS member", f"{_SEATS} AS seats", "explode(bands) AS bucket"
     )
-    sharing = checkpoint(keyed.join(lookup_side(shared), "bucket", "left_semi"))
     anchored = with_group_totals(
-        sharing.distinct(), ["bucket"], "min(member) AS anchor", spread_by="member"
+        keyed,
+        ["bucket"],
+        "min(member) AS anchor",
+        "max(member) AS last",
+        having="anchor < last",
+        spread_by="member",
     )
-    sets = sketched.selectExpr("xxhash64(set_id) AS member", "set_id", "n_shingles").distinct()
-    return anchored.select("anchor", "member").distinct().join(sets, "member").drop("member")
+    members = anchored.select("anchor", "member", "seats").distinct()
+    blocks = f"int(ceil(sum(seats) / {block_documents})) AS blocks"
+    return with_group_totals(members, ["anchor"], blocks, spread_by="member")
 
 
-def _blocks_needed(block_documents: int, condition: str = "true") -> str:
-    seats = f"sum(ceil(n_shingles / {_SHINGLES_PER_SEAT})) FILTER (WHERE {condition})"
-    return f"int(ceil(coalesce({seats}, 0) / {block_documents}))"
+def _candidates(texts: DataFrame, sketched: DataFrame, members: DataFrame) -> Snapshot:
+    """The first document of each member's set, with its text, its `tiles` and its `crowds`.
 
-
-def _in_blocks(members: DataFrame, block_documents: int) -> DataFrame:
-    blocks = f"{_blocks_needed(block_documents)} AS blocks"
-    return with_group_totals(members, ["anchor"], blocks, spread_by="set_id")
-
-
-def _seats_with_anchor(members: DataFrame) -> DataFrame:
-    """A tile per block, with the neighbourhood's anchor in each."""
-    own_block = "array(pmod(hash(anchor, set_id), blocks))"
-    blocks = f"IF(xxhash64(set_id) = anchor, sequence(0, blocks - 1), {own_block})"
-    placed = members.selectExpr("set_id", "anchor", f"explode({blocks}) AS block")
-    return placed.selectExpr("set_id", "concat_ws(' ', anchor, block) AS tile")
-
-
-def _one_text_per_set(texts: DataFrame, sketched: DataFrame, members: DataFrame) -> DataFrame:
-    """The `doc_id` and `text` of the first document of each set among the members."""
+    Each block is a tile, and the anchor sits in all of them. A crowd is an anchor with several.
+    """
+    own_block = "array(pmod(hash(anchor, member), blocks))"
+    blocks = f"IF(member = anchor, sequence(0, blocks - 1), {own_block})"
+    places = members.groupBy("member").agg(
+        *exprs(
+            f"flatten(collect_list(transform({blocks}, n -> anchor || ' ' || n))) AS tiles",
+            "collect_list(anchor) FILTER (WHERE blocks > 1) AS crowds",
+        )
+    )
     firsts = (
         sketched.groupBy("set_id")
-        .agg(*exprs("min(doc_id) AS doc_id", "min_by(text_hash, doc_id) AS text_hash"))
-        .join(members, "set_id", "left_semi")
+        .agg(*exprs("min(struct(doc_id, text_hash, n_shingles)) AS first"))
+        .selectExpr("xxhash64(set_id) AS member", "first.*")
     )
-    chosen = texts.join(lookup_side(firsts), "doc_id").where("xxhash64(text) = text_hash")
-    return checkpoint(chosen.drop("text_hash").distinct())
+    placed = texts.join(lookup_side(firsts.join(places, "member")), "doc_id")
+    chosen = placed.where("xxhash64(text) = text_hash").drop("text_hash").distinct()
+    return snapshot(chosen, crowded="count_if(size(crowds) > 0)")
 
 
 def _components(links: DataFrame) -> DataFrame:
     linked = connected_components(links)
-    return checkpoint(linked.selectExpr("node AS doc_id", "first_node AS component_id"))
+    return snapshot(linked.selectExpr("node AS doc_id", "first_node AS component_id")).frame
 
 
 def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -157,17 +145,20 @@ def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     return joined.withColumn("component_id", *exprs("coalesce(component_id, doc_id)"))
 
 
-def _joined(components: DataFrame, links: DataFrame) -> DataFrame:
-    """The components once further links are added."""
-    if links.isEmpty():
+def _merged(components: DataFrame, links: Snapshot) -> DataFrame:
+    """The components once the given links between them are added."""
+    if not links.rows:
         return components
-    return _components(links.union(components))
+    larger = _components(links.frame)
+    renamed = lookup_side(larger.toDF("component_id", "larger_id"))
+    moved = components.join(renamed, "component_id", "left").selectExpr(
+        "doc_id", "coalesce(larger_id, component_id) AS component_id"
+    )
+    return moved.union(larger).distinct()
 
 
-def _open_members(
-    crowded: DataFrame, candidates: DataFrame, components: DataFrame, likeness: Likeness
-) -> DataFrame:
-    """The members of crowded neighbourhoods that could still be linked, with their components.
+def _without_loners(crowded: DataFrame, likeness: Likeness) -> DataFrame:
+    """Leave out the members of crowds that cannot be near duplicates of any other.
 
     A set that reaches the threshold with another shares that part of its shingles with it. So one
     with too many shingles of its own, as when a common passage made the crowd, needs no comparing.
@@ -176,55 +167,52 @@ def _open_members(
     def list_shingles(batches):
         for portion in portions(batches):
             sets = shingle_sets(portion["text"], likeness.shingle_words)
-            owners = np.repeat(portion["owner"].to_numpy(), [len(members) for members in sets])
-            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "owner": owners})
+            owners = np.repeat(portion["member"].to_numpy(), list(map(len, sets)))
+            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "member": owners})
 
-    texts = candidates.join(crowded.select("set_id").distinct(), "set_id", "left_semi")
-    owned = texts.selectExpr("set_id", "doc_id", "xxhash64(set_id) AS owner", "text")
     own_counts = (
-        owned.select("owner", "text")
-        .mapInArrow(list_shingles, "shingle long, owner long")
+        crowded.select("member", "text")
+        .mapInArrow(list_shingles, "shingle long, member long")
         .groupBy("shingle")
-        .agg(*exprs("count(*) AS owners", "min(owner) AS owner"))
+        .agg(*exprs("count(*) AS owners", "min(member) AS member"))
         .where("owners = 1")
-        .groupBy("owner")
+        .groupBy("member")
         .agg(*exprs("count(*) AS own_shingles"))
     )
-    described = _with_component(owned.drop("text"), components).join(own_counts, "owner", "left")
-    return checkpoint(
-        crowded.join(described, "set_id")
-        .where(f"100 * coalesce(own_shingles, 0) <= {100 - likeness.percent} * n_shingles")
-        .select("anchor", "set_id", "n_shingles", "component_id")
-    )
+    has_few_of_its_own = f"100 * coalesce(own_shingles, 0) <= {100 - likeness.percent} * n_shingles"
+    return crowded.join(own_counts, "member", "left").where(has_few_of_its_own)
 
 
-def _seats_between_blocks(members: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles for all pairs in a neighbourhood, except those within its largest component.
+def _seated_between_blocks(undecided: DataFrame, block_documents: int) -> DataFrame:
+    """Tiles for all pairs in a crowd, except those within its largest component.
 
-    The other members fill the first blocks. A tile is one of these with itself or any later block.
+    The other members fill the first blocks, and a tile is one of these with itself or any later
+    block. The nodes are the components so far.
     """
-    sized = with_group_totals(members, ["anchor", "component_id"], spread_by="set_id")
-    largest = "max(struct(component_size, component_id)).component_id AS largest"
-    marked = with_group_totals(
-        sized.withColumnRenamed("group_size", "component_size"),
-        ["anchor"],
-        largest,
-        spread_by="set_id",
-    ).selectExpr("anchor", "set_id", "n_shingles", "component_id <> largest AS is_stray")
-    counted = with_group_totals(
-        checkpoint(marked),
-        ["anchor"],
-        f"{_blocks_needed(block_documents, 'is_stray')} AS strays",
-        f"{_blocks_needed(block_documents, 'NOT is_stray')} AS settled",
-        spread_by="set_id",
+    members = undecided.selectExpr(
+        "explode(crowds) AS anchor", "member", "component_id", f"{_SEATS} AS seats"
     )
-    block = "IF(is_stray, pmod(hash(set_id), strays), strays + pmod(hash(set_id), settled))"
-    partners = "sequence(0, strays - 1 + IF(is_stray, settled, 0))"
-    return (
-        counted.where("strays > 0")
-        .selectExpr("set_id", "anchor", f"{block} AS block", f"explode({partners}) AS partner")
-        .selectExpr(
-            "set_id",
-            "concat_ws(' ', anchor, least(block, partner), greatest(block, partner)) AS tile",
+    crowds = (
+        members.groupBy("anchor", "component_id")
+        .agg(*exprs("sum(seats) AS seats"))
+        .groupBy("anchor")
+        .agg(
+            *exprs(
+                "max(struct(seats, component_id)).component_id AS largest",
+                f"int(ceil(max(seats) / {block_documents})) AS settled",
+                f"int(ceil((sum(seats) - max(seats)) / {block_documents})) AS strays",
+            )
         )
+        .where("strays > 0")
+    )
+    block = """IF(component_id = largest,
+                  strays + pmod(hash(member), settled), pmod(hash(member), strays))"""
+    partners = "sequence(0, strays - 1 + IF(component_id = largest, 0, settled))"
+    tile = "concat_ws(' ', anchor, least(block, partner), greatest(block, partner))"
+    places = (
+        members.join(lookup_side(crowds), "anchor")
+        .selectExpr("member", "anchor", f"{block} AS block", f"explode({partners}) AS partner")
+        .groupBy("member")
+        .agg(*exprs(f"collect_list({tile}) AS tiles"))
     )
+    return undecided.selectExpr("member", "component_id AS node", "text").join(places, "member")

@@ -12,35 +12,32 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from landfall.functions.sqltext import exprs
 from landfall.llm.arrays import owners_of
 from landfall.llm.near_dedup.sketches import Likeness, shingle_sets
 from landfall.llm.texts import portions
-from landfall.operators.snapshots import checkpoint
 
 _SHINGLES_AT_ONCE = 4096
 
 
-def verify_tiles(seats: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
-    """Links (src, dst) that connect the near duplicates in each tile of `seats` (tile, set_id).
+def verify_tiles(seated: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links (src, dst) between the nodes of near duplicates that share a tile.
 
-    `texts` (set_id, doc_id, text) has one row per set, and the links join those document ids.
+    Each row of `seated` has a `node`, its `text` and the names of its `tiles`.
     """
 
     def verify(batches):
         sources, targets = [], []
         for _, members in groupby(_members(batches, likeness.shingle_words), key=itemgetter(0)):
-            _, ids, sets = zip(*members, strict=True)
-            for member, leader in enumerate(_leaders(are_similar(sets, likeness.percent))):
-                if member != leader:
-                    sources.append(ids[leader])
-                    targets.append(ids[member])
+            _, nodes, sets = zip(*members, strict=True)
+            for node, leader in zip(nodes, _leaders(are_similar(sets, likeness.percent)), strict=True):
+                if node != nodes[leader]:
+                    sources.append(nodes[leader])
+                    targets.append(node)
         yield pa.record_batch([sources, targets], pa.schema({"src": "int64", "dst": "int64"}))
 
-    tiles = seats.groupBy("set_id").agg(*exprs("collect_set(tile) AS tiles"))
-    seated = texts.join(tiles, "set_id").selectExpr("explode(tiles) AS tile", "doc_id", "text")
-    ordered = seated.repartition("tile").sortWithinPartitions("tile", "doc_id")
-    return checkpoint(ordered.mapInArrow(verify, "src long, dst long"))
+    seats = seated.selectExpr("explode(tiles) AS tile", "node", "text")
+    ordered = seats.repartition("tile").sortWithinPartitions("tile", "node")
+    return ordered.mapInArrow(verify, "src long, dst long")
 
 
 def are_similar(sets: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
@@ -66,8 +63,8 @@ def are_similar(sets: tuple[np.ndarray, ...], percent: int) -> np.ndarray:
 
 def _members(batches: Iterable[pa.RecordBatch], width: int) -> Iterator[tuple]:
     for portion in portions(batches):
-        tiles, ids = portion["tile"].to_pylist(), portion["doc_id"].to_pylist()
-        yield from zip(tiles, ids, shingle_sets(portion["text"], width), strict=True)
+        tiles, nodes = portion["tile"].to_pylist(), portion["node"].to_pylist()
+        yield from zip(tiles, nodes, shingle_sets(portion["text"], width), strict=True)
 
 
 def _leaders(similar: np.ndarray) -> list[int]:

@@ -71,7 +71,11 @@ def _with_originals(captures: DataFrame, min_bytes: int) -> DataFrame:
     hashed = captures.selectExpr("*", "unhex(sha2(text, 256)) AS payload_hash")
     candidates = checkpoint(hashed.where(f"octet_length(text) >= {min_bytes}").drop("text"))
     copies = with_group_totals(
-        candidates, ["payload_hash"], "max(capture) AS original", min_size=2, spread_by="capture"
+        candidates,
+        ["payload_hash"],
+        "max(capture) AS original",
+        having="group_size > 1",
+        spread_by="capture",
     )
     revisits = copies.where("capture <> original").drop("group_size").distinct()
     joined = hashed.join(lookup_side(revisits), ["capture", "payload_hash"], "left")

@@ -70,7 +70,7 @@ def test_only_survivors_are_hashed_in_full_and_never_in_python(spark, monkeypatc
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_hot_group_is_shared_among_tasks(spark):
     rows = spark.range(9000).selectExpr("id AS doc_id", "IF(id % 3 = 0, -1, id) AS key")
-    totals = with_group_totals(rows, ["key"], "max(doc_id) AS last", min_size=2)
+    totals = with_group_totals(rows, ["key"], "max(doc_id) AS last", having="group_size > 1")
     per_task = rows_of(totals.selectExpr("spark_partition_id() AS task").groupBy("task").count())
     assert set(rows_of(totals, "group_size", "last")) == {(3000, 8997)}
     assert max(size for _, size in per_task) < 1700
