@@ -315,5 +315,5 @@ def _parser() -> argparse.ArgumentParser:
     add("root")
 
     add = command(_inspect_temperatures, of_country)
-    add("root", type=_source, help="delivered country folders, or folders=PATH for those of a split")
+    add("root", type=_source, help="delivered country folders, or folders=PATH after a split")
     return parser

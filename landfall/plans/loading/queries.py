@@ -7,7 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall import schemas
-from landfall.functions.sqltext import exprs, inline_table, listed, sql
+from landfall.functions.sqltext import inline_table, listed, sql
 from landfall.operators.columns import dates_as_text
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.cleaning.immigration import clean_immigration
@@ -98,7 +98,7 @@ def build_star_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_single_source(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append delivered airports, then more arrivals, to a loaded warehouse; return its star model."""
+    """Append only airports, then only arrivals, to a loaded warehouse; return its star model."""
     data, warehouse = Dataset(spark, data_dir), _loaded_warehouse(spark, data_dir)
     for sources in (
         run.Sources(airports=_delivered(data, schemas.RAW_AIRPORT)),

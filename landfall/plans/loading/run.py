@@ -48,7 +48,7 @@ class Choices:
 
 @dataclass(frozen=True)
 class RunReport:
-    """The rows that a run stored in each table it wrote, and the result of its last SQL statement."""
+    """The rows that a run stored per written table, and the result of its last SQL statement."""
 
     run_id: str
     rows_stored: dict[str, int]

@@ -11,7 +11,8 @@ WITH delivered AS (
     SELECT 1 AS run, table_name, if(table_name = 'flag_meaning', 0, row_count) AS rows_added
     FROM load_warehouse
     UNION ALL
-    SELECT 2, table_name, coalesce(added, 0) FROM load_warehouse LEFT JOIN delivered USING (table_name)
+    SELECT 2, table_name, coalesce(added, 0)
+    FROM load_warehouse LEFT JOIN delivered USING (table_name)
 ), decoded AS (
     SELECT count(label) AS flags
     FROM (

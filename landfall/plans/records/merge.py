@@ -2,7 +2,7 @@
 
 The table has a folder per arrival month, and in it one per bucket of record ids. A delivery opens
 only the buckets of its own ids. New records are appended, and only the folders that hold a replaced
-record are rewritten. Offering a delivery again changes nothing, so a stopped job is simply run again.
+record are rewritten. Offering a delivery again changes nothing, so a stopped job is just rerun.
 """
 
 from collections.abc import Mapping, Sequence
@@ -53,7 +53,7 @@ def merge_delivery(
 
 
 def follow_fact_table(warehouse: Warehouse, summaries: Sequence[Summary] = ()) -> None:
-    """Take in the arrivals that were loaded since the last time, and bring the summaries in step."""
+    """Take in the arrivals loaded since the last time, and bring the summaries in step."""
     loaded = warehouse.version(IMMIGRATION) if warehouse.has_folder(IMMIGRATION) else 0
     taken = warehouse.built_from(CURRENT_RECORDS).get(IMMIGRATION.name, 0)
     built_from = {IMMIGRATION.name: loaded}

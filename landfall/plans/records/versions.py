@@ -55,7 +55,7 @@ def with_offered_ids(rows: DataFrame, offered: Snapshot) -> DataFrame:
 
 
 def stored_with_offered_ids(warehouse: Warehouse, table: Table, offered: Snapshot) -> DataFrame:
-    """Like `with_offered_ids` for a bucketed table, of which only the offered buckets are opened."""
+    """Like `with_offered_ids` for a bucketed table, opening only the offered buckets."""
     buckets = literals(offered.measures["buckets"] or [None])
     return with_offered_ids(warehouse.read(table, where=f"{KEY_BUCKET} IN ({buckets})"), offered)
 

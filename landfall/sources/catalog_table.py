@@ -2,7 +2,7 @@
 
 Its files are the partitions of an external table `<name>_partitions`, and `<name>` is a view of
 that. The catalog cannot add some partitions and drop others in one step, but it can change a view
-in one. So the view hides first the new partitions and then the old ones, and readers never see both.
+in one. So the view hides first the new partitions and then the old ones: no reader sees both.
 """
 
 from collections.abc import Collection, Iterable, Sequence

@@ -64,7 +64,9 @@ def create_table(
     """Create a table in standard SQL; with `generated_id`, one that numbers its own rows."""
     _check_name(table)
     with _connect(spark, database) as connection:
-        declared = [f"{connection.quoted(name)} {_STANDARD_TYPES[columns[name]]}" for name in columns]
+        declared = [
+            f"{connection.quoted(name)} {_STANDARD_TYPES[kind]}" for name, kind in columns.items()
+        ]
         if generated_id:
             declared.insert(0, f"{connection.quoted('id')} INTEGER GENERATED ALWAYS AS IDENTITY")
         connection.execute(f"CREATE TABLE {table} ({', '.join(declared)})")
@@ -155,9 +157,10 @@ def count_values(
 
 
 def _with_ids(rows: DataFrame, first_id: int, tasks: int) -> DataFrame:
-    """The tasks, which have equal shares, take numbers in turn, so that 32-bit ids go a long way."""
+    """The tasks have equal shares and take numbers in turn, so that 32-bit ids go a long way."""
     row_in_task = "monotonically_increasing_id() - shiftleft(bigint(spark_partition_id()), 33)"
-    return rows.selectExpr(f"{first_id} + ({row_in_task}) * {tasks} + spark_partition_id() AS id", "*")
+    number = f"({row_in_task}) * {tasks} + spark_partition_id()"
+    return rows.selectExpr(f"{first_id} + {number} AS id", "*")
 
 
 def _check_name(table: str) -> None:

@@ -22,7 +22,7 @@ from landfall.operators.snapshots import Snapshot, lookup_side, snapshot
 from landfall.schemas import Columns, RawTable
 from landfall.sources import paths
 
-# Markers and checksums that writers leave beside their data, and the `_name=value` that Spark reads.
+# Markers and checksums that writers leave beside their data, and `_name=value`, which is read.
 _NO_LOSS = re.compile(r".*/(_SUCCESS|\.[^/]*\.crc|_[^/]*=[^/]*)")
 
 

@@ -75,7 +75,7 @@ class Warehouse:
                 self.create(table)
 
     def drop(self, table: Table) -> None:
-        """Drop a table with its rows, and `remove_unused`. Dropping an absent table does nothing."""
+        """Drop a table with its rows, then `remove_unused`. An absent table is no error."""
         if not self.exists(table) and not self.has_folder(table):
             return
         log = self._log(table)

@@ -59,7 +59,8 @@ def test_a_warehouse_from_load_to_reset(spark, run, configure, awkward_dir, tmp_
     assert spark.read.jdbc(url, "flight_mode").count() == 2
     assert spark.read.jdbc(url, "port_code").columns == ["id", "code_id", "port", "row_no"]
     stored = Warehouse(spark, str(root)).read(DEMOGRAPHIC)
-    assert rows_of(spark.read.jdbc(url, "demographic"), "id", "city") == rows_of(stored, "id", "city")
+    pushed = spark.read.jdbc(url, "demographic")
+    assert rows_of(pushed, "id", "city") == rows_of(stored, "id", "city")
 
     one_sheet = run("load", root, "--mode=append", options[-1], "--sheet=I94MODE=flight_mode")
     assert one_sheet.startswith("flight_mode2\narrival_star")

@@ -125,7 +125,7 @@ def test_a_stopped_run_resumes_without_touching_finished_tables(warehouse, sourc
     assert all(0 < rows == report.rows_stored[name] for name, rows, _ in counts)
 
 
-def test_appending_only_arrivals_extends_the_star_and_equals_a_rebuild(warehouse, sources, tmp_path):
+def test_appending_only_arrivals_extends_the_star_like_a_rebuild(warehouse, sources, tmp_path):
     run.load_warehouse(warehouse, sources, "overwrite")
     earlier = data_files(warehouse.root)
     more = parquet_source(tmp_path / "more", schemas.RAW_IMMIGRATION, [record(1), record(2)])

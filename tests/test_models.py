@@ -168,7 +168,8 @@ def test_the_forecast_learns_from_all_of_a_long_history(spark):
     def forecasts(early_autumn):
         days = spark.range(1735).selectExpr("date_add(DATE'2012-01-01', int(id)) AS arrival_date")
         daily = f"IF(year(arrival_date) < 2014 AND month(arrival_date) > 9, {early_autumn}, 10)"
-        ports = f"array_repeat('AAA', {daily}) || IF(year(arrival_date) = 2012, array('OLD'), array())"
+        closed = "IF(year(arrival_date) = 2012, array('OLD'), array())"
+        ports = f"array_repeat('AAA', {daily}) || {closed}"
         rows = days.selectExpr("arrival_date", f"explode({ports}) AS port_code")
         result = forecast_port_arrivals(rows, datetime.date(2016, 10, 1), horizon=1)
         return dict(rows_of(result, "port_code", "forecast"))
