@@ -45,6 +45,7 @@ class Evidence:
     Windows have `window` tokens; a shorter item is one window, unless it has fewer than
     `min_item_tokens` and so proves nothing. The matched windows must cover `min_matched_tokens` of
     the item, or all of it. `min_consistency` is 1 if slots have to correspond strictly one to one.
+    Windows that are copied word for word count whatever fills the slots around them.
     """
 
     window: int = 8
@@ -74,9 +75,10 @@ def find_benchmark_items(
     widths = sorted(items.measures["widths"]) or [evidence.window]
     texts = _templates(id_and_text(documents, id_column, text_column))
     hits = _document_windows(texts, widths).join(items.join_side(), "window_hash")
-    alignments = _alignments(hits).where(f"consistency >= {evidence.min_consistency}")
+    matched = f"IF(consistency >= {evidence.min_consistency}, covered, copied)"
     return (
-        alignments.selectExpr("*", "explode(covered) AS item_token")
+        _alignments(hits)
+        .selectExpr("*", f"explode({matched}) AS item_token")
         .groupBy("doc_id", "item_id")
         .agg(
             *exprs(
@@ -84,7 +86,7 @@ def find_benchmark_items(
                 "max(item_tokens) AS item_tokens",
                 "min(item_token + shift) AS first_token",
                 "max(item_token + shift) AS last_token",
-                "bool_or(reparameterised) AS reparameterised",
+                "NOT every(array_contains(copied, item_token)) AS reparameterised",
             )
         )
         .where(f"matched_tokens >= least(item_tokens, {evidence.min_matched_tokens})")
@@ -203,16 +205,20 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows of an item that lie at one `shift` in a document, and check their slots.
 
-    Each slot binds a value of the item to one of the document. `consistency` is 1 if no value is
-    bound to two others, and falls with every extra binding. A group is no larger than its item.
+    The windows have `covered` some of the item's tokens, and `copied` some word for word. Each slot
+    binds a value of the item to one of the document. `consistency` is 1 if no value is bound to two
+    others, and falls with every extra binding. A group is no larger than its item.
     """
+
+    def gathered(lists: str, condition: str) -> str:
+        return f"array_distinct(flatten(collect_set({lists}) FILTER (WHERE {condition})))"
+
     bindings = """
         filter(arrays_zip(item_template, item_words, words),
                token -> startswith(token.item_template, '<'))"""
     values = """
         least(size(array_distinct(bindings.item_words)), size(array_distinct(bindings.words)))"""
     # Hashes are confirmed only here: as a join condition, that would slice every window of a text.
-    confirmed = "array_distinct(flatten(collect_set({0}) FILTER (WHERE is_equal))) AS {0}".format
     return (
         hits.selectExpr(
             "doc_id",
@@ -222,12 +228,18 @@ def _alignments(hits: DataFrame) -> DataFrame:
             "sequence(item_start, item_start + size(words) - 1) AS covered",
             f"{bindings} AS bindings",
             "item_form IN (template, words) AS is_equal",
+            "item_words = words AS is_copy",
         )
         .groupBy("doc_id", "item_id", "item_tokens", "shift")
-        .agg(*exprs(confirmed("covered"), confirmed("bindings")))
+        .agg(
+            *exprs(
+                f"{gathered('covered', 'is_equal')} AS covered",
+                f"{gathered('covered', 'is_copy')} AS copied",
+                f"{gathered('bindings', 'is_equal')} AS bindings",
+            )
+        )
         .selectExpr(
             "* EXCEPT (bindings)",
             f"coalesce(try_divide({values}, size(bindings)), 1) AS consistency",
-            "exists(bindings, slot -> slot.item_words <> slot.words) AS reparameterised",
         )
     )

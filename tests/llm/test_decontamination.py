@@ -44,9 +44,10 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, configure, b
         question("Émile", "Zoe", "1,250.5", "seven", "km"),
         question().upper(),
         question().lower().replace(" ", " -\n"),
-        question(c="Cy", d="Di", e="Ed", z="8"),
+        question("Al", "Bo", "5", "6", c="Cy", d="Di", e="Ed", z="8"),
         "Ann walks 3 miles to the market while it rains, and Bob stays at home with the dog.",
         f"{question('Cy', 'Di')} {question('Ed', 'Flo')}",
+        question(c="Cy", d="Di", e="Ed", z="8"),
     ]
     found = find_benchmark_items(documents(spark, texts), benchmark(spark, (7, question())))
     assert rows_of(found, "doc_id", "item_id", "coverage", "reparameterised", "first_token") == [
@@ -55,6 +56,7 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, configure, b
         (2, 7, 1.0, False, 0),
         (3, 7, 1.0, False, 0),
         (6, 7, 1.0, True, 0),
+        (7, 7, 16 / 30, False, 0),
     ]
 
 
