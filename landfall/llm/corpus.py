@@ -26,8 +26,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 def whole_text(column: str) -> str:
-    """SQL for the text of a column, in which null counts as empty."""
-    return f"coalesce(string({quoted(column)}), '')"
+    """SQL for a column's text: empty for null and with U+FFFD for bytes that are no UTF-8."""
+    return f"coalesce(make_valid_utf8(string({quoted(column)})), '')"
 
 
 def id_and_text(

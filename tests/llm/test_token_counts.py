@@ -47,6 +47,12 @@ def test_repeated_rows_missing_ids_and_no_rows(spark, model_file):
     assert count_tokens(documents(spark, []), model_file).count() == 0
 
 
+def test_bytes_that_are_no_utf8_count_as_the_replacement_character(spark, model_file):
+    broken = spark.sql("SELECT 1 AS doc_id, string(X'61FF') AS text")
+    counts = rows_of(count_tokens(broken, model_file), "n_bytes", "n_tokens")
+    assert counts == counted_directly(model_file, ["a\N{REPLACEMENT CHARACTER}"])
+
+
 @given(st.dictionaries(st.integers(-20, 20).map(lambda n: 16 * n), st.integers(1, 255)))
 def test_the_table_finds_its_keys_although_they_collide(entries):
     table = LengthTable.of(np.array(list(entries), np.int64), np.array(list(entries.values())))
