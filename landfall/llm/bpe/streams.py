@@ -98,7 +98,7 @@ class StreamDecoder:
     """Turns token ids into text. A character whose bytes are incomplete waits for the next ids.
 
     Bytes that are no UTF-8 become U+FFFD, and ids outside the vocabulary are skipped. With
-    `readable`, a vocabulary that only spells its tokens gives text too, with a blank after each word.
+    `readable`, a vocabulary that only spells its tokens gives text too, a blank after each word.
     """
 
     def __init__(self, vocabulary: Vocabulary, readable: bool = False):
@@ -150,7 +150,7 @@ def _packed(ids: list[int]) -> bytes:
 def _last_composition_boundary(text: str) -> int:
     """The start of the last character that cannot combine with those before it."""
     for position in range(len(text) - 1, 0, -1):
-        is_hangul_vowel_or_final = "ᅠ" <= text[position] <= "ᇿ"
+        is_hangul_vowel_or_final = "\u1160" <= text[position] <= "\u11ff"
         if unicodedata.category(text[position])[0] != "M" and not is_hangul_vowel_or_final:
             return position
     return 0

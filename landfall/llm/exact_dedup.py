@@ -35,7 +35,7 @@ def find_exact_copies(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """For every row its `doc_id`, the `keep_id` and `group_size` of its copies, and if it is `kept`.
+    """Per row its `doc_id`, the `keep_id` and `group_size` of its copies, and if it is `kept`.
 
     Texts are copies if they are identical without the characters in `ignoring`. The row with the
     most code points stays, and of those the one with the smallest id. `prefix_characters` affects

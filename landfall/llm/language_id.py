@@ -64,7 +64,7 @@ class Profiler:
 
         vectors = self.letter_vectors(alphabet)
         for distinct, rows, weights in _count_matrices(trigrams, owners, counts):
-            first, middle, last = (vectors[letters] for letters in np.unravel_index(distinct, shape))
+            first, middle, last = vectors[np.array(np.unravel_index(distinct, shape))]
             bound = np.roll(first, 2, axis=1) * np.roll(middle, 1, axis=1) * last
             profiles[rows] += weights @ bound.astype(np.float32)
         return profiles

@@ -1,4 +1,4 @@
-"""Each operator applied to a whole table in a folder of `documents`, `pages`, `labels` and so on."""
+"""Each operator applied to a whole table in a folder of `documents`, `pages` and so on."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

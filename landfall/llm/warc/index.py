@@ -94,7 +94,8 @@ def _merge_range(segments: pa.Table) -> pa.Table:
     captures = runs.flatten()
     edges = accumulate(runs.value_lengths().to_pylist(), initial=0)
     merged = merge_runs(
-        zip(_keys(captures[low:high]), range(low, high), strict=True) for low, high in pairwise(edges)
+        zip(_keys(captures[low:high]), range(low, high), strict=True)
+        for low, high in pairwise(edges)
     )
     order, visits = [], []
     for _, history in groupby(merged, key=lambda entry: entry[0][0]):

@@ -25,10 +25,10 @@ ODD_TEXTS = [
     "a",
     "12 + 34 = 46!",
     "  Two  blanks   and a trailing one ",
-    "no break em\u0085next\x1cseparator\x00nul",
+    "no\u00a0break\u2003em\u0085next\x1cseparator\x00nul",
     "ΟΔΥΣΣΕΥΣ İstanbul Straße ǅ ﬁ Ａ",
-    "é ạ̇ 각 ≠",
-    "漢字かな 🙂👩‍👩‍👧 עברית ٣",
+    "e\u0301 a\u0323\u0307 \u1100\u1161\u11a8 =\u0338",
+    "漢字かな 🙂👩\u200d👩\u200d👧 עברית ٣",
     "it's we'RE ''ll 'r 'x <|endoftext|>a<|startoftext|><|ENDOFTEXT|> <s> </s> <unk>",
     "▁ a▁▁b ▁",
     "line\r\nbreak;\r }\r\n\n\n",

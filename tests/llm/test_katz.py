@@ -48,7 +48,8 @@ class PlainKatz:
         if count > 5 or 6 * spectrum[6] >= spectrum[1]:
             return count
         spared = 6 * spectrum[6] / spectrum[1]
-        share = ((count + 1) * spectrum[count + 1] / count / spectrum[count] - spared) / (1 - spared)
+        good_turing = (count + 1) * spectrum[count + 1] / spectrum[count]
+        share = (good_turing / count - spared) / (1 - spared)
         return count * share if 0 < share < 1 else count
 
     def probability(self, context, word):

@@ -51,8 +51,8 @@ def test_odd_payloads_survive_and_are_stored_once(spark, tmp_path):
     columns = "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"
     found = rows_of(read_archives(archived(spark, tmp_path / "a [b]", pages)), *columns)
     for n, (text, row) in enumerate(zip((text or "" for text in texts), found, strict=True)):
-        kind = ("response", None, text.encode()) if last[text] == n else ("revisit", last[text], None)
-        assert row == (n, *size_and_digest(text), *kind)
+        response, revisit = ("response", None, text.encode()), ("revisit", last[text], None)
+        assert row == (n, *size_and_digest(text), *(response if last[text] == n else revisit))
 
 
 def test_odd_ids_and_urls_and_payloads_too_small_to_revisit(spark, tmp_path):
