@@ -8,17 +8,6 @@ from landfall.functions.sqltext import quoted
 from landfall.operators.snapshots import checkpoint
 
 
-def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Bring each key's rows into one task, but split a hot key over as many tasks as it fills.
-
-    The cuts come from a sample, for which the rows are computed a second time.
-    """
-    # The hash divides a key's different rows, and the source task divides copies of one row.
-    salted = rows.selectExpr("*", "hash(*) AS _salt", "spark_partition_id() AS _source")
-    ranges = salted.repartitionByRange(*map(quoted, keys), "_salt", "_source")
-    return ranges.drop("_salt", "_source")
-
-
 def rebalanced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows for a write into one folder per key, computing them only once.
 

@@ -15,7 +15,7 @@ from landfall.operators.clustering import cluster_rows
 from landfall.operators.components import connected_components
 from landfall.operators.fuzzy import join_within_one_edit
 from landfall.operators.ordering import with_predecessor
-from landfall.operators.partitioning import range_slices, spread
+from landfall.operators.partitioning import range_slices, rebalanced
 from landfall.operators.sampling import stratified_sample
 from landfall.operators.snapshots import BROADCAST_LIMIT_SETTING, snapshot
 from tests.builders import components_of, edit_distance, frame, plan_of, rows_of
@@ -50,13 +50,14 @@ def test_a_snapshot_is_computed_once(spark):
 
 
 @pytest.mark.usefixtures("like_a_cluster")
-@pytest.mark.parametrize("value", ["id", "0"], ids=["different rows", "copies"])
-def test_spreading_splits_a_hot_key_and_keeps_others_together(spark, value):
+def test_rebalancing_splits_a_hot_key_and_keeps_most_others_together(spark, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
     half_hot = "IF(id % 2 = 0, 0, id % 200) AS key"
-    rows = spark.range(0, 8000, 1, 16).selectExpr(half_hot, f"{value} AS v")
-    placed = rows_of(spread(rows, ["key"]), "key", "spark_partition_id()")
+    rows = spark.range(0, 8000, 1, 16).selectExpr(half_hot, "sha2(string(id), 512) AS v")
+    placed = rebalanced(rows, ["key"]).selectExpr("key", "spark_partition_id()", "v").collect()
+    placed = [(key, task) for key, task, _ in placed]
     assert max(Counter(task for _, task in placed).values()) < 2000
-    assert len(set(placed)) < 101 + 8
+    assert list(Counter(key for key, _ in set(placed)).values()).count(1) > 70
 
 
 @pytest.mark.usefixtures("like_a_cluster")
