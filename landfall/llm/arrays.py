@@ -5,7 +5,8 @@ import numpy as np
 
 def scramble(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """Hash 64-bit values one to one with SplitMix64. Each seed gives another function."""
-    mixed = values.astype(np.uint64) + np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
+    mixed = values.astype(np.uint64)
+    mixed += np.uint64((seed + 1) * 0x9E3779B97F4A7C15 % 2**64)
     mixed ^= mixed >> 30
     mixed *= 0xBF58476D1CE4E5B9
     mixed ^= mixed >> 27

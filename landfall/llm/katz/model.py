@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from landfall.errors import MissingSourceError
 from landfall.llm.arrays import run_starts
-from landfall.llm.katz.tokens import FrequentWords, sort_keys
+from landfall.llm.katz.sorting import search
+from landfall.llm.katz.tokens import FrequentWords
 from landfall.llm.storage import new_file, open_file
 from landfall.sources import paths
 
@@ -46,6 +47,7 @@ class Table:
                 pa.table(ids | columns),
                 stream,
                 compression="zstd",
+                write_statistics=False,
                 use_dictionary=list(columns),
                 column_encoding=dict.fromkeys(ids, "BYTE_STREAM_SPLIT"),
             )
@@ -78,24 +80,20 @@ class ShardReader:
         if shard != self._shard:
             self._shard, self._content = shard, self._table.read(shard, "log_prob", "log_backoff")
         stored, log_probs, log_backoffs = self._content
-        logs, unseen = _values(stored, log_probs, ngrams)
+        places, is_seen = search(stored, ngrams)
+        logs, unseen = log_probs.take(places, mode="clip"), np.flatnonzero(~is_seen)
+        logs[unseen] = 0
         if len(unseen):
-            contexts = stored[:-1].take(run_starts(stored[:-1]), axis=1)
-            logs[unseen], _ = _values(contexts, log_backoffs, ngrams[:-1].take(unseen, axis=1))
+            # If a context is stored, one of its n-grams is next to where the unseen one would be.
+            starts = run_starts(stored[:-1])
+            for neighbours in (places[unseen] - 1, places[unseen]):
+                neighbours = neighbours.clip(0, len(log_probs) - 1)
+                is_known = (stored[:-1, neighbours] == ngrams[:-1, unseen]).all(axis=0)
+                contexts = starts.searchsorted(neighbours[is_known], side="right") - 1
+                logs[unseen[is_known]] = log_backoffs[contexts]
         return logs, unseen
 
 
-def _values(
-    stored: np.ndarray, values: np.ndarray, wanted: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The value of each wanted column, or 0, and where the missing ones are."""
-    stored_keys, keys = sort_keys(stored, wanted)
-    places = stored_keys.searchsorted(keys)
-    missing = np.flatnonzero(np.append(stored_keys, -1)[places] != keys)
-    places[missing] = len(values)
-    return np.append(values, 0.0)[places], missing
-
-
 @dataclass(frozen=True)
 class KatzModel:
     """A model over `tokens` training tokens and `words` distinct ones; `tables` rise in order."""
@@ -138,6 +136,6 @@ def word_counts_folder(folder: str) -> str:
 
 
 def read_word_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The `count` of each training token by its `fingerprint`, which is its `xxhash64`."""
+    """The `count` of each training token by its `fingerprint`."""
     reader = spark.read.schema("fingerprint long, count long")
     return reader.parquet(paths.without_wildcards(word_counts_folder(folder)))

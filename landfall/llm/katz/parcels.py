@@ -11,19 +11,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from landfall.llm.arrays import offsets_of, run_starts
-from landfall.llm.katz.tokens import shards_of, sort_keys
+from landfall.llm.katz.sorting import SortKeys, shard_edges
 from landfall.llm.texts import concatenated, sliced
 
-PARCEL = "shard long, size long, keys array<binary>, base long, numbers binary, values binary"
+PARCEL = "shard long, size long, key_rows long, base long, integers binary, values binary"
 
-_ENTRIES_AT_ONCE = 600_000
+_ENTRIES_AT_ONCE = 1_200_000
 
 
 class Entries(NamedTuple):
-    """Entries with a column of `keys`, a whole number and, if there are any `values`, one of those."""
+    """Entries that each have a column of `keys`, a whole number and perhaps a real value."""
 
     keys: np.ndarray
     numbers: np.ndarray
@@ -33,17 +34,19 @@ class Entries(NamedTuple):
         return Entries(*(part if part is None else part.take(places, axis=-1) for part in self))
 
     def in_order(self) -> "Entries":
-        return self.take(sort_keys(self.keys)[0].argsort())
-
-    def combined(self, values: np.ufunc = np.add) -> "Entries":
-        """One entry per key, in order, with its numbers added up and its values reduced."""
-        ordered = self.in_order()
-        starts = run_starts(ordered.keys)
-        return Entries(
-            ordered.keys.take(starts, axis=1),
-            np.add.reduceat(ordered.numbers, starts),
-            None if self.values is None else values.reduceat(ordered.values, starts),
-        )
+        coded = SortKeys(self.keys)
+        order = coded.keys.argsort()
+        values = None if self.values is None else self.values[order]
+        return Entries(coded.columns(coded.keys[order]), self.numbers[order], values)
+
+    def combined(self, from_runs: bool = False) -> "Entries":
+        """One entry per key, in order, with its numbers added up and any one of its values."""
+        coded = SortKeys(self.keys)
+        order = coded.keys.argsort(stable=from_runs)
+        keys = coded.keys[order]
+        starts = run_starts(keys)
+        totals = np.diff(offsets_of(self.numbers[order])[np.append(starts, len(keys))])
+        return Entries(coded.columns(keys[starts]), totals, self.values[order[starts]])
 
     def followed_by(self, more: "Entries") -> "Entries":
         pairs = zip(self, more, strict=True)
@@ -52,32 +55,30 @@ class Entries(NamedTuple):
 
 def pack(entries: Entries, cuts: np.ndarray) -> pa.RecordBatch:
     """Parcels of sorted entries, one for each shard that their leading keys fall into."""
-    shards = shards_of(entries.keys[: len(cuts)], cuts)
-    starts = run_starts(shards)
-    edges = np.append(starts, len(shards))
-    is_absolute = np.zeros(len(shards), dtype=bool)
-    is_absolute[starts] = True
-    coded_rows = []
+    edges = shard_edges(entries.keys[: len(cuts)], cuts)
+    shards, edges = np.flatnonzero(np.diff(edges)), np.unique(edges)
+    starts, sizes = edges[:-1], np.diff(edges)
+    # An id is written as a difference only if the rows above it are as in the entry before.
+    is_relative, planes = np.ones(edges[-1], dtype=bool), []
+    is_relative[starts] = False
     for row in entries.keys:
-        steps = np.diff(row, prepend=0)
-        coded_rows.append(_to_varints(np.where(is_absolute, row, steps), edges))
-        is_absolute |= steps != 0
-
-    width, parcels = len(coded_rows), len(starts)
-    by_parcel = np.arange(width * parcels).reshape(width, parcels).T.ravel()
+        coded = row.copy()
+        coded[1:] -= row[:-1] * is_relative[1:]
+        planes += _byte_planes(coded, edges)
+        is_relative &= coded == 0
     bases = np.minimum.reduceat(entries.numbers, starts)
-    values = pa.nulls(parcels, pa.binary())
+    planes += _byte_planes(entries.numbers - np.repeat(bases, sizes), edges)
+
+    values = pa.nulls(len(shards), pa.binary())
     if entries.values is not None:
         values = sliced(entries.values, edges * entries.values.itemsize)
     return pa.record_batch(
         {
-            "shard": shards[starts],
-            "size": np.diff(edges),
-            "keys": pa.ListArray.from_arrays(
-                np.arange(parcels + 1) * width, pa.concat_arrays(coded_rows).take(by_parcel)
-            ),
+            "shard": shards,
+            "size": sizes,
+            "key_rows": pa.repeat(len(entries.keys), len(shards)),
             "base": bases,
-            "numbers": _to_varints(entries.numbers - np.repeat(bases, np.diff(edges)), edges),
+            "integers": pc.binary_join_element_wise(*planes, b""),
             "values": values,
         }
     )
@@ -85,18 +86,18 @@ def pack(entries: Entries, cuts: np.ndarray) -> pa.RecordBatch:
 
 def unpack(parcels: pa.RecordBatch) -> Entries:
     """The entries of one or more parcels, parcel after parcel."""
-    sizes, coded_rows = parcels["size"].to_numpy(), parcels["keys"].flatten()
-    width = len(coded_rows) // len(parcels)
-    keys = np.empty((width, sizes.sum()), dtype=np.int64)
+    data, offsets = concatenated(parcels["integers"])
+    sizes, cursors = parcels["size"].to_numpy(), offsets[:-1]
+    keys = np.empty((parcels["key_rows"][0].as_py(), sizes.sum()), dtype=np.int64)
     is_absolute = np.zeros(sizes.sum(), dtype=bool)
     is_absolute[offsets_of(sizes)[:-1]] = True
-    for number, row in enumerate(keys):
-        coded = _from_varints(coded_rows[number::width])
-        starts = np.flatnonzero(is_absolute)
-        np.cumsum(coded, out=row)
-        row -= np.repeat(row[starts] - coded[starts], np.diff(starts, append=len(row)))
+    for row in keys:
+        coded = _read_planes(data, cursors, sizes)
+        totals = offsets_of(coded)
+        last_absolute = np.maximum.accumulate(np.arange(len(row), dtype=np.int32) * is_absolute)
+        np.subtract(totals[1:], totals.take(last_absolute), out=row)
         is_absolute |= coded != 0
-    numbers = _from_varints(parcels["numbers"]) + np.repeat(parcels["base"].to_numpy(), sizes)
+    numbers = _read_planes(data, cursors, sizes) + np.repeat(parcels["base"].to_numpy(), sizes)
     if parcels["values"].null_count:
         return Entries(keys, numbers)
     return Entries(keys, numbers, concatenated(parcels["values"])[0].view(np.float64))
@@ -125,46 +126,38 @@ def deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Entries
         yield held_shard, unpack(pa.concat_batches(held))
 
 
-def combined_deliveries(
-    batches: Iterable[pa.RecordBatch], values: np.ufunc = np.add
-) -> Iterator[tuple[int, Entries]]:
+def combined_deliveries(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Entries]]:
     """Each shard once, with all its entries combined."""
     current, total = None, None
     for shard, entries in deliveries(batches):
         if shard != current and current is not None:
             yield current, total
-        total = (total.followed_by(entries) if shard == current else entries).combined(values)
-        current = shard
+        runs = total.followed_by(entries) if shard == current else entries
+        current, total = shard, runs.combined(from_runs=True)
     if current is not None:
         yield current, total
 
 
-def _to_varints(numbers: np.ndarray, edges: np.ndarray) -> pa.Array:
-    """Seven bits a byte, lowest first. The top bit marks a byte that continues a number."""
+def _byte_planes(numbers: np.ndarray, edges: np.ndarray) -> Iterator[pa.Array]:
+    """Per parcel, the lowest seven bits of all numbers, then the next seven of the longer ones.
+
+    The top bit of a byte says that its number goes on in the next plane.
+    """
     numbers = numbers.view(np.uint64)
-    sizes, further_bytes = np.ones(len(numbers), dtype=np.uint8), []
-    places = np.flatnonzero(numbers > 127)
-    rest = numbers[places] >> 7
-    while len(places):
-        further_bytes.append((places, rest.astype(np.uint8) | 128))
-        sizes[places] = len(further_bytes) + 1
-        longer = np.flatnonzero(rest > 127)
-        places, rest = places[longer], rest[longer] >> 7
-    offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1], dtype=np.uint8)
-    data[offsets[:-1]] = numbers.astype(np.uint8) & 127
-    for position, (places, further) in enumerate(further_bytes, start=1):
-        data[offsets[places] + position] = further
-    return sliced(data, offsets[edges])
-
-
-def _from_varints(binaries: pa.Array) -> np.ndarray:
-    data, _ = concatenated(binaries)
-    starts = np.flatnonzero(data < 128)
-    numbers, sizes = data[starts].astype(np.int64), np.diff(starts, append=len(data))
-    places, position = np.flatnonzero(sizes > 1), 1
-    while len(places):
-        numbers[places] |= (data[starts[places] + position] & 127).astype(np.int64) << 7 * position
-        position += 1
-        places = places[sizes[places] > position]
+    while len(numbers):
+        goes_on = numbers > 127
+        yield sliced(numbers.astype(np.uint8) & 127 | goes_on.view(np.uint8) * 128, edges)
+        longer = np.flatnonzero(goes_on)
+        numbers, edges = numbers.take(longer) >> 7, longer.searchsorted(edges)
+
+
+def _read_planes(data: np.ndarray, cursors: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Read `sizes` numbers from each parcel at its cursor, and move the cursors past them."""
+    spans_and_gaps = sliced(data, np.column_stack([cursors, cursors + sizes]).ravel())
+    plane, edges = concatenated(spans_and_gaps[::2])
+    cursors += sizes
+    numbers, longer = np.zeros(len(plane), dtype=np.int64), np.flatnonzero(plane > 127)
+    if len(longer):
+        numbers[longer] = _read_planes(data, cursors, np.diff(longer.searchsorted(edges))) << 7
+    numbers |= plane & 127
     return numbers

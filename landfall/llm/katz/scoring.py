@@ -8,6 +8,7 @@ next lower table. Shards add up what they found per document, so nothing travels
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -21,7 +22,7 @@ from landfall.llm.katz.model import KatzModel, ShardReader, Table
 from landfall.llm.katz.parcels import PARCEL, Entries
 from landfall.llm.katz.tokens import FrequentWords, ngrams_of, shortened, tokens_of
 from landfall.llm.storage import releasing_shuffles
-from landfall.llm.texts import fingerprints, portions
+from landfall.llm.texts import portions
 from landfall.operators.snapshots import checkpoint
 
 ADDED_COUNT = 0.1
@@ -113,20 +114,20 @@ def _marked(batch: pa.RecordBatch, settled: bool) -> pa.RecordBatch:
 
 def _partial_sums(documents: np.ndarray, logs: np.ndarray, buckets: int) -> pa.RecordBatch:
     """Parcels of one sum per document, for the bucket in which that document is added up."""
-    encoded = pa.array(documents).dictionary_encode()
-    ids = encoded.dictionary.to_numpy()
+    codes, ids = pd.factorize(documents, size_hint=len(documents) // 4)
     keys = np.array([(scramble(ids) % buckets).astype(np.int64), ids])
-    sums = Entries(keys, np.zeros_like(ids), np.bincount(encoded.indices.to_numpy(), logs))
+    sums = Entries(keys, np.zeros_like(ids), np.bincount(codes, logs))
     return parcels.pack(sums.in_order(), np.arange(1, buckets)[None])
 
 
 def _sum_by_document(partial_sums: DataFrame) -> DataFrame:
     def add_up(batches):
         for _, sums in parcels.deliveries(batches):
-            (_, ids), _, scores = sums.combined()
-            yield pa.record_batch({"doc_id": ids, "score": scores})
+            codes, ids = pd.factorize(sums.keys[-1])
+            yield pa.record_batch({"doc_id": ids, "score": np.bincount(codes, sums.values)})
 
-    return parcels.split_by_shard(partial_sums).mapInArrow(add_up, "doc_id long, score double")
+    by_bucket = partial_sums.repartition("shard").sortWithinPartitions("shard")
+    return by_bucket.mapInArrow(add_up, "doc_id long, score double")
 
 
 def _unigram_parts(
@@ -141,7 +142,7 @@ def _unigram_parts(
         words = FrequentWords(*frequent.value)
         for portion in portions(batches):
             tokens = tokens_of(portion["text"])
-            distinct, rows = fingerprints(tokens.distinct), owners_of(tokens.per_text)
+            distinct, rows = tokens.distinct, owners_of(tokens.per_text)
             listed, places = words.find(distinct)
             gains = np.zeros(len(distinct))
             gains[listed] = np.log10(1 + words.counts[places] / added_count)

@@ -10,14 +10,23 @@ predicted word; sorted so, the followers of a context lie together.
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 
 from landfall.llm.arrays import offsets_of, preceding
-from landfall.llm.texts import Words, fingerprints, split_words
+from landfall.llm.texts import split_words
 
 RANKED_IDS = 2**20
 START = 0
-END = ""
+END_FINGERPRINT = 0
+
+
+class Tokens(NamedTuple):
+    """The tokens of several texts in order, as `codes` into their `distinct` fingerprints."""
+
+    distinct: np.ndarray
+    codes: np.ndarray
+    per_text: np.ndarray
 
 
 class FrequentWords(NamedTuple):
@@ -29,7 +38,9 @@ class FrequentWords(NamedTuple):
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which fingerprints are listed, and where those are."""
-        places = self.fingerprints.searchsorted(wanted)
+        # Searching in order keeps to the part of the list that is in the processor's cache.
+        order, places = wanted.argsort(), np.empty_like(wanted)
+        places[order] = self.fingerprints.searchsorted(wanted[order])
         listed = places < len(self.fingerprints)
         listed[listed] = self.fingerprints[places[listed]] == wanted[listed]
         return listed, places[listed]
@@ -41,14 +52,12 @@ class FrequentWords(NamedTuple):
         return ids
 
 
-def tokens_of(texts: pa.Array) -> Words:
-    """The words of each text and then its end, which is spelt as the empty word."""
+def tokens_of(texts: pa.Array) -> Tokens:
+    """The words of each text and then its end."""
     words = split_words(texts)
-    return Words(
-        pa.concat_arrays([words.distinct, pa.array([END], words.distinct.type)]),
-        np.insert(words.codes, offsets_of(words.per_text)[1:], len(words.distinct)),
-        words.per_text + 1,
-    )
+    ended = np.insert(words.fingerprints, offsets_of(words.per_text)[1:], END_FINGERPRINT)
+    codes, distinct = pd.factorize(ended, size_hint=len(ended) // 4)
+    return Tokens(distinct, codes, words.per_text + 1)
 
 
 def ngrams_of(
@@ -56,7 +65,7 @@ def ngrams_of(
 ) -> tuple[np.ndarray, np.ndarray]:
     """One n-gram per token, with `START` before a text's beginning, and the tokens per text."""
     tokens = tokens_of(texts)
-    rows = [frequent.ids(fingerprints(tokens.distinct))[tokens.codes]]
+    rows = [frequent.ids(tokens.distinct)[tokens.codes]]
     for _ in range(order - 1):
         rows.append(preceding(rows[-1], tokens.per_text, START))
     return np.array([*rows[1:], rows[0]]), tokens.per_text
@@ -65,27 +74,3 @@ def ngrams_of(
 def shortened(ngrams: np.ndarray, order: int) -> np.ndarray:
     """The n-grams of a lower order, without the most distant words of the context."""
     return ngrams[[*range(order - 1), -1]]
-
-
-def sort_keys(*matrices: np.ndarray) -> list[np.ndarray]:
-    """One integer per column that orders the columns of all the matrices as their rows do."""
-    sizes = [matrix.shape[1] for matrix in matrices]
-    keys, span = np.zeros(sum(sizes), dtype=np.int64), 1
-    for rows in zip(*matrices, strict=True):
-        ids = np.concatenate(rows)
-        unranked = np.flatnonzero(ids.view(np.uint64) >= RANKED_IDS)
-        distinct, codes = np.unique(ids[unranked].view(np.uint64), return_inverse=True)
-        ids[unranked] = RANKED_IDS + codes
-        width = RANKED_IDS + len(distinct)
-        if span * width >= 2**63:
-            keys, span = np.unique(keys, return_inverse=True)[1], len(keys)
-        keys *= width
-        keys += ids
-        span *= width
-    return np.split(keys, np.cumsum(sizes)[:-1])
-
-
-def shards_of(ngrams: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """The shard of each n-gram, given the n-gram at which each shard but the first begins."""
-    keys, cut_keys = sort_keys(ngrams, cuts)
-    return cut_keys.searchsorted(keys, side="right")

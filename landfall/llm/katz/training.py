@@ -28,9 +28,10 @@ from landfall.llm.katz.model import (
     word_counts_folder,
 )
 from landfall.llm.katz.parcels import PARCEL, Entries
+from landfall.llm.katz.sorting import count_distinct
 from landfall.llm.katz.tokens import RANKED_IDS, FrequentWords, ngrams_of, shortened, tokens_of
 from landfall.llm.storage import releasing_shuffles, working_folder
-from landfall.llm.texts import fingerprints, portions
+from landfall.llm.texts import portions
 from landfall.sources import paths
 
 ORDER = 3
@@ -75,13 +76,12 @@ def train_language_model(
         frequent = model.broadcast_frequent_words(spark)
         shards = -(-model.tokens // shard_tokens)
         sample = _sample_ngrams(texts, frequent, order, model.tokens, shards)
-        for length in range(1, order + 1):
+        cuts = _cuts(shortened(sample, 1), shards)
+        tables = [_store(_word_parcels(model.word_counts(spark), frequent, cuts), cuts, folder)]
+        for length in range(2, order + 1):
             cuts = _cuts(shortened(sample, length), shards)
-            if model.tables:
-                counted = _ngram_parcels(texts, frequent, model.tables[-1], cuts)
-            else:
-                counted = _word_parcels(model.word_counts(spark), frequent, cuts)
-            model = replace(model, tables=(*model.tables, _store(counted, cuts, folder)))
+            tables.append(_store(_ngram_parcels(texts, frequent, tables[-1], cuts), cuts, folder))
+        model = replace(model, tables=tuple(tables))
     model.publish(spark)
     return model
 
@@ -91,7 +91,7 @@ def _count_words(texts: DataFrame, folder: str, ranked_words: int) -> KatzModel:
         for portion in portions(batches):
             tokens = tokens_of(portion["text"])
             counts = np.bincount(tokens.codes)
-            yield pa.record_batch({"fingerprint": fingerprints(tokens.distinct), "count": counts})
+            yield pa.record_batch({"fingerprint": tokens.distinct, "count": counts})
 
     partial = texts.mapInArrow(count, "fingerprint long, count long")
     counts = partial.groupBy("fingerprint").agg(*exprs("sum(count) AS count"))
@@ -152,15 +152,16 @@ def _ngram_parcels(
     def count(batches):
         for portion in portions(batches):
             ngrams, _ = ngrams_of(portion["text"], FrequentWords(*frequent.value), len(swapped))
-            counted = Entries(ngrams[swapped], np.ones_like(ngrams[0])).combined()
-            yield parcels.pack(counted, lower.cuts)
+            distinct, counts = count_distinct([ngrams[row] for row in swapped])
+            yield parcels.pack(Entries(distinct, counts), lower.cuts)
 
     def visit_lower_order(batches):
         reader = ShardReader(lower)
         for shard, entries in parcels.deliveries(batches):
             log_probs, _ = reader.look_up(shard, entries.keys[:-1])
-            weighed = Entries(entries.keys[swapped], entries.numbers, 10**log_probs)
-            yield parcels.pack(weighed.combined(np.maximum), cuts)
+            lower_probs = np.exp(np.log(10) * log_probs)
+            weighed = Entries(entries.keys[swapped], entries.numbers, lower_probs)
+            yield parcels.pack(weighed.combined(), cuts)
 
     visiting = parcels.split_by_shard(texts.mapInArrow(count, PARCEL))
     return visiting.mapInArrow(visit_lower_order, PARCEL)
@@ -191,10 +192,11 @@ def _write_drafts(counted: DataFrame, draft: Table) -> list[Row]:
     """Write the total counts. Return per shard their spectrum, and its first and last context."""
 
     def gather(batches):
-        for shard, (ngrams, counts, lower_probs) in parcels.combined_deliveries(batches, np.maximum):
+        for shard, (ngrams, counts, lower_probs) in parcels.combined_deliveries(batches):
             starts = run_starts(ngrams[:-1])
             lower_mass = np.add.reduceat(lower_probs, starts)
-            draft.write(shard, ngrams, count=counts, lower_mass=_at(starts, lower_mass, len(counts)))
+            mass_column = _at(starts, lower_mass, len(counts))
+            draft.write(shard, ngrams, count=counts, lower_mass=mass_column)
             edges = np.append(starts, len(counts))
             ends = [
                 {

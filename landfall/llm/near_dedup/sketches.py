@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 from landfall.llm.arrays import offsets_of, owners_of, preceding, scramble
-from landfall.llm.texts import fingerprints, split_words
+from landfall.llm.texts import split_words
 
 _ROUND_SHIFT = 48
 _EMPTY = np.iinfo(np.uint64).max
@@ -47,7 +47,7 @@ class Likeness:
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     """The sorted, distinct 64-bit hashes of each text's shingles; a shorter text is one shingle."""
     words = split_words(texts)
-    word_hashes = fingerprints(words.distinct).view(np.uint64)[words.codes]
+    word_hashes = words.fingerprints.view(np.uint64)
     ending_here = word_hashes
     for _ in range(width - 1):
         ending_here = word_hashes ^ scramble(preceding(ending_here, words.per_text, 0))

@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +34,8 @@ STATISTICS = (
 )
 THRESHOLD = 0.5
 
-_SHORT_WORD = 3
+_SHORT_BYTES = 3
+_WORD_BITS = 44
 # Every text is measured as if these ordinary words followed it, so that the shares of a very short
 # one are not extreme by chance: their number, their length, and how many of them are short.
 _ADDED_WORDS, _ADDED_WORD_LENGTH, _ADDED_SHORT_WORDS = 20, 5, 6
@@ -57,7 +57,7 @@ class TextMeter:
             self._kinds[list(map(ord, members))] = kind
 
     def measure(self, texts: pa.Array) -> np.ndarray:
-        """One row per text. Sizes are logarithms, and shares are angles, which evens their spread."""
+        """One row per text. Sizes are logarithms and shares are angles, to even their spread."""
         count = len(texts)
         characters, lengths = code_points(texts)
         cells = owners_of(lengths) * len(_KINDS) + self._kinds[characters]
@@ -65,11 +65,11 @@ class TextMeter:
 
         words = split_words(texts)
         rows = owners_of(words.per_text)
-        is_short = (pc.utf8_length(words.distinct).to_numpy() <= _SHORT_WORD)[words.codes]
-        is_stutter = words.codes == preceding(words.codes, words.per_text, -1)
-        uses, times = np.unique(rows.astype(np.int64) << 32 | words.codes, return_counts=True)
+        is_stutter = words.fingerprints == preceding(words.fingerprints, words.per_text, 0)
+        uses = rows.astype(np.int64) << _WORD_BITS | words.fingerprints & 2**_WORD_BITS - 1
+        uses, times = np.unique(uses, return_counts=True)
         top_word = np.zeros(count, dtype=np.int64)
-        np.maximum.at(top_word, uses >> 32, times - 1)
+        np.maximum.at(top_word, uses >> _WORD_BITS, times - 1)
 
         word_count = words.per_text + _ADDED_WORDS
         length = lengths + _ADDED_WORDS * (_ADDED_WORD_LENGTH + 1)
@@ -77,8 +77,8 @@ class TextMeter:
         sizes = [word_count, (length - blanks) / word_count]
         of_characters = kinds[[_CAPITAL, _DIGIT, _SYMBOL, _STOP, _EXCLAMATION, _LINE_BREAK]]
         of_words = [
-            np.bincount(rows[is_short], minlength=count) + _ADDED_SHORT_WORDS,
-            words.per_text - np.bincount(uses >> 32, minlength=count),
+            np.bincount(rows[words.sizes <= _SHORT_BYTES], minlength=count) + _ADDED_SHORT_WORDS,
+            words.per_text - np.bincount(uses >> _WORD_BITS, minlength=count),
             top_word,
             np.bincount(rows[is_stutter], minlength=count),
         ]
@@ -178,7 +178,7 @@ def fit_quality_model(
 
 
 def score_quality(measured: DataFrame, model: QualityModel) -> DataFrame:
-    """For every measured row its `doc_id`, a `score` from 0 to 1, and `predicted`: 1 from 0.5 up."""
+    """Per measured row its `doc_id`, a `score` from 0 to 1, and `predicted`: 1 from 0.5 up."""
 
     def score(batches):
         for batch in batches:

@@ -2,7 +2,7 @@
 
 import sys
 from collections.abc import Iterable, Iterator
-from itertools import pairwise, repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -10,19 +10,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from landfall.llm.arrays import offsets_of, run_starts
+from landfall.llm.arrays import offsets_of, run_starts, scramble
 
 PORTION_BYTES = 4 * 2**20
 PORTION_ROWS = 2048
 
-_SPARK_HASH_SEED = 42
+_LONGEST_VECTORISED_SPAN = 64
 
 
 class Words(NamedTuple):
-    """The words of several texts in order, as `codes` into the `distinct` ones."""
+    """The words of several texts in order: their 64-bit `fingerprints` and `sizes` in bytes."""
 
-    distinct: pa.Array
-    codes: np.ndarray
+    fingerprints: np.ndarray
+    sizes: np.ndarray
     per_text: np.ndarray
 
 
@@ -39,19 +39,31 @@ def portions(
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at blanks, tabs and the other ASCII white space."""
-    pieces = pc.ascii_split_whitespace(pc.ascii_lower(texts))
-    flat = pieces.flatten()
-    is_word = pc.binary_length(flat).to_numpy() > 0
-    per_text = np.diff(offsets_of(is_word)[pieces.offsets.to_numpy()])
-    words = flat.filter(is_word).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), per_text)
-
-
-def fingerprints(strings: pa.Array) -> np.ndarray:
-    """The 64-bit hash of each string, equal to Spark's `xxhash64`."""
-    encoded = strings.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = map(xxhash.xxh64_intdigest, encoded, repeat(_SPARK_HASH_SEED))
-    return np.fromiter(hashes, np.uint64, len(encoded)).view(np.int64)
+    lowered = pc.ascii_lower(texts).cast(pa.binary())
+    data, offsets = concatenated(pc.binary_join_element_wise(lowered, b"", b" "))
+    in_word = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    starts, stops = np.flatnonzero(np.diff(in_word, prepend=False)).reshape(-1, 2).T.copy()
+    sizes = stops - starts
+    return Words(fingerprints(data, starts, sizes), sizes, np.diff(starts.searchsorted(offsets)))
+
+
+def fingerprints(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each non-empty span of bytes. All spans advance eight bytes at a time."""
+    eights = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def block(starts: np.ndarray, bytes_left: np.ndarray) -> np.ndarray:
+        return eights[starts] << (64 - 8 * np.minimum(bytes_left, 8).astype(np.uint8))
+
+    seeds = scramble(np.arange(_LONGEST_VECTORISED_SPAN + 1))
+    hashes = scramble(seeds.take(sizes, mode="clip") ^ block(starts, sizes))
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONGEST_VECTORISED_SPAN, 8):
+        bytes_left = sizes[longer] - done
+        hashes[longer] = scramble(hashes[longer] ^ block(starts[longer] + done, bytes_left))
+        longer = longer[bytes_left > 8]
+    for span in longer:
+        hashes[span] = xxhash.xxh3_64_intdigest(data[starts[span] : starts[span] + sizes[span]])
+    return hashes.view(np.int64)
 
 
 def code_points(texts: pa.Array, ending: str = "") -> tuple[np.ndarray, np.ndarray]:

@@ -18,7 +18,7 @@ from sentencepiece import SentencePieceProcessor
 
 from landfall.llm.arrays import offsets_of
 from landfall.llm.corpus import id_and_text
-from landfall.llm.texts import Words, concatenated, fingerprints, portions, sliced
+from landfall.llm.texts import concatenated, fingerprints, portions, sliced
 
 TABLE_ENTRIES = 2**18
 CACHE_ENTRIES = 2**19
@@ -30,7 +30,7 @@ _SAMPLE_TASKS = 8
 
 
 class LengthTable(NamedTuple):
-    """An open-addressing table from fingerprints to token counts; a count of 0 marks a free slot."""
+    """An open-addressing table from fingerprints to token counts; 0 marks a free slot."""
 
     keys: np.ndarray
     lengths: np.ndarray
@@ -59,6 +59,14 @@ class LengthTable(NamedTuple):
         return self.lengths[slots].astype(np.int64)
 
 
+class PreTokens(NamedTuple):
+    """The pre-tokens of several texts in order, and the `offsets` at which each text begins."""
+
+    spellings: pa.Array
+    fingerprints: np.ndarray
+    offsets: np.ndarray
+
+
 def count_tokens(
     documents: DataFrame,
     model_file: str,
@@ -90,17 +98,15 @@ def count_tokens(
         encoder, frequent = SentencePieceProcessor(model_proto=model), LengthTable(*arrays)
         for portion in portions(batches):
             words = _pre_tokens(portion["text"])
-            lengths = frequent.get(fingerprints(words.distinct))
-            missed = lengths == 0
-            lengths[missed] = _cached_lengths(
-                words.distinct.filter(missed), encoder, cache, cache_entries
-            )
-            tokens_before = offsets_of(lengths[words.codes])
+            lengths = frequent.get(words.fingerprints)
+            is_missed = lengths == 0
+            missed = words.spellings.filter(is_missed)
+            lengths[is_missed] = _cached_lengths(missed, encoder, cache, cache_entries)
             yield pa.record_batch(
                 {
                     "doc_id": portion["doc_id"],
                     "n_bytes": pc.binary_length(portion["text"]).cast(pa.int64()),
-                    "n_tokens": np.diff(tokens_before[offsets_of(words.per_text)]),
+                    "n_tokens": np.diff(offsets_of(lengths)[words.offsets]),
                 }
             )
 
@@ -122,7 +128,7 @@ def _length(pre_token: bytes, encoder: SentencePieceProcessor) -> int:
     return len(encoder.encode(pre_token[1:])) or 1
 
 
-def _pre_tokens(texts: pa.Array) -> Words:
+def _pre_tokens(texts: pa.Array) -> PreTokens:
     """Put a blank before each text that is not empty, and cut before every run of blanks."""
     spaced = pc.binary_replace_slice(pc.replace_substring(texts, _BLANK, " "), 0, 0, " ")
     data, offsets = concatenated(pc.if_else(pc.equal(texts, ""), texts, spaced))
@@ -131,8 +137,8 @@ def _pre_tokens(texts: pa.Array) -> Words:
     is_cut[1:-1] = is_blank[1:] & ~is_blank[:-1]
     is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut)
-    words = sliced(data, cuts).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.diff(cuts.searchsorted(offsets)))
+    hashes = fingerprints(data, cuts[:-1], np.diff(cuts))
+    return PreTokens(sliced(data, cuts), hashes, cuts.searchsorted(offsets))
 
 
 def _cached_lengths(
@@ -157,16 +163,16 @@ def _frequent_lengths(texts: DataFrame, model: bytes, entries: int, sample: int)
     def most_frequent(batches):
         seen = Counter()
         for portion in portions(batches):
-            words = _pre_tokens(portion["text"])
-            distinct = words.distinct.to_numpy(zero_copy_only=False)
-            uses = zip(distinct, np.bincount(words.codes).tolist(), strict=True)
+            distinct, counts = _pre_tokens(portion["text"]).spellings.value_counts().flatten()
+            uses = zip(distinct.to_numpy(False), counts.to_numpy().tolist(), strict=True)
             seen.update({word: times for word, times in uses if len(word) <= _LONGEST_KEPT})
             if len(seen) > entries:
                 seen = Counter(dict(seen.most_common(entries)))
         encoder = SentencePieceProcessor(model_proto=model)
+        data, offsets = concatenated(pa.array(list(seen), pa.binary()))
         yield pa.record_batch(
             {
-                "key": fingerprints(pa.array(list(seen), pa.binary())),
+                "key": fingerprints(data, offsets[:-1], np.diff(offsets)),
                 "length": pa.array([_length(word, encoder) for word in seen], pa.int32()),
                 "uses": pa.array(list(seen.values()), pa.int64()),
             }

@@ -1,3 +1,4 @@
+import bisect
 import math
 import zlib
 from collections import Counter, defaultdict
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 
 from landfall.errors import MissingSourceError, UnsafeTargetError
 from landfall.llm import queries
-from landfall.llm.katz import parcels
+from landfall.llm.katz import parcels, sorting
 from landfall.llm.katz.discounts import freed_counts
 from landfall.llm.katz.model import KatzModel
 from landfall.llm.katz.scoring import score_documents
@@ -164,3 +165,19 @@ def test_parcels_give_back_what_was_packed(rows):
     entries = parcels.Entries(np.array(keys), numbers, values).in_order()
     unpacked = parcels.unpack(parcels.pack(entries, cuts=np.array([[1, 3, 2**40]])))
     assert all(map(np.array_equal, unpacked, entries))
+
+
+IDS = st.sampled_from([0, 1, 2**20 - 1, 2**62, 2**63 - 1])
+NGRAMS = st.lists(st.tuples(*[IDS] * 5), min_size=1)
+
+
+@settings(deadline=None)
+@given(NGRAMS, NGRAMS)
+def test_matrices_too_wide_for_one_integer_sort_and_search_like_tuples(ngrams, others):
+    distinct, counts = sorting.count_distinct(np.array(ngrams).T)
+    assert list(zip(map(tuple, distinct.T), counts, strict=True)) == sorted(Counter(ngrams).items())
+
+    expected = [bisect.bisect_left(sorted(set(ngrams)), other) for other in others]
+    places, is_there = sorting.search(distinct, np.array(others).T)
+    assert (list(places), list(is_there)) == (expected, [other in ngrams for other in others])
+    assert list(sorting.shard_edges(distinct, np.array(others).T)[1:-1]) == expected
