@@ -5,9 +5,8 @@
    least member make a neighbourhood.
 3. Each neighbourhood is cut into blocks, which are verified on their full sets. For nearly all
    there is one block, and that is the end.
-4. In a crowded neighbourhood, the blocks also hold its least member, which connects a crowd of
-   near copies in linear time. What is still unconnected is then compared block against block,
-   unless a count of shingles proves that it resembles nothing. So no bucket is capped.
+4. In a crowded neighbourhood the blocks overlap, which connects a crowd of near copies in linear
+   time. `crowds` then finds whatever links are still missing, so no bucket is capped.
 """
 
 import numpy as np
@@ -19,16 +18,15 @@ from landfall.functions.sqltext import exprs
 from landfall.llm.arrays import offsets_of
 from landfall.llm.corpus import id_and_text
 from landfall.llm.groups import with_group_totals
+from landfall.llm.near_dedup.crowds import seated_between_blocks, without_loners
 from landfall.llm.near_dedup.sketches import Likeness, band_keys, shingle_sets, sketch
-from landfall.llm.near_dedup.verification import verify_tiles
+from landfall.llm.near_dedup.verification import SEATS, verify_tiles
 from landfall.llm.texts import portions
 from landfall.operators.components import connected_components
 from landfall.operators.snapshots import Snapshot, checkpoint, lookup_side, snapshot
 
 BLOCK_DOCUMENTS = 256
 
-# A long text takes several seats, so that a block of them still fits a task.
-_SEATS = "int(ceil(n_shingles / 4096))"
 _PORTION_BYTES = 2**19
 
 
@@ -53,17 +51,17 @@ def find_near_duplicates(
     texts = id_and_text(documents, id_column, text_column)
     sketched = checkpoint(_sketched(texts, likeness))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    equal = with_group_totals(
-        linkable.select("doc_id", "set_id"), ["set_id"], "min(doc_id) AS src", having="group_size > 1"
-    )
+    sets = linkable.select("doc_id", "set_id")
+    equal = with_group_totals(sets, ["set_id"], "min(doc_id) AS src", having="group_size > 1")
     candidates = _candidates(texts, linkable, _neighbourhoods(linkable, block_documents))
     similar = verify_tiles(candidates.frame.withColumnRenamed("doc_id", "node"), likeness)
     components = _components(similar.union(equal.select("src", "doc_id")))
 
-    if candidates.measures["crowded"]:
-        crowded = candidates.frame.where("size(crowds) > 0").drop("tiles")
-        undecided = _with_component(_without_loners(crowded, likeness), components)
-        seated = _seated_between_blocks(snapshot(undecided).frame, block_documents)
+    if shingles := candidates.measures["crowded_shingles"]:
+        in_crowds = candidates.frame.where("size(crowds) > 0").drop("tiles")
+        crowded = snapshot(_with_component(in_crowds, components)).frame
+        undecided = snapshot(without_loners(crowded, shingles, likeness)).frame
+        seated = seated_between_blocks(undecided, block_documents)
         components = _merged(components, snapshot(verify_tiles(seated, likeness)))
 
     return _with_component(sketched, components).selectExpr(
@@ -95,9 +93,9 @@ def _sketched(texts: DataFrame, likeness: Likeness) -> DataFrame:
 
 
 def _neighbourhoods(sketched: DataFrame, block_documents: int) -> DataFrame:
-    """Each set, as `member`, once per `anchor` of its buckets, with the anchor's number of `blocks`."""
+    """Each set as `member`, once per `anchor` of its buckets, with the anchor's `blocks`."""
     keyed = sketched.selectExpr(
-        "xxhash64(set_id) AS member", f"{_SEATS} AS seats", "explode(bands) AS bucket"
+        "xxhash64(set_id) AS member", f"{SEATS} AS seats", "explode(bands) AS bucket"
     )
     anchored = with_group_totals(
         keyed,
@@ -115,10 +113,11 @@ def _neighbourhoods(sketched: DataFrame, block_documents: int) -> DataFrame:
 def _candidates(texts: DataFrame, sketched: DataFrame, members: DataFrame) -> Snapshot:
     """The first document of each member's set, with its text, its `tiles` and its `crowds`.
 
-    Each block is a tile, and the anchor sits in all of them. A crowd is an anchor with several.
+    Each block is a tile. A crowd is an anchor with several blocks, and every fourth of its members
+    sits in two of them.
     """
-    own_block = "array(pmod(hash(anchor, member), blocks))"
-    blocks = f"IF(member = anchor, sequence(0, blocks - 1), {own_block})"
+    own, other = "pmod(xxhash64(anchor, member), blocks)", "pmod(hash(member, anchor), blocks)"
+    blocks = f"array_distinct(array({own}, IF(member % 4 = 0, {other}, {own})))"
     places = members.groupBy("member").agg(
         *exprs(
             f"flatten(collect_list(transform({blocks}, n -> anchor || ' ' || n))) AS tiles",
@@ -132,7 +131,7 @@ def _candidates(texts: DataFrame, sketched: DataFrame, members: DataFrame) -> Sn
     )
     placed = texts.join(lookup_side(firsts.join(places, "member")), "doc_id")
     chosen = placed.where("xxhash64(text) = text_hash").drop("text_hash").distinct()
-    return snapshot(chosen, crowded="count_if(size(crowds) > 0)")
+    return snapshot(chosen, crowded_shingles="sum(IF(size(crowds) > 0, n_shingles, 0))")
 
 
 def _components(links: DataFrame) -> DataFrame:
@@ -155,64 +154,3 @@ def _merged(components: DataFrame, links: Snapshot) -> DataFrame:
         "doc_id", "coalesce(larger_id, component_id) AS component_id"
     )
     return moved.union(larger).distinct()
-
-
-def _without_loners(crowded: DataFrame, likeness: Likeness) -> DataFrame:
-    """Leave out the members of crowds that cannot be near duplicates of any other.
-
-    A set that reaches the threshold with another shares that part of its shingles with it. So one
-    with too many shingles of its own, as when a common passage made the crowd, needs no comparing.
-    """
-
-    def list_shingles(batches):
-        for portion in portions(batches):
-            sets = shingle_sets(portion["text"], likeness.shingle_words)
-            owners = np.repeat(portion["member"].to_numpy(), list(map(len, sets)))
-            yield pa.record_batch({"shingle": np.concatenate(sets).view(np.int64), "member": owners})
-
-    own_counts = (
-        crowded.select("member", "text")
-        .mapInArrow(list_shingles, "shingle long, member long")
-        .groupBy("shingle")
-        .agg(*exprs("count(*) AS owners", "min(member) AS member"))
-        .where("owners = 1")
-        .groupBy("member")
-        .agg(*exprs("count(*) AS own_shingles"))
-    )
-    has_few_of_its_own = f"100 * coalesce(own_shingles, 0) <= {100 - likeness.percent} * n_shingles"
-    return crowded.join(own_counts, "member", "left").where(has_few_of_its_own)
-
-
-def _seated_between_blocks(undecided: DataFrame, block_documents: int) -> DataFrame:
-    """Tiles for all pairs in a crowd, except those within its largest component.
-
-    The other members fill the first blocks, and a tile is one of these with itself or any later
-    block. The nodes are the components so far.
-    """
-    members = undecided.selectExpr(
-        "explode(crowds) AS anchor", "member", "component_id", f"{_SEATS} AS seats"
-    )
-    crowds = (
-        members.groupBy("anchor", "component_id")
-        .agg(*exprs("sum(seats) AS seats"))
-        .groupBy("anchor")
-        .agg(
-            *exprs(
-                "max(struct(seats, component_id)).component_id AS largest",
-                f"int(ceil(max(seats) / {block_documents})) AS settled",
-                f"int(ceil((sum(seats) - max(seats)) / {block_documents})) AS strays",
-            )
-        )
-        .where("strays > 0")
-    )
-    block = """IF(component_id = largest,
-                  strays + pmod(hash(member), settled), pmod(hash(member), strays))"""
-    partners = "sequence(0, strays - 1 + IF(component_id = largest, 0, settled))"
-    tile = "concat_ws(' ', anchor, least(block, partner), greatest(block, partner))"
-    places = (
-        members.join(lookup_side(crowds), "anchor")
-        .selectExpr("member", "anchor", f"{block} AS block", f"explode({partners}) AS partner")
-        .groupBy("member")
-        .agg(*exprs(f"collect_list({tile}) AS tiles"))
-    )
-    return undecided.selectExpr("member", "component_id AS node", "text").join(places, "member")

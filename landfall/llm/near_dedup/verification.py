@@ -16,6 +16,9 @@ from landfall.llm.arrays import owners_of
 from landfall.llm.near_dedup.sketches import Likeness, shingle_sets
 from landfall.llm.texts import portions
 
+# A long text takes several seats of a tile, so that a tile of such texts still fits a task.
+SEATS = "int(ceil(n_shingles / 4096))"
+
 _SHINGLES_AT_ONCE = 4096
 
 
@@ -29,7 +32,8 @@ def verify_tiles(seated: DataFrame, likeness: Likeness) -> DataFrame:
         sources, targets = [], []
         for _, members in groupby(_members(batches, likeness.shingle_words), key=itemgetter(0)):
             _, nodes, sets = zip(*members, strict=True)
-            for node, leader in zip(nodes, _leaders(are_similar(sets, likeness.percent)), strict=True):
+            leaders = _leaders(are_similar(sets, likeness.percent))
+            for node, leader in zip(nodes, leaders, strict=True):
                 if node != nodes[leader]:
                     sources.append(nodes[leader])
                     targets.append(node)
