@@ -1,8 +1,9 @@
 """Exact de-duplication by progressive refinement, in DataFrame operations alone.
 
 Documents are grouped by length, those that share one by the hash of a prefix, and only those that
-still have company are read again and hashed in full. The groupings shuffle a few numbers per
-document, never the texts.
+still have company are read again and hashed in full. Their ids reach the tasks that read the texts
+as a bitmap of fixed size, so only a few numbers per document are ever shuffled. A document whose
+bit is set by chance is hashed needlessly, which changes no result.
 """
 
 from collections.abc import Mapping
@@ -10,20 +11,17 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.sqltext import literal
-from landfall.llm.corpus import id_and_text, join_by_id
+from landfall.functions.sqltext import exprs, literal
+from landfall.llm.corpus import id_and_text
 from landfall.llm.groups import with_group_totals
-from landfall.operators.snapshots import checkpoint, lookup_side
+from landfall.operators.snapshots import checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"
 PREFIX_CHARACTERS = 256
+BITMAP_WORDS = 2**20
 
-
-def without_characters(text: str, characters: str = WHITE_SPACE) -> str:
-    """SQL that deletes the given characters from a text."""
-    for character in characters:
-        text = f"replace({text}, {literal(character)}, '')"
-    return text
+_WORD = f"pmod(shiftright(xxhash64(doc_id), 6), {BITMAP_WORDS})"
+_BIT = "shiftleft(1L, int(xxhash64(doc_id) & 63))"
 
 
 def find_exact_copies(
@@ -46,11 +44,14 @@ def find_exact_copies(
     null id ranks after all others. Other columns are ignored, and no rows give no rows.
     """
     texts = id_and_text(documents, id_column, text_column)
-    content = without_characters("text", ignoring)
+    content = _without_characters("text", ignoring)
     carried = F.struct(*(column.alias(name) for name, column in (carry or {}).items()))
-    contents = texts.select("*", F.expr(content).alias("content"), carried.alias("carried"))
+
+    def with_content(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("content", F.expr(content)).withColumn("carried", carried)
+
     outlines = checkpoint(
-        contents.selectExpr(
+        with_content(texts).selectExpr(
             "doc_id",
             "octet_length(content) AS length",
             f"xxhash64(left(content, {prefix_characters})) AS prefix_hash",
@@ -59,20 +60,28 @@ def find_exact_copies(
     )
     same_length = _with_company(outlines.drop("carried"), "length")
     same_prefix = _with_company(same_length, "length", "prefix_hash")
-    survivors = lookup_side(same_prefix.select("doc_id").distinct())
+    bitmap = same_prefix.groupBy(*exprs(f"{_WORD} AS word")).agg(*exprs(f"bit_or({_BIT}) AS bits"))
+    survivors = F.broadcast(checkpoint(bitmap))
+    has_survived = F.expr(f"word = {_WORD} AND bits & {_BIT} <> 0")
 
-    hashed = join_by_id(contents, survivors, "left_semi").selectExpr(
+    hashed = with_content(texts.join(survivors, has_survived, "left_semi")).selectExpr(
         "doc_id",
         "unhex(sha2(content, 256)) AS full_hash",
         "struct(-char_length(text) AS shortness, doc_id IS NULL AS unnamed, doc_id) AS precedence",
         "carried",
     )
-    unique = join_by_id(outlines, survivors, "left_anti").selectExpr(
+    unique = outlines.join(survivors, has_survived, "left_anti").selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "carried.*"
     )
     return _elect(checkpoint(hashed)).unionByName(unique)
 
 
+def _without_characters(text: str, characters: str) -> str:
+    for character in characters:
+        text = f"replace({text}, {literal(character)}, '')"
+    return text
+
+
 def _with_company(outlines: DataFrame, *keys: str) -> DataFrame:
     return with_group_totals(outlines, keys, having="group_size > 1").drop("group_size")
 

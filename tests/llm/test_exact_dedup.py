@@ -52,7 +52,8 @@ def test_no_rows_give_no_rows(spark):
     assert find_exact_copies(documents(spark, [])).count() == 0
 
 
-def test_only_survivors_are_hashed_in_full_and_never_in_python(spark, monkeypatch):
+@pytest.mark.usefixtures("like_a_cluster")
+def test_only_survivors_are_hashed_in_full_without_python_or_a_shuffle(spark, monkeypatch):
     stored, checkpoint = [], exact_dedup.checkpoint
 
     def watched(rows):
@@ -61,8 +62,9 @@ def test_only_survivors_are_hashed_in_full_and_never_in_python(spark, monkeypatc
 
     monkeypatch.setattr(exact_dedup, "checkpoint", watched)
     texts = ["own length", "abcd", "abce", "xbcd"]
-    result = find_exact_copies(documents(spark, texts), prefix_characters=2)
+    result = find_exact_copies(checkpoint(documents(spark, texts)), prefix_characters=2)
     assert rows_of(stored[-1], "doc_id") == [(1,), (2,)]
+    assert ") Exchange" not in plan_of(stored[-1])
     for plan in map(plan_of, [*stored, result]):
         assert not any(word in plan for word in ("EvalPython", "InArrow", "InPandas"))
 
