@@ -19,7 +19,7 @@ from landfall.operators.snapshots import lookup_side, snapshot
 
 EDGES_IN_MEMORY = 2_000_000
 
-_LEAST_HUB_EDGES = 256
+_LEAST_HUB_EDGES = 100
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
@@ -57,7 +57,8 @@ def _by_node(edges: DataFrame, edge_count: int) -> DataFrame:
     tasks = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     share, hubs = max(2 * edge_count // tasks, _LEAST_HUB_EDGES), []
     if edge_count > share:
-        hubs = [hub for hub, _ in directed.groupBy("src").count().where(f"count > {share}").collect()]
+        degrees = edges.select("src").union(edges.select("dst")).groupBy("src").count()
+        hubs = [hub for hub, _ in degrees.where(f"count > {share}").collect()]
     # The source task divides copies of one edge between two hubs.
     salt = F.when(F.col("src").isin(hubs), F.expr("hash(dst, spark_partition_id())"))
     return directed.withColumn("salt", salt).repartition("src", "salt").drop("salt")
