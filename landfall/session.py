@@ -14,6 +14,10 @@ RECOMMENDED_SETTINGS = {
     # Streams and iterative jobs checkpoint often; let Spark drop what is no longer in use.
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A load is many short jobs with the same expressions; compile each of those only once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
