@@ -20,7 +20,7 @@ from landfall.plans.cleaning.demographics import clean_demographics
 from landfall.plans.cleaning.immigration import clean_immigration
 from landfall.plans.cleaning.labels import SHEET_TABLES, read_labels, require_sheets
 from landfall.plans.cleaning.temperatures import HOME_COUNTRY, clean_temperatures
-from landfall.sources.country_folders import read_country, split_by_country
+from landfall.sources.country_folders import read_country, split_once
 from landfall.sources.deliveries import read_delivery
 from landfall.sources.load_log import Load
 from landfall.sources.readers import Source, read_source, with_enough_tasks
@@ -84,14 +84,13 @@ def load_temperatures(
 ) -> Load:
     """Load one country's temperatures.
 
-    With `split_into`, the source is first split into country folders under that path, for the
-    sake of later loads. That replaces an earlier or stopped split there, and nothing else. Of such
-    folders only the country's own is read.
+    With `split_into`, the source is first split into country folders under that new path, for
+    the sake of later loads; a rerun finds them there. Only the country's own folder is read.
     """
 
     def rows() -> DataFrame:
         if split_into:
-            split_by_country(warehouse.spark, source, split_into, "overwrite")
+            split_once(warehouse.spark, source, split_into)
             raw = read_country(warehouse.spark, Source(split_into, "folders"), country)
         elif source.format in ("folders", "delivery"):
             raw = read_country(warehouse.spark, source, country)

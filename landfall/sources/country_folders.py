@@ -1,12 +1,13 @@
 """Temperatures as headerless CSV files in one `Country=NAME` folder per country."""
 
 import re
+import uuid
 from dataclasses import replace
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.errors import MissingSourceError
+from landfall.errors import MissingSourceError, UnsafeTargetError
 from landfall.functions.numbers import parse_number
 from landfall.functions.sqltext import literal
 from landfall.functions.text import decode_escapes, split_fields
@@ -20,6 +21,8 @@ from landfall.sources.readers import Source, read_source
 FOLDER_COLUMN = "Country"
 FILE_COLUMNS = {name: kind for name, kind in RAW_TEMPERATURE.columns.items() if name != "country"}
 
+_SOURCE_NOTE = "_SUCCESS.source"
+
 
 def split_by_country(
     spark: SparkSession, source: Source, root: str, mode: str = "errorifexists"
@@ -31,6 +34,24 @@ def split_by_country(
     write_country_folders(rows, root, mode)
 
 
+def split_once(spark: SparkSession, source: Source, root: str) -> None:
+    """Split into a new folder, unless it holds a split of this very source already.
+
+    The folder gets its name only when it is complete, so a stopped job can be run again without
+    anything having to be removed.
+    """
+    require_apart(spark, source.path, root)
+    stamp = paths.stamp(spark, source.path)
+    if paths.Notes(spark, root).read(_SOURCE_NOTE) == stamp:
+        return
+    if paths.exists(spark, root):
+        raise UnsafeTargetError(f"{root} exists, and is no split of {source.path} as it is now")
+    draft = f"{root.rstrip('/')}.{uuid.uuid4().hex}.draft"
+    split_by_country(spark, source, draft)
+    paths.Notes(spark, draft).create(_SOURCE_NOTE, stamp)
+    paths.rename(spark, draft, root)
+
+
 def write_country_folders(temperatures: DataFrame, root: str, mode: str) -> None:
     """Write raw temperatures to the folders of their countries, under Spark's save `mode`."""
     require_columns(temperatures, RAW_TEMPERATURE.columns, "the temperatures")

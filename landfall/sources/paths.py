@@ -55,6 +55,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def stamp(spark: SparkSession, pattern: str) -> str:
+    """The path, total size and time of whatever matches, to tell later whether it has changed."""
+    file_system, location = _locate(spark, pattern)
+    return "\n".join(
+        f"{entry.getPath()} {file_system.getContentSummary(entry.getPath()).getLength()} "
+        f"{entry.getModificationTime()}"
+        for entry in file_system.globStatus(location) or []
+    )
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    file_system, location = _locate(spark, path)
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)

@@ -3,7 +3,13 @@ from dataclasses import replace
 import pytest
 
 from landfall import schemas
-from landfall.errors import ColumnError, EmptySourceError, LoadError, MissingSourceError
+from landfall.errors import (
+    ColumnError,
+    EmptySourceError,
+    LoadError,
+    MissingSourceError,
+    UnsafeTargetError,
+)
 from landfall.plans.cleaning.labels import label_lookup
 from landfall.plans.dataset import Dataset
 from landfall.plans.loading import loads, run, star
@@ -149,6 +155,10 @@ def test_a_stopped_load_with_a_split_can_be_run_again(warehouse, tmp_path):
     restarted = after_restart(warehouse)
     assert loads.load_temperatures(restarted, source, "Peru", str(tmp_path / "split")).rows == 1
 
+    parquet_source(tmp_path / "raw", schemas.RAW_TEMPERATURE, [reading, reading])
+    with pytest.raises(UnsafeTargetError, match="as it is now"):
+        loads.load_temperatures(restarted, source, "Peru", str(tmp_path / "split"))
+
 
 def test_an_error_in_a_query_ends_the_statements(warehouse):
     statements = [" ", "SELECT 1 / id FROM range(2)", "CREATE TABLE later (n int) USING parquet"]
