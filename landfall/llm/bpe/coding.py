@@ -11,7 +11,7 @@ from landfall.functions.sqltext import quoted
 from landfall.llm.arrays import offsets_of
 from landfall.llm.bpe.streams import StreamDecoder, StreamEncoder
 from landfall.llm.bpe.vocabulary import Vocabulary
-from landfall.llm.corpus import id_and_text
+from landfall.llm.corpus import id_and_text, use_small_batches
 from landfall.llm.texts import portions
 
 CHUNK_LENGTH = 8192
@@ -36,6 +36,7 @@ def encode_documents(
     A null or empty text has no ids. Document ids are passed on as they are, other columns are
     ignored, and no rows give no rows.
     """
+    use_small_batches(documents.sparkSession)
     shared = _broadcast(documents, vocabulary)
 
     def encode(batches):

@@ -4,7 +4,7 @@ import codecs
 import re
 import unicodedata
 from array import array
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 import regex
 from tokenizers import Regex, normalizers, pre_tokenizers
@@ -29,11 +29,7 @@ class StreamEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        ids = {spelling: token for token, spelling in enumerate(vocabulary.spellings)}
-        self._inner = [ids[letter] for letter in byte_alphabet()]
-        self._last = [ids[letter + vocabulary.word_end] for letter in byte_alphabet()]
-        self._merger = MergeTransducer(MergeList(vocabulary.merges))
-        self._whole_words = _Memo(self._end_word)
+        self._words = _WordEncoder(vocabulary)
 
         self._specials = vocabulary.special_tokens
         longest_first = sorted(self._specials, key=len, reverse=True)
@@ -49,7 +45,7 @@ class StreamEncoder:
     @property
     def held(self) -> int:
         """How many characters and bytes wait for more text."""
-        waiting = self._unsearched, self._unfolded, self._unsplit, self._merger.pending
+        waiting = self._unsearched, self._unfolded, self._unsplit, self._words.merger.pending
         return sum(map(len, waiting))
 
     def feed(self, chunk: str, final: bool = False) -> bytes:
@@ -72,9 +68,9 @@ class StreamEncoder:
             elif words and text.endswith(words[-1] + self._unsplit):
                 self._unsplit = words.pop() + self._unsplit
 
-        ids = [self._end_word(words.pop(0))] if words and self._merger.pending else []
-        ids += map(self._whole_words.__getitem__, words)
-        ids.append(_packed(self._merger.feed([self._inner[byte] for byte in begun.encode()])))
+        ids = [self._words.end(words.pop(0))] if words and self._words.merger.pending else []
+        ids += map(self._words.__getitem__, words)
+        ids.append(self._words.extend(begun))
         return b"".join(ids)
 
     def _fold(self, chunk: str, final: bool) -> str:
@@ -88,11 +84,6 @@ class StreamEncoder:
             return [word for word, _ in self._splitting.pre_tokenize_str(text)]
         return self._word.findall(text, concurrent=False)
 
-    def _end_word(self, rest: str) -> bytes:
-        data = rest.encode()
-        symbols = [*map(self._inner.__getitem__, data[:-1]), self._last[data[-1]]]
-        return _packed(self._merger.feed(symbols) + self._merger.finish())
-
 
 class StreamDecoder:
     """Turns token ids into text. A character whose bytes are incomplete waits for the next ids.
@@ -127,15 +118,26 @@ class StreamDecoder:
         return text
 
 
-class _Memo(dict):
-    """The ids of short words that were seen lately."""
+class _WordEncoder(dict):
+    """Encodes a word part by part. As a mapping it encodes whole words, caching short ones."""
 
-    def __init__(self, encode: Callable[[str], bytes]):
+    def __init__(self, vocabulary: Vocabulary):
         super().__init__()
-        self._encode = encode
+        ids = {spelling: token for token, spelling in enumerate(vocabulary.spellings)}
+        self._inner = [ids[letter] for letter in byte_alphabet()]
+        self._last = [ids[letter + vocabulary.word_end] for letter in byte_alphabet()]
+        self.merger = MergeTransducer(MergeList(vocabulary.merges))
+
+    def extend(self, part: str) -> bytes:
+        return _packed(self.merger.feed([self._inner[byte] for byte in part.encode()]))
+
+    def end(self, last_part: str) -> bytes:
+        data = last_part.encode()
+        symbols = [*map(self._inner.__getitem__, data[:-1]), self._last[data[-1]]]
+        return _packed(self.merger.feed(symbols) + self.merger.finish())
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
+        ids = self.end(word)
         if len(self) >= CACHED_WORDS:
             self.clear()
         if len(word) <= _SHORT_WORD:

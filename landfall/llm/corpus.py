@@ -10,6 +10,8 @@ from landfall.operators.checks import require_columns
 from landfall.operators.snapshots import lookup_side, snapshot
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4_000_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +27,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session names a size itself.
+
+    Spark's default is 64 MiB, which every task holds several times over outside the JVM's heap.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
+
+
 def whole_text(column: str) -> str:
     """SQL for a column's text: empty for null and with U+FFFD for bytes that are no UTF-8."""
     return f"coalesce(make_valid_utf8(string({quoted(column)})), '')"

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, literal
 from landfall.llm.arrays import offsets_of, owners_of, scramble
-from landfall.llm.corpus import id_and_text
+from landfall.llm.corpus import id_and_text, use_small_batches
 from landfall.llm.groups import shuffle_partitions
 from landfall.llm.katz import parcels
 from landfall.llm.katz.model import KatzModel, ShardReader, Table
@@ -47,6 +47,7 @@ def score_documents(
     texts of one document. Other columns are ignored, and no rows give no rows. A model without
     words knows only the unknown word, and gives every text both scores 0.
     """
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, id_column, text_column).fillna({"doc_id": _NO_ID})
     frequent = model.broadcast_frequent_words(texts.sparkSession)
     parts = _unigram_parts(texts, model, frequent, added_count)

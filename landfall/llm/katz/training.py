@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from landfall.errors import UnsafeTargetError
 from landfall.functions.sqltext import exprs
 from landfall.llm.arrays import run_starts
-from landfall.llm.corpus import whole_text
+from landfall.llm.corpus import use_small_batches, whole_text
 from landfall.llm.katz import parcels
 from landfall.llm.katz.discounts import RELIABLE_COUNT, Contexts, counts_of_counts, freed_counts
 from landfall.llm.katz.model import (
@@ -70,6 +70,7 @@ def train_language_model(
     if paths.list_names(spark, folder):
         raise UnsafeTargetError(f"{folder} is not empty")
 
+    use_small_batches(spark)
     texts = documents.selectExpr(f"{whole_text(text_column)} AS text")
     model = _count_words(texts, folder, ranked_words)
     if model.tokens:

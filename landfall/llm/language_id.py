@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, quoted
 from landfall.llm.arrays import offsets_of, owners_of, preceding, run_starts, scramble
-from landfall.llm.corpus import id_and_text, whole_text
+from landfall.llm.corpus import id_and_text, use_small_batches, whole_text
 from landfall.llm.texts import all_characters, code_points, portions
 
 UNDETERMINED = "und"
@@ -128,6 +128,7 @@ def learn_languages(
             if total.any():
                 yield pa.record_batch({"lang": [language], "profile": [total]})
 
+    use_small_batches(documents.sparkSession)
     sums = (
         documents.selectExpr(
             f"string({quoted(language_column)}) AS lang", f"{whole_text(text_column)} AS text"
@@ -180,6 +181,7 @@ def identify_languages(
                 {"doc_id": portion["doc_id"], "lang_pred": names.take(nearest), "score": scores}
             )
 
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, id_column, text_column)
     return texts.mapInArrow(identify, "doc_id long, lang_pred string, score double")
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs
 from landfall.llm.arrays import offsets_of
-from landfall.llm.corpus import id_and_text
+from landfall.llm.corpus import id_and_text, use_small_batches
 from landfall.llm.groups import with_group_totals
 from landfall.llm.near_dedup.crowds import seated_between_blocks, without_loners
 from landfall.llm.near_dedup.sketches import Likeness, band_keys, shingle_sets, sketch
@@ -48,6 +48,7 @@ def find_near_duplicates(
     without an id, whose component is null. Rows that share an id are one document with the links
     of all its texts. Other columns are ignored, and no rows give no rows.
     """
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, id_column, text_column)
     sketched = checkpoint(_sketched(texts, likeness))
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")

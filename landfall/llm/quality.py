@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.sqltext import exprs, quoted
 from landfall.llm.arrays import owners_of, preceding
-from landfall.llm.corpus import id_and_text, whole_text
+from landfall.llm.corpus import id_and_text, use_small_batches, whole_text
 from landfall.llm.texts import all_characters, code_points, portions, split_words
 
 STATISTICS = (
@@ -135,6 +135,7 @@ def measure_documents(
             statistics = pa.ListArray.from_arrays(offsets, values)
             yield pa.record_batch({"doc_id": portion["doc_id"], "statistics": statistics})
 
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, id_column, text_column)
     return texts.mapInArrow(measure, "doc_id long, statistics array<double>")
 
@@ -200,6 +201,7 @@ def keep_good_documents(
         for portion in portions((pa.record_batch({"text": c}) for c in columns), _PORTION_BYTES):
             yield pa.array(model.probability(meter.measure(portion["text"])))
 
+    use_small_batches(documents.sparkSession)
     return documents.where(score(F.expr(whole_text(text_column))) >= THRESHOLD)
 
 

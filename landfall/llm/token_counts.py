@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from landfall.llm.arrays import offsets_of
-from landfall.llm.corpus import id_and_text
+from landfall.llm.corpus import id_and_text, use_small_batches
 from landfall.llm.texts import concatenated, fingerprints, portions, sliced
 
 TABLE_ENTRIES = 2**18
@@ -88,6 +88,7 @@ def count_tokens(
     """
     model = Path(model_file).read_bytes()
     _require_separable_words(model)
+    use_small_batches(documents.sparkSession)
     texts = id_and_text(documents, id_column, text_column)
     table = _frequent_lengths(texts, model, table_entries, sample_documents)
     # A worker keeps its copy of a broadcast between tasks, and with it the cache at the end.

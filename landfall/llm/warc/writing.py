@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from landfall.errors import UnsafeTargetError
 from landfall.functions.sqltext import quoted
-from landfall.llm.corpus import whole_text
+from landfall.llm.corpus import use_small_batches, whole_text
 from landfall.llm.groups import with_group_totals
 from landfall.llm.storage import new_file
 from landfall.llm.texts import portions
@@ -55,6 +55,7 @@ def write_archives(
         for written in _write_files(map(_record, rows), folder, file_bytes):
             yield pa.RecordBatch.from_pylist([written])
 
+    use_small_batches(spark)
     time = f"unix_micros(timestamp({quoted(time_column)}))" if time_column else "NULL"
     captures = pages.selectExpr(
         f"struct(bigint(page_id) AS page_id, url, coalesce({time}, 0L) AS micros) AS capture",
