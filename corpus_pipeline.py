@@ -17,13 +17,14 @@ from landfall.llm.exact_dedup import find_exact_copies
 from landfall.llm.near_dedup.classes import find_near_duplicates
 from landfall.llm.near_dedup.sketches import Likeness
 from landfall.llm.queries import WORD_TOKENIZER
-from landfall.operators.snapshots import lookup_side
+from landfall.operators.snapshots import checkpoint, lookup_side
 from landfall.sources.scratch import scratch_folder
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier accepts that has learned from the folder's labelled documents."""
-    measured = quality.measure_documents(read_table(spark, sf_dir, "documents"))
+    # Measuring and fitting in one Spark stage would keep two Python workers per core alive.
+    measured = checkpoint(quality.measure_documents(read_table(spark, sf_dir, "documents")))
     model = quality.fit_quality_model(measured, read_table(spark, sf_dir, "labels"))
     return quality.keep_good_documents(docs, model)
 
