@@ -11,8 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, literal, literals
+from landfall.llm.bitmaps import Bitmap
 from landfall.llm.corpus import id_and_text, join_by_id
-from landfall.operators.snapshots import snapshot
+from landfall.operators.snapshots import Snapshot, snapshot
 
 # A run of letters, a number with its separators, or a sign that stands for a unit.
 TOKEN_PATTERN = r"[\p{L}\p{M}]+|[0-9](?:[0-9.,]*[0-9])?|\p{N}+|[%°\p{Sc}]"
@@ -74,7 +75,7 @@ def find_benchmark_items(
     items = snapshot(_item_windows(benchmark, evidence), widths="collect_set(size(item_form))")
     widths = sorted(items.measures["widths"]) or [evidence.window]
     texts = _templates(id_and_text(documents, id_column, text_column))
-    hits = _document_windows(texts, widths).join(items.join_side(), "window_hash")
+    hits = _hits(_document_windows(texts, widths), items)
     matched = f"IF(consistency >= {evidence.min_consistency}, covered, copied)"
     return (
         _alignments(hits)
@@ -202,6 +203,17 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
     )
 
 
+def _hits(windows: DataFrame, items: Snapshot) -> DataFrame:
+    """Join the windows of the documents to those of the items.
+
+    The windows of a corpus are dozens of times its size. So if the items are too many to be
+    broadcast, a bitmap of their hashes keeps nearly all windows that cannot match off the shuffle.
+    """
+    if not items.is_small():
+        windows = Bitmap.of(items.frame, "window_hash").passing(windows)
+    return windows.join(items.join_side(), "window_hash")
+
+
 def _alignments(hits: DataFrame) -> DataFrame:
     """Gather the windows of an item that lie at one `shift` in a document, and check their slots.
 

@@ -2,8 +2,8 @@
 
 Documents are grouped by length, those that share one by the hash of a prefix, and only those that
 still have company are read again and hashed in full. Their ids reach the tasks that read the texts
-as a bitmap of fixed size, so only a few numbers per document are ever shuffled. A document whose
-bit is set by chance is hashed needlessly, which changes no result.
+as a bitmap of fixed size, so only a few numbers per document are ever shuffled. A document that
+passes it by chance is hashed needlessly, which changes no result.
 """
 
 from collections.abc import Mapping
@@ -11,17 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.functions.sqltext import exprs, literal
+from landfall.functions.sqltext import literal
+from landfall.llm.bitmaps import Bitmap
 from landfall.llm.corpus import id_and_text
 from landfall.llm.groups import with_group_totals
 from landfall.operators.snapshots import checkpoint
 
 WHITE_SPACE = " \t\n\v\f\r"
 PREFIX_CHARACTERS = 256
-BITMAP_WORDS = 2**20
-
-_WORD = f"pmod(shiftright(xxhash64(doc_id), 6), {BITMAP_WORDS})"
-_BIT = "shiftleft(1L, int(xxhash64(doc_id) & 63))"
 
 
 def find_exact_copies(
@@ -60,17 +57,15 @@ def find_exact_copies(
     )
     same_length = _with_company(outlines.drop("carried"), "length")
     same_prefix = _with_company(same_length, "length", "prefix_hash")
-    bitmap = same_prefix.groupBy(*exprs(f"{_WORD} AS word")).agg(*exprs(f"bit_or({_BIT}) AS bits"))
-    survivors = F.broadcast(checkpoint(bitmap))
-    has_survived = F.expr(f"word = {_WORD} AND bits & {_BIT} <> 0")
+    survivors = Bitmap.of(same_prefix, "xxhash64(doc_id)")
 
-    hashed = with_content(texts.join(survivors, has_survived, "left_semi")).selectExpr(
+    hashed = with_content(survivors.passing(texts)).selectExpr(
         "doc_id",
         "unhex(sha2(content, 256)) AS full_hash",
         "struct(-char_length(text) AS shortness, doc_id IS NULL AS unnamed, doc_id) AS precedence",
         "carried",
     )
-    unique = outlines.join(survivors, has_survived, "left_anti").selectExpr(
+    unique = survivors.failing(outlines).selectExpr(
         "doc_id", "doc_id AS keep_id", "1L AS group_size", "true AS kept", "carried.*"
     )
     return _elect(checkpoint(hashed)).unionByName(unique)

@@ -83,3 +83,15 @@ def sql_rows(data_dir: str, statement: str, **tables: pa.Table) -> list[tuple]:
         for name, table in tables.items():
             connection.register(name, table)
         return connection.sql(duckdb_sql.statement(statement)).fetchall()
+
+
+def shuffled_rows(collected: DataFrame) -> int:
+    """The rows that went through the shuffles of a frame that has been collected."""
+    nodes, total = [collected._jdf.queryExecution().executedPlan().executedPlan()], 0
+    for node in nodes:
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total

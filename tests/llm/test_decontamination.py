@@ -7,7 +7,14 @@ import pytest
 from landfall.llm import queries
 from landfall.llm.decontamination import find_benchmark_items, flag_contaminated
 from tests.builders import frame, plan_of, rows_of
-from tests.llm.corpora import documents, odd_texts, prose, stored_rows, with_clashing_columns
+from tests.llm.corpora import (
+    documents,
+    odd_texts,
+    prose,
+    shuffled_rows,
+    stored_rows,
+    with_clashing_columns,
+)
 
 QUESTION = (
     "{a} walks {x} {u} to the market while {b} walks {y} {u} to the mill. "
@@ -60,6 +67,15 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, configure, b
     ]
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark):
+    items = [(n, prose(1000 + n, 40)) for n in range(50)]
+    texts = [f"{prose(0, 500)} {items[7][1]}", *(prose(seed, 500) for seed in range(1, 100))]
+    found = find_benchmark_items(documents(spark, texts), benchmark(spark, *items))
+    assert [row[:3] for row in found.collect()] == [(0, 7, 40)]
+    assert shuffled_rows(found) < 2 * 50 * 40
+
+
 def test_a_part_of_an_item_counts_from_thirteen_tokens_even_around_an_insertion(spark):
     words = prose(1, 40).split()
     parts = [words[5:17], words[5:18], [*words[:10], "aside", *words[10:20]]]
