@@ -1,7 +1,8 @@
 """The durable record of the loads that a warehouse table has completed."""
 
 import json
-from collections.abc import Mapping
+from collections import deque
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import SparkSession
@@ -9,6 +10,8 @@ from pyspark.sql import SparkSession
 from landfall.errors import LoadError
 from landfall.sources.paths import Notes
 
+ENTRIES_PER_VOLUME = 256
+
 # The values of a table's own folder columns, followed by the id of the load that wrote them.
 Partition = tuple[str, ...]
 
@@ -35,11 +38,16 @@ class Load:
 
 
 class LoadLog:
-    """One small numbered file per completed load, kept in the table's folder."""
+    """One small numbered file per completed load, kept in the table's folder.
+
+    A stream adds an entry with every batch. So that a restart need not open them all, each full
+    run of `ENTRIES_PER_VOLUME` is also copied into one file. A missing volume costs only time.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._folder = Notes(spark, folder)
         self._by_key: dict[str, Load] = {}
+        self._recent: deque[Load] = deque(maxlen=ENTRIES_PER_VOLUME)
         self.partitions: set[Partition] = set()
         self.replaced: set[Partition] = set()
         self.latest: Load | None = None
@@ -50,13 +58,16 @@ class LoadLog:
     def refresh(self) -> bool:
         """Read the entries that have been added since the last look; False if there are none."""
         seen = self.latest
-        while load := self._read(self.next_number):
-            self._apply(load)
+        while loads := self._read(_file_name(self.next_number)):
+            if self.next_number % ENTRIES_PER_VOLUME == 1:
+                loads = self._read(_volume_name(self.next_number)) or loads
+            for load in loads:
+                self._apply(load)
         return self.latest is not seen
 
     def is_intact(self) -> bool:
         """Whether the entries read so far still stand; not so if the table's folder was removed."""
-        return self.latest is None or self._read(self.latest.number) == self.latest
+        return self.latest is None or self._read(_file_name(self.latest.number)) == [self.latest]
 
     @property
     def next_number(self) -> int:
@@ -72,21 +83,18 @@ class LoadLog:
 
     def record(self, load: Load) -> None:
         """Mark a load complete, unless another one has completed since it began."""
-        if not self._folder.create(_file_name(load.number), json.dumps(asdict(load))):
+        if not self._folder.create(_file_name(load.number), _as_lines([load])):
             raise LoadError(f"Table {load.table} was changed by another load; run this one again")
         self._apply(load)
+        if load.number % ENTRIES_PER_VOLUME == 0:
+            self._folder.create(_volume_name(self._recent[0].number), _as_lines(self._recent))
 
-    def _read(self, number: int) -> Load | None:
-        text = self._folder.read(_file_name(number))
-        if text is None:
-            return None
-        entry = json.loads(text)
-        for name in ("added", "replaced"):
-            entry[name] = tuple(map(tuple, entry[name]))
-        return Load(**entry)
+    def _read(self, name: str) -> list[Load]:
+        return [*map(_from_line, (self._folder.read(name) or "").splitlines())]
 
     def _apply(self, load: Load) -> None:
         self.latest = load
+        self._recent.append(load)
         self.partitions.difference_update(load.replaced)
         self.partitions.update(load.added)
         self.replaced.update(load.replaced)
@@ -102,3 +110,18 @@ class LoadLog:
 
 def _file_name(number: int) -> str:
     return f"{number:010d}.json"
+
+
+def _volume_name(first_number: int) -> str:
+    return f"volume-{first_number:010d}.jsonl"
+
+
+def _as_lines(loads: Iterable[Load]) -> str:
+    return "\n".join(json.dumps(asdict(load)) for load in loads)
+
+
+def _from_line(line: str) -> Load:
+    entry = json.loads(line)
+    for name in ("added", "replaced"):
+        entry[name] = tuple(map(tuple, entry[name]))
+    return Load(**entry)

@@ -186,9 +186,9 @@ class Warehouse:
         """Complete a staged load and show it to readers."""
         table = self._tables[load.table]
         log = self._log(table)
-        log.record(load)
-        # Should the switch fail, the next use of the table starts afresh and finishes it.
+        # Should either step fail, the next use of the table starts afresh from its log.
         del self._logs[table.name]
+        log.record(load)
         self._entry(table).switch(load.added, load.replaced)
         self._logs[table.name] = log
         logger.info("Stored %d rows in %s", load.rows, load.table)
