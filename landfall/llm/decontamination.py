@@ -47,12 +47,16 @@ class Evidence:
     `min_item_tokens` and so proves nothing. The matched windows must cover `min_matched_tokens` of
     the item, or all of it. `min_consistency` is 1 if slots have to correspond strictly one to one.
     Windows that are copied word for word count whatever fills the slots around them.
+
+    Mere slots would fit anything. So windows that line up with other values in them must together
+    hold `min_literal_tokens` that are no slots, or else the whole item and at least one such token.
     """
 
     window: int = 8
     min_item_tokens: int = 4
     min_matched_tokens: int = 13
     min_consistency: float = 0.8
+    min_literal_tokens: int = 3
 
 
 def find_benchmark_items(
@@ -72,14 +76,17 @@ def find_benchmark_items(
     Null and empty texts match nothing. Rows that share an id, or have none, count as one
     document or item. Other columns are ignored, and an empty table on either side gives no rows.
     """
-    items = snapshot(_item_windows(benchmark, evidence), widths="collect_set(size(item_form))")
+    items = snapshot(
+        _item_windows(benchmark, evidence),
+        widths="collect_set(size(item_form))",
+        reach="max(abs(distance))",
+    )
     widths = sorted(items.measures["widths"]) or [evidence.window]
     texts = _templates(id_and_text(documents, id_column, text_column))
-    hits = _hits(_document_windows(texts, widths), items)
-    matched = f"IF(consistency >= {evidence.min_consistency}, covered, copied)"
+    hits = _hits(_document_windows(texts, widths, items.measures["reach"] or 0), items)
     return (
-        _alignments(hits)
-        .selectExpr("*", f"explode({matched}) AS item_token")
+        _alignments(hits, evidence)
+        .selectExpr("*", "explode(matched) AS item_token")
         .groupBy("doc_id", "item_id")
         .agg(
             *exprs(
@@ -150,30 +157,58 @@ def _templates(texts: DataFrame) -> DataFrame:
 def _item_windows(benchmark: DataFrame, evidence: Evidence) -> DataFrame:
     """The forms in which each window of an item is looked for.
 
-    One is its template, unless that is mostly slots and would fit anything. The other is its
-    words, which find a copy whose capitals, and with them its names, were lost or added.
+    One is its template. The other is its words, which find a copy whose capitals, and with them
+    its names, were lost or added.
+
+    A template of mere slots would be joined to every list of numbers or names in the corpus. It
+    goes by the hash of an anchor instead, the nearest window on either side that holds a literal
+    token, and is compared at its `distance` from there.
     """
-    slots = "size(filter(item_template, token -> startswith(token, '<')))"
-    forms = f"array(IF(2 * {slots} <= size(item_words), item_template, item_words), item_words)"
+    places = "filter(sequence(0, size(words) - 1), n -> NOT startswith(template[n], '<'))"
+    anchors = """
+        IF(size(item_literals) > 0, array(item_start), array_compact(array(
+            array_max(filter(literal_places, n -> n < item_start)),
+            array_min(filter(literal_places, n -> n > item_start)) - width + 1)))"""
+    forms = f"""
+        array_union(
+            transform({anchors}, anchor -> named_struct(
+                'item_form', item_template,
+                'window_hash', xxhash64(slice(template, anchor + 1, width)),
+                'distance', item_start - anchor)),
+            array(named_struct(
+                'item_form', item_words, 'window_hash', xxhash64(item_words), 'distance', 0)))"""
     return (
         _templates(id_and_text(benchmark, "item_id").distinct())
         .where(f"size(words) >= greatest(1, {evidence.min_item_tokens})")
-        .selectExpr("*", f"least(size(words), {evidence.window}) AS width")
+        .selectExpr(
+            "*", f"least(size(words), {evidence.window}) AS width", f"{places} AS literal_places"
+        )
         .selectExpr("*", "explode(sequence(0, size(words) - width)) AS item_start")
+        .selectExpr(
+            "*",
+            "slice(words, item_start + 1, width) AS item_words",
+            "slice(template, item_start + 1, width) AS item_template",
+            """filter(sequence(item_start, item_start + width - 1),
+                      n -> NOT startswith(template[n], '<')) AS item_literals""",
+        )
         .selectExpr(
             "doc_id AS item_id",
             "size(words) AS item_tokens",
             "item_start",
-            "slice(words, item_start + 1, width) AS item_words",
-            "slice(template, item_start + 1, width) AS item_template",
+            "item_words",
+            "item_template",
+            "item_literals",
+            f"inline({forms})",
         )
-        .selectExpr("*", f"explode(array_distinct({forms})) AS item_form")
-        .selectExpr("*", "xxhash64(item_form) AS window_hash")
     )
 
 
-def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
-    """Every window of the given widths, once under the hash of each of its two forms."""
+def _document_windows(texts: DataFrame, widths: list[int], reach: int) -> DataFrame:
+    """Every window of the given widths, once under the hash of each of its two forms.
+
+    Its `words` and `template` begin at token `origin`. An anchor has just one literal token, so
+    only such windows bring along the `reach` tokens on either side.
+    """
 
     def window_hash(tokens: str) -> str:
         # Hashing the elements in place equals hashing their slice, without building one.
@@ -182,6 +217,10 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
         return f"CASE width {' '.join(cases)} END"
 
     starts = "IF(size(words) >= width, sequence(0, size(words) - width), NULL)"
+    slots = " + ".join(
+        f"int(startswith(get(template, start + {n}), '<'))" for n in range(max(widths))
+    )
+    margin = f"IF({slots} = width - 1, {reach}, 0)"
     return (
         texts.selectExpr("*", f"explode(array({literals(widths)})) AS width")
         .selectExpr("*", f"explode({starts}) AS start")
@@ -193,12 +232,15 @@ def _document_windows(texts: DataFrame, widths: list[int]) -> DataFrame:
         .selectExpr(
             "*", "explode(array(template_hash, nullif(word_hash, template_hash))) AS window_hash"
         )
+        .selectExpr("*", f"{margin} AS margin")
+        .selectExpr("*", "greatest(0, start - margin) AS origin", "start + width + margin AS stop")
         .selectExpr(
             "doc_id",
             "start",
+            "origin",
             "window_hash",
-            "slice(words, start + 1, width) AS words",
-            "slice(template, start + 1, width) AS template",
+            "slice(words, origin + 1, stop - origin) AS words",
+            "slice(template, origin + 1, stop - origin) AS template",
         )
     )
 
@@ -211,25 +253,46 @@ def _hits(windows: DataFrame, items: Snapshot) -> DataFrame:
     """
     if not items.is_small():
         windows = Bitmap.of(items.frame, "window_hash").passing(windows)
-    return windows.join(items.join_side(), "window_hash")
+    compared = "start + distance - origin + 1, size(item_form)"
+    return (
+        windows.join(items.join_side(), "window_hash")
+        .where("start + distance >= origin")
+        .selectExpr(
+            "* EXCEPT (start, words, template)",
+            "start + distance AS start",
+            f"slice(words, {compared}) AS words",
+            f"slice(template, {compared}) AS template",
+        )
+    )
 
 
-def _alignments(hits: DataFrame) -> DataFrame:
+def _alignments(hits: DataFrame, evidence: Evidence) -> DataFrame:
     """Gather the windows of an item that lie at one `shift` in a document, and check their slots.
 
-    The windows have `covered` some of the item's tokens, and `copied` some word for word. Each slot
-    binds a value of the item to one of the document. `consistency` is 1 if no value is bound to two
+    The windows have `matched` some of the item's tokens, and `copied` some word for word. Each slot
+    binds a value of the item to one of the document. Consistency is 1 if no value is bound to two
     others, and falls with every extra binding. A group is no larger than its item.
+
+    If the windows fail together, those that are copied or at least half literal are judged on their
+    own, so that a list of unrelated values does not hide the copied prose next to it.
     """
 
     def gathered(lists: str, condition: str) -> str:
         return f"array_distinct(flatten(collect_set({lists}) FILTER (WHERE {condition})))"
 
+    def consistent(pairs: str) -> str:
+        values = (f"size(array_distinct({pairs}.{side}))" for side in ("item_words", "words"))
+        consistency = f"coalesce(try_divide(least({', '.join(values)}), size({pairs})), 1)"
+        return f"{consistency} >= {evidence.min_consistency}"
+
     bindings = """
         filter(arrays_zip(item_template, item_words, words),
                token -> startswith(token.item_template, '<'))"""
-    values = """
-        least(size(array_distinct(bindings.item_words)), size(array_distinct(bindings.words)))"""
+    is_telling = f"literal_tokens >= {evidence.min_literal_tokens} OR size(covered) = item_tokens"
+    matched = f"""
+        CASE WHEN ({is_telling}) AND {consistent("bindings")} THEN covered
+             WHEN {consistent("prose_bindings")} THEN prose
+             ELSE copied END"""
     # Hashes are confirmed only here: as a join condition, that would slice every window of a text.
     return (
         hits.selectExpr(
@@ -237,21 +300,23 @@ def _alignments(hits: DataFrame) -> DataFrame:
             "item_id",
             "item_tokens",
             "start - item_start AS shift",
-            "sequence(item_start, item_start + size(words) - 1) AS covered",
+            "sequence(item_start, item_start + size(item_words) - 1) AS covered",
+            "item_literals",
             f"{bindings} AS bindings",
             "item_form IN (template, words) AS is_equal",
             "item_words = words AS is_copy",
+            "item_words = words OR 2 * size(item_literals) >= size(item_words) AS is_prose",
         )
         .groupBy("doc_id", "item_id", "item_tokens", "shift")
         .agg(
             *exprs(
                 f"{gathered('covered', 'is_equal')} AS covered",
+                f"{gathered('covered', 'is_equal AND is_prose')} AS prose",
                 f"{gathered('covered', 'is_copy')} AS copied",
                 f"{gathered('bindings', 'is_equal')} AS bindings",
+                f"{gathered('bindings', 'is_equal AND is_prose')} AS prose_bindings",
+                f"size({gathered('item_literals', 'is_equal')}) AS literal_tokens",
             )
         )
-        .selectExpr(
-            "* EXCEPT (bindings)",
-            f"coalesce(try_divide({values}, size(bindings)), 1) AS consistency",
-        )
+        .selectExpr("doc_id", "item_id", "item_tokens", "shift", "copied", f"{matched} AS matched")
     )

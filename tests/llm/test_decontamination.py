@@ -26,6 +26,10 @@ def question(a="Ann", b="Bob", x="3", y="12", u="miles", **others):
     return QUESTION.format(**{"c": a, "d": a, "e": b, "z": x} | others, a=a, b=b, x=x, y=y, u=u)
 
 
+def numbers(first, count):
+    return ", ".join(map(str, range(first, first + count)))
+
+
 def benchmark(spark, *items):
     return with_clashing_columns(frame(spark, {"item_id": "bigint", "text": "string"}, items))
 
@@ -67,6 +71,67 @@ def test_other_values_are_caught_only_if_they_are_consistent(spark, configure, b
     ]
 
 
+def test_an_item_that_is_mostly_slots_is_caught_with_other_values(spark):
+    race = "{} ran {} {u} in {} minutes. {} ran {} {u} in {} minutes. "
+    race += "How many {u} did {} and {} run?"
+    items = benchmark(
+        spark,
+        (1, race.format("Tom", 5, 40, "Sara", 3, 30, "Tom", "Sara", u="miles")),
+        (2, "Convert 5 miles to km"),
+    )
+    texts = [
+        race.format("Bob", 7, 50, "Lisa", 4, 35, "Bob", "Lisa", u="km"),
+        "Bob ran 7 km in 50 minutes. Lisa ran 4 km in 35 minutes.",
+        race.format("Bob", 7, 7, "Lisa", 7, 7, "Cy", "Di", u="km"),
+        "Convert 12 pounds to kg",
+    ]
+    found = find_benchmark_items(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id", "matched_tokens", "reparameterised") == [
+        (0, 1, 22, True),
+        (1, 1, 14, True),
+        (3, 2, 5, True),
+    ]
+
+
+@pytest.mark.parametrize("broadcast_limit", ["1000000", "-1"])
+def test_runs_of_slots_longer_than_a_window_are_matched_in_full(spark, configure, broadcast_limit):
+    configure("spark.landfall.broadcastLimitBytes", broadcast_limit)
+    forms = ["Find the mean of {}", "{} have what median", "sort {} by their size"]
+    items = benchmark(spark, *((n, form.format(numbers(0, 20))) for n, form in enumerate(forms)))
+    texts = [form.format(numbers(100, count)) for count in (20, 12) for form in forms]
+    found = find_benchmark_items(documents(spark, texts), items)
+    assert rows_of(found, "doc_id", "item_id", "matched_tokens", "first_token", "last_token") == [
+        (0, 0, 24, 0, 23),
+        (1, 1, 23, 0, 22),
+        (2, 2, 24, 0, 23),
+        (3, 0, 16, 0, 15),
+        (4, 1, 15, 0, 14),
+        (5, 2, 15, 1, 15),
+    ]
+
+
+def test_a_part_with_hardly_a_literal_token_counts_only_as_written(spark):
+    item = f"what do {numbers(0, 9)} and {numbers(9, 9)} add up to"
+    texts = [f"{numbers(first, 9)} and {numbers(first + 9, 9)}" for first in (0, 100)]
+    found = find_benchmark_items(documents(spark, texts), benchmark(spark, (1, item)))
+    assert rows_of(found, "doc_id", "matched_tokens") == [(0, 19)]
+
+
+def test_a_list_of_unrelated_values_does_not_hide_the_prose_next_to_it(spark):
+    form = "{} rolls a die and then asks {} to write down every result in a row: {}"
+    items = benchmark(spark, (1, form.format("Ann", "Bob", "1 2 3 4 " * 4)))
+    rows = documents(spark, [form.format("Cy", "Di", numbers(100, 16))])
+    assert rows_of(find_benchmark_items(rows, items), "doc_id", "matched_tokens") == [(0, 20)]
+
+
+@pytest.mark.usefixtures("like_a_cluster")
+def test_tables_of_numbers_are_not_joined_to_every_list_in_the_benchmark(spark):
+    items = benchmark(spark, *((n, f"Find the mean of {numbers(n, 20)}") for n in range(10)))
+    found = find_benchmark_items(documents(spark, [numbers(100, 5000)]), items)
+    assert found.collect() == []
+    assert shuffled_rows(found) < 1000
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_benchmark_too_large_to_broadcast_does_not_shuffle_the_corpus(spark):
     items = [(n, prose(1000 + n, 40)) for n in range(50)]
