@@ -123,9 +123,19 @@ def run_configured_load(spark: SparkSession, data_dir: str) -> DataFrame:
         temperatures=_delivered(data, schemas.RAW_TEMPERATURE),
         labels=data.source(schemas.LABEL_SHEETS),
     )
-    return _run_and_count(1, warehouse, sources_in(data), first).union(
+    figures = _run_and_count(1, warehouse, sources_in(data), first).union(
         _run_and_count(2, warehouse, delivered, run.Choices(sheet_tables=flags))
     )
+    # The warehouse starts empty, and a run starts with the rows counted after the one before.
+    rows_before = "lag(row_count, 1, 0) OVER (PARTITION BY table_name ORDER BY run)"
+    return sql(
+        f"""
+        SELECT run, table_name, row_count - {rows_before} AS rows_added,
+               row_count, split_rows, flags_decoded
+        FROM {{figures}}
+        """,
+        figures=figures,
+    )
 
 
 def compact_fact_table(
@@ -317,20 +327,17 @@ def _delivered(data: Dataset, table: schemas.RawTable) -> Source:
 def _run_and_count(
     number: int, warehouse: Warehouse, sources: run.Sources, choices: run.Choices
 ) -> DataFrame:
-    before = checkpoint(run.table_counts(warehouse))
     run.load_warehouse(warehouse, sources, "append", choices)
     split = choices.split_into and read_country_folders(warehouse.spark, choices.split_into).count()
     decoded = warehouse.read(star.ARRIVAL_STAR).where("arrival_flag_meaning IS NOT NULL").count()
     figures = sql(
         f"""
-        SELECT {number} AS run, table_name, now.row_count - earlier.row_count AS rows_added,
-               now.row_count,
+        SELECT {number} AS run, table_name, row_count,
                IF(table_name = 'global_temperature', {split or 0}L, NULL) AS split_rows,
                IF(table_name = 'immigration', {decoded}L, NULL) AS flags_decoded
-        FROM {{after}} AS now JOIN {{before}} AS earlier USING (table_name)
+        FROM {{counts}}
         """,
-        before=before,
-        after=run.table_counts(warehouse),
+        counts=run.table_counts(warehouse),
     )
     return checkpoint(figures)
 

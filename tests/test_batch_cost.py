@@ -6,12 +6,13 @@ from contextlib import contextmanager
 
 import pytest
 
-from landfall import catalog
+from landfall import catalog, duckdb_sql
 from landfall.plans.records import merge
 from landfall.schemas import IMMIGRATION, KEY_BUCKET_BITS, RAW_IMMIGRATION
 from landfall.streaming.landing import Landing
 from landfall.streaming.loads import stream_arrivals
-from tests.builders import arrivals, parquet_source, record
+from tests.builders import arrivals, parquet_source, record, rows_of
+from tests.comparison import assert_matches_sql
 
 BUCKETS, BUCKET_ROWS = 20, 1024
 ID_STEP = 2**KEY_BUCKET_BITS // BUCKET_ROWS
@@ -112,3 +113,13 @@ def test_a_source_is_read_in_full_only_once(spark, sample_dir, scanned_rows, que
     probe = int(spark.conf.get("spark.sql.parquet.columnarReaderBatchSize"))
     size = spark.read.parquet(f"{sample_dir}/{source}").count()
     assert size <= rows_from(counts, source) <= size + probe
+
+
+def test_a_configured_load_counts_each_table_once_per_run(spark, awkward_dir, scanned_rows):
+    with scanned_rows() as counts:
+        figures = catalog.all_queries()["run_configured_load"](spark, awkward_dir)
+    assert_matches_sql(figures, awkward_dir, duckdb_sql.statement("run_configured_load"))
+    for table in ("immigration", "airport_code", "global_temperature"):
+        [(stored,)] = rows_of(figures.where(f"table_name = '{table}'"), "sum(row_count)")
+        # Each run reads a table once for the star model and once to count it.
+        assert rows_from(counts, f"/{table}") == 2 * stored
