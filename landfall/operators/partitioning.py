Shuffle the first load of upsert_immigration once

Symptom: upsert_immigration shuffled 384 MB for 47 MB of input, because its first load moved every whole record twice.
Evidence: On the large input, 174 MB were shuffled by record id to pick the current versions, and 163 MB again by month folder to write them.
Fix: Shuffle once into even ranges of record ids, and pick and write the winners in the same task. A scan of the id column sets the ranges and finds hot ids, which are reduced before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1175 s, shuffle 5.75 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.69 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 566 MB; at 6 GB of input CPU 6765 -> 6476 s, shuffle 45.68 -> 24.87 GB, spill 7.92 -> 9.33 GB, read 10.37 -> 10.70 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1051 -> 1163 s, shuffle 5.73 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.69 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 566 MB.

@@ -1,12 +1,19 @@
 """Shuffles that give all tasks a similar share of the rows, however skewed the keys are."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 
-from landfall.functions.sqltext import quoted
+from landfall.functions.sqltext import literals, quoted
 from landfall.operators.snapshots import checkpoint
 
+MIN_RANGE_ROWS = 65_536
+
+# A task that reduces a range and writes it sorts it twice, and a frequent key can double a range.
+_RANGES_PER_PARTITION = 4
+
 
 def rebalanced(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Arrange rows for a write into one folder per key, computing them only once.
@@ -23,3 +30,30 @@ def range_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     ranges = rows.repartitionByRange(*map(quoted, order))
     return checkpoint(ranges.selectExpr("*", "spark_partition_id() AS slice"))
+
+
+def range_starts(rows: DataFrame, key: str) -> list[float]:
+    """The values of a numeric key at which ranges of similar size start. Reads only that key.
+
+    Their number follows `spark.sql.shuffle.partitions`, or is lower if the rows are few. A key
+    with the rows of several ranges is listed several times.
+    """
+    most = _RANGES_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = literals(number / most for number in range(most))
+    count, starts = rows.selectExpr(
+        "count(*)", f"percentile_approx(double({quoted(key)}), array({shares}), {10 * most})"
+    ).first()
+    return starts[:: math.ceil(most * MIN_RANGE_ROWS / count)] if starts else [0.0]
+
+
+def by_range(rows: DataFrame, key: str, starts: Sequence[float]) -> DataFrame:
+    """Shuffle each range of a key to a task of its own, and add its number as `key_range`.
+
+    Grouping by that number and any other columns needs no further shuffle.
+    """
+    cuts = sorted(set(starts))
+    ranges = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=key, outputCol="key_range")
+    numbered = ranges.transform(rows).selectExpr(
+        "* EXCEPT (key_range)", "int(key_range) AS key_range"
+    )
+    return numbered.repartitionById(len(cuts), "key_range")

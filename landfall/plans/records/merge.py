@@ -3,6 +3,9 @@
 The table has a folder per arrival month, and in it one per bucket of record ids. A delivery opens
 only the buckets of its own ids. New records are appended, and only the folders that hold a replaced
 record are rewritten. Offering a delivery again changes nothing, so a stopped job is just rerun.
+
+The first load is shuffled once, into ranges of record ids. A range holds all versions of its
+records and lies in few buckets, so the task that picks the winners also writes them.
 """
 
 from collections.abc import Mapping, Sequence
@@ -14,6 +17,7 @@ from landfall.operators.snapshots import Snapshot, snapshot
 from landfall.plans.records.summaries import Summary
 from landfall.plans.records.versions import (
     current_records,
+    current_records_by_range,
     snapshot_by_id,
     stored_with_offered_ids,
     version,
@@ -32,12 +36,11 @@ CURRENT_RECORDS = replace(
 def insert_new_records(warehouse: Warehouse, delivery: DataFrame) -> Load:
     """Add the current version of each delivered record that no month holds yet."""
     follow_fact_table(warehouse)
-    records = current_records(delivery)
-    if not warehouse.is_empty(CURRENT_RECORDS):
-        offered = snapshot_by_id(records)
-        stored = stored_with_offered_ids(warehouse, CURRENT_RECORDS, offered)
-        records = offered.frame.join(stored, "cicid", "left_anti")
-    return warehouse.write(CURRENT_RECORDS, records)
+    if warehouse.is_empty(CURRENT_RECORDS):
+        return warehouse.write(CURRENT_RECORDS, current_records_by_range(delivery), arranged=True)
+    offered = snapshot_by_id(current_records(delivery))
+    stored = stored_with_offered_ids(warehouse, CURRENT_RECORDS, offered)
+    return warehouse.write(CURRENT_RECORDS, offered.frame.join(stored, "cicid", "left_anti"))
 
 
 def merge_delivery(
@@ -58,7 +61,8 @@ def follow_fact_table(warehouse: Warehouse, summaries: Sequence[Summary] = ()) -
     taken = warehouse.built_from(CURRENT_RECORDS).get(IMMIGRATION.name, 0)
     built_from = {IMMIGRATION.name: loaded}
     if loaded != taken and warehouse.is_empty(CURRENT_RECORDS):
-        first = warehouse.stage(CURRENT_RECORDS, current_records(warehouse.read(IMMIGRATION)))
+        records = current_records_by_range(warehouse.read(IMMIGRATION))
+        first = warehouse.stage(CURRENT_RECORDS, records, arranged=True)
         warehouse.publish(replace(first, built_from=built_from))
         taken = loaded
     for summary in summaries:

@@ -6,10 +6,12 @@ total, so the winner never depends on the order in which rows arrive.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from landfall.functions.sqltext import exprs, listed, literal, literals, sql
+from landfall.operators.partitioning import by_range, range_starts
 from landfall.operators.snapshots import Snapshot, snapshot
 from landfall.schemas import IMMIGRATION, KEY_BUCKET, Table, key_bucket
 from landfall.sources.warehouse import Warehouse
@@ -27,17 +29,37 @@ def version(columns: Sequence[str] = VALUE_COLUMNS) -> str:
     return f"struct({listed(PRECEDENCE[: max(map(PRECEDENCE.index, columns)) + 1])})"
 
 
-def winning_versions(arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
-    """One row per cicid with its winning `version`. Each task reduces its own copies first."""
-    return arrivals.groupBy("cicid").agg(*exprs(f"max({version(columns)}) AS version"))
+def winning_versions(
+    arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, within: Sequence[str] = ()
+) -> DataFrame:
+    """One row per cicid with its winning `version`. Each task reduces its own copies first.
+
+    Rows that are partitioned by columns derived from cicid stay in place if `within` names those.
+    """
+    return arrivals.groupBy("cicid", *within).agg(*exprs(f"max({version(columns)}) AS version"))
 
 
-def current_records(arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
+def current_records(
+    arrivals: DataFrame, columns: Sequence[str] = VALUE_COLUMNS, within: Sequence[str] = ()
+) -> DataFrame:
     """One row per cicid, with the given columns of its winning version."""
-    winners = winning_versions(arrivals, columns)
+    winners = winning_versions(arrivals, columns, within)
     return winners.selectExpr("cicid", *(f"version.{name}" for name in columns))
 
 
+def current_records_by_range(arrivals: DataFrame) -> DataFrame:
+    """The current records with a range of neighbouring ids in each task, after a single shuffle.
+
+    An id with enough copies to fill a task is reduced beforehand, where its copies are read.
+    """
+    starts = range_starts(arrivals, "cicid")
+    if hot_ids := sorted({start for start, following in pairwise(starts) if start == following}):
+        is_hot = f"double(cicid) IN ({literals(hot_ids)})"
+        others = arrivals.where(f"({is_hot}) IS NOT TRUE").select("cicid", *VALUE_COLUMNS)
+        arrivals = others.unionByName(current_records(arrivals.where(is_hot)))
+    return current_records(by_range(arrivals, "cicid", starts), within=["key_range"])
+
+
 def snapshot_by_id(rows: DataFrame) -> Snapshot:
     """Snapshot delivered rows together with the range and the buckets of their record ids."""
     return snapshot(

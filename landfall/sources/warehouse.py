@@ -155,25 +155,37 @@ class Warehouse:
             self.spark.catalog.setCurrentDatabase(previous)
 
     def write(
-        self, table: Table, rows: DataFrame, mode: str = "append", key: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str = "append",
+        key: str | None = None,
+        arranged: bool = False,
     ) -> Load:
         """Store rows by column name, unless a load with the same `key` is already complete."""
-        return self.completed(table, key) or self.publish(self.stage(table, rows, mode, key))
+        earlier = self.completed(table, key)
+        return earlier or self.publish(self.stage(table, rows, mode, key, arranged))
 
     def stage(
-        self, table: Table, rows: DataFrame, mode: str = "append", key: str | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        mode: str = "append",
+        key: str | None = None,
+        arranged: bool = False,
     ) -> Load:
         """Write a load's files without showing them, so that it can be checked before `publish`.
 
         Columns that are not supplied are null; a column that the table lacks is an error. Rows
         are shuffled only for a partitioned table: keys mostly come in order, bucket by bucket.
+        Rows that the caller has `arranged` for the table's folders are not shuffled again.
         """
         if mode not in MODES:
             raise ValueError(f"mode must be one of {', '.join(MODES)}, not {mode!r}")
         if table.generated_id and "id" in rows.columns:
             raise ColumnError(f"Table {table.name} generates its own id")
         replaced = self._log(table).partitions if mode == "overwrite" else ()
-        rows = by_folder(table, rows) if table.partitioned_by else rows
+        rows = by_folder(table, rows) if table.partitioned_by and not arranged else rows
         return self._write_files(table, rows, tuple(replaced), key)
 
     def stage_rewrite(self, table: Table, rows: DataFrame, folders: Collection[tuple]) -> Load:

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 import pytest
 
 from landfall import catalog, duckdb_sql
+from landfall.operators import partitioning
 from landfall.plans.records import merge
 from landfall.schemas import IMMIGRATION, KEY_BUCKET_BITS, RAW_IMMIGRATION
 from landfall.streaming.landing import Landing
@@ -20,12 +21,12 @@ NEXT_ID = BUCKETS * BUCKET_ROWS * ID_STEP
 
 
 @pytest.fixture
-def scanned_rows(spark, tmp_path_factory):
-    """Count the rows that file scans put out during a block, by the location of the scan."""
+def logged_events(spark, tmp_path_factory):
+    """List the events that Spark logs during a block."""
 
     @contextmanager
-    def counting():
-        folder, counts = tmp_path_factory.mktemp("events"), Counter()
+    def listening():
+        folder, events = tmp_path_factory.mktemp("events"), []
         context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
         settings = context.getConf().set("spark.eventLog.compress", "false")
         logger = jvm.org.apache.spark.scheduler.EventLoggingListener(
@@ -38,16 +39,36 @@ def scanned_rows(spark, tmp_path_factory):
         logger.start()
         context.addSparkListener(logger)
         try:
-            yield counts
+            yield events
         finally:
             context.listenerBus().waitUntilEmpty()
             context.removeSparkListener(logger)
             logger.stop()
-        counts.update(rows_by_scan([*map(json.loads, (folder / "log").read_bytes().splitlines())]))
+        events += map(json.loads, (folder / "log").read_bytes().splitlines())
+
+    return listening
+
+
+@pytest.fixture
+def scanned_rows(logged_events):
+    """Count the rows that file scans put out during a block, by the location of the scan."""
+
+    @contextmanager
+    def counting():
+        counts = Counter()
+        with logged_events() as events:
+            yield counts
+        counts.update(rows_by_scan(events))
 
     return counting
 
 
+def shuffled_rows(events):
+    """Per task, the rows that it read from a shuffle."""
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return [task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks]
+
+
 def rows_by_scan(events):
     counts, scans = Counter(), {}
     nodes = [event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event]
@@ -74,6 +95,22 @@ def many_records(spark):
     return arrivals(spark, record(0)).selectExpr(ids, "* EXCEPT (cicid)")
 
 
+@pytest.mark.parametrize("copies", [1, 5 * BUCKET_ROWS])
+def test_a_first_load_shuffles_each_record_once_and_evenly(
+    spark, warehouse, many_records, logged_events, monkeypatch, copies
+):
+    monkeypatch.setattr(partitioning, "MIN_RANGE_ROWS", BUCKET_ROWS)
+    resent = arrivals(spark, record(0)).selectExpr(
+        f"explode(array_repeat({NEXT_ID // 2}, {copies})) AS cicid", "* EXCEPT (cicid)"
+    )
+    with logged_events() as events:
+        load = merge.insert_new_records(warehouse, many_records.union(resent))
+    assert load.rows == BUCKETS * BUCKET_ROWS
+    assert sum(shuffled_rows(events)) < 1.01 * load.rows
+    assert max(shuffled_rows(events)) < 2 * BUCKET_ROWS
+    assert warehouse.files(merge.CURRENT_RECORDS).count() < 2 * BUCKETS
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_merge_with_one_very_old_id_touches_one_bucket(
     spark, warehouse, many_records, scanned_rows

@@ -2,10 +2,15 @@ import math
 
 import pytest
 
+from landfall.operators import partitioning
 from landfall.plans.records import merge
 from landfall.plans.records.merge import CURRENT_RECORDS
 from landfall.plans.records.summaries import MONTHLY_SUMMARY
-from landfall.plans.records.versions import current_records, record_history
+from landfall.plans.records.versions import (
+    current_records,
+    current_records_by_range,
+    record_history,
+)
 from landfall.schemas import IMMIGRATION
 from tests.builders import after_restart, arrivals, data_files, record, rows_of, sas_day
 from tests.faults import Stopped, stop_before_publishing
@@ -52,6 +57,26 @@ def test_which_version_wins(spark, winner, loser):
     assert rows_of(current_records(versions), "visatype") == [("A",)]
 
 
+@pytest.mark.parametrize("kept", ["true", "cicid IS NULL", "cicid = 7", "false"])
+def test_ranges_of_ids_give_the_same_winners(spark, monkeypatch, kept):
+    monkeypatch.setattr(partitioning, "MIN_RANGE_ROWS", 1)
+    versions = arrivals(
+        spark,
+        record(0),
+        record(0, dtadfile="20160701", i94addr=None, **JUNE),
+        record(0, dtadfile=None, i94yr=None, count=math.nan),
+    )
+    ids = ["NULL", 1 - 2**63, -1, 0, *[7] * 20, 8, 2**60, 2**60 + 1, 2**63 - 1]
+    each_id = f"explode(array({', '.join(map(str, ids))})) AS cicid"
+    rows = versions.selectExpr(each_id, "* EXCEPT (cicid)").where(kept)
+    assert rows_of(current_records_by_range(rows)) == rows_of(current_records(rows))
+
+
+def test_an_empty_first_delivery_stores_nothing(spark, warehouse):
+    assert merge.insert_new_records(warehouse, arrivals(spark, record(None))).rows == 0
+    assert warehouse.is_empty(CURRENT_RECORDS)
+
+
 def test_a_return_to_earlier_values_is_a_new_version(spark):
     filings = [("20160411", "NA"), ("20160412", "NA"), ("20160413", None), ("20160414", "NA")]
     rows = arrivals(spark, *(record(1, dtadfile=day, i94addr=state) for day, state in filings))
