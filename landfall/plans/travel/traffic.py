Roll up cell sums instead of admission numbers in arrivals_cube

Symptom: arrivals_cube spilled on large inputs, because each admission number that spans cells was copied to all sixteen levels and held for a distinct count.
Evidence: On the large input that stage turned 488,494 rows into 7,248,268 and held 206 MB in one task.
Fix: Sort each number's cells and count it only in its first cell of each group, then roll up the sums per cell. The counts stay exact.
Effect: at 1 GB of input CPU 411 -> 308 s, shuffle 2.30 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 956 -> 504 MB; at 6 GB of input CPU 3147 -> 788 s, shuffle 8.08 -> 4.41 GB, spill 3.31 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 182 -> 15 s, peak JVM execution memory of a task 3087 -> 1946 MB; with hot keys, at 1 GB of input CPU 411 -> 312 s, shuffle 2.30 -> 0.74 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 956 -> 504 MB.

@@ -4,10 +4,12 @@ Each report first reduces the arrivals to counts per code and date. Labels, shar
 moving sums are worked out on those counts, so a busy port or state weighs no more than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from landfall.functions.dates import is_known, month_number, month_text
-from landfall.functions.sqltext import exprs, sql
+from landfall.functions.sqltext import exprs, listed, sql
 from landfall.plans.cleaning.immigration import HAS_USABLE_ID, fact_columns
 from landfall.plans.cleaning.labels import codes_of, labels_in_force, with_state_code
 from landfall.schemas import ADDRESS_CODE, COUNTRY_CODE, VISA_CATEGORY
@@ -16,6 +18,18 @@ SURGE_MIN_ARRIVALS = 5
 SURGE_FACTOR = 3
 OLDEST_AGE = 120
 
+_LEVEL_WEIGHTS = {"arrival_year": 8, "addr_code": 4, "visa_type": 2, "arrival_mode": 1}
+
+# Each of the sixteen subsets of the cube's columns is the beginning of one of these orders.
+_CUBE_ORDERS = (
+    ("arrival_year", "addr_code", "visa_type", "arrival_mode"),
+    ("addr_code", "visa_type", "arrival_mode"),
+    ("visa_type", "arrival_mode", "arrival_year"),
+    ("arrival_mode", "arrival_year", "addr_code"),
+    ("arrival_year", "visa_type"),
+    ("addr_code", "arrival_mode"),
+)
+
 
 def arrivals_by_state_and_visa(arrivals: DataFrame, labels: DataFrame) -> DataFrame:
     """Per labelled state and visa category, the arrivals and the mean length of known stays."""
@@ -42,10 +56,11 @@ def arrivals_cube(arrivals: DataFrame) -> DataFrame:
     """Arrivals and distinct admissions for every subset of year, state, visa and travel mode.
 
     `level` has a bit per column that is rolled up: year 8, state 4, visa 2 and mode 1. Most
-    admission numbers lie in a single cell and can simply be added up. Only those that span cells
-    are copied to all sixteen levels for a distinct count.
+    admission numbers lie in a single cell and can simply be added up. One that spans cells counts
+    only in the first of its cells in each group. So it is the cells' sums that are copied to the
+    sixteen levels, never the numbers.
     """
-    return sql(
+    cells = sql(
         """
         WITH numbers AS (
             SELECT arrival_year, addr_code, visa_type, arrival_mode,
@@ -53,20 +68,53 @@ def arrivals_cube(arrivals: DataFrame) -> DataFrame:
             FROM {arrivals} GROUP BY ALL
         ), marked AS (
             SELECT *, count(*) OVER (PARTITION BY number) > 1 AS spans_cells FROM numbers
-        ), cells AS (
-            SELECT arrival_year, addr_code, visa_type, arrival_mode,
-                   IF(spans_cells, number, NULL) AS shared_number, sum(arrivals) AS arrivals,
-                   count(number) FILTER (WHERE NOT spans_cells) AS own_numbers
-            FROM marked GROUP BY ALL
+        )
+        SELECT arrival_year, addr_code, visa_type, arrival_mode,
+               IF(spans_cells, number, NULL) AS shared_number, sum(arrivals) AS arrivals,
+               count(number) FILTER (WHERE NOT spans_cells) AS own_numbers
+        FROM marked GROUP BY ALL
+        """,
+        arrivals=arrivals,
+    )
+    # Every cell has a row without a shared number; those need not meet in one task.
+    salt = f"IF(shared_number IS NULL, hash({listed(_LEVEL_WEIGHTS)}), 0) AS salt"
+    cells = cells.selectExpr("*", salt)
+    is_first = {}
+    for index, order in enumerate(_CUBE_ORDERS):
+        cells = cells.selectExpr("*", f"{_first_difference(order)} AS differs_at_{index}")
+        for kept in range(len(order) + 1):
+            level = sum(w for name, w in _LEVEL_WEIGHTS.items() if name not in order[:kept])
+            is_first[level] = f"differs_at_{index} <= {kept}"
+    shared = ", ".join(f"count_if({test}) AS shared_{level}" for level, test in is_first.items())
+    by_level = " ".join(f"WHEN {level} THEN shared_{level}" for level in is_first)
+    return sql(
+        f"""
+        WITH sums AS (
+            SELECT arrival_year, addr_code, visa_type, arrival_mode, sum(arrivals) AS arrivals,
+                   sum(own_numbers) AS own_numbers, {shared}
+            FROM {{cells}} GROUP BY ALL
         )
         SELECT int(grouping_id()) AS level, arrival_year, addr_code, visa_type, arrival_mode,
                sum(arrivals) AS arrivals,
-               sum(own_numbers) + count(DISTINCT shared_number) AS admissions
-        FROM cells
+               sum(own_numbers + CASE grouping_id() {by_level} END) AS admissions
+        FROM sums
         GROUP BY CUBE (arrival_year, addr_code, visa_type, arrival_mode)
         """,
-        arrivals=arrivals,
+        cells=cells,
+    )
+
+
+def _first_difference(order: Sequence[str]) -> str:
+    """SQL for the first place in `order`, from 1, at which a cell differs from the one before.
+
+    Only cells of one `shared_number` are compared. Its first cell gives 0, and no number null.
+    """
+    cells = f"(PARTITION BY shared_number, salt ORDER BY {listed(order)})"
+    places = " ".join(
+        f"WHEN lag({name}) OVER {cells} IS DISTINCT FROM {name} THEN {place}"
+        for place, name in enumerate(["shared_number", *order])
     )
+    return f"CASE WHEN shared_number IS NULL THEN NULL {places} END"
 
 
 def top_origins_per_state(arrivals: DataFrame, labels: DataFrame, top: int = 5) -> DataFrame:
