Join only changed records to their action in upsert_immigration

Symptom: Once a merge's changes outgrew the broadcast limit, upsert_immigration shuffled the whole stored table just to label each row.
Evidence: On the large input with a tenth of the broadcast limit, Spark's event log of a local run shows that join shuffling 2,110,304 rows and 167 MB for 120,445 changes.
Fix: A merge stores its changed records under its own load id, apart from the rows that it only carries over, and only those are joined.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1124 -> 1175 s, shuffle 5.75 -> 2.32 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.69 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 566 MB; at 6 GB of input CPU 6765 -> 6476 s, shuffle 45.68 -> 24.87 GB, spill 7.92 -> 9.33 GB, read 10.37 -> 10.70 GB, longest task 44 -> 39 s, peak JVM execution memory of a task 1107 -> 1074 MB; with hot keys, at 1 GB of input CPU 1051 -> 1163 s, shuffle 5.73 -> 2.31 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.69 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 570 -> 566 MB.

@@ -49,7 +49,8 @@ def merge_delivery(
     """Insert a delivery's new records, replace those it improves on, and ignore the rest.
 
     A replaced record keeps its id. Returns the changes: each cicid with its versions `old` and
-    `new`, and `action`, which is inserted or updated.
+    `new`, and `action`, which is inserted or updated. Only the changed records are stored under
+    the merge's `load_id`, so they can be read back without the rest of their folders.
     """
     follow_fact_table(warehouse, summaries)
     return _merge(warehouse, delivery, summaries, built_from={})
@@ -114,8 +115,10 @@ def _merge(
     added = changes.frame.selectExpr("id", "cicid", "new.*")
     removed = changes.frame.where("old IS NOT NULL").selectExpr("id", "cicid", "old.*")
     # Untouched rows are read folder by folder, so only the added ones need a shuffle.
-    rows = untouched.unionByName(by_folder(CURRENT_RECORDS, added))
-    staged = warehouse.stage_rewrite(CURRENT_RECORDS, rows, folders)
+    staged = warehouse.stage_rewrite(CURRENT_RECORDS, by_folder(CURRENT_RECORDS, added), folders)
+    if folders:
+        rest = warehouse.stage_rewrite(CURRENT_RECORDS, untouched, folders)
+        staged = replace(staged, rows=staged.rows + rest.rows, added=staged.added + rest.added)
     load = warehouse.publish(replace(staged, built_from=built_from))
     for summary in summaries:
         counts = summary.adjust(warehouse.read(summary.table), removed, added)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.functions.sqltext import exprs, sql
+from landfall.functions.sqltext import exprs, literal, sql
 from landfall.operators.columns import dates_as_text
 from landfall.operators.snapshots import checkpoint
 from landfall.plans.dataset import Dataset
@@ -34,7 +34,11 @@ def upsert_immigration(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     warehouse = _with_first_delivery(data)
     actions = merge.merge_delivery(warehouse, data.updates()).join_side("cicid", "action")
-    merged = warehouse.read(CURRENT_RECORDS, with_id=False).join(actions, "cicid", "left")
+    # Changed records all lie under the latest load id, so no others have to be joined.
+    load_id = literal(warehouse.latest_load(CURRENT_RECORDS).load_id)
+    latest = warehouse.read(CURRENT_RECORDS, with_id=False, where=f"load_id = {load_id}")
+    others = warehouse.read(CURRENT_RECORDS, with_id=False, where=f"load_id <> {load_id}")
+    merged = latest.join(actions, "cicid", "left").unionByName(others, allowMissingColumns=True)
     return dates_as_text(merged.na.fill("kept", ["action"]))
 
 

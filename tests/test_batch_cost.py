@@ -9,7 +9,7 @@ import pytest
 from landfall import catalog, duckdb_sql
 from landfall.operators import partitioning
 from landfall.plans.records import merge
-from landfall.schemas import IMMIGRATION, KEY_BUCKET_BITS, RAW_IMMIGRATION
+from landfall.schemas import IMMIGRATION, KEY_BUCKET_BITS, RAW_IMMIGRATION, RAW_IMMIGRATION_UPDATES
 from landfall.streaming.landing import Landing
 from landfall.streaming.loads import stream_arrivals
 from tests.builders import arrivals, parquet_source, record, rows_of
@@ -123,6 +123,20 @@ def test_a_merge_with_one_very_old_id_touches_one_bucket(
     assert warehouse.latest_load(merge.CURRENT_RECORDS).rows == BUCKET_ROWS + 1
 
 
+@pytest.mark.usefixtures("like_a_cluster")
+def test_only_changed_records_are_shuffled_to_find_their_action(spark, logged_events, tmp_path):
+    corrected = record(1, dtadfile="20170101", i94addr=None)
+    delivered = [corrected, corrected, record(2, dtadfile=None), record(None), record(100)]
+    stored = [*map(record, range(100))]
+    for table, records in ((RAW_IMMIGRATION, stored), (RAW_IMMIGRATION_UPDATES, delivered)):
+        parquet_source(tmp_path / f"{table.name}.parquet", table, records)
+    merged = catalog.all_queries()["upsert_immigration"](spark, str(tmp_path))
+    with logged_events() as events:
+        actions = rows_of(merged, "cicid", "action")
+    assert actions == [(n, {1: "updated", 100: "inserted"}.get(n, "kept")) for n in range(101)]
+    assert sum(shuffled_rows(events)) <= 4
+
+
 @pytest.mark.usefixtures("like_a_cluster")
 def test_a_streamed_batch_with_one_very_old_row_reads_one_bucket(
     spark, warehouse, many_records, scanned_rows, tmp_path

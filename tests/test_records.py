@@ -5,14 +5,23 @@ import pytest
 from landfall.operators import partitioning
 from landfall.plans.records import merge
 from landfall.plans.records.merge import CURRENT_RECORDS
+from landfall.plans.records.queries import upsert_immigration
 from landfall.plans.records.summaries import MONTHLY_SUMMARY
 from landfall.plans.records.versions import (
     current_records,
     current_records_by_range,
     record_history,
 )
-from landfall.schemas import IMMIGRATION
-from tests.builders import after_restart, arrivals, data_files, record, rows_of, sas_day
+from landfall.schemas import IMMIGRATION, RAW_IMMIGRATION, RAW_IMMIGRATION_UPDATES
+from tests.builders import (
+    after_restart,
+    arrivals,
+    data_files,
+    parquet_source,
+    record,
+    rows_of,
+    sas_day,
+)
 from tests.faults import Stopped, stop_before_publishing
 
 MAY = {"i94mon": 5, "arrdate": sas_day("2016-05-02")}
@@ -108,6 +117,13 @@ def test_an_empty_delivery_changes_nothing(spark, stocked):
     assert stocked.read(CURRENT_RECORDS).count() == 2
 
 
+@pytest.mark.parametrize(("stored", "sent", "action"), [(1, None, "kept"), (None, 1, "inserted")])
+def test_an_upsert_may_have_nothing_on_one_side(spark, tmp_path, stored, sent, action):
+    for table, cicid in ((RAW_IMMIGRATION, stored), (RAW_IMMIGRATION_UPDATES, sent)):
+        parquet_source(tmp_path / f"{table.name}.parquet", table, [record(cicid)])
+    assert rows_of(upsert_immigration(spark, str(tmp_path)), "cicid", "action") == [(1, action)]
+
+
 @pytest.mark.parametrize("table", [CURRENT_RECORDS, MONTHLY_SUMMARY.table], ids=lambda t: t.name)
 def test_a_stopped_merge_can_be_run_again(stocked, delivery, table):
     merge.store_summary(stocked, MONTHLY_SUMMARY)
